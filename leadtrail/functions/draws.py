@@ -1,0 +1,41 @@
+"""Random draws that are a pure function of a seed, a row's key and a tag.
+
+Unlike ``rand``, they come out the same under any partitioning and when a task is retried.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+from itertools import accumulate
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+_MANTISSA_BITS = 53
+
+
+class Draws:
+    """Draws for the rows identified by the ``key`` columns. Different tags are independent."""
+
+    def __init__(self, seed: int, *key: Column | str) -> None:
+        self._seed = seed
+        self._key = key
+
+    def uniform(self, tag: str) -> Column:
+        """A number from 0 up to, but not including, 1."""
+        bits = F.xxhash64(F.lit(self._seed), F.lit(tag), *self._key)
+        return F.shiftrightunsigned(bits, 64 - _MANTISSA_BITS) / float(2**_MANTISSA_BITS)
+
+    def chance(self, tag: str, probability: Column | float) -> Column:
+        """True with the given probability."""
+        return self.uniform(tag) < probability
+
+    def between(self, tag: str, low: Column | int, high: Column | int) -> Column:
+        """A whole number from ``low`` to ``high``, both included."""
+        return F.floor(self.uniform(tag) * (high - low + 1)) + low
+
+    def pick(self, tag: str, weights: Mapping[str, float]) -> Column:
+        """One of the keys of ``weights``, in proportion to its value."""
+        point = self.uniform(tag) * sum(weights.values())
+        *others, (last, _) = zip(weights, accumulate(weights.values()))
+        return F.coalesce(*[F.when(point < limit, name) for name, limit in others], F.lit(last))

@@ -1,0 +1,27 @@
+"""Filling a RAW area with invented data."""
+
+from __future__ import annotations
+
+from datetime import date
+
+from pyspark.sql import SparkSession
+
+from leadtrail.operators import synthetic
+from leadtrail.sources.catalog import RAW_CUSTOMERS, RAW_MARKETING, RAW_PRODUCTS
+
+
+def generate_raw(
+    spark: SparkSession,
+    raw_root: str,
+    as_of: date,
+    customers: int = 20_000,
+    days: int = 120,
+    seed: int = 42,
+) -> None:
+    """Replace the three RAW tables. The same arguments always give the same rows."""
+    people = synthetic.generate_customers(spark, as_of, customers, days, seed)
+    people = RAW_CUSTOMERS.replace(people, raw_root)
+    campaigns = synthetic.generate_campaigns(spark, seed=seed)
+    marketing = synthetic.generate_marketing_events(people, campaigns, seed)
+    marketing = RAW_MARKETING.replace(marketing, raw_root)
+    RAW_PRODUCTS.write(synthetic.generate_product_events(people, marketing, seed), raw_root)

@@ -1,0 +1,63 @@
+"""The at-least-once event feeds: one row per record, and how late records arrive."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from leadtrail.functions.dates import MICROS_PER_SECOND, SECONDS_PER_DAY, micros_between, utc_date
+from leadtrail.functions.frames import stack
+from leadtrail.functions.measures import total, totals
+from leadtrail.functions.ranking import summarize_histogram
+
+
+def first_copies(feed: DataFrame, *extras: Column) -> DataFrame:
+    """Each record's earliest delivery, with any ``extras`` aggregated over all its copies."""
+    values = [column for column in feed.columns if column != "record_id"]
+    earliest = F.min_by(F.struct(*values), "loaded_at").alias("_earliest")
+    records = feed.groupBy("record_id").agg(earliest, *extras)
+    return records.select("record_id", "_earliest.*", *records.columns[2:])
+
+
+def with_feed(events: DataFrame, feed: DataFrame) -> DataFrame:
+    """A RAW event table as it will be once the feed has been appended to it."""
+    return events.unionByName(first_copies(feed).select(*events.columns))
+
+
+def late_arrival_report(
+    feeds: Mapping[str, DataFrame], late_after_seconds: int = SECONDS_PER_DAY
+) -> DataFrame:
+    """Per feed and load day: records, redeliveries and exact delay percentiles in seconds.
+
+    These tell how long to wait before closing a day and how far back a backfill must reach.
+    """
+    micros = micros_between("event_ts", "loaded_at")
+    whole_seconds = micros - F.pmod(micros, F.lit(MICROS_PER_SECOND))
+    records = stack(
+        first_copies(
+            feed.select("record_id", "loaded_at", "event_ts"), F.count("*").alias("copies")
+        ).withColumn("feed", F.lit(name))
+        for name, feed in feeds.items()
+    )
+    histogram = records.groupBy(
+        "feed",
+        utc_date("loaded_at").alias("load_date"),
+        utc_date("event_ts").alias("event_date"),
+        F.call_function("div", whole_seconds, F.lit(MICROS_PER_SECOND)).alias("delay"),
+    ).agg(F.count("*").alias("records"), F.sum(F.col("copies") - 1).alias("extra_copies"))
+
+    late = F.when(F.col("delay") > late_after_seconds, F.col("records"))
+    return summarize_histogram(
+        histogram,
+        ["feed", "load_date"],
+        value="delay",
+        weight="records",
+        percentiles={"median_delay": 50, "p99_delay": 99, "max_delay": 100},
+        others=[
+            *totals(["records", "extra_copies"]),
+            total(late).alias("late_records"),
+            F.count_distinct("event_date").alias("event_days"),
+        ],
+    )

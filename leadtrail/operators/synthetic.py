@@ -1,0 +1,236 @@
+"""Invented RAW tables of any size, for load tests and as input that passes the quality checks.
+
+Every value is a seeded hash of the customer id, so any task can produce any customer and the
+tables are the same however they are partitioned.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+from dataclasses import dataclass
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from leadtrail import domain
+from leadtrail.domain import ACCOUNT_OPENED, PAID_SOURCES, Stage
+from leadtrail.functions.dates import SECONDS_PER_DAY
+from leadtrail.functions.draws import Draws
+from leadtrail.functions.frames import to_rows
+from leadtrail.functions.measures import MONEY
+from leadtrail.operators.customers import distinct_customers
+from leadtrail.operators.funnel import first_leads
+from leadtrail.session import store_interim
+from leadtrail.sources.catalog import RAW_MARKETING, RAW_PRODUCTS
+
+# The make-up of the population and its traffic.
+AGE_BAND_SHARES = {"18-25": 0.18, "26-35": 0.26, "36-45": 0.22, "46-60": 0.22, "60+": 0.12}
+RESIDENCY_SHARES = {"AD": 0.55, "ES": 0.30, "FR": 0.15}
+SEGMENT_SHARES = {"mass": 0.82, "affluent": 0.18}
+CHANNEL_SHARES = {"web": 0.55, "app": 0.25, "branch": 0.20}
+DEVICE_SHARES = {"mobile": 0.72, "desktop": 0.28}
+SOURCE_SHARES = {"google": 0.40, "meta": 0.28, "email": 0.12, "seo": 0.12, "branch_referral": 0.08}
+
+# Marketing behaviour: base chances, what sources and channels add to them, and paid prices.
+OWN_SOURCE_CHANCE = 0.70
+IMPRESSIONS_PER_CUSTOMER = (3, 12)
+CLICK_CHANCE = 0.14
+CLICK_BY_SOURCE = {"google": 0.04, "meta": 0.04, "seo": -0.03, "branch_referral": -0.03}
+CLICK_BY_CHANNEL = {"branch": -0.05}
+LEAD_CHANCE = 0.24
+LEAD_BY_SOURCE = {"email": 0.10, "branch_referral": 0.12}
+LEAD_BY_CHANNEL = {"branch": 0.08}
+PRICES = {"impression": 0.002, "click": 0.25, "lead": 2.50}
+
+
+@dataclass(frozen=True)
+class Wait:
+    """A random delay: whole days, hours and minutes, each uniform over an inclusive range."""
+
+    days: tuple[int, int] = (0, 0)
+    hours: tuple[int, int] = (0, 0)
+    minutes: tuple[int, int] = (0, 0)
+
+    def seconds(self, draws: Draws, tag: str) -> Column:
+        """One such delay."""
+        units = {SECONDS_PER_DAY: self.days, 3600: self.hours, 60: self.minutes}
+        return sum(
+            draws.between(f"{tag}/{unit}", *span) * unit for unit, span in units.items() if any(span)
+        )
+
+
+# When things happen, each counted from the event before it.
+FLIGHT_START = Wait(days=(0, 10))
+IMPRESSION_WAIT = Wait(hours=(0, 240), minutes=(0, 59))
+CLICK_WAIT = Wait(minutes=(1, 120))
+LEAD_WAIT = Wait(hours=(1, 360), minutes=(0, 59))
+ACCOUNT_WAIT_AFTER_LEAD = Wait(days=(1, 14), hours=(0, 12))
+ACCOUNT_WAIT_WALK_IN = Wait(days=(0, 30), hours=(0, 12))
+
+
+@dataclass(frozen=True)
+class Step:
+    """How a product stage follows from an earlier one, with its chance in each segment."""
+
+    stage: Stage
+    after: Stage
+    mass: float
+    affluent: float
+    wait: Wait
+
+
+# Product behaviour: chances of an account, the steps that follow it, and credit amounts.
+ACCOUNT_CHANCE_AFTER_LEAD = 0.68
+ACCOUNT_CHANCE_WALK_IN = 0.06
+ACCOUNT_BY_SEGMENT = {"affluent": 0.05}
+CARD_BY_LEAD_CHANNEL = {"branch": 0.05}
+STEPS = (
+    Step(domain.CARD_OPENED, ACCOUNT_OPENED, 0.42, 0.58, Wait((0, 20), (0, 10))),
+    Step(domain.LOAN_APPLIED, ACCOUNT_OPENED, 0.10, 0.18, Wait((7, 60), (0, 10))),
+    Step(domain.LOAN_APPROVED, domain.LOAN_APPLIED, 0.58, 0.72, Wait((1, 10), (0, 6))),
+    Step(domain.MORTGAGE_APPLIED, ACCOUNT_OPENED, 0.02, 0.05, Wait((15, 120), (0, 10))),
+    Step(domain.MORTGAGE_APPROVED, domain.MORTGAGE_APPLIED, 0.52, 0.66, Wait((3, 15), (0, 6))),
+)
+AMOUNTS = {
+    "loan": {"mass": (2_000, 25_000), "affluent": (5_000, 50_000)},
+    "mortgage": {"mass": (80_000, 250_000), "affluent": (120_000, 500_000)},
+}
+
+_ANY_SOURCE = ""
+
+
+def generate_campaigns(spark: SparkSession, count: int = 12, seed: int = 42) -> DataFrame:
+    """Campaigns ``CMP01`` onwards, each with a traffic source."""
+    ids = spark.range(1, count + 1).select(F.format_string("CMP%02d", "id").alias("campaign_id"))
+    return ids.withColumn("source", Draws(seed, "campaign_id").pick("source", SOURCE_SHARES))
+
+
+def generate_customers(
+    spark: SparkSession, as_of: date, count: int = 20_000, days: int = 120, seed: int = 42
+) -> DataFrame:
+    """Customers ``CUST00001`` onwards, created during the ``days`` days before ``as_of``."""
+    draws = Draws(seed, "customer_id")
+    ids = spark.range(1, count + 1).select(F.format_string("CUST%05d", "id").alias("customer_id"))
+    return ids.withColumns(
+        {
+            "created_date": F.date_sub(F.lit(as_of), draws.between("age", 1, days).cast("int")),
+            "age_band": draws.pick("age_band", AGE_BAND_SHARES),
+            "residency": draws.pick("residency", RESIDENCY_SHARES),
+            "segment": draws.pick("segment", SEGMENT_SHARES),
+        }
+    )
+
+
+def generate_marketing_events(
+    customers: DataFrame, campaigns: DataFrame, seed: int = 42
+) -> DataFrame:
+    """For each customer one campaign's impressions, clicks on some, and perhaps then a lead."""
+    draws, per_impression = Draws(seed, "customer_id"), Draws(seed, "customer_id", "showing")
+    flights = _with_campaign(distinct_customers(customers), campaigns, draws).withColumns(
+        {
+            "channel": draws.pick("channel", CHANNEL_SHARES),
+            "device": draws.pick("device", DEVICE_SHARES),
+            "start": _sign_up_second() + FLIGHT_START.seconds(draws, "flight"),
+        }
+    )
+    click_chance = CLICK_CHANCE + _by("source", CLICK_BY_SOURCE) + _by("channel", CLICK_BY_CHANNEL)
+    lead_chance = LEAD_CHANCE + _by("source", LEAD_BY_SOURCE) + _by("channel", LEAD_BY_CHANNEL)
+
+    def is_clicked(showing: Column) -> Column:
+        return Draws(seed, "customer_id", showing).chance("click", click_chance)
+
+    showings = F.sequence(F.lit(1), draws.between("impressions", *IMPRESSIONS_PER_CUSTOMER))
+    impressions = flights.withColumn(
+        "has_lead", F.exists(showings, is_clicked) & draws.chance("lead", lead_chance)
+    ).withColumn("showing", F.explode(showings))
+
+    showing, start = F.col("showing"), F.col("start")
+    shown = start + IMPRESSION_WAIT.seconds(per_impression, "impression")
+    seconds = {
+        "impression": shown,
+        "click": F.when(is_clicked(showing), shown + CLICK_WAIT.seconds(per_impression, "click")),
+        "lead": F.when(F.col("has_lead") & (showing == 1), start + LEAD_WAIT.seconds(draws, "lead")),
+    }
+    events = to_rows(
+        {"event_type": kind, "event_ts": F.timestamp_seconds(at)} for kind, at in seconds.items()
+    )
+    price = F.when(F.col("source").isin(*PAID_SOURCES), _by("event_type", PRICES)).cast(MONEY)
+    return (
+        impressions.select("*", events)
+        .dropna(subset="event_ts")
+        .withColumn("cost", price)
+        .select(*RAW_MARKETING.columns)
+    )
+
+
+def generate_product_events(customers: DataFrame, marketing: DataFrame, seed: int = 42) -> DataFrame:
+    """Product events that fit each customer's segment and first lead, always in a possible order."""
+    draws, lead = Draws(seed, "customer_id"), F.unix_seconds("first_lead_ts")
+    account_chance = F.when(lead.isNull(), ACCOUNT_CHANCE_WALK_IN).otherwise(
+        ACCOUNT_CHANCE_AFTER_LEAD
+    ) + _by("segment", ACCOUNT_BY_SEGMENT)
+    account_second = F.coalesce(
+        lead + ACCOUNT_WAIT_AFTER_LEAD.seconds(draws, "account"),
+        _sign_up_second() + ACCOUNT_WAIT_WALK_IN.seconds(draws, "account"),
+    )
+    people = (
+        distinct_customers(customers)
+        .join(first_leads(marketing), "customer_id", "left")
+        .where(draws.chance("account", account_chance))
+        .withColumn(ACCOUNT_OPENED.name, account_second)
+    )
+    for step in STEPS:
+        name, chance = step.stage.name, _by_segment(step.mass, step.affluent)
+        if step.stage == domain.CARD_OPENED:
+            chance += _by("channel", CARD_BY_LEAD_CHANNEL)
+        second = F.col(step.after.name) + step.wait.seconds(draws, name)
+        people = people.withColumn(name, F.when(draws.chance(name, chance), second))
+
+    amounts = {
+        family: _by_segment(**{name: draws.between(family, *span) for name, span in spans.items()})
+        for family, spans in AMOUNTS.items()
+    }
+    events = to_rows(
+        {
+            "event_ts": F.timestamp_seconds(stage.name),
+            "product_family": stage.family,
+            "event_type": stage.event_type,
+            "amount": F.lit(amounts.get(stage.family)).cast(MONEY),
+        }
+        for stage in domain.STAGES
+    )
+    return people.select("*", events).dropna(subset="event_ts").select(*RAW_PRODUCTS.columns)
+
+
+def _with_campaign(customers: DataFrame, campaigns: DataFrame, draws: Draws) -> DataFrame:
+    """Draw a campaign from the customer's favoured source if it has any, else from all sources."""
+    pool = Window.partitionBy("pool")
+    own_pool = F.when(F.col("source").isin(*SOURCE_SHARES), F.col("source"))
+    slots = store_interim(
+        campaigns.withColumn("pool", F.explode(F.array(own_pool, F.lit(_ANY_SOURCE))))
+        .dropna(subset="pool")
+        .withColumn("slot", F.row_number().over(pool.orderBy("campaign_id")))
+    )
+    sizes = dict(slots.groupBy("pool").count().collect())
+
+    favoured = draws.pick("source", SOURCE_SHARES)
+    is_loyal = draws.chance("own source", OWN_SOURCE_CHANCE) & favoured.isin(list(sizes))
+    return (
+        customers.withColumn("pool", F.when(is_loyal, favoured).otherwise(_ANY_SOURCE))
+        .withColumn("slot", draws.between("campaign", 1, _by("pool", sizes)))
+        .join(slots, ["pool", "slot"])
+    )
+
+
+def _sign_up_second() -> Column:
+    return F.unix_date("created_date").cast("long") * SECONDS_PER_DAY
+
+
+def _by(column: str, values: Mapping[str, float]) -> Column:
+    """The number that goes with the column's value, and 0 for any other."""
+    return F.coalesce(*[F.when(F.col(column) == key, x) for key, x in values.items()], F.lit(0))
+
+
+def _by_segment(mass: Column | float, affluent: Column | float) -> Column:
+    return F.when(F.col("segment") == "affluent", affluent).otherwise(mass)
