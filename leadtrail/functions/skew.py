@@ -18,7 +18,7 @@ from leadtrail.session import estimated_bytes, shuffle_partitions
 
 # A key column that is estimated to be smaller than this fits in one task and is not searched.
 MIN_BYTES_SETTING = "spark.leadtrail.skew.minBytes"
-DEFAULT_MIN_BYTES = 8 * 2**20
+DEFAULT_MIN_BYTES = 2 * 2**20
 
 # The share of all rows from which a key is hot. The default is half a shuffle partition.
 MIN_SHARE_SETTING = "spark.leadtrail.skew.minShare"

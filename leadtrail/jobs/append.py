@@ -45,6 +45,11 @@ def append_new_events(spark: SparkSession, feed_root: str, raw_root: str, until:
     concurrently(spark, [partial(append, table, feed) for table, feed in FED_TABLES])
 
 
+def has_appended(spark: SparkSession, raw_root: str) -> bool:
+    """Whether a feed load into either event table has been started."""
+    return any(Ledger(spark, table.path(raw_root)).has_loads() for table, _ in FED_TABLES)
+
+
 def describe_growth(spark: SparkSession, raw_root: str) -> DataFrame:
     """Per event table and day, the rows it started with, the rows appended and their money."""
     is_initial = F.col("load_id") == INITIAL_LOAD

@@ -11,10 +11,10 @@ from pyspark.sql.types import StructType
 from leadtrail.functions.frames import stack
 from leadtrail.operators import dimensions
 from leadtrail.operators.customers import is_delete, last_changes
-from leadtrail.operators.feeds import first_copies
-from leadtrail.session import cached, concurrently
+from leadtrail.session import concurrently
 from leadtrail.sources import catalog
 from leadtrail.sources.catalog import DIM_CUSTOMER, LONG, TEXT, TIME, Raw
+from leadtrail.sources.ledger import Ledger, Load, Watermark
 from leadtrail.sources.tables import Table
 from leadtrail.sources.upserts import UpsertTable
 
@@ -33,25 +33,24 @@ def build_dimensions(spark: SparkSession, raw_root: str, mart_root: str) -> None
     concurrently(spark, [partial(table.write, rows, mart_root) for table, rows in seen])
 
 
-def merge_dimensions(spark: SparkSession, feed_root: str, mart_root: str) -> None:
-    """Insert the campaigns, channels, products and dates that only the feeds know so far.
+def merge_dimensions(spark: SparkSession, feed_root: str, mart_root: str, until: Watermark) -> None:
+    """Insert the campaigns, channels, products and dates that are new in the feeds up to ``until``.
 
-    Existing rows are never rewritten, and repeating the merge finds nothing to insert.
+    Existing rows are never rewritten, and a member that is stored already is not inserted again.
     """
+    # Kept inside one of the dimensions, the watermark starts afresh whenever they are rebuilt.
+    ledger = Ledger(spark, catalog.DIM_DATE.path(mart_root))
 
     def insert_missing(table: Table, members: DataFrame) -> None:
         missing = members.join(table.read(spark, mart_root), table.columns[0], "left_anti")
         missing.select(*table.columns).write.mode("append").parquet(table.path(mart_root))
 
-    changes = catalog.CUSTOMER_CHANGES.read(spark, feed_root)
-    with (
-        cached(first_copies(catalog.MARKETING_FEED.read(spark, feed_root))) as marketing,
-        cached(first_copies(catalog.PRODUCT_FEED.read(spark, feed_root))) as products,
-    ):
-        checks = (catalog.MARKETING_FEED, marketing), (catalog.PRODUCT_FEED, products)
-        concurrently(spark, [partial(feed.enforce_required, rows) for feed, rows in checks])
-        seen = _members_seen(Raw(changes, marketing, products))
-        concurrently(spark, [partial(insert_missing, table, rows) for table, rows in seen])
+    def apply(load: Load) -> None:
+        with ledger.new_events(load, feed_root) as (marketing, products):
+            seen = _members_seen(Raw(load.changes(spark, feed_root), marketing, products))
+            concurrently(spark, [partial(insert_missing, table, rows) for table, rows in seen])
+
+    ledger.advance(until, apply)
 
 
 def stored_members(spark: SparkSession, mart_root: str) -> DataFrame:
@@ -79,17 +78,23 @@ class CustomerDimension:
     )
 
     def __init__(self, spark: SparkSession, root: str) -> None:
+        self._spark = spark
         self.table = UpsertTable(spark, root, self._STORED, key=["customer_id"])
+        self.ledger = Ledger(spark, self.table.path)
 
     def start_from(self, customers: DataFrame) -> None:
         """Store the customer list, unless the dimension exists already."""
         if not self.table.exists():
-            self.table.create(stack([customers, self._STORED.empty(customers.sparkSession)]))
+            self.table.create(stack([customers, self._STORED.empty(self._spark)]))
+
+    def catch_up(self, feed_root: str, until: Watermark) -> None:
+        """Merge the change log from the stored watermark up to ``until``."""
+        self.ledger.advance(until, lambda load: self.merge(load.changes(self._spark, feed_root)))
 
     def merge(self, changes: DataFrame) -> None:
         """Apply a load of inserts, updates and deletes, all of it or none."""
         position = F.struct("changed_at", "change_id")
-        latest = last_changes(catalog.CUSTOMER_CHANGES.enforce_required(changes))
+        latest = last_changes(changes)
         applied = self.table.read().dropna(subset="change_id")
         newer = latest.join(
             applied.select("customer_id", position.alias("applied")), "customer_id", "left"

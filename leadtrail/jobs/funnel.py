@@ -12,16 +12,7 @@ from leadtrail.functions.skew import repeat_rows
 from leadtrail.operators import progress
 from leadtrail.operators.progress import PROGRESS
 from leadtrail.session import cached, concurrently
-from leadtrail.sources.catalog import (
-    CUSTOMER_CHANGES,
-    FUNNEL_KPIS_DAILY,
-    LONG,
-    MARKETING_FEED,
-    PRODUCT_FEED,
-    TEXT,
-    Raw,
-    optional,
-)
+from leadtrail.sources.catalog import FUNNEL_KPIS_DAILY, LONG, TEXT, Raw, optional
 from leadtrail.sources.ledger import Ledger, Load, Watermark
 from leadtrail.sources.tables import Table
 from leadtrail.sources.upserts import UpsertTable
@@ -46,22 +37,12 @@ class Funnel:
             self.customers.create(progress.combine(stack(pieces)))
 
     def catch_up(self, feed_root: str, until: Watermark) -> None:
-        """Merge the events and customer changes from the stored watermarks up to ``until``.
-
-        The change log is read only once a watermark has named a position in it.
-        """
+        """Merge the events and customer changes from the stored watermarks up to ``until``."""
 
         def apply(load: Load) -> None:
-            with (
-                self.ledger.new_records(load, MARKETING_FEED, feed_root) as marketing,
-                self.ledger.new_records(load, PRODUCT_FEED, feed_root) as products,
-            ):
-                pieces = [progress.from_events(marketing, products)]
-                if load.until.change_id is not None:
-                    log = CUSTOMER_CHANGES.read(self._spark, feed_root)
-                    changes = load.rows_of(CUSTOMER_CHANGES, log, "change_id")
-                    pieces.append(progress.from_changes(changes))
-                self.merge(load.number, stack(pieces))
+            changes = progress.from_changes(load.changes(self._spark, feed_root))
+            with self.ledger.new_events(load, feed_root) as events:
+                self.merge(load.number, stack([progress.from_events(*events), changes]))
 
         self.ledger.advance(until, apply)
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from leadtrail.functions.frames import stack
 from leadtrail.operators.audits import delivery_verdicts, inspect_archive

@@ -13,7 +13,6 @@ from leadtrail.functions.frames import stack
 from leadtrail.functions.keys import date_id_of
 from leadtrail.functions.measures import ACTIVITY, totals
 from leadtrail.operators.facts import MARKETING_GRAIN, fact_marketing_daily
-from leadtrail.operators.feeds import with_feed
 from leadtrail.session import store_interim
 from leadtrail.sources.catalog import (
     FACT_MARKETING_BY_DAY,
@@ -23,6 +22,7 @@ from leadtrail.sources.catalog import (
     TEXT,
     optional,
 )
+from leadtrail.sources.feeds import with_feed
 from leadtrail.sources.ledger import Ledger, Load, Watermark
 from leadtrail.sources.tables import Table
 from leadtrail.sources.upserts import UpsertTable
@@ -50,7 +50,7 @@ class MarketingDaily:
             self.table.create(fact.withColumn("status", F.lit("unchanged")))
 
     def catch_up(self, feed_root: str, until: Watermark) -> None:
-        """Merge what the feed delivered since the stored watermark. Late events correct old days."""
+        """Merge what the feed delivered since the watermark. Late events correct old days."""
 
         def apply(load: Load) -> None:
             with self.ledger.new_records(load, MARKETING_FEED, feed_root) as events:

@@ -1,4 +1,4 @@
-"""The whole chain, from delivered CSV files to the campaigns that open the most accounts."""
+"""The two ways to bring everything up to date: from delivered files, or from the feeds."""
 
 from __future__ import annotations
 
@@ -6,14 +6,20 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from leadtrail.jobs.append import append_new_events, has_appended
+from leadtrail.jobs.dimensions import CustomerDimension, build_dimensions, merge_dimensions
+from leadtrail.jobs.funnel import FunnelWithCohorts
 from leadtrail.jobs.load import load_delivery
-from leadtrail.jobs.mart import build_mart
+from leadtrail.jobs.marketing_daily import MarketingDaily
+from leadtrail.jobs.mart import build_mart, refresh_dashboard
 from leadtrail.jobs.quality import run_checks
 from leadtrail.operators.spend import campaign_ranking
 from leadtrail.session import concurrently
+from leadtrail.sources import catalog
 from leadtrail.sources.catalog import FACT_MARKETING_DAILY, FUNNEL_KPIS_DAILY
 from leadtrail.sources.deliveries import DELIVERIES, Delivery
 from leadtrail.sources.files import child, literal_path
+from leadtrail.sources.ledger import Watermark, end_of
 
 
 def full_refresh(
@@ -42,3 +48,46 @@ def full_refresh(
     return campaign_ranking(
         FACT_MARKETING_DAILY.read(spark, mart_root), FUNNEL_KPIS_DAILY.read(spark, mart_root)
     )
+
+
+def incremental_refresh(
+    spark: SparkSession,
+    feed_root: str,
+    raw_root: str,
+    state_root: str,
+    mart_root: str,
+    until: Watermark | None = None,
+) -> None:
+    """Apply the feeds, up to ``until`` or to their end, to RAW, the mart and the dashboard.
+
+    The first run builds updatable tables under ``state_root`` from RAW. Later runs read no RAW
+    history: they merge the new records into those tables and publish them as the mart.
+    """
+    customers = CustomerDimension(spark, state_root)
+    daily = MarketingDaily(spark, state_root)
+    funnel = FunnelWithCohorts(spark, state_root)
+    if not funnel.cohorts.exists():
+        if has_appended(spark, raw_root):
+            raise ValueError(f"{raw_root} already holds feed records, which would count twice")
+        raw = catalog.read_raw(spark, raw_root)
+        build_dimensions(spark, raw_root, mart_root)
+        customers.start_from(raw.customers)
+        daily.start_from(raw.marketing)
+        funnel.start_from(raw)
+
+    until = until or end_of(*catalog.read(spark, feed_root, *catalog.FEEDS))
+    merges = [
+        partial(append_new_events, spark, feed_root, raw_root, until),
+        partial(merge_dimensions, spark, feed_root, mart_root, until),
+        *(partial(table.catch_up, feed_root, until) for table in (customers, daily, funnel)),
+    ]
+    concurrently(spark, merges)
+
+    published = (
+        (catalog.DIM_CUSTOMER, customers.read()),
+        (catalog.FACT_FUNNEL_CUSTOMER, funnel.read()),
+        (FACT_MARKETING_DAILY, daily.read()),
+        (FUNNEL_KPIS_DAILY, funnel.read_kpis()),
+    )
+    concurrently(spark, [partial(table.write, rows, mart_root) for table, rows in published])
+    refresh_dashboard(spark, mart_root)

@@ -47,7 +47,7 @@ class Scorer:
         return self.classifier.score(LogisticRegressionModel.load(self._model_path(root)), cases)
 
     def refresh(self, cases: DataFrame, periods: Periods, root: str) -> DataFrame:
-        """Train, score, and store the held-out quality as ``<name>_quality``. Returns the scores."""
+        """Train, store the held-out quality as ``<name>_quality``, and return the scores."""
         cases, arose = cut_lineage(cases), F.col(self.time)
         self.train(cases.where(arose < day_start(periods.train_before)), root)
         scored = self.score(cases.where(arose >= day_start(periods.score_from)), root)

@@ -104,7 +104,7 @@ def budget_response_model(
 def _least_squares_sums(
     days: DataFrame, mean_spend: np.ndarray, holdout_days: int
 ) -> dict[Curve, np.ndarray]:
-    """Per curve, Z'Z of the early and of the held-out days, with Z = weekdays, sources, accounts."""
+    """Per curve, Z'Z of the early and the held-out days, where Z = weekdays, sources, accounts."""
     curves = [Curve(*shape) for shape in product(CARRY_OVERS, HALF_POINTS)]
     carry = F.col("carry_over")
     memory = Window.orderBy(F.unix_date("day")).rangeBetween(-MEMORY_DAYS, 0)

@@ -33,7 +33,8 @@ def daily_lead_forecast(
     )
     leads, history = F.col("leads"), daily.where(F.col("day") < first_day)
 
-    by_weekday = [total(F.when(F.weekday("day") == d, leads)) + _WEEKDAY_PRIOR_LEADS for d in range(7)]
+    weekday = F.weekday("day")
+    by_weekday = [total(F.when(weekday == d, leads)) + _WEEKDAY_PRIOR_LEADS for d in range(7)]
     shares = history.select(F.array(*[count / sum(by_weekday) for count in by_weekday])).scalar()
 
     decay = 0.5 ** (1 / half_life_weeks)
@@ -52,6 +53,6 @@ def daily_lead_forecast(
             channel_id().alias("channel_id"),
             "day",
             F.coalesce(leads, F.lit(0)).alias("actual_leads"),
-            (F.col("weekly_level") * F.get(shares, F.weekday("day"))).alias("forecast_leads"),
+            (F.col("weekly_level") * F.get(shares, weekday)).alias("forecast_leads"),
         )
     )

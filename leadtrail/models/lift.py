@@ -57,11 +57,13 @@ def campaign_incremental_lift(
     )
     tallies = _daily_tallies(stack([people, people.join(reaches, "customer_id")]), horizon_days)
 
+    stratum_so_far = Window.partitionBy("stratum").orderBy("day")
+    campaign_so_far = Window.partitionBy("stratum", "campaign_id").orderBy("day")
+
     # Those not yet reached are the whole stratum less those reached, so no pairs are ever formed.
     def unreached(tally: str) -> Column:
-        of_stratum = F.sum(F.when(F.isnull("campaign_id"), F.col(tally)))
-        everyone = of_stratum.over(Window.partitionBy("stratum").orderBy("day"))
-        return everyone - F.sum(tally).over(Window.partitionBy("stratum", "campaign_id").orderBy("day"))
+        everyone = F.sum(F.when(F.isnull("campaign_id"), F.col(tally))).over(stratum_so_far)
+        return everyone - F.sum(tally).over(campaign_so_far)
 
     compared = tallies.withColumns(
         {"controls": unreached("waiting"), "control_accounts": unreached("converting")}

@@ -30,7 +30,7 @@ OFFERS = (CARD_OPENED, domain.LOAN_APPLIED, domain.MORTGAGE_APPLIED)
 
 LEAD_CONVERSION = Classifier(
     "converted",
-    (*CUSTOMER_TRAITS, "channel", "source", "device", "clicked", "saw", "had_product"),
+    (*CUSTOMER_TRAITS, "channel", "source", "device", "clicked", "had_product"),
 )
 APPROVAL = Classifier(
     "approved",
@@ -53,12 +53,9 @@ def lead_cases(customers: DataFrame, marketing: DataFrame, products: DataFrame)
     """Each listed customer's first lead, and whether it ``converted`` into an account in time."""
     leads = first_leads(marketing, "source", "device")
     cases = leads.join(distinct_customers(customers), "customer_id")
-    by_then = F.col("event_ts") <= F.col("first_lead_ts")
+    clicks_by_then = F.count_if(F.col("event_ts") <= F.col("first_lead_ts"))
     cases = _with_history(
-        cases,
-        marketing.where(is_type("impression", "click")),
-        clicked=_coarse_log(F.count_if(by_then & is_type("click")) + 1),
-        saw=_coarse_log(F.count_if(by_then & is_type("impression")) + 1),
+        cases, marketing.where(is_type("click")), clicked=_coarse_log(clicks_by_then + 1)
     )
     return _with_history(
         cases,

@@ -9,13 +9,16 @@ from pyspark.sql import functions as F
 
 from leadtrail import domain
 from leadtrail.domain import is_type
+from leadtrail.functions.dates import MICROS_PER_SECOND, SECONDS_PER_DAY, micros_between, utc_date
 from leadtrail.functions.frames import named, stack, to_rows
 from leadtrail.functions.keys import channel_id
-from leadtrail.functions.measures import total
+from leadtrail.functions.measures import total, totals
+from leadtrail.functions.ranking import summarize_histogram
 from leadtrail.functions.skew import lookup_join
 from leadtrail.operators.funnel import first_lead_times
 from leadtrail.sources.catalog import RAW_TABLES, Raw
 from leadtrail.sources.deliveries import FAULTS, Delivery, is_blank, is_header, parse_lines
+from leadtrail.sources.feeds import first_copies
 
 
 def raw_rule_tests(raw: Raw) -> DataFrame:
@@ -77,6 +80,43 @@ def ambiguous_first_touch(marketing: DataFrame) -> DataFrame:
     )
 
 
+def late_arrival_report(
+    feeds: Mapping[str, DataFrame], late_after_seconds: int = SECONDS_PER_DAY
+) -> DataFrame:
+    """Per feed and load day: records, redeliveries and exact delay percentiles in seconds.
+
+    These tell how long to wait before closing a day and how far back a backfill must reach.
+    """
+    micros = micros_between("event_ts", "loaded_at")
+    whole_seconds = micros - F.pmod(micros, F.lit(MICROS_PER_SECOND))
+    records = stack(
+        first_copies(
+            feed.select("record_id", "loaded_at", "event_ts"), F.count("*").alias("copies")
+        ).withColumn("feed", F.lit(name))
+        for name, feed in feeds.items()
+    )
+    histogram = records.groupBy(
+        "feed",
+        utc_date("loaded_at").alias("load_date"),
+        utc_date("event_ts").alias("event_date"),
+        F.call_function("div", whole_seconds, F.lit(MICROS_PER_SECOND)).alias("delay"),
+    ).agg(F.count("*").alias("records"), F.sum(F.col("copies") - 1).alias("extra_copies"))
+
+    late = F.when(F.col("delay") > late_after_seconds, F.col("records"))
+    return summarize_histogram(
+        histogram,
+        ["feed", "load_date"],
+        value="delay",
+        weight="records",
+        percentiles={"median_delay": 50, "p99_delay": 99, "max_delay": 100},
+        others=[
+            *totals(["records", "extra_copies"]),
+            total(late).alias("late_records"),
+            F.count_distinct("event_date").alias("event_days"),
+        ],
+    )
+
+
 def inspect_archive(archive: DataFrame, delivery: Delivery) -> DataFrame:
     """Judge every archived line of one feed. Only faulty lines keep their text.
 

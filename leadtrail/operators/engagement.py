@@ -83,7 +83,7 @@ def click_impression_match(marketing: DataFrame, look_back_minutes: int = 120) -
 def click_bursts(
     marketing: DataFrame, min_clicks: int = 5, length: str = "10 minutes", slide: str = "5 minutes"
 ) -> DataFrame:
-    """Sliding windows in which one id clicks at least ``min_clicks`` times. Accepts a stream too."""
+    """Sliding windows in which one id clicks at least ``min_clicks`` times. Accepts streams."""
     windows = (
         marketing.where(is_type("click"))
         .groupBy("customer_id", F.window("event_ts", length, slide))

@@ -1,4 +1,4 @@
-"""The five checks that RAW and the mart must pass. Each returns its evidence and repairs nothing."""
+"""The five checks that RAW and the mart must pass. Each returns evidence and repairs nothing."""
 
 from __future__ import annotations
 

@@ -25,6 +25,7 @@ from leadtrail.functions.frames import aggregate_levels, constant_rows, stack, t
 from leadtrail.functions.keys import CHANNEL_PREFIX, date_id_of
 from leadtrail.functions.measures import ratio, total, totals
 from leadtrail.functions.ranking import league_table
+from leadtrail.functions.skew import lookup_join
 from leadtrail.operators.funnel import cohort_keys, stage_counts
 
 _DASHBOARD_LEVELS = {
@@ -145,6 +146,11 @@ def funnel_by_segment(
     )
 
 
+def segments_of_mart(funnel: DataFrame, customers: DataFrame, view: View = EVERYTHING) -> DataFrame:
+    """:func:`funnel_by_segment` from the stored fact and dimension, which both repeat ids."""
+    return funnel_by_segment(lookup_join(customers, funnel.distinct()), view=view)
+
+
 def funnel_totals() -> list[Column]:
     """The sums over a group of cohort rows that the rates are made of."""
     attributed = F.when(F.isnotnull("date_id"), F.col("accounts_opened"))

@@ -66,7 +66,8 @@ def rolling_reach(marketing: DataFrame, spans: Sequence[int] = (7, 28)) -> DataF
         audience = F.hll_union_agg("audience").over(by_day.rangeBetween(1 - days, 0))
         return F.hll_sketch_estimate(audience).alias(f"reach_{days}_days")
 
-    return daily.select(channel_id().alias("channel_id"), "event_date", "events", *map(reach, spans))
+    key = channel_id().alias("channel_id")
+    return daily.select(key, "event_date", "events", *map(reach, spans))
 
 
 def amount_quantiles(customers: DataFrame, products: DataFrame) -> DataFrame:

@@ -103,8 +103,8 @@ def credit_volume_by_campaign(
     customers: DataFrame, marketing: DataFrame, products: DataFrame
 ) -> DataFrame:
     """Approved loan and mortgage volume per first-lead campaign, against the campaign's cost."""
-    family = F.col("product_family")
-    amounts = {f"{name}_amount": F.when(family == name, F.col("amount")) for name in CREDIT_FAMILIES}
+    family, amount = F.col("product_family"), F.col("amount")
+    amounts = {f"{name}_amount": F.when(family == name, amount) for name in CREDIT_FAMILIES}
     borrowers = (
         products.where(is_type("approved") & family.isin(*CREDIT_FAMILIES))
         .groupBy("customer_id")

@@ -17,7 +17,7 @@ from leadtrail import domain
 from leadtrail.domain import ACCOUNT_OPENED, PAID_SOURCES, Stage
 from leadtrail.functions.dates import SECONDS_PER_DAY
 from leadtrail.functions.draws import Draws
-from leadtrail.functions.frames import to_rows
+from leadtrail.functions.frames import named, to_rows
 from leadtrail.functions.measures import MONEY
 from leadtrail.operators.customers import distinct_customers
 from leadtrail.operators.funnel import first_leads
@@ -55,9 +55,8 @@ class Wait:
     def seconds(self, draws: Draws, tag: str) -> Column:
         """One such delay."""
         units = {SECONDS_PER_DAY: self.days, 3600: self.hours, 60: self.minutes}
-        return sum(
-            draws.between(f"{tag}/{unit}", *span) * unit for unit, span in units.items() if any(span)
-        )
+        used = {unit: span for unit, span in units.items() if any(span)}
+        return sum(draws.between(f"{tag}/{unit}", *span) * unit for unit, span in used.items())
 
 
 # When things happen, each counted from the event before it.
@@ -126,7 +125,7 @@ def generate_marketing_events(
     customers: DataFrame, campaigns: DataFrame, seed: int = 42
 ) -> DataFrame:
     """For each customer one campaign's impressions, clicks on some, and perhaps then a lead."""
-    draws, per_impression = Draws(seed, "customer_id"), Draws(seed, "customer_id", "showing")
+    draws, start = Draws(seed, "customer_id"), F.col("start")
     flights = _with_campaign(distinct_customers(customers), campaigns, draws).withColumns(
         {
             "channel": draws.pick("channel", CHANNEL_SHARES),
@@ -137,35 +136,31 @@ def generate_marketing_events(
     click_chance = CLICK_CHANCE + _by("source", CLICK_BY_SOURCE) + _by("channel", CLICK_BY_CHANNEL)
     lead_chance = LEAD_CHANCE + _by("source", LEAD_BY_SOURCE) + _by("channel", LEAD_BY_CHANNEL)
 
-    def is_clicked(showing: Column) -> Column:
-        return Draws(seed, "customer_id", showing).chance("click", click_chance)
+    def event(kind: str, second: Column) -> Column:
+        return F.struct(*named({"event_type": kind, "event_ts": F.timestamp_seconds(second)}))
 
-    showings = F.sequence(F.lit(1), draws.between("impressions", *IMPRESSIONS_PER_CUSTOMER))
-    impressions = flights.withColumn(
-        "has_lead", F.exists(showings, is_clicked) & draws.chance("lead", lead_chance)
-    ).withColumn("showing", F.explode(showings))
+    def impression_and_click(number: Column) -> Column:
+        own = Draws(seed, "customer_id", number)
+        shown = start + IMPRESSION_WAIT.seconds(own, "impression")
+        click = event("click", shown + CLICK_WAIT.seconds(own, "click"))
+        return F.array(event("impression", shown), F.when(own.chance("click", click_chance), click))
 
-    showing, start = F.col("showing"), F.col("start")
-    shown = start + IMPRESSION_WAIT.seconds(per_impression, "impression")
-    seconds = {
-        "impression": shown,
-        "click": F.when(is_clicked(showing), shown + CLICK_WAIT.seconds(per_impression, "click")),
-        "lead": F.when(F.col("has_lead") & (showing == 1), start + LEAD_WAIT.seconds(draws, "lead")),
-    }
-    events = to_rows(
-        {"event_type": kind, "event_ts": F.timestamp_seconds(at)} for kind, at in seconds.items()
-    )
+    numbers = F.sequence(F.lit(1), draws.between("impressions", *IMPRESSIONS_PER_CUSTOMER))
+    has_lead = F.array_contains("touches.event_type", "click") & draws.chance("lead", lead_chance)
+    lead = F.when(has_lead, event("lead", start + LEAD_WAIT.seconds(draws, "lead")))
     price = F.when(F.col("source").isin(*PAID_SOURCES), _by("event_type", PRICES)).cast(MONEY)
     return (
-        impressions.select("*", events)
-        .dropna(subset="event_ts")
+        flights.withColumn("touches", F.flatten(F.transform(numbers, impression_and_click)))
+        .select("*", F.inline(F.array_compact(F.array_append("touches", lead))))
         .withColumn("cost", price)
         .select(*RAW_MARKETING.columns)
     )
 
 
-def generate_product_events(customers: DataFrame, marketing: DataFrame, seed: int = 42) -> DataFrame:
-    """Product events that fit each customer's segment and first lead, always in a possible order."""
+def generate_product_events(
+    customers: DataFrame, marketing: DataFrame, seed: int = 42
+) -> DataFrame:
+    """Product events that fit each customer's segment and first lead, in a possible order."""
     draws, lead = Draws(seed, "customer_id"), F.unix_seconds("first_lead_ts")
     account_chance = F.when(lead.isNull(), ACCOUNT_CHANCE_WALK_IN).otherwise(
         ACCOUNT_CHANCE_AFTER_LEAD

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 
 def all_plans() -> dict[str, Callable[..., DataFrame]]:
     """Every ready-made query by name."""
-    modules = [import_module(f"{__name__}.{found.name}") for found in pkgutil.iter_modules(__path__)]
+    modules = [import_module(f".{info.name}", __name__) for info in pkgutil.iter_modules(__path__)]
     return {
         name: function
         for module in modules

@@ -11,7 +11,7 @@ from leadtrail.sources.tables import replace_table
 
 
 def approx_campaign_reach(spark: SparkSession, data: str, target: str | None = None) -> DataFrame:
-    """Store an audience sketch per campaign and day, and estimate reach at every level from them."""
+    """Store an audience sketch per campaign and day, and estimate all reach from those."""
     summaries = sketches.reach_summaries(RAW_MARKETING.read(spark, data))
     stored = replace_table(summaries, target or work_folder(spark), "campaign_reach_daily")
     return sketches.campaign_reach(stored)

@@ -1,6 +1,6 @@
 """Tables built from RAW once and then brought up to date from the feeds, load by load.
 
-Run again with the same ``target``, these pick up where they left off.
+Running one again with the same ``target``, even after a stop, applies nothing twice.
 """
 
 from __future__ import annotations
@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 
 from leadtrail.functions.keys import date_id_of
 from leadtrail.functions.measures import ACTIVITY, totals
-from leadtrail.jobs import append, dimensions, marketing_daily
+from leadtrail.jobs import append, dimensions, marketing_daily, mart, refresh
 from leadtrail.jobs.funnel import Funnel, FunnelWithCohorts
-from leadtrail.operators import customers, feeds
+from leadtrail.operators import customers
 from leadtrail.session import work_folder
 from leadtrail.sources.catalog import (
     CUSTOMER_CHANGES,
     FACT_MARKETING_BY_DAY,
+    FEEDS,
     MARKETING_FEED,
     PRODUCT_FEED,
     RAW_CUSTOMERS,
@@ -26,7 +27,9 @@ from leadtrail.sources.catalog import (
     read,
     read_raw,
 )
-from leadtrail.sources.ledger import even_loads
+from leadtrail.sources.feeds import with_feed
+from leadtrail.sources.files import child
+from leadtrail.sources.ledger import end_of, even_loads
 from leadtrail.sources.tables import replace_table
 
 LOADS = 2
@@ -47,7 +50,7 @@ def merge_dimensions(spark: SparkSession, data: str, target: str | None = None)
     target = target or work_folder(spark)
     dimensions.build_dimensions(spark, data, target)
     built = dimensions.stored_members(spark, target).withColumn("is_new", F.lit(False))
-    dimensions.merge_dimensions(spark, data, target)
+    dimensions.merge_dimensions(spark, data, target, end_of(*read(spark, data, *FEEDS)))
     merged = dimensions.stored_members(spark, target)
     return merged.join(built, merged.columns, "left").fillna({"is_new": True})
 
@@ -83,8 +86,7 @@ def merge_funnel_customer(spark: SparkSession, data: str, target: str | None = N
     """Merge both event feeds and the customer changes into the funnel fact, and return it."""
     funnel = Funnel(spark, target or work_folder(spark))
     funnel.start_from(read_raw(spark, data))
-    sources = read(spark, data, MARKETING_FEED, PRODUCT_FEED, CUSTOMER_CHANGES)
-    for load in even_loads(LOADS, *sources):
+    for load in even_loads(LOADS, *read(spark, data, *FEEDS)):
         funnel.catch_up(data, load.until)
     return funnel.read()
 
@@ -93,8 +95,7 @@ def restate_funnel_kpis(spark: SparkSession, data: str, target: str | None = Non
     """Apply both event feeds to the cohort table in one load, and return what that changed."""
     funnel = FunnelWithCohorts(spark, target or work_folder(spark))
     funnel.start_from(read_raw(spark, data))
-    (everything,) = even_loads(1, *read(spark, data, MARKETING_FEED, PRODUCT_FEED))
-    funnel.catch_up(data, everything.until)
+    funnel.catch_up(data, end_of(*read(spark, data, MARKETING_FEED, PRODUCT_FEED)))
     return funnel.log.read().where(F.col("load") == funnel.log.last_load()).drop("load")
 
 
@@ -102,12 +103,23 @@ def upsert_dim_customer(spark: SparkSession, data: str, target: str | None = Non
     """Apply the inserts, updates and deletes to the customer dimension, and return it."""
     dimension = dimensions.CustomerDimension(spark, target or work_folder(spark))
     dimension.start_from(RAW_CUSTOMERS.read(spark, data))
-    changes = CUSTOMER_CHANGES.read(spark, data)
-    for load in even_loads(LOADS, changes):
-        dimension.merge(changes.where(load.covers("change_id")))
+    for load in even_loads(LOADS, CUSTOMER_CHANGES.read(spark, data)):
+        dimension.catch_up(data, load.until)
     return dimension.read()
 
 
+def incremental_mart_refresh(
+    spark: SparkSession, data: str, target: str | None = None
+) -> DataFrame:
+    """Apply all three feeds to a copy of RAW and to the whole mart, and describe that mart."""
+    target = target or work_folder(spark)
+    raw_root, state_root, mart_root = (child(target, area) for area in ("raw", "state", "mart"))
+    append.start_from(spark, data, raw_root)
+    RAW_CUSTOMERS.write(RAW_CUSTOMERS.read(spark, data), raw_root)
+    refresh.incremental_refresh(spark, data, raw_root, state_root, mart_root)
+    return mart.describe_mart(spark, mart_root)
+
+
 def dim_customer_history(spark: SparkSession, data: str, target: str | None = None) -> DataFrame:
     """Store and return every version of each customer with its period of validity."""
     history = customers.customer_history(*read(spark, data, RAW_CUSTOMERS, CUSTOMER_CHANGES))
@@ -116,7 +128,7 @@ def dim_customer_history(spark: SparkSession, data: str, target: str | None = No
 
 def spend_by_segment_at_event(spark: SparkSession, data: str) -> DataFrame:
     """Daily marketing volume and cost by the segment that customers were in at the time."""
-    events = feeds.with_feed(*read(spark, data, RAW_MARKETING, MARKETING_FEED))
+    events = with_feed(*read(spark, data, RAW_MARKETING, MARKETING_FEED))
     listed, changes = read(spark, data, RAW_CUSTOMERS, CUSTOMER_CHANGES)
     return customers.spend_by_segment_at_event(listed, changes, events)
 

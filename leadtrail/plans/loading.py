@@ -79,7 +79,7 @@ def export_raw_csv(spark: SparkSession, data: str, target: str | None = None) ->
 
 
 def export_mart_csv(spark: SparkSession, data: str, target: str | None = None) -> DataFrame:
-    """Export the daily marketing fact and its dimensions as CSV and return the records read back."""
+    """Export the daily marketing fact and its dimensions as CSV, and read the records back."""
     target, mart_root = target or work_folder(spark), work_folder(spark)
     mart.build_marketing_tables(read_raw(spark, data), mart_root)
     export.export_tables(spark, mart_root, EXPORTED_MART_TABLES, target)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leadtrail.jobs.mart import build_mart
 from leadtrail.jobs.quality import run_checks
-from leadtrail.operators import audits, feeds, funnel, quality
+from leadtrail.operators import audits, funnel, quality
 from leadtrail.session import work_folder
 from leadtrail.sources import catalog
 from leadtrail.sources.catalog import RAW_MARKETING, RAW_PRODUCTS, read, read_raw
@@ -68,4 +68,4 @@ def ambiguous_first_touch(spark: SparkSession, data: str) -> DataFrame:
 def late_arrival_report(spark: SparkSession, data: str) -> DataFrame:
     """How late and how often the feeds deliver their records."""
     marketing, products = read(spark, data, catalog.MARKETING_FEED, catalog.PRODUCT_FEED)
-    return feeds.late_arrival_report({"marketing": marketing, "product": products})
+    return audits.late_arrival_report({"marketing": marketing, "product": products})

@@ -1,5 +1,6 @@
 WITH spend AS (
-    SELECT campaign_id, event_date, coalesce(sum(cost), 0) AS cost FROM $dated_marketing GROUP BY ALL
+    SELECT campaign_id, event_date, coalesce(sum(cost), 0) AS cost
+    FROM $dated_marketing GROUP BY ALL
 ), compared AS (
     SELECT this.*, count(past.cost) AS baseline_days,
            CASE WHEN count(past.cost) >= 7
@@ -11,4 +12,5 @@ WITH spend AS (
           AND this.event_date - past.event_date BETWEEN 1 AND 28
     GROUP BY ALL
 )
-SELECT *, coalesce(baseline_cost > 0 AND cost > 3 * baseline_cost, false) AS is_anomaly FROM compared
+SELECT *, coalesce(baseline_cost > 0 AND cost > 3 * baseline_cost, false) AS is_anomaly
+FROM compared

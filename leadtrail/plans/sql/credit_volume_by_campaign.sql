@@ -9,6 +9,7 @@ WITH spend AS (
 SELECT campaign_id, cost, count(DISTINCT customer_id) AS borrowers,
        coalesce(sum(amount) FILTER (product_family = 'loan'), 0) AS loan_amount,
        coalesce(sum(amount) FILTER (product_family = 'mortgage'), 0) AS mortgage_amount,
-       CASE WHEN cost > 0 THEN coalesce(sum(amount), 0)::DOUBLE / cost::DOUBLE END AS amount_per_cost
+       CASE WHEN cost > 0 THEN coalesce(sum(amount), 0)::DOUBLE / cost::DOUBLE END
+           AS amount_per_cost
 FROM spend LEFT JOIN credit USING (campaign_id)
 GROUP BY campaign_id, cost

@@ -1,7 +1,8 @@
 WITH spells AS (
     SELECT *, least(applied_date + 30, next_date, (
         SELECT min(event_date) FROM $dated_products AS answer
-        WHERE answer.customer_id = asked.customer_id AND answer.product_family = asked.product_family
+        WHERE answer.customer_id = asked.customer_id
+          AND answer.product_family = asked.product_family
           AND event_type = 'approved' AND event_ts >= applied_ts
     )) AS closed_date
     FROM $credit_applications AS asked

@@ -1,6 +1,7 @@
 WITH customers AS (
     SELECT 'raw_customers' AS table_name, count(*) AS total_rows,
-           count(*) FILTER (age_band NOT IN ('18-25', '26-35', '36-45', '46-60', '60+')) AS age_band,
+           count(*) FILTER (age_band NOT IN ('18-25', '26-35', '36-45', '46-60', '60+'))
+               AS age_band,
            count(*) FILTER (residency NOT IN ('AD', 'ES', 'FR')) AS residency,
            count(*) FILTER (segment NOT IN ('mass', 'affluent')) AS segment,
            count(*) - count(DISTINCT whole) AS repeated_row,

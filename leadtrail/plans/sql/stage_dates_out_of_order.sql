@@ -1,6 +1,7 @@
 WITH stages AS (
     UNPIVOT (
-        SELECT customer_id, created_date AS created, event_date AS "lead", dates.* EXCLUDE (customer_id)
+        SELECT customer_id, created_date AS created, event_date AS "lead",
+               dates.* EXCLUDE (customer_id)
         FROM raw_customers
         LEFT JOIN $first_lead_events USING (customer_id)
         LEFT JOIN $stage_dates AS dates USING (customer_id)

@@ -1,5 +1,6 @@
 WITH exits AS (
-    SELECT 'ch_' || channel AS channel_id, coalesce(account_opened, $last_day) - lead_date AS "days",
+    SELECT 'ch_' || channel AS channel_id,
+           coalesce(account_opened, $last_day) - lead_date AS "days",
            account_opened IS NOT NULL AS has_account
     FROM $listed_journeys
 ), counted AS (

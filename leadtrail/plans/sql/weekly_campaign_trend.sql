@@ -9,7 +9,8 @@ WITH weeks AS (
     SELECT this.*,
            coalesce(sum(past.leads) FILTER (past.week_start = this.week_start - 7), 0)::BIGINT
                AS previous_leads,
-           sum(past.leads) FILTER (past.week_start >= this.week_start - 21)::BIGINT AS leads_4_weeks,
+           sum(past.leads) FILTER (past.week_start >= this.week_start - 21)::BIGINT
+               AS leads_4_weeks,
            sum(past.cost) AS cost_to_date
     FROM weeks AS this
     JOIN weeks AS past ON past.campaign_id = this.campaign_id AND past.week_start <= this.week_start

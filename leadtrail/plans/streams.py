@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from leadtrail.functions.measures import totals
 from leadtrail.session import concurrently, work_folder
 from leadtrail.sources.catalog import MARKETING_FEED, RAW_CUSTOMERS, RAW_MARKETING, RAW_PRODUCTS
-from leadtrail.sources.deliveries import MARKETING_DELIVERY, restore_files
+from leadtrail.sources.deliveries import MARKETING_DELIVERY
 from leadtrail.streaming.activity import ClickBurstStream, MarketingDailyStream
 from leadtrail.streaming.funnel import FunnelCustomerStream, FunnelKpiStream
 from leadtrail.streaming.ingest import drop_redeliveries, ingest_csv

@@ -22,6 +22,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # The default INT96 timestamps carry no statistics, so time filters could skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Join by hashing instead of sorting where measured sizes show that one side's parts are small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

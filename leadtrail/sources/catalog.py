@@ -72,6 +72,7 @@ CUSTOMER_CHANGES = Table(
         + optional(created_date=DATE, age_band=TEXT, residency=TEXT, segment=TEXT, merged_into=TEXT)
     ),
 )
+FEEDS = (MARKETING_FEED, PRODUCT_FEED, CUSTOMER_CHANGES)
 
 DIM_CUSTOMER = _derived(
     "dim_customer", customer_id=TEXT, age_band=TEXT, residency=TEXT, segment=TEXT, created_date=DATE

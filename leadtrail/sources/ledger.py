@@ -18,8 +18,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadtrail.functions.frames import stack
-from leadtrail.operators.feeds import first_copies
 from leadtrail.session import cached
+from leadtrail.sources.catalog import CUSTOMER_CHANGES, MARKETING_FEED, PRODUCT_FEED
+from leadtrail.sources.feeds import first_copies
 from leadtrail.sources.files import Folder, child
 from leadtrail.sources.tables import Table
 
@@ -74,10 +75,17 @@ class Load:
         reached = F.col(column) <= F.lit(until)
         return reached if after is None else reached & (F.col(column) > F.lit(after))
 
-    def rows_of(self, feed: Table, rows: DataFrame, column: str) -> DataFrame:
+    def rows_of(self, spark: SparkSession, feed: Table, feed_root: str, column: str) -> DataFrame:
         """This load's rows, checked. A row without a position fails every load."""
+        rows = feed.read(spark, feed_root)
         return feed.enforce_required(rows.where(self.covers(column) | F.isnull(column)))
 
+    def changes(self, spark: SparkSession, feed_root: str) -> DataFrame:
+        """This load's customer changes. The log is not opened unless its watermark moves."""
+        if self.until.change_id == self.after.change_id:
+            return CUSTOMER_CHANGES.empty(spark)
+        return self.rows_of(spark, CUSTOMER_CHANGES, feed_root, "change_id")
+
 
 def even_loads(count: int, *feeds: DataFrame) -> list[Load]:
     """Cut whole event feeds and change logs into ``count`` loads of equal span."""
@@ -103,6 +111,11 @@ def even_loads(count: int, *feeds: DataFrame) -> list[Load]:
     return [Load(number, *bounds) for number, bounds in enumerate(pairwise(marks), start=1)]
 
 
+def end_of(*feeds: DataFrame) -> Watermark:
+    """The position of the last rows in the feeds."""
+    return even_loads(1, *feeds)[0].until
+
+
 class Ledger:
     """The record of the loads applied to the table at ``table_path``, kept inside that table."""
 
@@ -111,9 +124,13 @@ class Ledger:
         self._path = child(table_path, "_loads")
         self._folder = Folder(spark, self._path)
 
+    def has_loads(self) -> bool:
+        """Whether any load has been started."""
+        return self._folder.has(_plan(1))
+
     def watermark(self) -> Watermark:
         """How far the finished loads have read."""
-        return self._end_of(self._last_done())
+        return self._reached_by(self._last_done())
 
     def advance(self, until: Watermark, apply: Callable[[Load], None]) -> None:
         """Finish an interrupted load, then load up to ``until`` unless that is already reached."""
@@ -121,7 +138,7 @@ class Ledger:
         if self._folder.has(_plan(number)):
             self._run(number, apply)
             number += 1
-        reached = self._end_of(number - 1)
+        reached = self._reached_by(number - 1)
         if reached.advanced_to(until) != reached:
             self._folder.create(_plan(number), reached.advanced_to(until).to_json())
             self._run(number, apply)
@@ -132,7 +149,7 @@ class Ledger:
 
         Their ids are kept, so a copy is recognised even after the feed has dropped the original.
         """
-        rows = load.rows_of(feed, feed.read(self._spark, feed_root), "loaded_at")
+        rows = load.rows_of(self._spark, feed, feed_root, "loaded_at")
         records = first_copies(rows)
         ids_path = child(self._path, feed.name)
         if load.number > 1:
@@ -149,14 +166,23 @@ class Ledger:
             records.select("record_id").write.mode("overwrite").parquet(own_path)
             yield records
 
+    @contextmanager
+    def new_events(self, load: Load, feed_root: str) -> Iterator[tuple[DataFrame, DataFrame]]:
+        """The :meth:`new_records` of the marketing feed and of the product feed."""
+        with (
+            self.new_records(load, MARKETING_FEED, feed_root) as marketing,
+            self.new_records(load, PRODUCT_FEED, feed_root) as products,
+        ):
+            yield marketing, products
+
     def _run(self, number: int, apply: Callable[[Load], None]) -> None:
-        apply(Load(number, self._end_of(number - 1), self._end_of(number)))
+        apply(Load(number, self._reached_by(number - 1), self._reached_by(number)))
         self._folder.touch(f"{number:09d}.done")
 
     def _last_done(self) -> int:
         return self._folder.count("*.done")
 
-    def _end_of(self, number: int) -> Watermark:
+    def _reached_by(self, number: int) -> Watermark:
         return Watermark.from_json(self._folder.read(_plan(number))) if number else Watermark()
 
 

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from leadtrail.operators.feeds import first_copies
 from leadtrail.session import cached, concurrently
 from leadtrail.sources.deliveries import Delivery, accepted, read_lines, rejected, screen_lines
+from leadtrail.sources.feeds import first_copies
 from leadtrail.sources.files import child, literal_path
 from leadtrail.sources.tables import EventTable, Table
 from leadtrail.streaming.runner import Inbox, start

@@ -6,8 +6,8 @@ its own number, which makes Spark's at-least-once replay after a stop exactly-on
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -71,6 +71,17 @@ def start(
         )
 
 
+def run_together(queries: Iterable[StreamingQuery]) -> None:
+    """Wait until all queries have finished. If one fails, stop the others and raise its error."""
+    with ExitStack() as cleanup:
+        running = []
+        for query in queries:
+            cleanup.callback(query.stop)
+            running.append(query)
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
+
+
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply settings that the session leaves open. A query copies them when it starts."""
