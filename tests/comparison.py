@@ -51,6 +51,12 @@ def assert_matches_sql(frame: DataFrame, folder: str | Path, sql: str) -> None:
     assert_rows(actual, tuples(expected))
 
 
+def file_versions(folder: str | Path) -> dict[Path, int]:
+    """When each Parquet file under ``folder`` was written."""
+    files = (path for path in Path(folder).rglob("*.parquet") if path.is_file())
+    return {file: file.stat().st_mtime_ns for file in files}
+
+
 def _layout(table: pa.Table) -> list[tuple[str, pa.DataType]]:
     return [(field.name, field.type) for field in table.schema]
 

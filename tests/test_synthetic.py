@@ -1,0 +1,97 @@
+"""Invented data must follow its stated distributions, be repeatable and be free of faults."""
+
+from datetime import date
+
+import pytest
+from pyspark.sql import functions as F
+
+from leadtrail.operators import audits, funnel, quality, synthetic
+from leadtrail.plans import loading
+from leadtrail.session import store_interim
+from leadtrail.sources.catalog import RAW_TABLES, Raw, read_raw
+from tests.builders import money
+from tests.comparison import assert_rows, records, tuples
+
+AS_OF = date(2026, 2, 1)
+
+
+@pytest.fixture(scope="module")
+def raw(spark):
+    customers = store_interim(synthetic.generate_customers(spark, AS_OF, count=120_000))
+    campaigns = synthetic.generate_campaigns(spark)
+    marketing = store_interim(synthetic.generate_marketing_events(customers, campaigns))
+    products = store_interim(synthetic.generate_product_events(customers, marketing))
+    return Raw(customers, marketing, products)
+
+
+def share(rows, condition):
+    return rows.agg(F.avg(F.expr(condition).cast("int"))).first()[0]
+
+
+def test_tables_have_the_raw_schemas(raw):
+    for table, rows in zip(RAW_TABLES, raw):
+        assert table.enforce_required(rows).schema == table.schema.toNullable()
+
+
+def test_customers_are_unique_and_follow_their_shares(raw):
+    ends = F.count_distinct("customer_id"), F.min("created_date"), F.max("created_date")
+    assert_rows(raw.customers.agg(*ends), [(120_000, date(2025, 10, 4), date(2026, 1, 31))])
+    ages = {band: n / 120_000 for band, n in tuples(raw.customers.groupBy("age_band").count())}
+    assert ages == pytest.approx(synthetic.AGE_BAND_SHARES, abs=0.01)
+
+
+def test_marketing_follows_its_chances_and_prices(raw):
+    google_web = raw.marketing.where("source = 'google' AND channel = 'web'")
+    people = google_web.groupBy("customer_id").pivot("event_type").count().fillna(0)
+    (sums,) = records(people.groupBy().sum())
+    assert_rows(people.agg(F.min("impression"), F.max("impression"), F.max("lead")), [(3, 12, 1)])
+    assert sums["sum(click)"] / sums["sum(impression)"] == pytest.approx(0.18, abs=0.01)
+    assert share(people.where("click > 0"), "lead > 0") == pytest.approx(0.24, abs=0.015)
+    assert share(people.where("click = 0"), "lead > 0") == 0
+    assert_rows(
+        google_web.select("event_type", "cost").distinct(),
+        [("impression", money("0.002")), ("click", money("0.25")), ("lead", money("2.5"))],
+    )
+    assert raw.marketing.where("source = 'seo' AND cost IS NOT NULL").isEmpty()
+
+
+@pytest.mark.parametrize(
+    "among, stage, expected",
+    [
+        ("segment = 'mass' AND lead_date_id IS NOT NULL", "account_opened", 0.68),
+        ("segment = 'affluent' AND lead_date_id IS NULL", "account_opened", 0.11),
+        ("segment = 'mass' AND first_channel_id = 'ch_branch'", "card_opened", 0.68 * 0.47),
+        ("segment = 'mass' AND loan_applied_date_id IS NOT NULL", "loan_approved", 0.58),
+    ],
+)
+def test_products_follow_their_chances(raw, among, stage, expected):
+    people = funnel.with_funnel(*raw).where(among)
+    assert share(people, f"{stage}_date_id IS NOT NULL") == pytest.approx(expected, rel=0.06)
+
+
+def test_nothing_breaks_a_rule(raw):
+    assert quality.approvals_without_application(raw.products).isEmpty()
+    assert quality.cards_without_account(raw.products).isEmpty()
+    fact = funnel.fact_funnel_customer(*raw)
+    assert quality.stage_dates_out_of_order(fact, raw.customers).isEmpty()
+    # Two impressions of a customer can fall in the same minute by chance.
+    assert audits.raw_rule_tests(raw).where("failing_rows > 0 AND rule != 'repeated_row'").isEmpty()
+
+
+def test_events_depend_on_the_seed_but_not_on_partitioning(spark):
+    def events(customers, seed):
+        campaigns = synthetic.generate_campaigns(spark)
+        return tuples(synthetic.generate_marketing_events(customers, campaigns, seed))
+
+    customers = synthetic.generate_customers(spark, AS_OF, count=300)
+    assert events(customers.repartition(5), seed=1) == events(customers, 1) != events(customers, 2)
+
+
+def test_events_can_be_invented_for_any_customer_list(case):
+    spark, data = case
+    raw = read_raw(spark, data)
+    reached = loading.generate_marketing_events(spark, data).select("customer_id").distinct()
+    assert_rows(reached, tuples(raw.customers.select("customer_id").distinct()))
+    products = loading.generate_product_events(spark, data)
+    assert products.join(raw.customers, "customer_id", "left_anti").isEmpty()
+    assert quality.approvals_without_application(products).isEmpty()
