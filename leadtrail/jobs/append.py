@@ -11,14 +11,17 @@ from leadtrail.functions.frames import stack
 from leadtrail.functions.measures import MONEY, total
 from leadtrail.session import concurrently
 from leadtrail.sources.catalog import MARKETING_FEED, PRODUCT_FEED, RAW_MARKETING, RAW_PRODUCTS
+from leadtrail.sources.files import child
 from leadtrail.sources.ledger import Ledger, Load, Watermark
-from leadtrail.sources.tables import INITIAL_LOAD, EventTable, Table
+from leadtrail.sources.tables import INITIAL_LOAD, EventTable, Table, load_id
 
 FED_TABLES = ((RAW_MARKETING, MARKETING_FEED), (RAW_PRODUCTS, PRODUCT_FEED))
 
 
 def start_from(spark: SparkSession, source_root: str, raw_root: str) -> None:
     """Copy both event tables into the layout that can be appended to, unless already done."""
+    if child(source_root) == child(raw_root):
+        raise ValueError(f"the tables in {raw_root} cannot be copied onto themselves")
 
     def copy(table: EventTable) -> None:
         if not table.is_partitioned(spark, raw_root):
@@ -38,7 +41,7 @@ def append_new_events(spark: SparkSession, feed_root: str, raw_root: str, until:
 
         def apply(load: Load) -> None:
             with ledger.new_records(load, feed, feed_root) as records:
-                table.append(records, raw_root, f"feed-{load.number:09d}")
+                table.append(records, raw_root, load_id("feed", load.number))
 
         ledger.advance(until, apply)
 
@@ -55,7 +58,7 @@ def describe_growth(spark: SparkSession, raw_root: str) -> DataFrame:
     is_initial = F.col("load_id") == INITIAL_LOAD
 
     def describe(table: EventTable) -> DataFrame:
-        stored = table.read_placed(spark, raw_root)
+        stored = table.read_dated(spark, raw_root)
         return stored.groupBy(F.lit(table.name).alias("table_name"), "event_date").agg(
             F.count_if(is_initial).alias("rows_before"),
             F.count_if(~is_initial).alias("rows_added"),

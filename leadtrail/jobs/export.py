@@ -12,12 +12,12 @@ from leadtrail.functions.dates import utc_date
 from leadtrail.functions.frames import stack
 from leadtrail.functions.measures import MONEY, total
 from leadtrail.session import concurrently
-from leadtrail.sources.catalog import DIM_DATE, MART_TABLES, RAW_TABLES, TEXT
+from leadtrail.sources.catalog import DIM_DATE, FACT_PRODUCT_DAILY, MART_TABLES, RAW_TABLES, TEXT
 from leadtrail.sources.csv_files import read_csv, write_csv
 from leadtrail.sources.files import child
 from leadtrail.sources.tables import Table
 
-EXPORTABLE = {table.name: table for table in (*RAW_TABLES, *MART_TABLES)}
+EXPORTABLE = {table.name: table for table in (*RAW_TABLES, *MART_TABLES, FACT_PRODUCT_DAILY)}
 
 # Columns that go by another name in exports.
 EXPORT_NAMES = {DIM_DATE.name: {"date": "full_date"}}

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from leadtrail.functions.frames import stack
-from leadtrail.operators.audits import delivery_verdicts, inspect_archive
-from leadtrail.session import cached, concurrently
+from leadtrail.operators.audits import delivery_verdicts, faulty_lines, inspect_archive
+from leadtrail.session import cached, cut_lineage
 from leadtrail.sources.deliveries import (
     DELIVERIES,
     Delivery,
@@ -15,7 +15,7 @@ from leadtrail.sources.deliveries import (
     rejected,
     screen_lines,
 )
-from leadtrail.sources.tables import INITIAL_LOAD, replace_table
+from leadtrail.sources.tables import replace_table
 
 AUDIT_TABLE = "delivery_audit"
 FAULTY_LINES_TABLE = "delivery_faulty_lines"
@@ -34,7 +34,7 @@ def load_delivery(
     :class:`RejectedLinesError` and keeps the old table.
     """
     with cached(screen_lines(read_lines(spark, files), delivery.table)) as screened:
-        quarantined = delivery.quarantine.replace(rejected(screened, INITIAL_LOAD), raw_root)
+        quarantined = delivery.quarantine.replace(rejected(screened), raw_root)
         if strict and not quarantined.isEmpty():
             raise RejectedLinesError(
                 f"{quarantined.count()} {delivery.feed} lines were rejected;"
@@ -45,17 +45,11 @@ def load_delivery(
 
 def audit_deliveries(spark: SparkSession, archive_root: str, audit_root: str) -> DataFrame:
     """Store the faulty lines of all archived files and a verdict per file. Returns the verdicts."""
-    lines = stack(
-        inspect_archive(delivery.archive.read(spark, archive_root), delivery)
-        for delivery in DELIVERIES
-    )
-    with cached(lines):
-        faulty = lines.dropna(subset="fault").drop("is_header", "is_data")
-        verdicts, _ = concurrently(
-            spark,
-            [
-                lambda: replace_table(delivery_verdicts(lines), audit_root, AUDIT_TABLE),
-                lambda: replace_table(faulty, audit_root, FAULTY_LINES_TABLE),
-            ],
+    findings = cut_lineage(
+        stack(
+            inspect_archive(delivery.archive.read(spark, archive_root), delivery)
+            for delivery in DELIVERIES
         )
-    return verdicts
+    )
+    replace_table(faulty_lines(findings), audit_root, FAULTY_LINES_TABLE)
+    return replace_table(delivery_verdicts(findings), audit_root, AUDIT_TABLE)

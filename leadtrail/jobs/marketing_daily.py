@@ -10,7 +10,6 @@ from pyspark.sql.types import StructType
 
 from leadtrail.functions.dates import utc_date
 from leadtrail.functions.frames import stack
-from leadtrail.functions.keys import date_id_of
 from leadtrail.functions.measures import ACTIVITY, totals
 from leadtrail.operators.facts import MARKETING_GRAIN, fact_marketing_daily
 from leadtrail.session import store_interim
@@ -97,9 +96,7 @@ def backfill_marketing_daily(
         events = with_feed(events, MARKETING_FEED.read(spark, feed_root))
     in_range = events.where(utc_date("event_ts").between(first_day, last_day))
     rebuilt = store_interim(fact_marketing_daily(in_range))
-    FACT_MARKETING_BY_DAY.replace_range(
-        rebuilt, mart_root, date_id_of(first_day), date_id_of(last_day)
-    )
+    FACT_MARKETING_BY_DAY.replace_days(rebuilt, mart_root, first_day, last_day)
 
 
 def partition_marketing_daily(spark: SparkSession, raw_root: str, mart_root: str) -> None:

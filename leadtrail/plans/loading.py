@@ -49,13 +49,13 @@ def load_raw_marketing_events(
 ) -> DataFrame:
     """Load the archived marketing CSV files into RAW, by day, and return the stored table."""
     raw_root = _load(spark, deliveries.MARKETING_DELIVERY, data, target)
-    return RAW_MARKETING.read_placed(spark, raw_root).drop("load_id")
+    return RAW_MARKETING.read_dated(spark, raw_root).drop("load_id")
 
 
 def load_raw_product_events(spark: SparkSession, data: str, target: str | None = None) -> DataFrame:
     """Load the archived product CSV files into RAW, by day, and return the stored table."""
     raw_root = _load(spark, deliveries.PRODUCT_DELIVERY, data, target)
-    return RAW_PRODUCTS.read_placed(spark, raw_root).drop("load_id")
+    return RAW_PRODUCTS.read_dated(spark, raw_root).drop("load_id")
 
 
 def csv_delivery_audit(spark: SparkSession, data: str, target: str | None = None) -> DataFrame:
@@ -106,5 +106,5 @@ def _load(spark: SparkSession, delivery: Delivery, data: str, raw_root: str | No
 
 def _restore(spark: SparkSession, delivery: Delivery, data: str, folder: str) -> str:
     files = child(folder, delivery.table.name)
-    deliveries.restore_files(delivery.archive.read(spark, data), files)
+    deliveries.restore_files(spark, delivery, data, files)
     return files

@@ -9,7 +9,6 @@ from leadtrail.operators import dimensions, facts, funnel
 from leadtrail.session import work_folder
 from leadtrail.sources import catalog
 from leadtrail.sources.catalog import RAW_CUSTOMERS, RAW_MARKETING, RAW_PRODUCTS, read_raw
-from leadtrail.sources.tables import replace_table
 
 
 def build_mart(spark: SparkSession, data: str, target: str | None = None) -> DataFrame:
@@ -58,7 +57,7 @@ def fact_marketing_daily(spark: SparkSession, data: str, target: str | None = No
 def fact_product_daily(spark: SparkSession, data: str, target: str | None = None) -> DataFrame:
     """Openings, applications, approvals and credit volume per day and product."""
     rows = facts.fact_product_daily(RAW_PRODUCTS.read(spark, data))
-    return replace_table(rows, target or work_folder(spark), "fact_product_daily")
+    return catalog.FACT_PRODUCT_DAILY.replace(rows, target or work_folder(spark))
 
 
 def fact_funnel_customer(spark: SparkSession, data: str, target: str | None = None) -> DataFrame:

@@ -22,10 +22,10 @@ from leadtrail.streaming.runner import Inbox
 def stream_csv_ingest(spark: SparkSession, data: str) -> DataFrame:
     """Ingest the archived marketing CSV files as they arrive, and sum up RAW by day and type."""
     raw_root = work_folder(spark)
-    inbox = replay_files(MARKETING_DELIVERY.archive.read(spark, data))
+    inbox = replay_files(spark, MARKETING_DELIVERY, data)
     ingest_csv(spark, MARKETING_DELIVERY, inbox, raw_root).awaitTermination()
     return (
-        RAW_MARKETING.read_placed(spark, raw_root)
+        RAW_MARKETING.read_dated(spark, raw_root)
         .groupBy("event_date", "event_type")
         .agg(
             F.count("*").alias("row_count"),

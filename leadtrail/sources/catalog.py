@@ -17,7 +17,7 @@ from pyspark.sql.types import (
 
 from leadtrail.domain import COHORT_KEYS, FUNNEL_COUNTS
 from leadtrail.functions.measures import MONEY
-from leadtrail.sources.tables import EventTable, PartitionedTable, Table
+from leadtrail.sources.tables import DailyTable, EventTable, Table
 
 TEXT, DATE, TIME, LONG = StringType(), DateType(), TimestampType(), LongType()
 
@@ -113,11 +113,18 @@ MART_TABLES = (
 )
 
 # The daily fact with a folder per day, the layout in which single days can be replaced.
-FACT_MARKETING_BY_DAY = PartitionedTable(
-    FACT_MARKETING_DAILY.name,
-    FACT_MARKETING_DAILY.schema,
-    partition_by=("date_id",),
-    cluster_by=("campaign_id", "channel_id"),
+FACT_MARKETING_BY_DAY = DailyTable(
+    FACT_MARKETING_DAILY.name, FACT_MARKETING_DAILY.schema, cluster_by=("campaign_id", "channel_id")
+)
+
+# An optional fact that is built on request, not with the rest of the mart.
+FACT_PRODUCT_DAILY = _derived(
+    "fact_product_daily",
+    date_id=TEXT,
+    product_id=TEXT,
+    **dict.fromkeys(("opened", "activated", "applied", "approved", "customers"), LONG),
+    applied_amount=MONEY,
+    approved_amount=MONEY,
 )
 
 

@@ -14,12 +14,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
-from leadtrail.functions.frames import any_of, named
+from leadtrail.functions.frames import any_of, named, stack
 from leadtrail.functions.measures import MONEY
 from leadtrail.session import shuffle_partitions
 from leadtrail.sources import catalog
 from leadtrail.sources.catalog import DATE, LONG, TEXT, TIME
-from leadtrail.sources.tables import PartitionedTable, Table
+from leadtrail.sources.tables import LogTable, Table
 
 # Why a line is rejected. A line counts under its first fault; a wrong header rejects the file.
 FAULTS = ("wrong_field_count", "missing_required", "bad_value")
@@ -28,6 +28,9 @@ BAD_HEADER = "bad_header"
 # Files up to this size are read whole, which needs no shuffle. Larger ones are read in blocks.
 WHOLE_FILE_BYTES = 16 * 2**20
 
+# An archived file with more data lines than this is restored in parts, by several tasks.
+LINES_PER_RESTORED_FILE = 100_000
+
 # How each type must be written in a delivery.
 _DATE_FORM = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _FORMS = {
@@ -41,7 +44,7 @@ _FORMS = {
 _FIELD = r'"(?:[^"]++|"")*+"|(?!")[^,]*+'
 
 _LINES = StructType(catalog.required(file_name=TEXT, line_no=LONG, line_text=TEXT))
-_REJECTED_LINES = StructType(_LINES.fields + catalog.required(reason=TEXT, load_id=TEXT))
+_REJECTED_LINES = StructType(_LINES.fields + catalog.required(reason=TEXT))
 
 
 @dataclass(frozen=True)
@@ -57,14 +60,9 @@ class Delivery:
         return Table(f"{self.feed}_csv_lines", _LINES)
 
     @property
-    def quarantine(self) -> PartitionedTable:
+    def quarantine(self) -> LogTable:
         """The table beside the RAW table that holds the lines its loads rejected."""
-        return PartitionedTable(
-            f"{self.table.name}_quarantine",
-            _REJECTED_LINES,
-            partition_by=("load_id",),
-            cluster_by=("file_name", "line_no"),
-        )
+        return LogTable(f"{self.table.name}_quarantine", _REJECTED_LINES)
 
 
 CUSTOMER_DELIVERY = Delivery("customer", catalog.RAW_CUSTOMERS)
@@ -89,17 +87,35 @@ def read_lines(
     return lines.unionByName(_lines_of_blocks(read(whole=False).where(is_large)))
 
 
-def restore_files(archive: DataFrame, folder: str) -> None:
-    """Write archived lines back to a new ``folder`` as the files that they were delivered in."""
-    name = F.col("file_name")
+def restore_files(
+    spark: SparkSession,
+    delivery: Delivery,
+    archive_root: str,
+    folder: str,
+    lines_per_file: int = LINES_PER_RESTORED_FILE,
+) -> None:
+    """Write a feed's archived lines back to a new ``folder`` as files that can be loaded again.
+
+    Each part of a long file starts with the file's header if that is right. Where it is wrong or
+    lost, an empty line keeps the next one from passing as the header.
+    """
+    name, text, number = F.col("file_name"), F.col("line_text"), F.col("line_no")
     safe_name = F.when(name.rlike(r"^[\w.-]{1,200}\z"), name).otherwise(F.sha2(name, 256))
-    position = F.row_number().over(Window.partitionBy("delivery").orderBy("line_no"))
-    # If line 1 was lost, an empty line keeps the next one from passing as the header.
-    gap = F.when((position == 1) & (F.col("line_no") > 1), "\n").otherwise("")
+    part = F.floor(F.greatest(number - 2, F.lit(0)) / lines_per_file)
+    lines = delivery.archive.read(spark, archive_root).withColumn("part", part)
+
+    header = F.max("opening").over(Window.partitionBy("file_name"))
+    is_repeated = (F.col("part") == 0) | is_header("line_text", delivery.table)
+    openings = (
+        lines.groupBy("file_name", "part")
+        .agg(F.max(F.when(number == 1, text)).alias("opening"), F.lit(1).alias("line_no"))
+        .withColumn("line_text", header)
+        .withColumn("line_text", F.coalesce(F.when(is_repeated, text), F.lit("")))
+    )
     (
-        archive.withColumn("delivery", safe_name)
-        .repartition(shuffle_partitions(archive.sparkSession), "delivery")
-        .withColumn("line_text", F.concat(gap, "line_text"))
+        stack([openings, lines.where(number > 1)])
+        .withColumn("delivery", F.concat_ws("~", safe_name, F.nullif("part", F.lit(0))))
+        .repartition(shuffle_partitions(spark), "delivery")
         .sortWithinPartitions("delivery", "line_no")
         .select("delivery", "line_text")
         .write.option("maxRecordsPerFile", 0)
@@ -164,11 +180,9 @@ def accepted(screened: DataFrame, table: Table) -> DataFrame:
     return screened.where(F.isnull("reason")).select(*table.columns)
 
 
-def rejected(screened: DataFrame, load_id: str) -> DataFrame:
+def rejected(screened: DataFrame) -> DataFrame:
     """The other lines, as delivered, with file, line number and reason."""
-    return screened.where(F.isnotnull("reason")).select(
-        "file_name", "line_no", "line_text", "reason", F.lit(load_id).alias("load_id")
-    )
+    return screened.where(F.isnotnull("reason")).select(*_REJECTED_LINES.fieldNames())
 
 
 def _lines_of_whole_files(files: DataFrame) -> DataFrame:

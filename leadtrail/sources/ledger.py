@@ -16,13 +16,14 @@ from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from leadtrail.functions.frames import stack
 from leadtrail.session import cached
 from leadtrail.sources.catalog import CUSTOMER_CHANGES, MARKETING_FEED, PRODUCT_FEED
 from leadtrail.sources.feeds import first_copies
 from leadtrail.sources.files import Folder, child
-from leadtrail.sources.tables import Table
+from leadtrail.sources.tables import LogTable, Table, load_id
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
@@ -151,19 +152,18 @@ class Ledger:
         """
         rows = load.rows_of(self._spark, feed, feed_root, "loaded_at")
         records = first_copies(rows)
-        ids_path = child(self._path, feed.name)
+        ids = LogTable(f"{feed.name}_ids", StructType([feed.schema["record_id"]]))
+        this_load = load_id("feed", load.number)
         if load.number > 1:
             # Ids rise over time, so this bound lets the scan skip most earlier loads' files.
             delivered = (
-                self._spark.read.schema("record_id long, load long")
-                .parquet(ids_path)
-                .where(F.col("load") < load.number)
+                ids.read_with_load_id(self._spark, self._path)
+                .where(F.col("load_id") < this_load)
                 .where(F.col("record_id") >= rows.select(F.min("record_id")).scalar())
             )
             records = records.join(delivered, "record_id", "left_anti")
         with cached(records):
-            own_path = child(ids_path, f"load={load.number}")
-            records.select("record_id").write.mode("overwrite").parquet(own_path)
+            ids.append(records, self._path, this_load)
             yield records
 
     @contextmanager

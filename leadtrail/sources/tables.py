@@ -12,6 +12,7 @@ from pyspark.sql.types import DataType, StructType
 
 from leadtrail.functions.dates import day_start, utc_date
 from leadtrail.functions.frames import any_of
+from leadtrail.functions.keys import date_id_of
 from leadtrail.session import estimated_bytes, shuffle_partitions
 from leadtrail.sources.files import Folder, child
 
@@ -37,6 +38,11 @@ def replace_table(rows: DataFrame, root: str, name: str) -> DataFrame:
     return Table(name, rows.schema).replace(rows, root)
 
 
+def load_id(source: str, number: int) -> str:
+    """The name of a source's numbered load. One source's names sort in load order."""
+    return f"{source}-{number:09d}"
+
+
 @dataclass(frozen=True)
 class Table:
     """A table's name and schema. Fields that are not nullable are its required columns."""
@@ -59,7 +65,7 @@ class Table:
 
     def read(self, spark: SparkSession, root: str) -> DataFrame:
         """The stored rows, with the declared schema."""
-        return self._scan(spark, root).select(*self.columns)
+        return self._scan(spark, self.path(root)).select(*self.columns)
 
     def write(self, rows: DataFrame, root: str) -> None:
         """Replace the table whole. A rerun, also after a stop, leaves the same table."""
@@ -86,114 +92,151 @@ class Table:
         Parquet it is cheap: row groups without nulls are skipped on their statistics.
         """
         required = [field.name for field in self.schema if not field.nullable]
-        incomplete = any_of(map(F.isnull, required))
         nulls = F.array(*[F.count_if(F.isnull(name)) for name in required])
-        counts = rows.where(incomplete).agg(nulls).collect()[0][0]
+        counts = rows.where(any_of(map(F.isnull, required))).agg(nulls).collect()[0][0]
         missing = [f"{count} in {name}" for name, count in zip(required, counts) if count]
         if missing:
             raise MissingValueError(f"{self.name} lacks required values: {', '.join(missing)}")
         return rows
 
-    def _scan(self, spark: SparkSession, root: str) -> DataFrame:
-        return spark.read.schema(self.schema).parquet(self.path(root))
+    def _scan(self, spark: SparkSession, folder: str) -> DataFrame:
+        return spark.read.schema(self.schema).parquet(folder)
 
 
-@dataclass(frozen=True)
 class PartitionedTable(Table):
-    """A table with a folder per value of ``partition_by``, each sorted by ``cluster_by``."""
+    """A table with a folder per value of its ``partition_column``."""
 
-    partition_by: Sequence[str]
-    cluster_by: Sequence[str]
+    partition_column: str
 
     def is_partitioned(self, spark: SparkSession, root: str) -> bool:
-        """Whether a finished table with at least one partition folder is stored under ``root``."""
-        folder = Folder(spark, self.path(root))
-        return folder.has(_FINISHED) and folder.count(self._folder_name("*")) > 0
+        """Whether a finished table with at least one partition is stored under ``root``."""
+        return Folder(spark, self.path(root)).has(_FINISHED) and self._has_partitions(spark, root)
 
     def write(self, rows: DataFrame, root: str) -> None:
         spark = rows.sparkSession
-        folder = Folder(spark, self.path(root))
-        self._writer(rows, "static").parquet(self.path(root))
-        if not folder.count(self._folder_name("*")):
+        writer = self._writer(rows).option("partitionOverwriteMode", "static")
+        writer.mode("overwrite").parquet(self.path(root))
+        if not self._has_partitions(spark, root):
             # Without partitions Spark writes no file, and other tools would find no schema.
             super().write(self.empty(spark), root)
-        folder.touch(_FINISHED)
+        Folder(spark, self.path(root)).touch(_FINISHED)
 
-    def replace_partitions(self, rows: DataFrame, root: str) -> None:
-        """Replace the partitions that occur in ``rows``. All other files stay untouched."""
-        spark = rows.sparkSession
-        folder = Folder(spark, self.path(root))
-        is_flat = folder.exists() and not folder.count(self._folder_name("*"))
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        """A writer that lays ``rows`` out as the whole table."""
+        raise NotImplementedError
+
+    def _partition(self, value: str) -> str:
+        return f"{self.partition_column}={value}"
+
+    def _has_partitions(self, spark: SparkSession, root: str) -> bool:
+        return Folder(spark, self.path(root)).count(self._partition("*")) > 0
+
+    def _refuse_unpartitioned(self, spark: SparkSession, root: str) -> None:
+        """Readers ignore files that lie beside partition folders, so their rows would vanish."""
+        is_flat = Folder(spark, self.path(root)).exists() and not self._has_partitions(spark, root)
         if is_flat and not self.read(spark, root).isEmpty():
-            # Readers ignore files that lie beside partition folders, so those rows would vanish.
-            raise ValueError(f"{self.path(root)} is not partitioned by {self.partition_by[0]}")
-        self._writer(rows, "dynamic").parquet(self.path(root))
-
-    def replace_range(self, rows: DataFrame, root: str, first: str, last: str) -> None:
-        """Make ``rows`` the whole content of the partitions from ``first`` to ``last``."""
-        spark, (column,) = rows.sparkSession, self.partition_by
-        self.replace_partitions(rows, root)
-        written = {self._folder_name(row[0]) for row in rows.select(column).distinct().collect()}
-        for name in set(Folder(spark, self.path(root)).names(self._folder_name("*"))) - written:
-            if self._folder_name(first) <= name <= self._folder_name(last):
-                nothing = self.empty(spark).drop(column)
-                nothing.write.mode("overwrite").parquet(child(self.path(root), name))
-
-    def _folder_name(self, value: str) -> str:
-        return f"{self.partition_by[0]}={value}"
-
-    def _writer(self, rows: DataFrame, overwrite_mode: str) -> DataFrameWriter:
-        """Give each task one contiguous key range, so that files do not overlap.
-
-        The reading task's number ends the range key, which lets even one huge key be split.
-        """
-        layout = [*self.partition_by, *self.cluster_by]
-        by_size = max(estimated_bytes(rows) // _BYTES_PER_WRITE_TASK, _MIN_WRITE_TASKS)
-        tasks = min(by_size, shuffle_partitions(rows.sparkSession))
-        return (
-            rows.withColumn("_reader", F.spark_partition_id())
-            .repartitionByRange(tasks, *layout, "_reader")
-            .drop("_reader")
-            .sortWithinPartitions(*layout)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", overwrite_mode)
-            .partitionBy(*self.partition_by)
-        )
+            raise ValueError(f"{self.path(root)} is not partitioned by {self.partition_column}")
+
+
+class LogTable(PartitionedTable):
+    """A table that grows by loads. Each has its own folder, so repeating one doubles nothing."""
+
+    partition_column = "load_id"
 
+    def append(self, rows: DataFrame, root: str, load: str) -> None:
+        """Add a load's rows, replacing whatever an earlier attempt at that load left."""
+        self._refuse_unpartitioned(rows.sparkSession, root)
+        self._load_writer(rows).mode("overwrite").parquet(self._load_path(root, load))
 
-@dataclass(frozen=True, kw_only=True)
-class EventTable(PartitionedTable):
-    """An event log with a folder per UTC event day, and in it a folder per load."""
+    def read_load(self, spark: SparkSession, root: str, load: str) -> DataFrame:
+        """The rows of one load."""
+        return self._scan(spark, self._load_path(root, load)).select(*self.columns)
 
-    partition_by: Sequence[str] = ("event_date", "load_id")
+    def read_with_load_id(self, spark: SparkSession, root: str) -> DataFrame:
+        """The stored rows with all partition columns. Unpartitioned files are the initial load."""
+        rows = self._scan(spark, self.path(root))
+        if "load_id" in rows.columns:
+            return rows
+        return rows.withColumn("load_id", F.lit(INITIAL_LOAD))
 
-    def read_placed(self, spark: SparkSession, root: str) -> DataFrame:
-        """The stored rows with ``event_date`` and ``load_id``. Accepts unpartitioned files too."""
-        rows = self._scan(spark, root)
-        if not set(self.partition_by) <= set(rows.columns):
-            return self._placed(rows, INITIAL_LOAD)
-        return rows.select(*self.columns, F.col("event_date").cast("date"), "load_id")
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return self._load_writer(rows.withColumn("load_id", F.lit(INITIAL_LOAD)), "load_id")
+
+    def _load_writer(self, rows: DataFrame, *partitions: str) -> DataFrameWriter:
+        sized = rows.select(*self.columns, *partitions).hint("rebalance")
+        return sized.write.partitionBy(*partitions)
+
+    def _load_path(self, root: str, load: str) -> str:
+        return child(self.path(root), self._partition(load))
+
+
+@dataclass(frozen=True)
+class EventTable(LogTable):
+    """A log of events, partitioned by UTC ``event_date`` and sorted by ``cluster_by`` in each."""
+
+    cluster_by: Sequence[str]
+
+    def read_dated(self, spark: SparkSession, root: str) -> DataFrame:
+        """The stored rows with ``event_date`` and ``load_id``."""
+        rows = self.read_with_load_id(spark, root)
+        day = F.col("event_date") if "event_date" in rows.columns else utc_date("event_ts")
+        return rows.select(*self.columns, day.cast("date").alias("event_date"), "load_id")
 
     def read_days(self, spark: SparkSession, root: str, first: date, last: date) -> DataFrame:
-        """The events from ``first`` to ``last`` inclusive. Other days' folders are not opened."""
+        """The events from ``first`` to ``last`` inclusive. Other days' files are not opened."""
         return (
-            self.read_placed(spark, root)
+            self.read_dated(spark, root)
             .where(F.col("event_date").between(first, last))
             .where(F.col("event_ts") >= day_start(first))
             .where(F.col("event_ts") < day_start(last + timedelta(days=1)))
             .select(*self.columns)
         )
 
-    def append(self, rows: DataFrame, root: str, load_id: str) -> None:
-        """Add one load's events. Repeating a load replaces its own folders and doubles nothing."""
-        self.replace_partitions(self._placed(rows, load_id), root)
+    def _load_writer(self, rows: DataFrame, *partitions: str) -> DataFrameWriter:
+        dated = rows.select(*self.columns, *partitions, utc_date("event_ts").alias("event_date"))
+        return _clustered(dated, [*partitions, "event_date"], self.cluster_by)
 
-    def write(self, rows: DataFrame, root: str) -> None:
-        super().write(self._placed(rows, INITIAL_LOAD), root)
 
-    def _placed(self, rows: DataFrame, load_id: str) -> DataFrame:
-        return rows.select(
-            *self.columns,
-            utc_date("event_ts").alias("event_date"),
-            F.lit(load_id).alias("load_id"),
-        )
+@dataclass(frozen=True)
+class DailyTable(PartitionedTable):
+    """A fact with a folder per ``date_id``, each sorted by ``cluster_by``."""
+
+    cluster_by: Sequence[str]
+    partition_column = "date_id"
+
+    def replace_days(self, rows: DataFrame, root: str, first: date, last: date) -> None:
+        """Make ``rows`` the whole content of those days. Other days' files stay untouched."""
+        spark, path = rows.sparkSession, self.path(root)
+        self._refuse_unpartitioned(spark, root)
+        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
+        writer.mode("overwrite").parquet(path)
+
+        # That leaves alone any stored day in the range for which there are no rows any more.
+        start, end = (self._partition(date_id_of(day)) for day in (first, last))
+        written = {self._partition(day) for (day,) in rows.select("date_id").distinct().collect()}
+        for name in Folder(spark, path).names(self._partition("*")):
+            if start <= name <= end and name not in written:
+                nothing = self.empty(spark).drop("date_id")
+                nothing.write.mode("overwrite").parquet(child(path, name))
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return _clustered(rows.select(*self.columns), ["date_id"], self.cluster_by)
+
+
+def _clustered(
+    rows: DataFrame, partitions: Sequence[str], cluster_by: Sequence[str]
+) -> DataFrameWriter:
+    """Give each task one contiguous key range, so that the files of a partition do not overlap.
+
+    The reading task's number ends the range key, which lets even one huge key be split.
+    """
+    layout = [*partitions, *cluster_by]
+    by_size = max(estimated_bytes(rows) // _BYTES_PER_WRITE_TASK, _MIN_WRITE_TASKS)
+    tasks = min(by_size, shuffle_partitions(rows.sparkSession))
+    return (
+        rows.withColumn("_reader", F.spark_partition_id())
+        .repartitionByRange(tasks, *layout, "_reader")
+        .drop("_reader")
+        .sortWithinPartitions(*layout)
+        .write.partitionBy(*partitions)
+    )

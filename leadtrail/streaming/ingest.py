@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from leadtrail.session import cached, concurrently
+from leadtrail.session import cached
 from leadtrail.sources.deliveries import Delivery, accepted, read_lines, rejected, screen_lines
 from leadtrail.sources.feeds import first_copies
-from leadtrail.sources.files import child, literal_path
-from leadtrail.sources.tables import EventTable, Table
+from leadtrail.sources.files import literal_path
+from leadtrail.sources.tables import EventTable, LogTable, Table, load_id
 from leadtrail.streaming.runner import Inbox, start
 
 
@@ -27,17 +27,12 @@ def ingest_csv(
         raise ValueError(f"{table.name} is replaced whole and cannot be appended to")
 
     def store(load: int, files: DataFrame) -> None:
-        load_id = f"csv-{load:09d}"
         paths = [literal_path(file.path) for file in files.collect()]
         if not paths:
             return
         with cached(screen_lines(read_lines(spark, paths), table)) as screened:
-            good, bad = accepted(screened, table), rejected(screened, load_id)
-            writes = [
-                lambda: table.append(good, raw_root, load_id),
-                lambda: delivery.quarantine.replace_partitions(bad, raw_root),
-            ]
-            concurrently(spark, writes)
+            delivery.quarantine.append(rejected(screened), raw_root, load_id("csv", load))
+            table.append(accepted(screened, table), raw_root, load_id("csv", load))
 
     table.create_if_missing(spark, raw_root)
     delivery.quarantine.create_if_missing(spark, raw_root)
@@ -58,8 +53,7 @@ def drop_redeliveries(
 
     def store(load: int, batch: DataFrame) -> None:
         records = first_copies(batch, F.bool_or("mark").alias("is_new")).where("is_new")
-        own_folder = child(feed.path(root), f"load={load}")
-        records.select(*feed.columns).write.mode("overwrite").parquet(own_folder)
+        LogTable(feed.name, feed.schema).append(records, root, load_id("stream", load))
 
     marked = deliveries.unionByName(marks, allowMissingColumns=True)
     return start(marked, store, feed.path(root), every)

@@ -14,8 +14,7 @@ from leadtrail.functions.skew import lookup_join
 from leadtrail.operators.attribution import lead_instants, match_openings
 from leadtrail.session import cached
 from leadtrail.sources.catalog import RAW_MARKETING, RAW_PRODUCTS, TEXT, TIME, optional
-from leadtrail.sources.files import child
-from leadtrail.sources.tables import Table
+from leadtrail.sources.tables import LogTable, Table, load_id
 from leadtrail.sources.upserts import UpsertTable
 from leadtrail.streaming.runner import Inbox, start
 
@@ -27,7 +26,7 @@ _MATCHES = Table(
 )
 
 # Every lead and opening received so far. Openings are the rows without a campaign.
-_SEEN = Table(
+_SEEN = LogTable(
     "account_lead_events",
     StructType(optional(customer_id=TEXT, event_ts=TIME, campaign_id=TEXT, channel=TEXT)),
 )
@@ -54,9 +53,8 @@ class AccountLeadMatchStream:
         return start(events, self._store, self.table.path, every)
 
     def _store(self, load: int, batch: DataFrame) -> None:
-        own_folder = child(_SEEN.path(self._root), f"load={load}")
-        batch.distinct().write.mode("overwrite").parquet(own_folder)
-        arrived = self._spark.read.schema(_SEEN.schema).parquet(own_folder)
+        _SEEN.append(batch.distinct(), self._root, load_id("stream", load))
+        arrived = _SEEN.read_load(self._spark, self._root, load_id("stream", load))
 
         # With periods as long as the look-back, an event can affect openings in its own period and
         # the next, and their leads lie at most one period before them.

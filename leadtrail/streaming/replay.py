@@ -8,7 +8,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 
 from leadtrail.session import work_folder
-from leadtrail.sources.deliveries import restore_files
+from leadtrail.sources.deliveries import Delivery, restore_files
 from leadtrail.sources.files import Folder
 from leadtrail.sources.ledger import even_loads
 from leadtrail.sources.tables import Table
@@ -39,9 +39,11 @@ def replay_in_order(feed: DataFrame, batches: int = REPLAY_BATCHES) -> Iterator[
         yield Inbox(folder, Folder(feed.sparkSession, folder).count("*.parquet"))
 
 
-def replay_files(archive: DataFrame, batches: int = REPLAY_BATCHES) -> Inbox:
-    """An inbox that yields the CSV files of a line archive in about ``batches`` batches."""
-    folder = work_folder(archive.sparkSession)
-    restore_files(archive, folder)
-    files = Folder(archive.sparkSession, folder).count("*")
+def replay_files(
+    spark: SparkSession, delivery: Delivery, root: str, batches: int = REPLAY_BATCHES
+) -> Inbox:
+    """An inbox that yields a feed's archived CSV files in about ``batches`` batches."""
+    folder = work_folder(spark)
+    restore_files(spark, delivery, root, folder)
+    files = Folder(spark, folder).count("*=*")
     return Inbox(folder, max(math.ceil(files / batches), 1))

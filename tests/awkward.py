@@ -13,13 +13,14 @@ from decimal import Decimal
 from leadtrail.sources.deliveries import DELIVERIES
 from tests.builders import archived, at, change, customer, delivered, product, touch
 
-# U+FF5E sorts before the emoji by code point but after it in UTF-16.
-ODD_TEXT = ["", " ", "a,b", 'say "hi"', "two\nlines", "back\\", "\uff5e", "\U0001f3e0", "e\u0301", "\u00e9"]
+# The first sorts before the second by code point, but after it in UTF-16.
+WIDE = ["\uff5e", "\U0001f3e0"]
+ODD_TEXT = ["", " ", "a,b", 'say "hi"', "two\nlines", "back\\", *WIDE, "e\u0301", "\u00e9"]
 
-IDS = [f"C{number}" for number in range(70)] + ["c1", "C1 ", "", "\U0001f3e0", "\uff5e"]
+IDS = [f"C{number}" for number in range(70)] + ["c1", "C1 ", "", *WIDE]
 CAMPAIGNS = ["CMP101", "CMP102", "CMP103", "start", "won"] * 6 + ODD_TEXT
 SOURCES = ["google", "meta", "email", "seo", "branch_referral"] * 4 + ["Email", "", "seo > meta"]
-CHANNELS = ["web", "app", "branch"] * 5 + ["Web", "", "\uff5e", "\U0001f3e0"]
+CHANNELS = ["web", "app", "branch"] * 5 + ["Web", "", *WIDE]
 TOUCHES = ["impression"] * 6 + ["click"] * 5 + ["lead"] * 2 + ["Lead", ""]
 COSTS = [None, "0", "0.000000001", "0.002", "0.25", "2.5", "-0.7", "12345678901234.123456789"]
 AMOUNTS = [None, "0", "-5", "9000", "9000.000000001", "150000", "123456789012.123456789"]
@@ -102,7 +103,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     def files(make) -> list[dict]:
         header = ",".join(make())
         first_lines = [header] * 4 + [header + "\r", "", header.upper(), "\ufeff" + header, header]
-        names = ["a.csv", "a b=c.csv", "x/\u00f1*.csv", "", ".hidden", "_b", "c", "d", "lost_header"]
+        names = ["a.csv", "a b=c.csv", "x/\u00f1*.csv", "", ".dot", "_b", "c", "d", "lost_header"]
         lines = {
             name: [first, *(csv_line(make()) for _ in range(rng.randrange(90))), header]
             for name, first in zip(names, first_lines)

@@ -16,7 +16,13 @@ from leadtrail.jobs.load import (
 )
 from leadtrail.sources.catalog import RAW_CUSTOMERS, RAW_PRODUCTS
 from leadtrail.sources.csv_files import read_csv, write_csv
-from leadtrail.sources.deliveries import PRODUCT_DELIVERY, parse_lines, read_lines
+from leadtrail.sources.deliveries import (
+    CUSTOMER_DELIVERY,
+    PRODUCT_DELIVERY,
+    parse_lines,
+    read_lines,
+    restore_files,
+)
 from leadtrail.sources.tables import table_path
 from tests.awkward import ODD_TEXT
 from tests.builders import archived, at, customer, frame, money, product, store
@@ -80,6 +86,18 @@ def test_large_files_are_split_yet_numbered_like_small_ones(spark, tmp_path):
     assert in_blocks.count() == 2 * len(lines) - 5 + 3
 
 
+def test_long_archived_files_load_the_same_when_restored_in_parts(spark, awkward, tmp_path):
+    loaded = []
+    for lines_per_file in (7, 1000):
+        files, raw = (str(tmp_path / f"{area}{lines_per_file}") for area in ("files", "raw"))
+        restore_files(spark, CUSTOMER_DELIVERY, awkward, files, lines_per_file)
+        load_delivery(spark, CUSTOMER_DELIVERY, files, raw)
+        quarantined = CUSTOMER_DELIVERY.quarantine.read(spark, raw).select("line_text", "reason")
+        loaded.append((tuples(RAW_CUSTOMERS.read(spark, raw)), tuples(quarantined)))
+    assert loaded[0] == loaded[1] and all(loaded[0])
+    assert max(file.read_bytes().count(b"\n") for file in tmp_path.glob("files7/*/*.txt")) == 8
+
+
 def test_every_line_is_loaded_or_quarantined(spark, tmp_path):
     files = deliver(
         tmp_path / "in",
@@ -93,7 +111,7 @@ def test_every_line_is_loaded_or_quarantined(spark, tmp_path):
         load_delivery(spark, PRODUCT_DELIVERY, files, raw)
 
     assert_rows(RAW_PRODUCTS.read(spark, raw), [(at(NOON), "C1", "loan", "applied", 100)] * 4)
-    quarantined = tuples(PRODUCT_DELIVERY.quarantine.read(spark, raw).drop("load_id"))
+    quarantined = tuples(PRODUCT_DELIVERY.quarantine.read(spark, raw))
     assert [(Path(name).name, *rest) for name, *rest in quarantined] == [
         ("headless.csv", 1, GOOD, "bad_header"),
         ("headless.csv", 2, HEADER, "bad_header"),
@@ -120,13 +138,13 @@ def test_table_is_typed_even_if_nothing_loads(spark, tmp_path):
 def test_events_are_stored_by_day_and_clustered(spark, sample, tmp_path):
     october = RAW_PRODUCTS.read(spark, sample).where("event_ts < '2024-11-01'")
     RAW_PRODUCTS.write(october, str(tmp_path))
-    files = list(tmp_path.glob("*/event_date=*/*/*.parquet"))
+    files = list(tmp_path.glob("*/*/event_date=*/*.parquet"))
     assert len(files) > 20
     for file in files:
         rows = pq.ParquetFile(file).read().to_pylist()
         keys = [(row["product_family"], row["event_type"]) for row in rows]
         assert keys == sorted(keys)
-        assert {f"event_date={row['event_ts']:%Y-%m-%d}" for row in rows} == {file.parts[-3]}
+        assert {f"event_date={row['event_ts']:%Y-%m-%d}" for row in rows} == {file.parts[-2]}
 
 
 def test_any_text_survives_an_export(spark, tmp_path):
