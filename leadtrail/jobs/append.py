@@ -24,7 +24,7 @@ def start_from(spark: SparkSession, source_root: str, raw_root: str) -> None:
         raise ValueError(f"the tables in {raw_root} cannot be copied onto themselves")
 
     def copy(table: EventTable) -> None:
-        if not table.is_partitioned(spark, raw_root):
+        if not table.has_initial_load(spark, raw_root):
             table.write(table.enforce_required(table.read(spark, source_root)), raw_root)
 
     concurrently(spark, [partial(copy, table) for table, _ in FED_TABLES])

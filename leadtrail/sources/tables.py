@@ -102,51 +102,30 @@ class Table:
     def _scan(self, spark: SparkSession, folder: str) -> DataFrame:
         return spark.read.schema(self.schema).parquet(folder)
 
-
-class PartitionedTable(Table):
-    """A table with a folder per value of its ``partition_column``."""
-
-    partition_column: str
-
-    def is_partitioned(self, spark: SparkSession, root: str) -> bool:
-        """Whether a finished table with at least one partition is stored under ``root``."""
-        return Folder(spark, self.path(root)).has(_FINISHED) and self._has_partitions(spark, root)
-
-    def write(self, rows: DataFrame, root: str) -> None:
-        spark = rows.sparkSession
-        writer = self._writer(rows).option("partitionOverwriteMode", "static")
-        writer.mode("overwrite").parquet(self.path(root))
-        if not self._has_partitions(spark, root):
-            # Without partitions Spark writes no file, and other tools would find no schema.
-            super().write(self.empty(spark), root)
-        Folder(spark, self.path(root)).touch(_FINISHED)
-
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        """A writer that lays ``rows`` out as the whole table."""
-        raise NotImplementedError
-
-    def _partition(self, value: str) -> str:
-        return f"{self.partition_column}={value}"
-
-    def _has_partitions(self, spark: SparkSession, root: str) -> bool:
-        return Folder(spark, self.path(root)).count(self._partition("*")) > 0
-
-    def _refuse_unpartitioned(self, spark: SparkSession, root: str) -> None:
+    def _refuse_unpartitioned(self, spark: SparkSession, root: str, column: str) -> None:
         """Readers ignore files that lie beside partition folders, so their rows would vanish."""
-        is_flat = Folder(spark, self.path(root)).exists() and not self._has_partitions(spark, root)
+        folder = Folder(spark, self.path(root))
+        is_flat = folder.exists() and not folder.count(f"{column}=*")
         if is_flat and not self.read(spark, root).isEmpty():
-            raise ValueError(f"{self.path(root)} is not partitioned by {self.partition_column}")
+            raise ValueError(f"{self.path(root)} is not partitioned by {column}")
 
 
-class LogTable(PartitionedTable):
+class LogTable(Table):
     """A table that grows by loads. Each has its own folder, so repeating one doubles nothing."""
 
-    partition_column = "load_id"
+    def has_initial_load(self, spark: SparkSession, root: str) -> bool:
+        """Whether a :meth:`write` has finished under ``root``."""
+        return Folder(spark, self._load_path(root, INITIAL_LOAD)).has(_FINISHED)
+
+    def write(self, rows: DataFrame, root: str) -> None:
+        """Start anew with ``rows`` as the only load. Even without rows the table has a schema."""
+        super().write(self.empty(rows.sparkSession), root)
+        self.append(rows, root, INITIAL_LOAD)
 
     def append(self, rows: DataFrame, root: str, load: str) -> None:
         """Add a load's rows, replacing whatever an earlier attempt at that load left."""
-        self._refuse_unpartitioned(rows.sparkSession, root)
-        self._load_writer(rows).mode("overwrite").parquet(self._load_path(root, load))
+        self._refuse_unpartitioned(rows.sparkSession, root, "load_id")
+        _overwrite(rows.sparkSession, self._writer(rows), self._load_path(root, load))
 
     def read_load(self, spark: SparkSession, root: str, load: str) -> DataFrame:
         """The rows of one load."""
@@ -160,14 +139,10 @@ class LogTable(PartitionedTable):
         return rows.withColumn("load_id", F.lit(INITIAL_LOAD))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return self._load_writer(rows.withColumn("load_id", F.lit(INITIAL_LOAD)), "load_id")
-
-    def _load_writer(self, rows: DataFrame, *partitions: str) -> DataFrameWriter:
-        sized = rows.select(*self.columns, *partitions).hint("rebalance")
-        return sized.write.partitionBy(*partitions)
+        return rows.select(*self.columns).hint("rebalance").write
 
     def _load_path(self, root: str, load: str) -> str:
-        return child(self.path(root), self._partition(load))
+        return child(self.path(root), f"load_id={load}")
 
 
 @dataclass(frozen=True)
@@ -192,45 +167,55 @@ class EventTable(LogTable):
             .select(*self.columns)
         )
 
-    def _load_writer(self, rows: DataFrame, *partitions: str) -> DataFrameWriter:
-        dated = rows.select(*self.columns, *partitions, utc_date("event_ts").alias("event_date"))
-        return _clustered(dated, [*partitions, "event_date"], self.cluster_by)
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        dated = rows.select(*self.columns, utc_date("event_ts").alias("event_date"))
+        return _clustered(dated, "event_date", self.cluster_by)
 
 
 @dataclass(frozen=True)
-class DailyTable(PartitionedTable):
+class DailyTable(Table):
     """A fact with a folder per ``date_id``, each sorted by ``cluster_by``."""
 
     cluster_by: Sequence[str]
-    partition_column = "date_id"
+
+    def is_partitioned(self, spark: SparkSession, root: str) -> bool:
+        """Whether a finished table with at least one day's folder is stored under ``root``."""
+        folder = Folder(spark, self.path(root))
+        return folder.has(_FINISHED) and folder.count("date_id=*") > 0
+
+    def write(self, rows: DataFrame, root: str) -> None:
+        _overwrite(rows.sparkSession, self._writer(rows), self.path(root))
 
     def replace_days(self, rows: DataFrame, root: str, first: date, last: date) -> None:
         """Make ``rows`` the whole content of those days. Other days' files stay untouched."""
         spark, path = rows.sparkSession, self.path(root)
-        self._refuse_unpartitioned(spark, root)
+        self._refuse_unpartitioned(spark, root, "date_id")
         writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(path)
 
         # That leaves alone any stored day in the range for which there are no rows any more.
-        start, end = (self._partition(date_id_of(day)) for day in (first, last))
-        written = {self._partition(day) for (day,) in rows.select("date_id").distinct().collect()}
-        for name in Folder(spark, path).names(self._partition("*")):
+        start, end = (f"date_id={date_id_of(day)}" for day in (first, last))
+        written = {f"date_id={day}" for (day,) in rows.select("date_id").distinct().collect()}
+        for name in Folder(spark, path).names("date_id=*"):
             if start <= name <= end and name not in written:
-                nothing = self.empty(spark).drop("date_id")
-                nothing.write.mode("overwrite").parquet(child(path, name))
+                _overwrite(spark, self.empty(spark).drop("date_id").write, child(path, name))
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return _clustered(rows.select(*self.columns), ["date_id"], self.cluster_by)
+        return _clustered(rows.select(*self.columns), "date_id", self.cluster_by)
+
+
+def _overwrite(spark: SparkSession, writer: DataFrameWriter, folder: str) -> None:
+    """Replace all of ``folder`` and mark it as finished, whatever the session's defaults."""
+    writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(folder)
+    Folder(spark, folder).touch(_FINISHED)
 
 
-def _clustered(
-    rows: DataFrame, partitions: Sequence[str], cluster_by: Sequence[str]
-) -> DataFrameWriter:
+def _clustered(rows: DataFrame, partition: str, cluster_by: Sequence[str]) -> DataFrameWriter:
     """Give each task one contiguous key range, so that the files of a partition do not overlap.
 
     The reading task's number ends the range key, which lets even one huge key be split.
     """
-    layout = [*partitions, *cluster_by]
+    layout = [partition, *cluster_by]
     by_size = max(estimated_bytes(rows) // _BYTES_PER_WRITE_TASK, _MIN_WRITE_TASKS)
     tasks = min(by_size, shuffle_partitions(rows.sparkSession))
     return (
@@ -238,5 +223,5 @@ def _clustered(
         .repartitionByRange(tasks, *layout, "_reader")
         .drop("_reader")
         .sortWithinPartitions(*layout)
-        .write.partitionBy(*partitions)
+        .write.partitionBy(partition)
     )
