@@ -1,10 +1,15 @@
-"""Forecasting daily leads as each channel's recent level times a shared weekday profile."""
+"""Forecasting daily leads as a weekly level and trend, spread over a weekday profile.
+
+Counts are noisy in proportion to their square root. So a busy channel's forecast follows its last
+weeks, its trend and its own weekdays closely, while a quiet one's falls back on a long average
+and the weekdays of all channels together.
+"""
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadtrail.domain import is_type
@@ -13,46 +18,87 @@ from leadtrail.functions.keys import channel_id
 from leadtrail.functions.measures import total
 from leadtrail.session import cut_lineage
 
-# Each weekday starts with this many leads, which pulls the profile of sparse data towards flat.
-_WEEKDAY_PRIOR_LEADS = 10
+HISTORY_WEEKS = 12
+
+# What is plausible before seeing any data: by what share the true level wanders and trends per
+# week, and how many leads a channel needs before its own weekdays count as much as everyone's.
+LEVEL_DRIFT = 0.02
+TREND_SPREAD = 0.01
+WEEKDAY_PRIOR_LEADS = 5000
 
 
-def daily_lead_forecast(
-    marketing: DataFrame, first_day: date, days: int = 14, half_life_weeks: float = 4
-) -> DataFrame:
+def daily_lead_forecast(marketing: DataFrame, first_day: date, days: int = 14) -> DataFrame:
     """Each channel's forecast for ``days`` days from ``first_day``, beside what really happened.
 
-    Only earlier events are learned from. The level is an exponentially weighted mean over the
-    whole weeks since the channel's first lead, days without leads counting as 0. The weekday
-    profile is pooled over all channels, since small channels could not support their own.
+    Only earlier events are learned from, and days without leads count as 0.
     """
+    week = F.floor(F.datediff("day", F.lit(first_day)) / 7)
     daily = cut_lineage(
         marketing.where(is_type("lead"))
         .groupBy("channel", utc_date("event_ts").alias("day"))
         .agg(F.count("*").alias("leads"))
     )
-    leads, history = F.col("leads"), daily.where(F.col("day") < first_day)
-
-    weekday = F.weekday("day")
-    by_weekday = [total(F.when(weekday == d, leads)) + _WEEKDAY_PRIOR_LEADS for d in range(7)]
-    shares = history.select(F.array(*[count / sum(by_weekday) for count in by_weekday])).scalar()
-
-    decay = 0.5 ** (1 / half_life_weeks)
-    weeks_ago = F.floor((F.datediff(F.lit(first_day), "day") - 1) / 7)
-    # Decimals add up the same in any order, so reruns agree to the last digit.
-    weighted = F.sum((leads * F.pow(decay, weeks_ago)).cast("decimal(38,12)")).cast("double")
-    total_weight = (1 - F.pow(decay, F.max(weeks_ago) + 1)) / (1 - decay)
+    history = daily.withColumn("week", week).where(F.col("week") < 0)
 
     horizon = F.sequence(F.lit(first_day), F.date_add(F.lit(first_day), days - 1))
+    weekly = F.greatest(F.col("level") + F.col("trend") * week, F.lit(0.0))
     return (
-        history.groupBy("channel")
-        .agg((weighted / total_weight).alias("weekly_level"))
+        _trend_lines(history)
+        .join(_weekday_shares(history), "channel")
         .withColumn("day", F.explode(horizon))
         .join(daily, ["channel", "day"], "left")
         .select(
             channel_id().alias("channel_id"),
             "day",
-            F.coalesce(leads, F.lit(0)).alias("actual_leads"),
-            (F.col("weekly_level") * F.get(shares, weekday)).alias("forecast_leads"),
+            F.coalesce("leads", F.lit(0)).alias("actual_leads"),
+            (weekly * F.get("shares", F.weekday("day"))).alias("forecast_leads"),
+        )
+    )
+
+
+def _trend_lines(history: DataFrame) -> DataFrame:
+    """Per channel, the expected leads of week 0 as ``level`` and their weekly ``trend``."""
+    week, leads = F.col("week"), F.col("leads")
+    weeks = (
+        history.groupBy("channel")
+        .agg(
+            F.min(week).alias("first_week"),
+            F.array(*[_leads_if(week == n) for n in range(-HISTORY_WEEKS, 0)]).alias("weeks"),
         )
+        .select("channel", "first_week", F.posexplode("weeks").alias("index", "leads"))
+        .withColumn("week", F.col("index") - HISTORY_WEEKS)
+        .where(week >= F.col("first_week"))
     )
+    # The steady-state Kalman filter of a wandering level weighs past weeks by this factor.
+    signal = LEVEL_DRIFT**2 * F.avg(leads).over(Window.partitionBy("channel"))
+    decay = 1 + (signal - F.sqrt(signal**2 + 4 * signal)) / 2
+
+    def recent_mean(value: Column) -> Column:
+        return F.sum(value * F.col("weight")) / F.sum("weight")
+
+    ridge = 1 / (TREND_SPREAD**2 * (F.avg(leads) + 1))
+    trend = F.regr_sxy(leads, week) / (F.regr_sxx(leads, week) + ridge)
+    return (
+        weeks.withColumn("weight", F.pow(decay, -1 - week))
+        .groupBy("channel")
+        .agg((recent_mean(leads) - trend * recent_mean(week)).alias("level"), trend.alias("trend"))
+    )
+
+
+def _weekday_shares(history: DataFrame) -> DataFrame:
+    """Per channel, the ``shares`` of a week's leads that fall on Monday to Sunday."""
+    is_recent = F.col("week") >= -HISTORY_WEEKS
+    counts = [_leads_if(is_recent & (F.weekday("day") == day)) for day in range(7)]
+    week_total = _leads_if(is_recent)
+    pooled = history.select(F.array(*[(n + 1) / (week_total + 7) for n in counts])).scalar()
+    own = history.groupBy("channel").agg(F.array(*counts).alias("counts"), week_total.alias("all"))
+
+    def blend(count: Column, pooled_share: Column) -> Column:
+        return (count + WEEKDAY_PRIOR_LEADS * pooled_share) / (F.col("all") + WEEKDAY_PRIOR_LEADS)
+
+    shares = F.zip_with("counts", "pooled", blend).alias("shares")
+    return own.withColumn("pooled", pooled).select("channel", shares)
+
+
+def _leads_if(condition: Column) -> Column:
+    return total(F.when(condition, F.col("leads")))
