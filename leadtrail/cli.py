@@ -166,8 +166,6 @@ def _stream_events(spark: SparkSession, args: Namespace) -> None:
 
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="leadtrail", description=__doc__)
-    parser.add_argument("--output", help="write the result to this new Parquet folder")
-    parser.add_argument("--show", type=int, default=50, help="or print this many of its rows")
     subcommands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def add(name: str, command: Command, *locations: str) -> ArgumentParser:
@@ -175,6 +173,9 @@ def _parser() -> ArgumentParser:
         sub.set_defaults(command=command)
         for location in locations:
             sub.add_argument(f"--{location}", required=True, help=_LOCATIONS[location])
+        if command in (_query, _build_mart, _check, _dashboard, _report, _refresh):
+            sub.add_argument("--output", help="write the result to this new Parquet folder")
+            sub.add_argument("--show", type=int, default=50, help="or print this many of its rows")
         return sub
 
     sub = add("query", _query, "data")

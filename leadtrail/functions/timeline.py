@@ -90,11 +90,11 @@ def along_timeline(
     """Add one column per entry of ``looks``.
 
     Args:
-        rows: The rows of all timelines. Their key columns must not be null.
+        rows: The rows of all timelines.
         hot: Names the column that identifies a timeline, and its values that need slicing.
         order: A timestamp column, where null comes first, followed by tie-breakers.
         looks: The new columns by name.
-        also_by: Further columns that identify a timeline.
+        also_by: Further columns that identify a timeline. They must not be null.
         condense: Merges repeated rows without changing their columns. It is applied to hot keys
             only, whose copies of a single instant no cut in time could split.
     """
@@ -104,7 +104,8 @@ def along_timeline(
         return rows.withColumns(whole)
     hot_rows = rows.where(hot.matches())
     sliced = _in_slices(condense(hot_rows) if condense else hot_rows, keys, order, looks)
-    return rows.where(~hot.matches()).withColumns(whole).unionByName(sliced)
+    ordinary = rows.where(~hot.matches() | F.isnull(hot.column))
+    return ordinary.withColumns(whole).unionByName(sliced)
 
 
 def drop_repeats(rows: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from leadtrail.functions.frames import stack
-from leadtrail.operators.audits import delivery_verdicts, faulty_lines, inspect_archive
+from leadtrail.operators.delivery_audits import delivery_verdicts, faulty_lines, inspect_archive
 from leadtrail.session import cached, cut_lineage
 from leadtrail.sources.deliveries import (
     DELIVERIES,

@@ -93,7 +93,8 @@ def backfill_marketing_daily(
         raise ValueError(f"{first_day} is after {last_day}")
     events = RAW_MARKETING.read_days(spark, raw_root, first_day, last_day)
     if feed_root:
-        events = with_feed(events, MARKETING_FEED.read(spark, feed_root))
+        appended = Ledger(spark, RAW_MARKETING.path(raw_root)).watermark()
+        events = with_feed(events, MARKETING_FEED.read(spark, feed_root), appended.loaded_at)
     in_range = events.where(utc_date("event_ts").between(first_day, last_day))
     rebuilt = store_interim(fact_marketing_daily(in_range))
     FACT_MARKETING_BY_DAY.replace_days(rebuilt, mart_root, first_day, last_day)

@@ -30,7 +30,7 @@ def full_refresh(
     evidence_root: str,
     strict: bool = False,
 ) -> DataFrame:
-    """Load the deliveries, rebuild the mart, check it, and rank the campaigns from it.
+    """Load the deliveries, rebuild and check the mart, refresh the dashboard, rank campaigns.
 
     Each feed is found in ``delivery_folder`` as the files or folders whose names start with the
     name of its RAW table, such as ``raw_customers.csv``. Rejected lines and failed checks are
@@ -45,6 +45,7 @@ def full_refresh(
     concurrently(spark, [partial(load, delivery) for delivery in DELIVERIES])
     build_mart(spark, raw_root, mart_root)
     run_checks(spark, raw_root, mart_root, evidence_root, enforce=strict)
+    refresh_dashboard(spark, mart_root)
     return campaign_ranking(
         FACT_MARKETING_DAILY.read(spark, mart_root), FUNNEL_KPIS_DAILY.read(spark, mart_root)
     )
@@ -61,13 +62,17 @@ def incremental_refresh(
     """Apply the feeds, up to ``until`` or to their end, to RAW, the mart and the dashboard.
 
     The first run builds updatable tables under ``state_root`` from RAW. Later runs read no RAW
-    history: they merge the new records into those tables and publish them as the mart.
+    history: they merge the new records into those tables and publish them as the mart. After a
+    :func:`full_refresh`, start again with a new ``state_root``.
     """
     customers = CustomerDimension(spark, state_root)
     daily = MarketingDaily(spark, state_root)
     funnel = FunnelWithCohorts(spark, state_root)
+    raw_has_feed_records = has_appended(spark, raw_root)
+    if funnel.ledger.has_loads() and not raw_has_feed_records:
+        raise ValueError(f"{raw_root} was replaced after {state_root} was built from it")
     if not funnel.cohorts.exists():
-        if has_appended(spark, raw_root):
+        if raw_has_feed_records:
             raise ValueError(f"{raw_root} already holds feed records, which would count twice")
         raw = catalog.read_raw(spark, raw_root)
         build_dimensions(spark, raw_root, mart_root)
@@ -76,8 +81,8 @@ def incremental_refresh(
         funnel.start_from(raw)
 
     until = until or end_of(*catalog.read(spark, feed_root, *catalog.FEEDS))
+    append_new_events(spark, feed_root, raw_root, until)
     merges = [
-        partial(append_new_events, spark, feed_root, raw_root, until),
         partial(merge_dimensions, spark, feed_root, mart_root, until),
         *(partial(table.catch_up, feed_root, until) for table in (customers, daily, funnel)),
     ]

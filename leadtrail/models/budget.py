@@ -22,7 +22,7 @@ from leadtrail.domain import ACCOUNT_OPENED, PAID_SOURCES
 from leadtrail.functions.dates import utc_date
 from leadtrail.functions.frames import stack, to_rows
 from leadtrail.functions.measures import total
-from leadtrail.operators.attribution import conversions
+from leadtrail.operators.funnel import conversions
 from leadtrail.session import cut_lineage
 
 CARRY_OVERS = (0.0, 0.3, 0.5, 0.7, 0.85, 0.93)

@@ -104,10 +104,13 @@ def _starting_centres(
         for _ in range(min(clusters, len(points))):
             chosen.append(random.choice(len(points), p=odds / odds.sum()))
             odds = weights * distances(points[chosen]).min(axis=1)
-        centres, owners = points[chosen], None
-        while not np.array_equal(owners, owners := distances(centres).argmin(axis=1)):
+        centres = points[chosen]
+        for _ in range(_MAX_PASSES):
+            before, owners = centres.copy(), distances(centres).argmin(axis=1)
             for index in np.unique(owners):
                 centres[index] = np.average(points, axis=0, weights=weights * (owners == index))
+            if np.array_equal(centres, before):
+                break
         return centres
 
     def badness(centres: np.ndarray) -> tuple[int, float]:

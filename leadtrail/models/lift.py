@@ -18,8 +18,8 @@ from leadtrail.domain import ACCOUNT_OPENED, CUSTOMER_TRAITS, is_type
 from leadtrail.functions.dates import last_event_date, utc_date, week_start
 from leadtrail.functions.frames import stack, to_rows
 from leadtrail.functions.measures import ratio, total, totals
-from leadtrail.operators.attribution import conversions
 from leadtrail.operators.customers import distinct_customers
+from leadtrail.operators.funnel import conversions
 from leadtrail.session import cut_lineage
 
 _TALLIES = ("waiting", "converting", "reached", "accounts")

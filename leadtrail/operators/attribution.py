@@ -15,21 +15,18 @@ from leadtrail.domain import ACCOUNT_OPENED, SOURCES, TOUCH_TYPES, is_type
 from leadtrail.functions.dates import MICROS_PER_HOUR, micros_between
 from leadtrail.functions.frames import stack, to_rows
 from leadtrail.functions.keys import channel_id
-from leadtrail.functions.measures import ratio, total
+from leadtrail.functions.measures import ratio, total, totals
 from leadtrail.functions.skew import HotKeys, lookup_join
 from leadtrail.functions.timeline import Previous, along_timeline
-from leadtrail.operators.funnel import lead_details, stage_times
+from leadtrail.operators.funnel import conversions, lead_details
+from leadtrail.operators.journeys import markov_attribution
+from leadtrail.session import cut_lineage
 
 # A double can be halved about a thousand times before it becomes 0.
 _HALVINGS_PER_ERA = 512
 _MAX_SHAPLEY_PLAYERS = 12
 
 
-def conversions(products: DataFrame) -> DataFrame:
-    """customer_id and account_opened_ts of everyone who opened an account."""
-    return stage_times(products, [ACCOUNT_OPENED])
-
-
 def last_touch_attribution(marketing: DataFrame, products: DataFrame) -> DataFrame:
     """Per converted customer, the last click or lead before the account and the first lead.
 
@@ -185,6 +182,29 @@ def shapley_attribution(
     return game.agg(to_rows(outcome(bit, source) for bit, source in enumerate(sources)))
 
 
+def model_comparison(marketing: DataFrame, products: DataFrame) -> DataFrame:
+    """The accounts credited to each campaign under every rule, side by side.
+
+    Campaigns that open journeys gain under the first lead, and those that close them under the
+    last touch. Column totals differ, since each rule can credit only customers with its touches.
+    """
+    single = cut_lineage(
+        last_touch_attribution(marketing, products)
+        .groupBy("first_campaign_id", "last_campaign_id")
+        .count()
+    )
+    shared = ["linear_credit", "position_credit", "decay_credit"]
+    chain = markov_attribution(marketing, products)
+    credits = [
+        single.select("first_campaign_id", "count").toDF("campaign_id", "first_lead_credit"),
+        single.select("last_campaign_id", "count").toDF("campaign_id", "last_touch_credit"),
+        multi_touch_attribution(marketing, products).select("campaign_id", *shared),
+        chain.select("campaign_id", F.col("attributed_accounts").alias("markov_credit")),
+    ]
+    rows = stack(credits).dropna(subset="campaign_id")
+    return rows.groupBy("campaign_id").agg(*totals(rows.columns[1:]))
+
+
 def _customers_by_source_set(
     marketing: DataFrame, products: DataFrame, sources: Sequence[str]
 ) -> DataFrame:

@@ -17,11 +17,8 @@ from leadtrail.functions.ranking import summarize_histogram
 from leadtrail.functions.skew import lookup_join
 from leadtrail.operators.funnel import first_lead_times
 from leadtrail.sources.catalog import RAW_TABLES, Raw
-from leadtrail.sources.deliveries import FAULTS, Delivery, is_blank, is_header, parse_lines
 from leadtrail.sources.feeds import first_copies
 
-_FAULT_DETAILS = ("line_no", "fault", "line_text")
-
 
 def raw_rule_tests(raw: Raw) -> DataFrame:
     """Per RAW table and rule that its schema only describes, the rows tested and failing."""
@@ -119,37 +116,6 @@ def late_arrival_report(
     )
 
 
-def inspect_archive(archive: DataFrame, delivery: Delivery) -> DataFrame:
-    """The findings on one feed's files: a row per faulty line, and one per file for all the rest.
-
-    Data lines are read in the RAW table's column order, whatever their header says.
-    """
-    is_data = (F.col("line_no") > 1) & ~is_blank("line_text")
-    is_faulty = is_data & F.isnotnull("fault")
-    right_header = (F.col("line_no") == 1) & is_header("line_text", delivery.table)
-    details = [F.when(is_faulty, F.col(name)).alias(name) for name in _FAULT_DETAILS]
-    return (
-        parse_lines(archive, delivery.table)
-        .groupBy(F.lit(delivery.feed).alias("feed"), "file_name", *details)
-        .agg(F.bool_or(right_header).alias("header_ok"), F.count_if(is_data).alias("data_lines"))
-    )
-
-
-def faulty_lines(findings: DataFrame) -> DataFrame:
-    """The faulty lines among the findings of :func:`inspect_archive`."""
-    return findings.dropna(subset="fault").select("feed", "file_name", *_FAULT_DETAILS)
-
-
-def delivery_verdicts(findings: DataFrame) -> DataFrame:
-    """Per file of :func:`inspect_archive`, its faults and whether a strict load would take it."""
-    return findings.groupBy("feed", "file_name").agg(
-        F.bool_or("header_ok").alias("header_ok"),
-        *totals(["data_lines"]),
-        *[F.count_if(F.col("fault") == fault).alias(fault) for fault in FAULTS],
-        (F.bool_or("header_ok") & (F.count("fault") == 0)).alias("accepted"),
-    )
-
-
 def _customer_rules(customers: DataFrame) -> DataFrame:
     rules = _allowed_values(
         age_band=domain.AGE_BANDS, residency=domain.RESIDENCIES, segment=domain.SEGMENTS

@@ -17,9 +17,8 @@ from leadtrail.functions.frames import constant_rows, stack, to_rows
 from leadtrail.functions.keys import channel_id
 from leadtrail.functions.measures import ratio, totals
 from leadtrail.functions.ranking import summarize_histogram
-from leadtrail.operators.attribution import conversions
 from leadtrail.operators.customers import distinct_customers, only_listed
-from leadtrail.operators.funnel import first_lead_times, first_leads, stage_times
+from leadtrail.operators.funnel import conversions, first_lead_times, first_leads, stage_times
 from leadtrail.session import cut_lineage
 
 HORIZON_DAYS = (7, 14, 30, 60, 90, 150)

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from leadtrail.domain import COHORT_KEYS, FUNNEL_COUNTS, STAGES, Stage, is_type
+from leadtrail.domain import ACCOUNT_OPENED, COHORT_KEYS, FUNNEL_COUNTS, STAGES, Stage, is_type
 from leadtrail.functions.dates import utc_date
 from leadtrail.functions.frames import any_of
 from leadtrail.functions.keys import channel_id, date_id
@@ -51,6 +51,11 @@ def stage_times(products: DataFrame, stages: Sequence[Stage] = STAGES) -> DataFr
     return _earliest(products.where(any_of(stage.matches() for stage in stages)), stages)
 
 
+def conversions(products: DataFrame) -> DataFrame:
+    """customer_id and account_opened_ts of everyone who opened an account."""
+    return stage_times(products, [ACCOUNT_OPENED])
+
+
 def product_milestones(products: DataFrame) -> DataFrame:
     """Per customer with any product event, the date key of each of the six stages."""
     return _earliest(products, STAGES).select("customer_id", *stage_keys())

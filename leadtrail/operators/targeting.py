@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 from leadtrail.domain import CUSTOMER_TRAITS, is_type
 from leadtrail.functions.dates import last_event_date, utc_date
 from leadtrail.functions.ranking import random_rank
-from leadtrail.operators.attribution import conversions
 from leadtrail.operators.customers import distinct_customers, only_listed
-from leadtrail.operators.funnel import lead_details
+from leadtrail.operators.funnel import conversions, lead_details
 
 
 def follow_up_leads(

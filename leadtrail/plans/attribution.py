@@ -28,6 +28,11 @@ def shapley_attribution(spark: SparkSession, data: str) -> DataFrame:
     return attribution.shapley_attribution(*_events(spark, data))
 
 
+def attribution_model_comparison(spark: SparkSession, data: str) -> DataFrame:
+    """Each campaign's credit under six attribution rules, to show how much the choice matters."""
+    return attribution.model_comparison(*_events(spark, data))
+
+
 def conversion_paths(spark: SparkSession, data: str) -> DataFrame:
     """Which sequences of traffic sources end in an account, and how often."""
     return journeys.conversion_paths(*_events(spark, data))

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from leadtrail.jobs import export, load, mart, refresh
-from leadtrail.operators import dimensions, synthetic
+from leadtrail.operators import delivery_audits, dimensions, synthetic
 from leadtrail.session import concurrently, work_folder
 from leadtrail.sources import deliveries
 from leadtrail.sources.catalog import (
@@ -63,6 +63,12 @@ def csv_delivery_audit(spark: SparkSession, data: str, target: str | None = None
     return load.audit_deliveries(spark, data, target or work_folder(spark))
 
 
+def duplicate_deliveries(spark: SparkSession, data: str) -> DataFrame:
+    """Archived CSV files that merely repeat another under a new name."""
+    archives = {each.feed: each.archive.read(spark, data) for each in deliveries.DELIVERIES}
+    return delivery_audits.duplicate_deliveries(archives)
+
+
 def csv_to_campaign_ranking(spark: SparkSession, data: str, target: str | None = None) -> DataFrame:
     """Take the archived CSV files through RAW, mart and checks to a ranking of the campaigns."""
     target, folder = target or work_folder(spark), work_folder(spark)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from leadtrail.jobs.mart import build_mart
 from leadtrail.jobs.quality import run_checks
-from leadtrail.operators import audits, funnel, quality
+from leadtrail.operators import audits, funnel, integrity, quality
 from leadtrail.session import work_folder
 from leadtrail.sources import catalog
 from leadtrail.sources.catalog import RAW_MARKETING, RAW_PRODUCTS, read, read_raw
@@ -50,6 +50,14 @@ def stage_dates_out_of_order(spark: SparkSession, data: str) -> DataFrame:
     return quality.stage_dates_out_of_order(funnel.fact_funnel_customer(*raw), raw.customers)
 
 
+def mart_key_tests(spark: SparkSession, data: str, target: str | None = None) -> DataFrame:
+    """Build the mart and count the stored rows with a repeated key or one no dimension knows."""
+    target = target or work_folder(spark)
+    build_mart(spark, data, target)
+    stored = {table.name: table.read(spark, target) for table in catalog.MART_TABLES}
+    return integrity.key_tests(stored)
+
+
 def raw_rule_tests(spark: SparkSession, data: str) -> DataFrame:
     """How many RAW rows break each rule on values, repeats and money."""
     return audits.raw_rule_tests(read_raw(spark, data))

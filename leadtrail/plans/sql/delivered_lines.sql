@@ -19,7 +19,7 @@ WITH feeds AS (
                FOR piece IN pieces] AS fields
     FROM cut
 )
-SELECT feed, file_name, fields, line_no > 1 AND body <> '' AS is_data,
+SELECT feed, file_name, line_no, body, fields, line_no > 1 AND body <> '' AS is_data,
        bool_or(line_no = 1 AND body = expected) OVER (PARTITION BY feed, file_name) AS header_ok,
        CASE
            WHEN NOT is_data THEN NULL

@@ -124,9 +124,15 @@ def restore_files(
     )
 
 
+def without_carriage_return(column: str) -> Column:
+    """A line without the one carriage return that may end it."""
+    line = F.col(column)
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+
+
 def is_header(line: str, table: Table) -> Column:
     """True if ``line`` names exactly the table's columns, in order."""
-    return _without_carriage_return(line) == ",".join(table.columns)
+    return without_carriage_return(line) == ",".join(table.columns)
 
 
 def is_blank(line: str) -> Column:
@@ -149,7 +155,7 @@ def parse_lines(lines: DataFrame, table: Table) -> DataFrame:
     unreadable = any_of(text[name].isNotNull() & record[name].isNull() for name in table.columns)
     found = zip((miscounted, incomplete, unreadable), FAULTS)
     return (
-        lines.withColumn("_line", _without_carriage_return("line_text"))
+        lines.withColumn("_line", without_carriage_return("line_text"))
         .withColumn("_fields", _split_fields(F.col("_line")))
         .withColumn("_texts", F.struct(*named(texts)))
         .withColumn("record", F.struct(*named(values)))
@@ -221,11 +227,6 @@ def _lines_of_blocks(lines: DataFrame) -> DataFrame:
     )
 
 
-def _without_carriage_return(column: str) -> Column:
-    line = F.col(column)
-    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-
-
 def _split_fields(line: Column) -> Column:
     """The fields of a line, still quoted, or null if its quoting is broken."""
     terminated = F.concat(line, F.lit(","))

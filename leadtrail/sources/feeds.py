@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +16,9 @@ def first_copies(feed: DataFrame, *extras: Column) -> DataFrame:
     return records.select("record_id", "_earliest.*", *records.columns[2:])
 
 
-def with_feed(events: DataFrame, feed: DataFrame) -> DataFrame:
-    """A RAW event table as it will be once the feed has been appended to it."""
-    return events.unionByName(first_copies(feed).select(*events.columns))
+def with_feed(events: DataFrame, feed: DataFrame, after: datetime | None = None) -> DataFrame:
+    """A RAW event table plus the feed's records, or just those first loaded ``after`` some time."""
+    records = first_copies(feed)
+    if after is not None:
+        records = records.where(F.col("loaded_at") > F.lit(after))
+    return events.unionByName(records.select(*events.columns))

@@ -109,6 +109,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
             for name, first in zip(names, first_lines)
         }
         lines |= {"header_only": [header], "lost_header": [header, *lines["lost_header"]]}
+        lines |= {"sent_again": lines["a.csv"], "reordered": lines["a.csv"][::-1]}
         rows = archived(lines)
         rows.remove({"file_name": "lost_header", "line_no": 1, "line_text": header})
         return rng.sample(rows, len(rows))

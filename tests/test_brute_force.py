@@ -73,6 +73,23 @@ def test_markov_effects_are_zero_without_conversions(spark, looping_touches):
     assert_rows(effects, [("W", 1, 0, 0), ("X", 3, 0, 0), ("Y", 2, 0, 0), ("Z", 2, 0, 0)])
 
 
+def test_model_comparison_repeats_each_rule_by_campaign(spark, awkward):
+    markov = records(attribution.markov_attribution(spark, awkward))
+    last = sql_records(awkward, sql_twin("last_touch_attribution"))
+    shared = sql_records(awkward, sql_twin("multi_touch_attribution"))
+
+    def credits(campaign):
+        for column in ("first_campaign_id", "last_campaign_id"):
+            yield sum(row[column] == campaign for row in last)
+        for column in ("linear_credit", "position_credit", "decay_credit"):
+            yield sum(row[column] for row in shared if row["campaign_id"] == campaign)
+
+    assert_rows(
+        attribution.attribution_model_comparison(spark, awkward),
+        [(x["campaign_id"], *credits(x["campaign_id"]), x["attributed_accounts"]) for x in markov],
+    )
+
+
 def test_raking_one_lead_at_a_time(case):
     spark, data = case
     leads = [row for row in sql_records(data, sql_twin("listed_journeys")) if row["lead_date"]]

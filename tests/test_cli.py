@@ -37,7 +37,7 @@ def test_failed_check_sets_the_exit_status(run, awkward, capsys):
 
 
 def test_query_result_can_be_stored(spark, run, awkward, tmp_path):
-    assert run(f"--output @result query kpi_overview --data {awkward}") == 0
+    assert run(f"query kpi_overview --output @result --data {awkward}") == 0
     assert spark.read.parquet(str(tmp_path / "result")).count() == 1
 
 

@@ -154,6 +154,14 @@ def test_backfill_replaces_only_the_chosen_days(spark, data, root):
     assert_rows(fact.select("date_id", "clicks", "leads"), [("20250310", 0, 1), ("20250320", 2, 1)])
 
 
+def test_backfill_takes_from_the_feed_only_what_raw_lacks(spark, data, root):
+    append.start_from(spark, data, root)
+    append.append_new_events(spark, data, root, FIRST_LOAD)
+    backfill_marketing_daily(spark, root, root, date(2025, 1, 1), date(2025, 3, 31), data)
+    fact = catalog.FACT_MARKETING_DAILY.read(spark, root)
+    assert_rows(fact.groupBy().sum("clicks", "leads", "cost"), [(2, 3, 2)])
+
+
 def test_backfill_empties_a_day_whose_events_are_gone(spark, data, empty, root):
     partition_marketing_daily(spark, data, root)
     backfill_marketing_daily(spark, empty, root, date(2025, 3, 1), date(2025, 3, 15))
@@ -180,3 +188,7 @@ def test_interrupted_refresh_ends_equal_to_a_rebuild(spark, awkward, tmp_path):
         assert_matches_sql(table.read(spark, mart), awkward, sql)
     with pytest.raises(ValueError, match="count twice"):
         incremental_refresh(spark, awkward, raw, str(tmp_path / "second state"), mart)
+    for table in catalog.RAW_TABLES:
+        table.write(table.empty(spark), raw)
+    with pytest.raises(ValueError, match="was replaced"):
+        incremental_refresh(spark, awkward, raw, state, mart)

@@ -61,6 +61,15 @@ def test_daily_fact_resumes_and_takes_events_and_files_of_any_age(spark, marketi
     assert spark.read.parquet(f"{job.table.path}/changes-000000002").count() == 1
 
 
+def test_state_is_kept_on_disk_without_changing_the_session(spark, marketing, root):
+    arrive(marketing, RAW_MARKETING, touch("2025-03-01", "A", "lead"))
+    settings = spark.conf.getAll
+    query = MarketingDailyStream(spark, root).start(marketing)
+    query.awaitTermination()
+    assert "rocksdbPutCount" in query.lastProgress.stateOperators[0].customMetrics
+    assert spark.conf.getAll == settings
+
+
 def test_late_click_completes_a_burst(spark, marketing, root):
     job = ClickBurstStream(spark, root, min_clicks=3)
     for times in (["10:00:00", "10:09:59", "10:10:00", "23:00:00"], ["10:04:00"]):

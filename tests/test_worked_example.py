@@ -12,7 +12,7 @@ import pytest
 from leadtrail import domain
 from leadtrail.jobs.mart import build_mart, describe_mart
 from leadtrail.jobs.quality import VERDICT_TABLE, QualityError, run_checks
-from leadtrail.operators import dimensions, quality, reports
+from leadtrail.operators import dimensions, integrity, quality, reports
 from leadtrail.operators.reports import View
 from leadtrail.sources import catalog
 from leadtrail.sources.tables import MissingValueError, table_path
@@ -208,6 +208,20 @@ def test_reconcile_notices_a_stale_mart(spark, raw, mart, kpis):
     assert_rows(differing, [("clicks",), ("cost",), ("leads",)])
 
 
+def test_key_tests_notice_a_lost_member_and_a_doubled_one(spark, mart):
+    tables = {table.name: table.read(spark, mart) for table in catalog.MART_TABLES}
+    tables["dim_campaign"] = tables["dim_campaign"].replace("CMP07", "CMP01")
+    assert_rows(
+        integrity.key_tests(tables).where("failing_rows > 0"),
+        [
+            ("dim_campaign", "unique", 1),
+            ("fact_marketing_daily", "campaign_id", 2),
+            ("fact_funnel_customer", "first_campaign_id", 1),
+            ("funnel_kpis_daily", "campaign_id", 1),
+        ],
+    )
+
+
 def test_missing_required_value_leaves_the_mart_untouched(spark, mart, tmp_path):
     incomplete = [*MARKETING, touch("2026-01-09", "C1", "click", device=None)]
     broken = store(tmp_path, **{**TABLES, "raw_marketing_events": incomplete})
