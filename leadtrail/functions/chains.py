@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,8 +12,8 @@ from leadtrail.functions.frames import stack
 from leadtrail.functions.measures import total, totals
 from leadtrail.session import store_interim
 
-# A chain with up to this many states fits a 32 MB matrix and is inverted directly.
-DENSE_STATES = 2000
+# A chain with up to this many states fits a 128 MB matrix and is inverted directly.
+DENSE_STATES = 4000
 
 _TOLERANCE = 1e-13
 
@@ -30,14 +31,15 @@ def absorption(chances: DataFrame, dense_states: int = DENSE_STATES) -> DataFram
 
 
 def _by_inversion(chances: DataFrame, states: list[str]) -> DataFrame:
-    index = {state: position for position, state in enumerate(states)}
-    moves, successes = np.zeros((len(states), len(states))), np.zeros(len(states))
-    for state, target, chance in zip(*chances.toArrow().to_pydict().values()):
-        if target is None:
-            successes[index[state]] = chance
-        elif target in index:
-            moves[index[state], index[target]] = chance
-    visits = np.linalg.inv(np.eye(len(states)) - moves)
+    entries, size = chances.toArrow(), len(states)
+    # The last column of the matrix is success. Moves to states that only ever fail are left out.
+    columns = pa.array([*states, None])
+    entries = entries.filter(pc.is_in(entries["target"], columns))
+    cells = tuple(pc.index_in(entries[end], columns).to_numpy() for end in ("state", "target"))
+    matrix = np.zeros((size, size + 1))
+    matrix[cells] = entries["chance"].to_numpy()
+
+    visits, successes = np.linalg.inv(np.eye(size) - matrix[:, :-1]), matrix[:, -1]
     solution = {"state": states, "success": visits @ successes, "own_visits": visits.diagonal()}
     return chances.sparkSession.createDataFrame(pa.table(solution))
 

@@ -23,17 +23,23 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     )
     renamings = []
     while not renamings or not edges.isEmpty():
-        renamings.append(store_interim(_lowest_hash_nearby(edges, seed=len(renamings))))
+        renamings.append(store_interim(_new_names(edges, number=len(renamings))))
         edges = store_interim(_contract(edges, renamings[-1]))
     return _follow(renamings)
 
 
-def _lowest_hash_nearby(edges: DataFrame, seed: int) -> DataFrame:
+def _new_names(edges: DataFrame, number: int) -> DataFrame:
     def ticket(column: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), column).alias("hash"), F.col(column).alias("name"))
-
-    lowest = F.min(F.least(ticket("node"), ticket("neighbour")))
-    return edges.groupBy("node").agg(lowest["name"].alias("component"))
+        draw = F.xxhash64(F.lit(number), column)
+        return F.struct(draw.alias("draw"), F.col(column).alias("name"))
+
+    name = F.min(F.least(ticket("node"), ticket("neighbour")))["name"]
+    if number % 2:
+        # A leaf that takes its neighbour's name collapses a star at once instead of halving it.
+        # Two linked leaves would only swap names, so this is done in every other pass.
+        is_leaf = F.min("neighbour") == F.max("neighbour")
+        name = F.when(is_leaf, F.min("neighbour")).otherwise(name)
+    return edges.groupBy("node").agg(name.alias("component"))
 
 
 def _contract(edges: DataFrame, renaming: DataFrame) -> DataFrame:

@@ -79,7 +79,7 @@ class CustomerDimension:
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self._spark = spark
-        self.table = UpsertTable(spark, root, self._STORED, key=["customer_id"])
+        self.table = UpsertTable(spark, root, self._STORED, ["customer_id"], keys_repeat=True)
         self.ledger = Ledger(spark, self.table.path)
 
     def start_from(self, customers: DataFrame) -> None:

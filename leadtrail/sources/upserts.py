@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
+from leadtrail.functions.skew import lookup_join
 from leadtrail.sources.catalog import LONG, optional
 from leadtrail.sources.files import Folder, child
 from leadtrail.sources.tables import Table
@@ -31,10 +32,11 @@ _MARKS = optional(_load=LONG, _deleted=BooleanType())
 
 
 class UpsertTable:
-    """A table in which a change replaces or deletes all rows with its ``key``. Keys may be null.
+    """A table in which a change replaces or deletes all rows with its ``key``.
 
-    Loads are numbered from 1. Every ``snapshot_every`` loads the changes are folded into a new
-    snapshot, which bounds the work of reading.
+    Keys are unique and may be null, unless ``keys_repeat``: then the initial rows may hold a key
+    any number of times, but no null. Loads are numbered from 1. Every ``snapshot_every`` loads the
+    changes are folded into a new snapshot, which bounds the work of reading.
     """
 
     def __init__(
@@ -43,12 +45,14 @@ class UpsertTable:
         root: str,
         table: Table,
         key: Sequence[str],
+        keys_repeat: bool = False,
         snapshot_every: int = 24,
     ) -> None:
         self.path = child(root, table.name)
         self._spark = spark
         self._table = table
         self._key = list(key)
+        self._keys_repeat = keys_repeat
         self._snapshot_every = snapshot_every
         self._folder = Folder(spark, self.path)
 
@@ -103,8 +107,7 @@ class UpsertTable:
 
     def _overlay(self, snapshot: DataFrame, loads: list[int]) -> DataFrame:
         changes = self._scan(StructType(self._table.schema.fields + _MARKS), _CHANGES, loads)
-        same_key = [snapshot[column].eqNullSafe(changes[column]) for column in self._key]
-        untouched = snapshot.join(changes, same_key, "left_anti")
+        untouched = self._without(snapshot, changes.select(*self._key))
         if len(loads) > 1:
             values = [column for column in changes.columns if column not in self._key]
             changes = (
@@ -114,6 +117,11 @@ class UpsertTable:
             )
         return untouched.unionByName(changes.where(~F.col("_deleted")).drop("_load", "_deleted"))
 
+    def _without(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
+        if self._keys_repeat:
+            return lookup_join(rows, keys, "left_anti", self._key).select(*rows.columns)
+        return rows.join(keys, [rows[name].eqNullSafe(keys[name]) for name in self._key], "anti")
+
     def _committed(self, before: int | None = None) -> dict[str, list[int]]:
         loads: dict[str, list[int]] = {_SNAPSHOT: [], _CHANGES: []}
         for name in self._folder.folders_holding(_COMMITTED):
