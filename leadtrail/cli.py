@@ -10,7 +10,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadtrail.jobs import export, generate, load, marketing_daily, mart, quality, refresh
+from leadtrail.jobs import append, export, generate, load, marketing_daily, mart, quality, refresh
 from leadtrail.operators import reports, spend
 from leadtrail.plans import all_plans
 from leadtrail.session import build_session
@@ -135,6 +135,12 @@ def _backfill(spark: SparkSession, args: Namespace) -> None:
     marketing_daily.backfill_marketing_daily(spark, args.raw, args.mart, *days, args.feeds)
 
 
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Copy RAW to a new folder, folding the small files of its loads together."""
+    append.compact_events(spark, args.raw, args.target)
+    catalog.RAW_CUSTOMERS.write(catalog.RAW_CUSTOMERS.read(spark, args.raw), args.target)
+
+
 def _stream_csv(spark: SparkSession, args: Namespace) -> None:
     """Append arriving CSV files to a RAW event table."""
     delivery = _DELIVERIES[args.feed]
@@ -168,20 +174,22 @@ def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="leadtrail", description=__doc__)
     subcommands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def add(name: str, command: Command, *locations: str) -> ArgumentParser:
+    def add(name: str, command: Command, *locations: str, result: bool = False) -> ArgumentParser:
         sub = subcommands.add_parser(name, help=command.__doc__, description=command.__doc__)
         sub.set_defaults(command=command)
         for location in locations:
             sub.add_argument(f"--{location}", required=True, help=_LOCATIONS[location])
-        if command in (_query, _build_mart, _check, _dashboard, _report, _refresh):
+        if result:
             sub.add_argument("--output", help="write the result to this new Parquet folder")
             sub.add_argument("--show", type=int, default=50, help="or print this many of its rows")
         return sub
 
-    sub = add("query", _query, "data")
-    sub.add_argument("name", choices=sorted(all_plans()), metavar="NAME", help="%(choices)s")
-    sub.add_argument("--target", help="folder for the tables that the query stores, if any")
+    for add_group in (_raw_commands, _mart_commands, _answer_commands, _stream_commands):
+        add_group(add)
+    return parser
+
 
+def _raw_commands(add: Callable[..., ArgumentParser]) -> None:
     sub = add("generate", _generate, "raw")
     sub.add_argument("--as-of", type=date.fromisoformat, default=date.today())
     sub.add_argument("--customers", type=int, default=20_000)
@@ -192,21 +200,15 @@ def _parser() -> ArgumentParser:
     sub.add_argument("feed", choices=_DELIVERIES)
     sub.add_argument("--strict", action="store_true", help="fail on any rejected line")
 
-    add("build-mart", _build_mart, "raw", "mart")
-    add("check", _check, "raw", "mart", "evidence")
-    add("dashboard", _dashboard, "mart")
+    add("compact", _compact, "raw", "target")
 
-    sub = add("report", _report, "mart")
-    sub.add_argument("name", choices=_REPORTS)
-    sub.add_argument("--campaigns", nargs="+")
-    sub.add_argument("--channels", nargs="+")
-    sub.add_argument("--first-day", type=date.fromisoformat)
-    sub.add_argument("--last-day", type=date.fromisoformat)
 
-    sub = add("export", _export, "root", "target")
-    sub.add_argument("tables", nargs="+", choices=export.EXPORTABLE)
+def _mart_commands(add: Callable[..., ArgumentParser]) -> None:
+    add("build-mart", _build_mart, "raw", "mart", result=True)
+    add("check", _check, "raw", "mart", "evidence", result=True)
+    add("dashboard", _dashboard, "mart", result=True)
 
-    sub = add("refresh", _refresh, "deliveries", "raw", "mart", "evidence")
+    sub = add("refresh", _refresh, "deliveries", "raw", "mart", "evidence", result=True)
     sub.add_argument("--strict", action="store_true", help="fail on a rejected line or a violation")
 
     sub = add("update", _update, "feeds", "raw", "state", "mart")
@@ -218,13 +220,28 @@ def _parser() -> ArgumentParser:
     sub.add_argument("last_day", type=date.fromisoformat)
     sub.add_argument("--feeds", help="also use feed events that are not in RAW yet")
 
-    streams = (
-        add("stream-csv", _stream_csv, "inbox", "raw"),
-        add("stream-feed", _stream_feed, "inbox", "target"),
-        add("stream-events", _stream_events, "marketing", "products", "raw", "state"),
-    )
-    for sub in streams[:2]:
+
+def _answer_commands(add: Callable[..., ArgumentParser]) -> None:
+    sub = add("report", _report, "mart", result=True)
+    sub.add_argument("name", choices=_REPORTS)
+    sub.add_argument("--campaigns", nargs="+")
+    sub.add_argument("--channels", nargs="+")
+    sub.add_argument("--first-day", type=date.fromisoformat)
+    sub.add_argument("--last-day", type=date.fromisoformat)
+
+    sub = add("query", _query, "data", result=True)
+    sub.add_argument("name", choices=sorted(all_plans()), metavar="NAME", help="%(choices)s")
+    sub.add_argument("--target", help="folder for the tables that the query stores, if any")
+
+    sub = add("export", _export, "root", "target")
+    sub.add_argument("tables", nargs="+", choices=export.EXPORTABLE)
+
+
+def _stream_commands(add: Callable[..., ArgumentParser]) -> None:
+    files = add("stream-csv", _stream_csv, "inbox", "raw")
+    feed = add("stream-feed", _stream_feed, "inbox", "target")
+    events = add("stream-events", _stream_events, "marketing", "products", "raw", "state")
+    for sub in (files, feed):
         sub.add_argument("feed", choices=_EVENT_FEEDS)
-    for sub in streams:
+    for sub in (files, feed, events):
         sub.add_argument("--every", help='keep running and look for files, e.g. every "1 minute"')
-    return parser

@@ -11,23 +11,36 @@ from leadtrail.functions.frames import stack
 from leadtrail.functions.measures import MONEY, total
 from leadtrail.session import concurrently
 from leadtrail.sources.catalog import MARKETING_FEED, PRODUCT_FEED, RAW_MARKETING, RAW_PRODUCTS
-from leadtrail.sources.files import child
+from leadtrail.sources.files import Folder, child
 from leadtrail.sources.ledger import Ledger, Load, Watermark
 from leadtrail.sources.tables import INITIAL_LOAD, EventTable, Table, load_id
 
 FED_TABLES = ((RAW_MARKETING, MARKETING_FEED), (RAW_PRODUCTS, PRODUCT_FEED))
 
+_COMPACTED = "_COMPACTED"
 
-def start_from(spark: SparkSession, source_root: str, raw_root: str) -> None:
-    """Copy both event tables into the layout that can be appended to, unless already done."""
-    if child(source_root) == child(raw_root):
-        raise ValueError(f"the tables in {raw_root} cannot be copied onto themselves")
 
-    def copy(table: EventTable) -> None:
-        if not table.has_initial_load(spark, raw_root):
-            table.write(table.enforce_required(table.read(spark, source_root)), raw_root)
+def compact_events(spark: SparkSession, raw_root: str, new_root: str) -> None:
+    """Rewrite both event tables under ``new_root`` as one load each, by day and clustered.
 
-    concurrently(spark, [partial(copy, table) for table, _ in FED_TABLES])
+    This folds the small files of many loads together, and makes unpartitioned tables fit to be
+    appended to. Feed watermarks move along, so appending can carry on there; a CSV stream needs
+    a new inbox. The source is kept, and a table that has been rewritten already is left as it is.
+    """
+    if child(raw_root) == child(new_root):
+        raise ValueError(f"the tables in {raw_root} cannot be rewritten in place")
+
+    def rewrite(table: EventTable, feed: Table) -> None:
+        ledger, copy = Ledger(spark, table.path(raw_root)), Folder(spark, table.path(new_root))
+        if copy.has(_COMPACTED):
+            return
+        if ledger.is_interrupted():
+            raise ValueError(f"the last load into {table.path(raw_root)} must be finished first")
+        table.write(table.enforce_required(table.read(spark, raw_root)), new_root)
+        Ledger(spark, table.path(new_root)).take_over(ledger, feed)
+        copy.touch(_COMPACTED)
+
+    concurrently(spark, [partial(rewrite, table, feed) for table, feed in FED_TABLES])
 
 
 def append_new_events(spark: SparkSession, feed_root: str, raw_root: str, until: Watermark) -> None:
@@ -48,6 +61,16 @@ def append_new_events(spark: SparkSession, feed_root: str, raw_root: str, until:
     concurrently(spark, [partial(append, table, feed) for table, feed in FED_TABLES])
 
 
+def append_load(spark: SparkSession, feed_root: str, raw_root: str, load: Load) -> list[DataFrame]:
+    """Append exactly this load, and return its marketing and its product events as stored."""
+    append_new_events(spark, feed_root, raw_root, load.until)
+    for table, _ in FED_TABLES:
+        if Ledger(spark, table.path(raw_root)).last_load() != load:
+            raise ValueError(f"{table.path(raw_root)} was also appended to by another job")
+    name = load_id("feed", load.number)
+    return [table.read_load(spark, raw_root, name) for table, _ in FED_TABLES]
+
+
 def has_appended(spark: SparkSession, raw_root: str) -> bool:
     """Whether a feed load into either event table has been started."""
     return any(Ledger(spark, table.path(raw_root)).has_loads() for table, _ in FED_TABLES)

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from leadtrail.functions.frames import stack
 from leadtrail.operators import dimensions
 from leadtrail.operators.customers import is_delete, last_changes
-from leadtrail.session import concurrently
+from leadtrail.session import concurrently, measured
 from leadtrail.sources import catalog
 from leadtrail.sources.catalog import DIM_CUSTOMER, LONG, TEXT, TIME, Raw
 from leadtrail.sources.ledger import Ledger, Load, Watermark
@@ -41,18 +41,23 @@ def merge_dimensions(spark: SparkSession, feed_root: str, mart_root: str, until:
     # Kept inside one of the dimensions, the watermark starts afresh whenever they are rebuilt.
     ledger = Ledger(spark, catalog.DIM_DATE.path(mart_root))
 
-    def insert_missing(table: Table, members: DataFrame) -> None:
-        missing = members.join(table.read(spark, mart_root), table.columns[0], "left_anti")
-        missing.select(*table.columns).write.mode("append").parquet(table.path(mart_root))
-
     def apply(load: Load) -> None:
-        with ledger.new_events(load, feed_root) as (marketing, products):
-            seen = _members_seen(Raw(load.changes(spark, feed_root), marketing, products))
-            concurrently(spark, [partial(insert_missing, table, rows) for table, rows in seen])
+        with ledger.new_events(load, feed_root) as events:
+            insert_members(spark, Raw(load.changes(spark, feed_root), *events), mart_root)
 
     ledger.advance(until, apply)
 
 
+def insert_members(spark: SparkSession, news: Raw, mart_root: str) -> None:
+    """Insert the members that occur in new customer records and events and are not stored yet."""
+
+    def insert(table: Table, members: DataFrame) -> None:
+        missing = members.join(table.read(spark, mart_root), table.columns[0], "left_anti")
+        missing.select(*table.columns).write.mode("append").parquet(table.path(mart_root))
+
+    concurrently(spark, [partial(insert, table, rows) for table, rows in _members_seen(news)])
+
+
 def stored_members(spark: SparkSession, mart_root: str) -> DataFrame:
     """dimension and member_id of every row in the files that the four dimensions have now."""
     return stack(
@@ -94,12 +99,12 @@ class CustomerDimension:
     def merge(self, changes: DataFrame) -> None:
         """Apply a load of inserts, updates and deletes, all of it or none."""
         position = F.struct("changed_at", "change_id")
-        latest = last_changes(changes)
-        applied = self.table.read().dropna(subset="change_id")
-        newer = latest.join(
-            applied.select("customer_id", position.alias("applied")), "customer_id", "left"
-        ).where(F.isnull("applied") | (position > F.col("applied")))
-        self.table.write(self.table.last_load() + 1, newer)
+        with measured(last_changes(changes)) as latest:
+            stored = self.table.read(only=latest).dropna(subset="change_id")
+            applied = stored.select("customer_id", position.alias("applied"))
+            is_newer = F.isnull("applied") | (position > F.col("applied"))
+            newer = latest.join(applied, "customer_id", "left").where(is_newer)
+            self.table.write(self.table.last_load() + 1, newer)
 
     def read(self) -> DataFrame:
         """The dimension's current rows."""

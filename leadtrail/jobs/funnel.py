@@ -11,7 +11,7 @@ from leadtrail.functions.frames import stack
 from leadtrail.functions.skew import repeat_rows
 from leadtrail.operators import progress
 from leadtrail.operators.progress import PROGRESS
-from leadtrail.session import cached, concurrently
+from leadtrail.session import cached, concurrently, measured
 from leadtrail.sources.catalog import FUNNEL_KPIS_DAILY, LONG, TEXT, Raw, optional
 from leadtrail.sources.ledger import Ledger, Load, Watermark
 from leadtrail.sources.tables import Table
@@ -40,15 +40,16 @@ class Funnel:
         """Merge the events and customer changes from the stored watermarks up to ``until``."""
 
         def apply(load: Load) -> None:
-            changes = progress.from_changes(load.changes(self._spark, feed_root))
+            changes = load.changes(self._spark, feed_root)
             with self.ledger.new_events(load, feed_root) as events:
-                self.merge(load.number, stack([progress.from_events(*events), changes]))
+                self.merge(load.number, progress.from_feeds(changes, *events))
 
         self.ledger.advance(until, apply)
 
     def merge(self, load: int, pieces: DataFrame) -> None:
         """Apply pieces of progress as the load of that number."""
-        self._store(load, progress.advance(self.customers.read(before=load), pieces))
+        with measured(progress.combine(pieces)) as news:
+            self._store(load, progress.advance(self.customers.read(before=load, only=news), news))
 
     def read(self) -> DataFrame:
         """The fact's current rows: one per row of the customer list as it now stands."""

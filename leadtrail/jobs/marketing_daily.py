@@ -53,18 +53,16 @@ class MarketingDaily:
 
         def apply(load: Load) -> None:
             with self.ledger.new_records(load, MARKETING_FEED, feed_root) as events:
-                self._add(load.number, fact_marketing_daily(events))
+                self.merge(load.number, events)
 
         self.ledger.advance(until, apply)
 
-    def read(self) -> DataFrame:
-        """The fact's current rows."""
-        return self.table.read()
-
-    def _add(self, load: int, additions: DataFrame) -> None:
+    def merge(self, load: int, events: DataFrame) -> None:
+        """Add new marketing events as the load of that number."""
+        additions = fact_marketing_daily(events).withColumn("affected", F.lit(True))
         was_built = F.bool_or(F.col("status") != "inserted")
         merged = (
-            stack([self.table.read(before=load), additions.withColumn("affected", F.lit(True))])
+            stack([self.table.read(before=load), additions])
             .groupBy(*MARKETING_GRAIN)
             .agg(
                 *totals(ACTIVITY),
@@ -74,6 +72,10 @@ class MarketingDaily:
         )
         self.table.write(load, merged.where("affected"))
 
+    def read(self) -> DataFrame:
+        """The fact's current rows."""
+        return self.table.read()
+
 
 def backfill_marketing_daily(
     spark: SparkSession,

@@ -13,7 +13,7 @@ from leadtrail.functions.measures import ACTIVITY, totals
 from leadtrail.operators import dimensions, facts, funnel, reports
 from leadtrail.session import concurrently, cut_lineage
 from leadtrail.sources import catalog
-from leadtrail.sources.catalog import MART_TABLES, RAW_TABLES, Raw, read_raw
+from leadtrail.sources.catalog import MART_TABLES, Raw
 from leadtrail.sources.tables import replace_table
 
 DASHBOARD_TABLE = "dashboard"
@@ -24,9 +24,7 @@ def build_mart(spark: SparkSession, raw_root: str, mart_root: str) -> None:
 
     Raises ``MissingValueError``, with nothing replaced, if a required RAW column holds a null.
     """
-    raw = read_raw(spark, raw_root)
-    checks = [partial(table.enforce_required, rows) for table, rows in zip(RAW_TABLES, raw)]
-    concurrently(spark, checks)
+    raw = catalog.read_checked_raw(spark, raw_root)
     parts = _build_funnel, build_marketing_tables, _build_lists
     concurrently(spark, [partial(part, raw, mart_root) for part in parts])
 

@@ -6,20 +6,21 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadtrail.jobs.append import append_new_events, has_appended
-from leadtrail.jobs.dimensions import CustomerDimension, build_dimensions, merge_dimensions
+from leadtrail.jobs.append import append_load, has_appended
+from leadtrail.jobs.dimensions import CustomerDimension, build_dimensions, insert_members
 from leadtrail.jobs.funnel import FunnelWithCohorts
 from leadtrail.jobs.load import load_delivery
 from leadtrail.jobs.marketing_daily import MarketingDaily
 from leadtrail.jobs.mart import build_mart, refresh_dashboard
 from leadtrail.jobs.quality import run_checks
+from leadtrail.operators import progress
 from leadtrail.operators.spend import campaign_ranking
 from leadtrail.session import concurrently
 from leadtrail.sources import catalog
-from leadtrail.sources.catalog import FACT_MARKETING_DAILY, FUNNEL_KPIS_DAILY
+from leadtrail.sources.catalog import FACT_MARKETING_DAILY, FUNNEL_KPIS_DAILY, Raw
 from leadtrail.sources.deliveries import DELIVERIES, Delivery
 from leadtrail.sources.files import child, literal_path
-from leadtrail.sources.ledger import Watermark, end_of
+from leadtrail.sources.ledger import Ledger, Load, Watermark, end_of
 
 
 def full_refresh(
@@ -65,34 +66,58 @@ def incremental_refresh(
     history: they merge the new records into those tables and publish them as the mart. After a
     :func:`full_refresh`, start again with a new ``state_root``.
     """
-    customers = CustomerDimension(spark, state_root)
-    daily = MarketingDaily(spark, state_root)
-    funnel = FunnelWithCohorts(spark, state_root)
-    raw_has_feed_records = has_appended(spark, raw_root)
-    if funnel.ledger.has_loads() and not raw_has_feed_records:
-        raise ValueError(f"{raw_root} was replaced after {state_root} was built from it")
-    if not funnel.cohorts.exists():
-        if raw_has_feed_records:
+    mart, ledger = _UpdatableMart(spark, state_root, mart_root), Ledger(spark, state_root)
+    if not ledger.has_loads():
+        if has_appended(spark, raw_root):
             raise ValueError(f"{raw_root} already holds feed records, which would count twice")
-        raw = catalog.read_raw(spark, raw_root)
-        build_dimensions(spark, raw_root, mart_root)
-        customers.start_from(raw.customers)
-        daily.start_from(raw.marketing)
-        funnel.start_from(raw)
-
-    until = until or end_of(*catalog.read(spark, feed_root, *catalog.FEEDS))
-    append_new_events(spark, feed_root, raw_root, until)
-    merges = [
-        partial(merge_dimensions, spark, feed_root, mart_root, until),
-        *(partial(table.catch_up, feed_root, until) for table in (customers, daily, funnel)),
-    ]
-    concurrently(spark, merges)
-
-    published = (
-        (catalog.DIM_CUSTOMER, customers.read()),
-        (catalog.FACT_FUNNEL_CUSTOMER, funnel.read()),
-        (FACT_MARKETING_DAILY, daily.read()),
-        (FUNNEL_KPIS_DAILY, funnel.read_kpis()),
-    )
-    concurrently(spark, [partial(table.write, rows, mart_root) for table, rows in published])
-    refresh_dashboard(spark, mart_root)
+        mart.start_from(raw_root)
+    elif ledger.last_load() and not has_appended(spark, raw_root):
+        raise ValueError(f"{raw_root} was replaced after {state_root} was built from it")
+
+    def apply(load: Load) -> None:
+        changes = load.changes(spark, feed_root)
+        mart.merge(load.number, Raw(changes, *append_load(spark, feed_root, raw_root, load)))
+
+    ledger.advance(until or end_of(*catalog.read(spark, feed_root, *catalog.FEEDS)), apply)
+    mart.publish()
+
+
+class _UpdatableMart:
+    """All eight mart tables in the form in which they take new records."""
+
+    def __init__(self, spark: SparkSession, state_root: str, mart_root: str) -> None:
+        self._spark = spark
+        self._mart_root = mart_root
+        self._customers = CustomerDimension(spark, state_root)
+        self._daily = MarketingDaily(spark, state_root)
+        self._funnel = FunnelWithCohorts(spark, state_root)
+
+    def start_from(self, raw_root: str) -> None:
+        raw = catalog.read_checked_raw(self._spark, raw_root)
+        builds = [
+            partial(build_dimensions, self._spark, raw_root, self._mart_root),
+            partial(self._customers.start_from, raw.customers),
+            partial(self._daily.start_from, raw.marketing),
+            partial(self._funnel.start_from, raw),
+        ]
+        concurrently(self._spark, builds)
+
+    def merge(self, load: int, news: Raw) -> None:
+        merges = [
+            partial(insert_members, self._spark, news, self._mart_root),
+            partial(self._customers.merge, news.customers),
+            partial(self._daily.merge, load, news.marketing),
+            partial(self._funnel.merge, load, progress.from_feeds(*news)),
+        ]
+        concurrently(self._spark, merges)
+
+    def publish(self) -> None:
+        contents = (
+            (catalog.DIM_CUSTOMER, self._customers.read()),
+            (catalog.FACT_FUNNEL_CUSTOMER, self._funnel.read()),
+            (FACT_MARKETING_DAILY, self._daily.read()),
+            (FUNNEL_KPIS_DAILY, self._funnel.read_kpis()),
+        )
+        writes = [partial(table.write, rows, self._mart_root) for table, rows in contents]
+        concurrently(self._spark, writes)
+        refresh_dashboard(self._spark, self._mart_root)

@@ -58,10 +58,10 @@ def from_list(customers: DataFrame) -> DataFrame:
     return customers.select("customer_id", F.lit(1).cast("long").alias("listed_rows"))
 
 
-def from_changes(changes: DataFrame) -> DataFrame:
-    """One piece of progress per change to the customer list."""
-    change = F.struct("changed_at", "change_id", is_delete().alias("gone"))
-    return changes.select("customer_id", change.alias("last_change"))
+def from_feeds(changes: DataFrame, marketing: DataFrame, products: DataFrame) -> DataFrame:
+    """The pieces of :func:`from_events`, and one per change to the customer list."""
+    change = F.struct("changed_at", "change_id", is_delete().alias("gone")).alias("last_change")
+    return stack([from_events(marketing, products), changes.select("customer_id", change)])
 
 
 def combine(pieces: DataFrame, *extras: Column) -> DataFrame:
@@ -75,10 +75,8 @@ def combine(pieces: DataFrame, *extras: Column) -> DataFrame:
 def advance(stored: DataFrame, pieces: DataFrame) -> DataFrame:
     """The new progress of the customers whom ``pieces`` change, with the old row in ``before``."""
     whole_row = F.struct(*PROGRESS.columns)
-    affected = stored.join(pieces.select("customer_id").distinct(), "customer_id", "left_semi")
-    merged = combine(
-        stack([affected.withColumn("before", whole_row), pieces]), F.max("before").alias("before")
-    )
+    both = stack([stored.withColumn("before", whole_row), pieces])
+    merged = combine(both, F.max("before").alias("before"))
     return merged.where(~whole_row.eqNullSafe(F.col("before")))
 
 

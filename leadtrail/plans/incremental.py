@@ -15,7 +15,7 @@ from leadtrail.functions.measures import ACTIVITY, totals
 from leadtrail.jobs import append, dimensions, marketing_daily, mart, refresh
 from leadtrail.jobs.funnel import Funnel, FunnelWithCohorts
 from leadtrail.operators import customers
-from leadtrail.session import work_folder
+from leadtrail.session import cut_lineage, work_folder
 from leadtrail.sources.catalog import (
     CUSTOMER_CHANGES,
     FACT_MARKETING_BY_DAY,
@@ -39,7 +39,7 @@ BACKFILL_DAYS = (date(2025, 3, 1), date(2025, 3, 31))
 def append_new_events(spark: SparkSession, data: str, target: str | None = None) -> DataFrame:
     """Append both feeds to a day-partitioned copy of RAW and return what each day gained."""
     target = target or work_folder(spark)
-    append.start_from(spark, data, target)
+    append.compact_events(spark, data, target)
     for load in even_loads(LOADS, *read(spark, data, MARKETING_FEED, PRODUCT_FEED)):
         append.append_new_events(spark, data, target, load.until)
     return append.describe_growth(spark, target)
@@ -49,7 +49,7 @@ def merge_dimensions(spark: SparkSession, data: str, target: str | None = None)
     """Add the feeds' campaigns, channels, products and dates, and return all members."""
     target = target or work_folder(spark)
     dimensions.build_dimensions(spark, data, target)
-    built = dimensions.stored_members(spark, target).withColumn("is_new", F.lit(False))
+    built = cut_lineage(dimensions.stored_members(spark, target)).withColumn("is_new", F.lit(False))
     dimensions.merge_dimensions(spark, data, target, end_of(*read(spark, data, *FEEDS)))
     merged = dimensions.stored_members(spark, target)
     return merged.join(built, merged.columns, "left").fillna({"is_new": True})
@@ -114,7 +114,7 @@ def incremental_mart_refresh(
     """Apply all three feeds to a copy of RAW and to the whole mart, and describe that mart."""
     target = target or work_folder(spark)
     raw_root, state_root, mart_root = (child(target, area) for area in ("raw", "state", "mart"))
-    append.start_from(spark, data, raw_root)
+    append.compact_events(spark, data, raw_root)
     RAW_CUSTOMERS.write(RAW_CUSTOMERS.read(spark, data), raw_root)
     refresh.incremental_refresh(spark, data, raw_root, state_root, mart_root)
     return mart.describe_mart(spark, mart_root)

@@ -10,6 +10,7 @@ from leadtrail.jobs import export, load, mart, refresh
 from leadtrail.operators import delivery_audits, dimensions, synthetic
 from leadtrail.session import concurrently, work_folder
 from leadtrail.sources import deliveries
+from leadtrail.sources.archives import restore_files
 from leadtrail.sources.catalog import (
     RAW_CUSTOMERS,
     RAW_MARKETING,
@@ -112,5 +113,5 @@ def _load(spark: SparkSession, delivery: Delivery, data: str, raw_root: str | No
 
 def _restore(spark: SparkSession, delivery: Delivery, data: str, folder: str) -> str:
     files = child(folder, delivery.table.name)
-    deliveries.restore_files(spark, delivery, data, files)
+    restore_files(spark, delivery, data, files)
     return files

@@ -16,9 +16,15 @@ T = TypeVar("T")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# These only affect speed and housekeeping. Results are the same in any session.
-RECOMMENDED_SETTINGS = {
+# These settings only affect speed and housekeeping. Results are the same in any session.
+_STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One load compiles more than the default 100 classes, so the next could reuse none of them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+_SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # The default INT96 timestamps carry no statistics, so time filters could skip nothing.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
@@ -26,19 +32,27 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Small cached results are then stored, and later written, in few partitions.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session with the recommended settings, overridden by ``settings``."""
+    """Start a tuned session. ``settings`` and the cluster's own SQL settings take precedence."""
     builder = SparkSession.builder.appName("leadtrail")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    apply_defaults(spark, _SQL_DEFAULTS)
+    return spark
+
+
+def apply_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+    """Apply those ``defaults`` that the session leaves open, and return their names."""
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
+    return unset
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -85,6 +99,17 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def measured(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`cached`, but computed at once, so that the planner knows their true size.
+
+    It then broadcasts them if they are small, which spares a large table its shuffle.
+    """
+    with cached(rows):
+        rows.count()
+        yield rows
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side, so small ones do not idle the cluster.
 

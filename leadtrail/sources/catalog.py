@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from pyspark.sql.types import (
 
 from leadtrail.domain import COHORT_KEYS, FUNNEL_COUNTS
 from leadtrail.functions.measures import MONEY
+from leadtrail.session import concurrently
 from leadtrail.sources.tables import DailyTable, EventTable, Table
 
 TEXT, DATE, TIME, LONG = StringType(), DateType(), TimestampType(), LongType()
@@ -144,3 +146,9 @@ def read(spark: SparkSession, root: str, *tables: Table) -> list[DataFrame]:
 def read_raw(spark: SparkSession, root: str) -> Raw:
     """The three RAW tables under ``root``."""
     return Raw(*read(spark, root, *RAW_TABLES))
+
+
+def read_checked_raw(spark: SparkSession, root: str) -> Raw:
+    """Like :func:`read_raw`, but raises ``MissingValueError`` on a null in a required column."""
+    checks = [partial(table.enforce_required, table.read(spark, root)) for table in RAW_TABLES]
+    return Raw(*concurrently(spark, checks))

@@ -129,21 +129,37 @@ class Ledger:
         """Whether any load has been started."""
         return self._folder.has(_plan(1))
 
+    def is_interrupted(self) -> bool:
+        """Whether a load has been started but not finished."""
+        return self._folder.has(_plan(self._last_done() + 1))
+
+    def last_load(self) -> Load | None:
+        """The last finished load."""
+        number = self._last_done()
+        return self._load(number) if number else None
+
     def watermark(self) -> Watermark:
         """How far the finished loads have read."""
         return self._reached_by(self._last_done())
 
     def advance(self, until: Watermark, apply: Callable[[Load], None]) -> None:
         """Finish an interrupted load, then load up to ``until`` unless that is already reached."""
-        number = self._last_done() + 1
-        if self._folder.has(_plan(number)):
-            self._run(number, apply)
-            number += 1
-        reached = self._reached_by(number - 1)
+        if self.is_interrupted():
+            self._run(self._last_done() + 1, apply)
+        number, reached = self._last_done() + 1, self.watermark()
         if reached.advanced_to(until) != reached:
             self._folder.create(_plan(number), reached.advanced_to(until).to_json())
             self._run(number, apply)
 
+    def take_over(self, source: Ledger, feed: Table) -> None:
+        """Fill an empty ledger with the finished loads of the table that this one is a copy of."""
+        if source.last_load():
+            ids = _ids_of(feed)
+            ids.append(ids.read(self._spark, source._path), self._path, load_id("feed", 0))
+        for number in range(1, source._last_done() + 1):
+            self._folder.create(_plan(number), source._reached_by(number).to_json())
+            self._folder.touch(_done(number))
+
     @contextmanager
     def new_records(self, load: Load, feed: Table, feed_root: str) -> Iterator[DataFrame]:
         """The records that ``load`` is the first to deliver, once each.
@@ -152,8 +168,7 @@ class Ledger:
         """
         rows = load.rows_of(self._spark, feed, feed_root, "loaded_at")
         records = first_copies(rows)
-        ids = LogTable(f"{feed.name}_ids", StructType([feed.schema["record_id"]]))
-        this_load = load_id("feed", load.number)
+        ids, this_load = _ids_of(feed), load_id("feed", load.number)
         if load.number > 1:
             # Ids rise over time, so this bound lets the scan skip most earlier loads' files.
             delivered = (
@@ -176,8 +191,11 @@ class Ledger:
             yield marketing, products
 
     def _run(self, number: int, apply: Callable[[Load], None]) -> None:
-        apply(Load(number, self._reached_by(number - 1), self._reached_by(number)))
-        self._folder.touch(f"{number:09d}.done")
+        apply(self._load(number))
+        self._folder.touch(_done(number))
+
+    def _load(self, number: int) -> Load:
+        return Load(number, self._reached_by(number - 1), self._reached_by(number))
 
     def _last_done(self) -> int:
         return self._folder.count("*.done")
@@ -188,3 +206,11 @@ class Ledger:
 
 def _plan(number: int) -> str:
     return f"{number:09d}.json"
+
+
+def _done(number: int) -> str:
+    return f"{number:09d}.done"
+
+
+def _ids_of(feed: Table) -> LogTable:
+    return LogTable(f"{feed.name}_ids", StructType([feed.schema["record_id"]]))

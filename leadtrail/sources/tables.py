@@ -113,10 +113,6 @@ class Table:
 class LogTable(Table):
     """A table that grows by loads. Each has its own folder, so repeating one doubles nothing."""
 
-    def has_initial_load(self, spark: SparkSession, root: str) -> bool:
-        """Whether a :meth:`write` has finished under ``root``."""
-        return Folder(spark, self._load_path(root, INITIAL_LOAD)).has(_FINISHED)
-
     def write(self, rows: DataFrame, root: str) -> None:
         """Start anew with ``rows`` as the only load. Even without rows the table has a schema."""
         super().write(self.empty(rows.sparkSession), root)

@@ -70,17 +70,25 @@ class UpsertTable:
             raise FileExistsError(self.path)
         self._commit(rows.select(*self._table.columns), _SNAPSHOT, 0)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they were ``before`` the load of that number."""
+    def read(self, before: int | None = None, only: DataFrame | None = None) -> DataFrame:
+        """The current rows, or the rows as they were ``before`` the load of that number.
+
+        Given ``only``, a frame with the key columns, rows of other keys are dropped at the scan.
+        """
         loads = self._committed(before)
         base = max(loads[_SNAPSHOT], default=-1)
         later = [load for load in loads[_CHANGES] if load > base]
-        snapshot = (
-            self._scan(self._table.schema, _SNAPSHOT, [base])
-            if loads[_SNAPSHOT]
-            else self._table.empty(self._spark)
+        snapshot = self._table.empty(self._spark)
+        if loads[_SNAPSHOT]:
+            snapshot = self._scan(_SNAPSHOT, [base], only)
+        if not later:
+            return snapshot
+
+        changes = self._scan(_CHANGES, later, only)
+        latest = self._latest(changes) if len(later) > 1 else changes
+        return self._filter(snapshot, changes, "left_anti").unionByName(
+            latest.where(~F.col("_deleted")).select(*self._table.columns)
         )
-        return self._overlay(snapshot, later) if later else snapshot
 
     def write(self, load: int, rows: DataFrame, deleted: Column | None = None) -> None:
         """Commit a load's changes: one row per key, which removes the key if ``deleted`` holds."""
@@ -105,22 +113,15 @@ class UpsertTable:
             *(self._location(_CHANGES, load) for load in loads[_CHANGES] if load <= base),
         ]
 
-    def _overlay(self, snapshot: DataFrame, loads: list[int]) -> DataFrame:
-        changes = self._scan(StructType(self._table.schema.fields + _MARKS), _CHANGES, loads)
-        untouched = self._without(snapshot, changes.select(*self._key))
-        if len(loads) > 1:
-            values = [column for column in changes.columns if column not in self._key]
-            changes = (
-                changes.groupBy(*self._key)
-                .agg(F.max_by(F.struct(*values), "_load").alias("_latest"))
-                .select(*self._key, "_latest.*")
-            )
-        return untouched.unionByName(changes.where(~F.col("_deleted")).drop("_load", "_deleted"))
-
-    def _without(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
+    def _latest(self, changes: DataFrame) -> DataFrame:
+        values = F.struct(*[column for column in changes.columns if column not in self._key])
+        latest = changes.groupBy(*self._key).agg(F.max_by(values, "_load").alias("_latest"))
+        return latest.select(*self._key, "_latest.*")
+
+    def _filter(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
         if self._keys_repeat:
-            return lookup_join(rows, keys, "left_anti", self._key).select(*rows.columns)
-        return rows.join(keys, [rows[name].eqNullSafe(keys[name]) for name in self._key], "anti")
+            return lookup_join(rows, keys, how, self._key).select(*rows.columns)
+        return rows.join(keys, [rows[name].eqNullSafe(keys[name]) for name in self._key], how)
 
     def _committed(self, before: int | None = None) -> dict[str, list[int]]:
         loads: dict[str, list[int]] = {_SNAPSHOT: [], _CHANGES: []}
@@ -134,9 +135,11 @@ class UpsertTable:
         rows.write.mode("overwrite").parquet(self._location(kind, load))
         Folder(self._spark, self._location(kind, load)).touch(_COMMITTED)
 
-    def _scan(self, schema: StructType, kind: str, loads: list[int]) -> DataFrame:
+    def _scan(self, kind: str, loads: list[int], only: DataFrame | None) -> DataFrame:
+        schema = StructType(self._table.schema.fields + (_MARKS if kind == _CHANGES else []))
         folders = [self._location(kind, load) for load in loads]
-        return self._spark.read.schema(schema).parquet(*folders)
+        rows = self._spark.read.schema(schema).parquet(*folders)
+        return rows if only is None else self._filter(rows, only, "left_semi")
 
     def _location(self, kind: str, load: int) -> str:
         return child(self.path, f"{kind}-{load:09d}")

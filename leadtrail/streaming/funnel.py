@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from leadtrail.functions.skew import HotKeys
 from leadtrail.jobs.funnel import FunnelWithCohorts
 from leadtrail.operators import progress
 from leadtrail.operators.customers import only_listed
+from leadtrail.session import measured
 from leadtrail.sources.catalog import FACT_FUNNEL_CUSTOMER, RAW_MARKETING, RAW_PRODUCTS, Raw
 from leadtrail.sources.upserts import UpsertTable
 from leadtrail.streaming.runner import Inbox, start
@@ -24,9 +26,14 @@ class FunnelCustomerStream:
         self, customers: DataFrame, marketing: Inbox, products: Inbox, every: str | None = None
     ) -> StreamingQuery:
         """Start or resume. Each batch upserts the customers that it has events of."""
-
-        def store(load: int, updated: DataFrame) -> None:
-            self.table.write(load, only_listed(updated, customers))
+        hot = HotKeys.of(customers)
+
+        def store(load: int, batch: DataFrame) -> None:
+            # Repartitioning drops the batch's sort order, on which Spark 4.1's cache fails when
+            # one of the two streams had no new files.
+            with measured(batch.repartition("customer_id")) as updated:
+                concerned = hot.join(customers, updated, "left_semi")
+                self.table.write(load, only_listed(updated, concerned))
 
         funnel = progress.as_fact(progress.combine(_pieces(self._spark, marketing, products)))
         return start(funnel, store, self.table.path, every)

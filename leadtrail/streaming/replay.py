@@ -8,7 +8,8 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 
 from leadtrail.session import work_folder
-from leadtrail.sources.deliveries import Delivery, restore_files
+from leadtrail.sources.archives import restore_files
+from leadtrail.sources.deliveries import Delivery
 from leadtrail.sources.files import Folder
 from leadtrail.sources.ledger import even_loads
 from leadtrail.sources.tables import Table

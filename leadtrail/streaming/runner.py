@@ -6,13 +6,15 @@ its own number, which makes Spark's at-least-once replay after a stop exactly-on
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
-from contextlib import ExitStack, contextmanager
+import threading
+from collections.abc import Callable, Iterable
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
+from leadtrail.session import apply_defaults
 from leadtrail.sources.files import child
 from leadtrail.sources.tables import Table
 
@@ -23,6 +25,7 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -61,14 +64,20 @@ def start(
     has worked off the files that are there.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with _defaults(stream.sparkSession, _STATE_SETTINGS):
-        return (
-            stream.writeStream.outputMode("update")
-            .foreachBatch(lambda batch, batch_id: store(batch_id + 1, batch))
-            .option("checkpointLocation", child(table_path, "_progress"))
-            .trigger(**trigger)
-            .start()
-        )
+    writer = (
+        stream.writeStream.outputMode("update")
+        .foreachBatch(lambda batch, batch_id: store(batch_id + 1, batch))
+        .option("checkpointLocation", child(table_path, "_progress"))
+        .trigger(**trigger)
+    )
+    # A query copies the session's settings when it starts, so they are needed only until then.
+    with _STARTING:
+        applied = apply_defaults(stream.sparkSession, _STATE_SETTINGS)
+        try:
+            return writer.start()
+        finally:
+            for name in applied:
+                stream.sparkSession.conf.unset(name)
 
 
 def run_together(queries: Iterable[StreamingQuery]) -> None:
@@ -80,16 +89,3 @@ def run_together(queries: Iterable[StreamingQuery]) -> None:
             running.append(query)
         while running:
             running = [query for query in running if not query.awaitTermination(timeout=1)]
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply settings that the session leaves open. A query copies them when it starts."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

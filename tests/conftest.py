@@ -21,6 +21,10 @@ def spark() -> Iterator[SparkSession]:
         "local[*]",
         {
             "spark.driver.memory": "6g",
+            # The tests run thousands of tiny jobs, for which the optimizing compiler never pays.
+            "spark.driver.extraJavaOptions": (
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=768m -XX:+UseParallelGC"
+            ),
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.sources.parallelPartitionDiscovery.parallelism": "8",
             "spark.ui.showConsoleProgress": "false",

@@ -14,6 +14,7 @@ from leadtrail.jobs.load import (
     audit_deliveries,
     load_delivery,
 )
+from leadtrail.sources.archives import restore_files
 from leadtrail.sources.catalog import RAW_CUSTOMERS, RAW_PRODUCTS
 from leadtrail.sources.csv_files import read_csv, write_csv
 from leadtrail.sources.deliveries import (
@@ -21,7 +22,6 @@ from leadtrail.sources.deliveries import (
     PRODUCT_DELIVERY,
     parse_lines,
     read_lines,
-    restore_files,
 )
 from leadtrail.sources.tables import table_path
 from tests.awkward import ODD_TEXT

@@ -56,7 +56,7 @@ def root(tmp_path):
 
 
 def test_append_survives_a_stop_and_never_rewrites_a_file(spark, data, root):
-    append.start_from(spark, data, root)
+    append.compact_events(spark, data, root)
     initial = file_versions(root)
     with stopping_after(EventTable, "append", call=2):
         append.append_new_events(spark, data, root, FIRST_LOAD)
@@ -70,6 +70,18 @@ def test_append_survives_a_stop_and_never_rewrites_a_file(spark, data, root):
     )
 
 
+def test_appending_carries_on_after_compaction(spark, data, root, tmp_path):
+    compacted = str(tmp_path / "compacted")
+    append.compact_events(spark, data, root)
+    append.append_new_events(spark, data, root, FIRST_LOAD)
+    append.compact_events(spark, root, compacted)
+    append.append_new_events(spark, data, compacted, SECOND_LOAD)
+    assert_rows(
+        RAW_MARKETING.read_dated(spark, compacted).groupBy("load_id").count(),
+        [("initial", 4), ("feed-000000002", 1)],
+    )
+
+
 def test_redelivery_is_skipped_after_the_feed_has_dropped_the_original(spark, data, root, tmp_path):
     trimmed = store(tmp_path / "feed", new_marketing_events=TABLES["new_marketing_events"][2:3])
     fact = MarketingDaily(spark, root)
@@ -155,7 +167,7 @@ def test_backfill_replaces_only_the_chosen_days(spark, data, root):
 
 
 def test_backfill_takes_from_the_feed_only_what_raw_lacks(spark, data, root):
-    append.start_from(spark, data, root)
+    append.compact_events(spark, data, root)
     append.append_new_events(spark, data, root, FIRST_LOAD)
     backfill_marketing_daily(spark, root, root, date(2025, 1, 1), date(2025, 3, 31), data)
     fact = catalog.FACT_MARKETING_DAILY.read(spark, root)
@@ -170,7 +182,7 @@ def test_backfill_empties_a_day_whose_events_are_gone(spark, data, empty, root):
 
 def test_interrupted_refresh_ends_equal_to_a_rebuild(spark, awkward, tmp_path):
     raw, state, mart = (str(tmp_path / area) for area in ("raw", "state", "mart"))
-    append.start_from(spark, awkward, raw)
+    append.compact_events(spark, awkward, raw)
     RAW_CUSTOMERS.write(RAW_CUSTOMERS.read(spark, awkward), raw)
     halfway = Watermark(at("2025-01-10"), 200)
     with stopping_after(UpsertTable, "write", call=3):

@@ -6,7 +6,9 @@ from datetime import date
 import pytest
 
 from leadtrail.plans import adoption, attribution, mart, quality, reports
-from leadtrail.sources.catalog import RAW_PRODUCTS
+from leadtrail.session import measured
+from leadtrail.sources.catalog import RAW_CUSTOMERS, RAW_PRODUCTS
+from leadtrail.sources.upserts import UpsertTable
 
 
 @pytest.fixture(scope="module")
@@ -56,6 +58,18 @@ def test_call_list_is_limited_before_its_shuffle(explain):
     assert re.search("WindowGroupLimit .* 50, Partial", explain(adoption.follow_up_leads))
 
 
+def test_a_small_load_does_not_shuffle_the_stored_table(spark, sample, tmp_path):
+    customers = RAW_CUSTOMERS.read(spark, sample).dropDuplicates(["customer_id"])
+    table = UpsertTable(spark, str(tmp_path), RAW_CUSTOMERS, ["customer_id"])
+    table.create(customers)
+    table.write(1, customers.limit(3))
+    # Before it has run, the planner takes this for far too large to broadcast.
+    few = spark.range(5_000_000).selectExpr("'CUST0000' || id % 9 AS customer_id").distinct()
+    assert "SortMergeJoin" in plan_text(table.read(only=few))
+    with measured(few):
+        assert "SortMergeJoin" not in plan_text(table.read(only=few))
+
+
 def test_reading_some_days_prunes_the_other_partitions(spark, awkward, tmp_path):
     RAW_PRODUCTS.write(RAW_PRODUCTS.read(spark, awkward), str(tmp_path))
     one_day = RAW_PRODUCTS.read_days(spark, str(tmp_path), date(2025, 1, 1), date(2025, 1, 1))

@@ -28,9 +28,9 @@ def new_inbox(folder: Path) -> Inbox:
 
 
 def arrive(inbox: Inbox, table, *rows: dict) -> Path:
-    file = Path(inbox.folder) / f"{uuid.uuid4().hex}.parquet"
-    pq.write_table(arrow(table, rows), file)
-    return file
+    hidden = Path(inbox.folder) / ".arriving"
+    pq.write_table(arrow(table, rows), hidden)
+    return hidden.rename(hidden.with_name(f"{uuid.uuid4().hex}.parquet"))
 
 
 @pytest.fixture
@@ -61,6 +61,19 @@ def test_daily_fact_resumes_and_takes_events_and_files_of_any_age(spark, marketi
     assert spark.read.parquet(f"{job.table.path}/changes-000000002").count() == 1
 
 
+def test_a_running_query_picks_up_new_files(spark, marketing, root):
+    job = MarketingDailyStream(spark, root)
+    query = job.start(marketing, every="200 milliseconds")
+    try:
+        for leads in (1, 2):
+            arrive(marketing, RAW_MARKETING, touch("2025-03-01", "A", "lead"))
+            while job.table.last_load() < leads:
+                query.processAllAvailable()
+            assert_rows(job.table.read().select("leads"), [(leads,)])
+    finally:
+        query.stop()
+
+
 def test_state_is_kept_on_disk_without_changing_the_session(spark, marketing, root):
     arrive(marketing, RAW_MARKETING, touch("2025-03-01", "A", "lead"))
     settings = spark.conf.getAll
