@@ -110,6 +110,14 @@ def _report(spark: SparkSession, args: Namespace) -> DataFrame:
     return report(*catalog.read(spark, args.mart, *tables), view=view)
 
 
+def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Run a Spark SQL query over the mart tables, and the RAW tables if they are given."""
+    catalog.register_views(spark, args.mart, *catalog.MART_TABLES)
+    if args.raw:
+        catalog.register_views(spark, args.raw, *catalog.RAW_TABLES)
+    return spark.sql(args.text)
+
+
 def _export(spark: SparkSession, args: Namespace) -> None:
     """Export RAW or mart tables as CSV."""
     export.export_tables(spark, args.root, args.tables, args.target)
@@ -233,6 +241,10 @@ def _answer_commands(add: Callable[..., ArgumentParser]) -> None:
     sub.add_argument("name", choices=sorted(all_plans()), metavar="NAME", help="%(choices)s")
     sub.add_argument("--target", help="folder for the tables that the query stores, if any")
 
+    sub = add("sql", _sql, "mart", result=True)
+    sub.add_argument("text")
+    sub.add_argument("--raw", help=_LOCATIONS["raw"])
+
     sub = add("export", _export, "root", "target")
     sub.add_argument("tables", nargs="+", choices=export.EXPORTABLE)
 

@@ -20,6 +20,8 @@ from leadtrail.functions.dates import time_slot
 from leadtrail.functions.frames import named
 from leadtrail.functions.skew import HotKeys
 
+Condense = Callable[[DataFrame], DataFrame]
+
 _SLICE = "_slice"
 _SLICE_SECONDS = 3600
 _SLICE_OF_NULL_TIME = -(2**62)
@@ -85,7 +87,7 @@ def along_timeline(
     order: Sequence[str],
     looks: Mapping[str, Look],
     also_by: Sequence[str] = (),
-    condense: Callable[[DataFrame], DataFrame] | None = None,
+    condense: Condense | None = None,
 ) -> DataFrame:
     """Add one column per entry of ``looks``.
 
@@ -102,8 +104,7 @@ def along_timeline(
     whole = {name: look.over(keys, order) for name, look in looks.items()}
     if not hot:
         return rows.withColumns(whole)
-    hot_rows = rows.where(hot.matches())
-    sliced = _in_slices(condense(hot_rows) if condense else hot_rows, keys, order, looks)
+    sliced = _in_slices(rows.where(hot.matches()), keys, order, looks, condense)
     ordinary = rows.where(~hot.matches() | F.isnull(hot.column))
     return ordinary.withColumns(whole).unionByName(sliced)
 
@@ -114,13 +115,17 @@ def drop_repeats(rows: DataFrame) -> DataFrame:
 
 
 def _in_slices(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], looks: Mapping[str, Look]
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    looks: Mapping[str, Look],
+    condense: Condense | None,
 ) -> DataFrame:
-    slice_keys = [*keys, _SLICE]
+    # The slice leads because Spark sorts fastest on the first key, and the ids here are all alike.
+    slice_keys = [_SLICE, *keys]
     slice_number = F.coalesce(time_slot(order[0], _SLICE_SECONDS), F.lit(_SLICE_OF_NULL_TIME))
-    sliced = rows.withColumn(_SLICE, slice_number)
 
-    summaries = sliced.groupBy(*slice_keys).agg(
+    summaries = rows.groupBy(slice_number.alias(_SLICE), *keys).agg(
         *[look.summary(order).alias(name) for name, look in looks.items()]
     )
     across = {
@@ -132,6 +137,7 @@ def _in_slices(
         name: look.combine(look.over(slice_keys, order), F.col("_outside")[name])
         for name, look in looks.items()
     }
+    sliced = (condense(rows) if condense else rows).withColumn(_SLICE, slice_number)
     return sliced.join(outside, slice_keys).withColumns(results).drop(_SLICE, "_outside")
 
 

@@ -34,13 +34,9 @@ class Segmentation(NamedTuple):
 def engagement_counts(customers: DataFrame, marketing: DataFrame, products: DataFrame) -> DataFrame:
     """Per listed customer, their impressions, clicks, leads and distinct product families."""
     families = products.select("customer_id", "product_family").distinct()
-    parts = [
-        customers.select("customer_id", F.lit(True).alias("listed")),
-        marketing.select("customer_id", "event_type", "cost"),
-        families,
-    ]
+    listed = customers.select("customer_id", F.lit(True).alias("listed"))
     return (
-        stack(parts)
+        stack([listed, marketing, families])
         .groupBy("customer_id")
         .agg(
             *activity(),

@@ -133,13 +133,14 @@ def funnel_by_segment(
 
     ``funnel`` is the funnel fact with the customers' attributes, as ``with_funnel`` returns it.
     """
-    cells = funnel.groupBy(*cohort_keys(), *attributes).agg(
-        F.count("*").alias("customers"), *stage_counts()
+    cells = (
+        view.apply(funnel.select("*", *cohort_keys()))
+        .groupBy(*attributes, F.isnull("lead_date_id"))
+        .agg(F.count("*").alias("customers"), *stage_counts())
     )
     values = to_rows({"attribute": name, "attribute_value": F.col(name)} for name in attributes)
     return (
-        view.apply(cells)
-        .select("*", values)
+        cells.select("*", values)
         .groupBy("attribute", "attribute_value")
         .agg(*totals(["customers"]), *funnel_totals())
         .select("attribute", "attribute_value", "customers", *FUNNEL_COUNTS, *_rate_columns(RATES))
@@ -152,8 +153,8 @@ def segments_of_mart(funnel: DataFrame, customers: DataFrame, view: View = EVERY
 
 
 def funnel_totals() -> list[Column]:
-    """The sums over a group of cohort rows that the rates are made of."""
-    attributed = F.when(F.isnotnull("date_id"), F.col("accounts_opened"))
+    """The sums that the rates are made of, over rows in which all or no customers have a lead."""
+    attributed = F.when(F.col("leads") > 0, F.col("accounts_opened"))
     return [*totals(FUNNEL_COUNTS), total(attributed).alias(LEAD_TO_ACCOUNT.numerator)]
 
 

@@ -152,3 +152,9 @@ def read_checked_raw(spark: SparkSession, root: str) -> Raw:
     """Like :func:`read_raw`, but raises ``MissingValueError`` on a null in a required column."""
     checks = [partial(table.enforce_required, table.read(spark, root)) for table in RAW_TABLES]
     return Raw(*concurrently(spark, checks))
+
+
+def register_views(spark: SparkSession, root: str, *tables: Table) -> None:
+    """Make the given tables under ``root`` available to ``spark.sql`` by their names."""
+    for table in tables:
+        table.read(spark, root).createOrReplaceTempView(table.name)

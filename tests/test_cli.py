@@ -1,5 +1,7 @@
 """The command line, from invented data through CSV files to reports."""
 
+import shlex
+
 import pytest
 
 from leadtrail.cli import main
@@ -10,7 +12,7 @@ from tests.comparison import assert_rows, tuples
 @pytest.fixture
 def run(spark, tmp_path):
     """Runs a command in which ``@name`` stands for a folder of this test."""
-    return lambda command: main(command.replace("@", f"{tmp_path}/").split())
+    return lambda command: main(shlex.split(command.replace("@", f"{tmp_path}/")))
 
 
 def test_invented_data_survives_csv_and_passes_a_strict_refresh(spark, run, tmp_path, capsys):
@@ -36,6 +38,13 @@ def test_failed_check_sets_the_exit_status(run, awkward, capsys):
     assert "approvals_without_application" in capsys.readouterr().err
 
 
+def test_sql_sees_mart_and_raw_tables(run, awkward, capsys):
+    same = "(SELECT sum(cost) FROM fact_marketing_daily) = sum(cost) FROM raw_marketing_events"
+    assert run(f"build-mart --raw {awkward} --mart @mart") == 0
+    assert run(f"sql 'SELECT {same}' --mart @mart --raw {awkward}") == 0
+    assert "true" in capsys.readouterr().out
+
+
 def test_query_result_can_be_stored(spark, run, awkward, tmp_path):
     assert run(f"query kpi_overview --output @result --data {awkward}") == 0
     assert spark.read.parquet(str(tmp_path / "result")).count() == 1
