@@ -7,6 +7,7 @@ import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,7 +22,7 @@ from leadtrail.sources.files import child
 from leadtrail.sources.ledger import Watermark
 from leadtrail.sources.tables import MissingValueError
 from leadtrail.streaming import activity, funnel, ingest, matching
-from leadtrail.streaming.runner import Inbox, run_together
+from leadtrail.streaming.runner import Inbox, RunOptions, run_together
 
 Command = Callable[[SparkSession, Namespace], DataFrame | None]
 
@@ -151,31 +152,28 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
 
 def _stream_csv(spark: SparkSession, args: Namespace) -> None:
     """Append arriving CSV files to a RAW event table."""
-    delivery = _DELIVERIES[args.feed]
-    ingest.ingest_csv(spark, delivery, Inbox(args.inbox), args.raw, args.every).awaitTermination()
+    delivery, run = _DELIVERIES[args.feed], RunOptions(args.every)
+    ingest.ingest_csv(spark, delivery, Inbox(args.inbox), args.raw, run).awaitTermination()
 
 
 def _stream_feed(spark: SparkSession, args: Namespace) -> None:
     """Copy an arriving event feed without its redeliveries."""
-    feed, inbox = _EVENT_FEEDS[args.feed], Inbox(args.inbox)
-    ingest.drop_redeliveries(spark, feed, inbox, args.target, args.every).awaitTermination()
+    feed, run = _EVENT_FEEDS[args.feed], RunOptions(args.every)
+    ingest.drop_redeliveries(spark, feed, Inbox(args.inbox), args.target, run).awaitTermination()
 
 
 def _stream_events(spark: SparkSession, args: Namespace) -> None:
     """Keep the daily fact, funnel, cohorts, lead matches and click alerts current."""
     marketing, products = Inbox(args.marketing), Inbox(args.products)
-    customers = catalog.RAW_CUSTOMERS.read(spark, args.raw)
-    jobs = {
-        "daily": (activity.MarketingDailyStream, [marketing]),
-        "bursts": (activity.ClickBurstStream, [marketing]),
-        "customers": (funnel.FunnelCustomerStream, [customers, marketing, products]),
-        "cohorts": (funnel.FunnelKpiStream, [customers, marketing, products]),
-        "matches": (matching.AccountLeadMatchStream, [marketing, products]),
-    }
-    run_together(
-        job(spark, child(args.state, name)).start(*inputs, every=args.every)
-        for name, (job, inputs) in jobs.items()
-    )
+    customers, root = catalog.RAW_CUSTOMERS.read(spark, args.raw), partial(child, args.state)
+    jobs = [
+        (activity.MarketingDailyStream(spark, root("daily")), [marketing]),
+        (activity.ClickBurstStream(spark, root("bursts")), [marketing]),
+        (funnel.FunnelCustomerStream(customers, root("customers")), [marketing, products]),
+        (funnel.FunnelKpiStream(customers, root("cohorts")), [marketing, products]),
+        (matching.AccountLeadMatchStream(spark, root("matches")), [marketing, products]),
+    ]
+    run_together(job.start(*inboxes, RunOptions(args.every)) for job, inboxes in jobs)
 
 
 def _parser() -> ArgumentParser:

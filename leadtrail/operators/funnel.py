@@ -63,9 +63,11 @@ def product_milestones(products: DataFrame) -> DataFrame:
 
 def with_funnel(customers: DataFrame, marketing: DataFrame, products: DataFrame) -> DataFrame:
     """Every row of ``customers`` with its attribution and stage dates added."""
-    hot = HotKeys.of(customers)
-    attributed = hot.join(customers, first_touch(marketing), "left")
-    return hot.join(attributed, product_milestones(products), "left")
+    leads, stages = first_touch(marketing), product_milestones(products)
+    if hot := HotKeys.of(customers):
+        # Each salted join needs a shuffle of its own, so the two lookups are combined first.
+        return hot.join(customers, leads.join(stages, "customer_id", "full"), "left")
+    return customers.join(leads, "customer_id", "left").join(stages, "customer_id", "left")
 
 
 def fact_funnel_customer(

@@ -2,21 +2,18 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadtrail.functions.measures import totals
-from leadtrail.session import concurrently, work_folder
+from leadtrail.session import work_folder
 from leadtrail.sources.catalog import MARKETING_FEED, RAW_CUSTOMERS, RAW_MARKETING, RAW_PRODUCTS
 from leadtrail.sources.deliveries import MARKETING_DELIVERY
 from leadtrail.streaming.activity import ClickBurstStream, MarketingDailyStream
 from leadtrail.streaming.funnel import FunnelCustomerStream, FunnelKpiStream
 from leadtrail.streaming.ingest import drop_redeliveries, ingest_csv
 from leadtrail.streaming.matching import AccountLeadMatchStream
-from leadtrail.streaming.replay import replay, replay_files, replay_in_order
-from leadtrail.streaming.runner import Inbox
+from leadtrail.streaming.replay import replay_files, replay_in_order, replay_through, sized_for
 
 
 def stream_csv_ingest(spark: SparkSession, data: str) -> DataFrame:
@@ -37,47 +34,42 @@ def stream_csv_ingest(spark: SparkSession, data: str) -> DataFrame:
 
 def stream_drop_redeliveries(spark: SparkSession, data: str) -> DataFrame:
     """The marketing feed with every record once. The job stops and resumes between deliveries."""
-    root = work_folder(spark)
-    for inbox in replay_in_order(MARKETING_FEED.read(spark, data)):
-        drop_redeliveries(spark, MARKETING_FEED, inbox, root).awaitTermination()
+    root, feed = work_folder(spark), MARKETING_FEED.read(spark, data)
+    for inbox in replay_in_order(feed):
+        drop_redeliveries(spark, MARKETING_FEED, inbox, root, sized_for(feed)).awaitTermination()
     return MARKETING_FEED.read(spark, root)
 
 
 def stream_marketing_daily(spark: SparkSession, data: str) -> DataFrame:
     """The daily marketing fact, kept current from a stream of events."""
     job = MarketingDailyStream(spark, work_folder(spark))
-    job.start(replay(spark, RAW_MARKETING, data)).awaitTermination()
+    replay_through(job.start, spark, data, RAW_MARKETING)
     return job.table.read()
 
 
 def stream_click_bursts(spark: SparkSession, data: str) -> DataFrame:
     """Alerts on ids that click five times or more within ten minutes."""
     job = ClickBurstStream(spark, work_folder(spark))
-    job.start(replay(spark, RAW_MARKETING, data)).awaitTermination()
+    replay_through(job.start, spark, data, RAW_MARKETING)
     return job.table.read()
 
 
 def stream_funnel_customer(spark: SparkSession, data: str) -> DataFrame:
     """Each customer's attribution and stage dates, kept current from both event streams."""
-    job = FunnelCustomerStream(spark, work_folder(spark))
-    job.start(RAW_CUSTOMERS.read(spark, data), *_replay_events(spark, data)).awaitTermination()
+    job = FunnelCustomerStream(RAW_CUSTOMERS.read(spark, data), work_folder(spark))
+    replay_through(job.start, spark, data, RAW_MARKETING, RAW_PRODUCTS)
     return job.table.read()
 
 
 def stream_funnel_kpis(spark: SparkSession, data: str) -> DataFrame:
     """The cohort table, kept current from both event streams."""
-    job = FunnelKpiStream(spark, work_folder(spark))
-    job.start(RAW_CUSTOMERS.read(spark, data), *_replay_events(spark, data)).awaitTermination()
+    job = FunnelKpiStream(RAW_CUSTOMERS.read(spark, data), work_folder(spark))
+    replay_through(job.start, spark, data, RAW_MARKETING, RAW_PRODUCTS)
     return job.funnel.read_kpis()
 
 
 def stream_account_lead_match(spark: SparkSession, data: str) -> DataFrame:
     """Each account opening with the lead before it, matched as both streams arrive."""
     job = AccountLeadMatchStream(spark, work_folder(spark))
-    job.start(*_replay_events(spark, data)).awaitTermination()
+    replay_through(job.start, spark, data, RAW_MARKETING, RAW_PRODUCTS)
     return job.table.read()
-
-
-def _replay_events(spark: SparkSession, data: str) -> list[Inbox]:
-    tables = RAW_MARKETING, RAW_PRODUCTS
-    return concurrently(spark, [partial(replay, spark, table, data) for table in tables])

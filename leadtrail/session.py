@@ -43,16 +43,14 @@ def build_session(
     if master:
         builder = builder.master(master)
     spark = builder.config(map={**_STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
-    apply_defaults(spark, _SQL_DEFAULTS)
+    for name, value in left_open(spark, _SQL_DEFAULTS).items():
+        spark.conf.set(name, value)
     return spark
 
 
-def apply_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
-    """Apply those ``defaults`` that the session leaves open, and return their names."""
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    return unset
+def left_open(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:
+    """Those ``defaults`` for which the session has no setting of its own."""
+    return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -97,7 +97,7 @@ class UpsertTable:
             F.lit(load).cast("long").alias("_load"),
             (F.lit(False) if deleted is None else deleted).alias("_deleted"),
         )
-        self._commit(changes, _CHANGES, load)
+        self._commit(changes.hint("rebalance"), _CHANGES, load)
         if load % self._snapshot_every == 0 and load not in self._committed()[_SNAPSHOT]:
             self._commit(self.read(before=load + 1), _SNAPSHOT, load)
 

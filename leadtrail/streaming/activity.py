@@ -19,7 +19,7 @@ from leadtrail.sources.catalog import (
 )
 from leadtrail.sources.tables import Table
 from leadtrail.sources.upserts import UpsertTable
-from leadtrail.streaming.runner import Inbox, start
+from leadtrail.streaming.runner import CATCH_UP, Inbox, RunOptions, start
 
 
 class MarketingDailyStream:
@@ -29,10 +29,10 @@ class MarketingDailyStream:
         self._spark = spark
         self.table = UpsertTable(spark, root, FACT_MARKETING_DAILY, MARKETING_GRAIN)
 
-    def start(self, marketing: Inbox, every: str | None = None) -> StreamingQuery:
+    def start(self, marketing: Inbox, run: RunOptions = CATCH_UP) -> StreamingQuery:
         """Start or resume. Each batch upserts the rows that its events changed."""
         fact = fact_marketing_daily(marketing.stream(self._spark, RAW_MARKETING))
-        return start(fact, self.table.write, self.table.path, every)
+        return start(fact, self.table.write, self.table.path, run)
 
 
 class ClickBurstStream:
@@ -51,7 +51,7 @@ class ClickBurstStream:
         self._min_clicks = min_clicks
         self.table = UpsertTable(spark, root, self._ALERTS, ["customer_id", "window_start"])
 
-    def start(self, marketing: Inbox, every: str | None = None) -> StreamingQuery:
+    def start(self, marketing: Inbox, run: RunOptions = CATCH_UP) -> StreamingQuery:
         """Start or resume. A late click can raise a new alert or add to an old one."""
         bursts = click_bursts(marketing.stream(self._spark, RAW_MARKETING), self._min_clicks)
-        return start(bursts, self.table.write, self.table.path, every)
+        return start(bursts, self.table.write, self.table.path, run)

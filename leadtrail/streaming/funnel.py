@@ -12,53 +12,59 @@ from leadtrail.operators.customers import only_listed
 from leadtrail.session import measured
 from leadtrail.sources.catalog import FACT_FUNNEL_CUSTOMER, RAW_MARKETING, RAW_PRODUCTS, Raw
 from leadtrail.sources.upserts import UpsertTable
-from leadtrail.streaming.runner import Inbox, start
+from leadtrail.streaming.runner import CATCH_UP, Inbox, RunOptions, start
 
 
 class FunnelCustomerStream:
-    """Keeps, under ``root``, one funnel row per listed customer who has reached any stage."""
+    """Keeps, under ``root``, one funnel row for each of ``customers`` who has reached any stage."""
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
-        self._spark = spark
-        self.table = UpsertTable(spark, root, FACT_FUNNEL_CUSTOMER, key=["customer_id"])
+    def __init__(self, customers: DataFrame, root: str) -> None:
+        self._spark = customers.sparkSession
+        self._customers = customers
+        self.table = UpsertTable(self._spark, root, FACT_FUNNEL_CUSTOMER, key=["customer_id"])
 
     def start(
-        self, customers: DataFrame, marketing: Inbox, products: Inbox, every: str | None = None
+        self, marketing: Inbox, products: Inbox, run: RunOptions = CATCH_UP
     ) -> StreamingQuery:
         """Start or resume. Each batch upserts the customers that it has events of."""
-        hot = HotKeys.of(customers)
+        hot = HotKeys.of(self._customers)
 
         def store(load: int, batch: DataFrame) -> None:
             # Repartitioning drops the batch's sort order, on which Spark 4.1's cache fails when
             # one of the two streams had no new files.
             with measured(batch.repartition("customer_id")) as updated:
-                concerned = hot.join(customers, updated, "left_semi")
+                concerned = hot.join(self._customers, updated, "left_semi")
                 self.table.write(load, only_listed(updated, concerned))
 
         funnel = progress.as_fact(progress.combine(_pieces(self._spark, marketing, products)))
-        return start(funnel, store, self.table.path, every)
+        return start(funnel, store, self.table.path, run)
 
 
 class FunnelKpiStream:
-    """Keeps the cohort table under ``root`` equal to a rebuild over all events so far.
+    """Keeps the cohort table of ``customers`` under ``root`` equal to a rebuild over all events.
 
     Moving a customer between cohorts takes their row from before the batch, which a streaming
     aggregation does not give. So the stored funnel serves as the state, as in batch merges.
     """
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
-        self._spark = spark
-        self.funnel = FunnelWithCohorts(spark, root)
+    def __init__(self, customers: DataFrame, root: str) -> None:
+        self._spark = customers.sparkSession
+        self._customers = customers
+        self._root = root
+        self.funnel = FunnelWithCohorts(self._spark, root)
 
     def start(
-        self, customers: DataFrame, marketing: Inbox, products: Inbox, every: str | None = None
+        self, marketing: Inbox, products: Inbox, run: RunOptions = CATCH_UP
     ) -> StreamingQuery:
-        """Start or resume. ``customers`` is read on the first start only."""
-        spark = self._spark
-        no_events = RAW_MARKETING.empty(spark), RAW_PRODUCTS.empty(spark)
-        self.funnel.start_from(Raw(customers, *no_events))
-        pieces = _pieces(spark, marketing, products)
-        return start(pieces, self.funnel.merge, self.funnel.cohorts.path, every)
+        """Start or resume. The customers are read on the first start only."""
+
+        def store(load: int, batch: DataFrame) -> None:
+            FunnelWithCohorts(batch.sparkSession, self._root).merge(load, batch)
+
+        no_events = RAW_MARKETING.empty(self._spark), RAW_PRODUCTS.empty(self._spark)
+        self.funnel.start_from(Raw(self._customers, *no_events))
+        pieces = _pieces(self._spark, marketing, products)
+        return start(pieces, store, self.funnel.cohorts.path, run)
 
 
 def _pieces(spark: SparkSession, marketing: Inbox, products: Inbox) -> DataFrame:

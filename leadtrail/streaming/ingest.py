@@ -11,11 +11,11 @@ from leadtrail.sources.deliveries import Delivery, accepted, read_lines, rejecte
 from leadtrail.sources.feeds import first_copies
 from leadtrail.sources.files import literal_path
 from leadtrail.sources.tables import EventTable, LogTable, Table, load_id
-from leadtrail.streaming.runner import Inbox, start
+from leadtrail.streaming.runner import CATCH_UP, Inbox, RunOptions, start
 
 
 def ingest_csv(
-    spark: SparkSession, delivery: Delivery, inbox: Inbox, raw_root: str, every: str | None = None
+    spark: SparkSession, delivery: Delivery, inbox: Inbox, raw_root: str, run: RunOptions = CATCH_UP
 ) -> StreamingQuery:
     """Append each CSV file that arrives to a RAW event table, once, quarantining bad lines.
 
@@ -36,11 +36,11 @@ def ingest_csv(
 
     table.create_if_missing(spark, raw_root)
     delivery.quarantine.create_if_missing(spark, raw_root)
-    return start(inbox.paths(spark), store, table.path(raw_root), every)
+    return start(inbox.paths(spark), store, table.path(raw_root), run)
 
 
 def drop_redeliveries(
-    spark: SparkSession, feed: Table, inbox: Inbox, root: str, every: str | None = None
+    spark: SparkSession, feed: Table, inbox: Inbox, root: str, run: RunOptions = CATCH_UP
 ) -> StreamingQuery:
     """Append the first delivery of each record to a table like ``feed`` under ``root``.
 
@@ -56,4 +56,4 @@ def drop_redeliveries(
         LogTable(feed.name, feed.schema).append(records, root, load_id("stream", load))
 
     marked = deliveries.unionByName(marks, allowMissingColumns=True)
-    return start(marked, store, feed.path(root), every)
+    return start(marked, store, feed.path(root), run)

@@ -16,7 +16,7 @@ from leadtrail.session import cached
 from leadtrail.sources.catalog import RAW_MARKETING, RAW_PRODUCTS, TEXT, TIME, optional
 from leadtrail.sources.tables import LogTable, Table, load_id
 from leadtrail.sources.upserts import UpsertTable
-from leadtrail.streaming.runner import Inbox, start
+from leadtrail.streaming.runner import CATCH_UP, Inbox, RunOptions, start
 
 _MATCHES = Table(
     "account_lead_matches",
@@ -45,16 +45,18 @@ class AccountLeadMatchStream:
         self._look_back_hours = look_back_hours
         self.table = UpsertTable(spark, root, _MATCHES, key=["customer_id", "opened_ts"])
 
-    def start(self, marketing: Inbox, products: Inbox, every: str | None = None) -> StreamingQuery:
+    def start(
+        self, marketing: Inbox, products: Inbox, run: RunOptions = CATCH_UP
+    ) -> StreamingQuery:
         """Start or resume. A better lead corrects a stored match however late it comes."""
         leads = marketing.stream(self._spark, RAW_MARKETING).where(is_type("lead"))
         openings = products.stream(self._spark, RAW_PRODUCTS).where(ACCOUNT_OPENED.matches())
         events = stack([leads, openings]).select(*_SEEN.columns)
-        return start(events, self._store, self.table.path, every)
+        return start(events, self._store, self.table.path, run)
 
     def _store(self, load: int, batch: DataFrame) -> None:
         _SEEN.append(batch.distinct(), self._root, load_id("stream", load))
-        arrived = _SEEN.read_load(self._spark, self._root, load_id("stream", load))
+        arrived = _SEEN.read_load(batch.sparkSession, self._root, load_id("stream", load))
 
         # With periods as long as the look-back, an event can affect openings in its own period and
         # the next, and their leads lie at most one period before them.
@@ -64,7 +66,7 @@ class AccountLeadMatchStream:
             .groupBy("customer_id", (F.col("period") + F.col("offset")).alias("period"))
             .agg(F.bool_or(F.col("offset") >= 0).alias("affected"))
         )
-        seen = _SEEN.read(self._spark, self._root).select("*", period)
+        seen = _SEEN.read(batch.sparkSession, self._root).select("*", period)
         with cached(lookup_join(seen, around, on=["customer_id", "period"])) as nearby:
             is_opening = F.isnull("campaign_id")
             openings = nearby.where(is_opening & F.col("affected")).distinct()

@@ -3,20 +3,31 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
-from leadtrail.session import work_folder
+from leadtrail.session import concurrently, estimated_bytes, shuffle_partitions, work_folder
 from leadtrail.sources.archives import restore_files
+from leadtrail.sources.catalog import read
 from leadtrail.sources.deliveries import Delivery
 from leadtrail.sources.files import Folder
 from leadtrail.sources.ledger import even_loads
 from leadtrail.sources.tables import Table
-from leadtrail.streaming.runner import Inbox
+from leadtrail.streaming.runner import Inbox, RunOptions
 
 REPLAY_BATCHES = 3
 
+_BYTES_PER_PARTITION = 2**20
+
+
+def sized_for(*tables: DataFrame) -> RunOptions:
+    """Options for replaying ``tables``, with fewer partitions than usual if they are small."""
+    by_size = 1 + sum(map(estimated_bytes, tables)) // _BYTES_PER_PARTITION
+    return RunOptions(partitions=min(by_size, shuffle_partitions(tables[0].sparkSession)))
+
 
 def replay(spark: SparkSession, table: Table, root: str, batches: int = REPLAY_BATCHES) -> Inbox:
     """An inbox that yields a stored table in about ``batches`` batches, in no particular order.
@@ -32,6 +43,14 @@ def replay(spark: SparkSession, table: Table, root: str, batches: int = REPLAY_B
     return Inbox(folder, math.ceil(files / batches))
 
 
+def replay_through(
+    start: Callable[..., StreamingQuery], spark: SparkSession, root: str, *tables: Table
+) -> None:
+    """Call a job's ``start`` with a :func:`replay` of each table, and wait until it is through."""
+    inboxes = concurrently(spark, [partial(replay, spark, table, root) for table in tables])
+    start(*inboxes, sized_for(*read(spark, root, *tables))).awaitTermination()
+
+
 def replay_in_order(feed: DataFrame, batches: int = REPLAY_BATCHES) -> Iterator[Inbox]:
     """Deliver a feed into one inbox span by span of ``loaded_at``, yielding after each span."""
     folder = work_folder(feed.sparkSession)

@@ -7,14 +7,14 @@ its own number, which makes Spark's at-least-once replay after a stop exactly-on
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable, Iterable
-from contextlib import ExitStack
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from leadtrail.session import apply_defaults
+from leadtrail.session import left_open
 from leadtrail.sources.files import child
 from leadtrail.sources.tables import Table
 
@@ -51,33 +51,39 @@ class Inbox:
         )
 
 
+@dataclass(frozen=True)
+class RunOptions:
+    """How a streaming job runs.
+
+    It looks for files ``every`` interval, such as ``"1 minute"``. Without one it stops once it has
+    worked off the files that are there. Its state is split into ``partitions``, by default the
+    session's shuffle partitions. Each costs a commit per batch, and the first start fixes their
+    number for good.
+    """
+
+    every: str | None = None
+    partitions: int | None = None
+
+
+CATCH_UP = RunOptions()
+
+
 def start(
-    stream: DataFrame,
-    store: Callable[[int, DataFrame], None],
-    table_path: str,
-    every: str | None = None,
+    stream: DataFrame, store: Callable[[int, DataFrame], None], table_path: str, run: RunOptions
 ) -> StreamingQuery:
     """Hand each batch of new or updated rows to ``store``, with its load number from 1.
 
-    Progress is saved inside the table at ``table_path``, so the two cannot get out of step. The
-    query looks for files ``every`` interval, such as ``"1 minute"``. Without one it stops once it
-    has worked off the files that are there.
+    Progress is saved inside the table at ``table_path``, so the two cannot get out of step.
     """
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = (
-        stream.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, batch_id: store(batch_id + 1, batch))
-        .option("checkpointLocation", child(table_path, "_progress"))
-        .trigger(**trigger)
-    )
-    # A query copies the session's settings when it starts, so they are needed only until then.
-    with _STARTING:
-        applied = apply_defaults(stream.sparkSession, _STATE_SETTINGS)
-        try:
-            return writer.start()
-        finally:
-            for name in applied:
-                stream.sparkSession.conf.unset(name)
+    trigger = {"processingTime": run.every} if run.every else {"availableNow": True}
+    with _query_settings(stream.sparkSession, run):
+        return (
+            stream.writeStream.outputMode("update")
+            .foreachBatch(lambda batch, batch_id: store(batch_id + 1, batch))
+            .option("checkpointLocation", child(table_path, "_progress"))
+            .trigger(**trigger)
+            .start()
+        )
 
 
 def run_together(queries: Iterable[StreamingQuery]) -> None:
@@ -89,3 +95,23 @@ def run_together(queries: Iterable[StreamingQuery]) -> None:
             running.append(query)
         while running:
             running = [query for query in running if not query.awaitTermination(timeout=1)]
+
+
+@contextmanager
+def _query_settings(spark: SparkSession, run: RunOptions) -> Iterator[None]:
+    """A query copies the session's settings when it starts, so they are changed only until then."""
+    with _STARTING:
+        settings = left_open(spark, _STATE_SETTINGS)
+        if run.partitions:
+            settings["spark.sql.shuffle.partitions"] = str(run.partitions)
+        before = {name: spark.conf.get(name, None) for name in settings}
+        try:
+            for name, value in settings.items():
+                spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in before.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)

@@ -16,7 +16,7 @@ from leadtrail.streaming.funnel import FunnelCustomerStream, FunnelKpiStream
 from leadtrail.streaming.ingest import drop_redeliveries, ingest_csv
 from leadtrail.streaming.matching import AccountLeadMatchStream
 from leadtrail.streaming.replay import replay
-from leadtrail.streaming.runner import Inbox
+from leadtrail.streaming.runner import Inbox, RunOptions
 from tests.builders import arrow, at, customer, delivered, frame, product, touch
 from tests.comparison import assert_rows
 from tests.failures import stopping_after
@@ -63,7 +63,7 @@ def test_daily_fact_resumes_and_takes_events_and_files_of_any_age(spark, marketi
 
 def test_a_running_query_picks_up_new_files(spark, marketing, root):
     job = MarketingDailyStream(spark, root)
-    query = job.start(marketing, every="200 milliseconds")
+    query = job.start(marketing, RunOptions(every="200 milliseconds"))
     try:
         for leads in (1, 2):
             arrive(marketing, RAW_MARKETING, touch("2025-03-01", "A", "lead"))
@@ -77,9 +77,10 @@ def test_a_running_query_picks_up_new_files(spark, marketing, root):
 def test_state_is_kept_on_disk_without_changing_the_session(spark, marketing, root):
     arrive(marketing, RAW_MARKETING, touch("2025-03-01", "A", "lead"))
     settings = spark.conf.getAll
-    query = MarketingDailyStream(spark, root).start(marketing)
+    query = MarketingDailyStream(spark, root).start(marketing, RunOptions(partitions=2))
     query.awaitTermination()
-    assert "rocksdbPutCount" in query.lastProgress.stateOperators[0].customMetrics
+    (state,) = query.lastProgress.stateOperators
+    assert "rocksdbPutCount" in state.customMetrics and state.numShufflePartitions == 2
     assert spark.conf.getAll == settings
 
 
@@ -95,15 +96,16 @@ def test_late_click_completes_a_burst(spark, marketing, root):
 
 def test_earlier_lead_takes_over_customer_and_cohort(spark, marketing, products, root):
     listed = frame(spark, RAW_CUSTOMERS, [customer("A"), customer("A")])
-    by_customer, by_cohort = FunnelCustomerStream(spark, root), FunnelKpiStream(spark, f"{root}2")
+    by_customer = FunnelCustomerStream(listed, root)
+    by_cohort = FunnelKpiStream(listed, f"{root}-cohorts")
     arrive(products, RAW_PRODUCTS, product("2025-03-20", "A", "account opened"))
     arrive(marketing, RAW_MARKETING, *(touch("2025-03-10", who, "lead", "LATER") for who in "AZ"))
     for job in (by_customer, by_cohort):
         with stopping_after(UpsertTable, "write"):
-            job.start(listed, marketing, products).awaitTermination()
+            job.start(marketing, products).awaitTermination()
     arrive(marketing, RAW_MARKETING, touch("2024-11-01", "A", "lead", "EARLIER"))
     for job in (by_customer, by_cohort):
-        job.start(listed, marketing, products).awaitTermination()
+        job.start(marketing, products).awaitTermination()
 
     assert_rows(
         by_customer.table.read(),
