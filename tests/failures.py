@@ -10,7 +10,7 @@ import pytest
 
 
 @contextmanager
-def stopping_after(owner: type, method: str, call: int = 1) -> Iterator[None]:
+def stopping_after(owner: object, method: str, call: int = 1) -> Iterator[None]:
     """Expect the block to fail right after that ``call`` of the method has done its work."""
     original, calls = getattr(owner, method), itertools.count(1)
 

@@ -14,8 +14,10 @@ from leadtrail.jobs.load import (
     audit_deliveries,
     load_delivery,
 )
+from leadtrail.jobs.refresh import full_refresh
+from leadtrail.operators import funnel
 from leadtrail.sources.archives import restore_files
-from leadtrail.sources.catalog import RAW_CUSTOMERS, RAW_PRODUCTS
+from leadtrail.sources.catalog import RAW_CUSTOMERS, RAW_MARKETING, RAW_PRODUCTS
 from leadtrail.sources.csv_files import read_csv, write_csv
 from leadtrail.sources.deliveries import (
     CUSTOMER_DELIVERY,
@@ -27,6 +29,7 @@ from leadtrail.sources.tables import table_path
 from tests.awkward import ODD_TEXT
 from tests.builders import archived, at, customer, frame, money, product, store
 from tests.comparison import assert_rows, records, tuples
+from tests.failures import stopping_after
 
 HEADER = "event_ts,customer_id,product_family,event_type,amount"
 NOON = "2024-02-29 12:00:00"
@@ -128,6 +131,20 @@ def test_strict_load_fails_and_keeps_the_old_table(spark, tmp_path):
     assert RAW_PRODUCTS.read(spark, raw).count() == 1
 
 
+def test_full_refresh_recovers_from_a_stop_in_the_middle_of_the_mart(spark, tmp_path):
+    lead = f"{NOON},C1,X,seo,web,mobile,lead,2"
+    files = deliver(
+        tmp_path / "in",
+        raw_customers=[",".join(RAW_CUSTOMERS.columns), "C1,2024-02-01,60+,AD,mass"],
+        raw_marketing_events=[",".join(RAW_MARKETING.columns), lead],
+        raw_product_events=[HEADER, f"{NOON},C1,account,opened,", "cut short"],
+    )
+    areas = [str(tmp_path / area) for area in ("raw", "mart", "evidence")]
+    with stopping_after(funnel, "funnel_kpis_daily"):
+        full_refresh(spark, files, *areas)
+    assert_rows(full_refresh(spark, files, *areas), [("X", 1, 1, 1.0, 2, 1)])
+
+
 def test_table_is_typed_even_if_nothing_loads(spark, tmp_path):
     raw = str(tmp_path / "raw")
     load_delivery(spark, PRODUCT_DELIVERY, deliver(tmp_path / "in", x=[GOOD]), raw)

@@ -10,6 +10,7 @@ from leadtrail.functions.graph import connected_components
 from leadtrail.functions.ranking import random_rank
 from leadtrail.functions.skew import MIN_BYTES_SETTING, HotKeys, repeat_rows
 from leadtrail.functions.timeline import Following, Previous, SumBefore, along_timeline
+from leadtrail.sources.catalog import CUSTOMER_CHANGES, RAW_TABLES, read
 from tests.comparison import assert_rows, tuples
 
 ROWS = 60_000
@@ -48,6 +49,12 @@ def test_only_frequent_keys_are_hot(events):
     assert not HotKeys.of(events.where("customer_id != 'hot'"))
 
 
+def test_the_awkward_tables_take_the_hot_paths(skewed_spark, awkward):
+    for rows in read(skewed_spark, awkward, *RAW_TABLES, CUSTOMER_CHANGES):
+        hot = HotKeys.of(rows)
+        assert "C0" in hot.pieces and not rows.where(~hot.matches()).isEmpty()
+
+
 def test_small_tables_are_not_searched(spark):
     assert not HotKeys.of(spark.range(100).select(F.lit("hot").alias("customer_id")))
 
