@@ -8,8 +8,8 @@ these over the latest snapshot::
     <root>/<name>/changes-000000001/     the rows that load 1 inserted, updated or deleted
 
 A folder counts once it is marked as committed. A load reads only the folders of earlier loads
-and writes only its own, so running it again, after a stop or by mistake, changes nothing.
-One job writes to a table at a time.
+and writes only its own, so running it again after a stop changes nothing. Only the last load can
+be repeated, and a table belongs to one job.
 """
 
 from __future__ import annotations
@@ -92,6 +92,9 @@ class UpsertTable:
 
     def write(self, load: int, rows: DataFrame, deleted: Column | None = None) -> None:
         """Commit a load's changes: one row per key, which removes the key if ``deleted`` holds."""
+        last = self.last_load()
+        if load not in (last, last + 1):
+            raise ValueError(f"{self.path} is at load {last} and cannot take load {load}")
         changes = rows.select(
             *self._table.columns,
             F.lit(load).cast("long").alias("_load"),

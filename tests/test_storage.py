@@ -51,6 +51,14 @@ def test_snapshots_make_older_folders_unnecessary(spark, table):
     assert_rows(table.read(before=4).where("campaign_id = 'a'"), [("a", "3")])
 
 
+def test_only_the_last_or_the_next_load_can_be_written(spark, table):
+    for load in (1, 2, 2):
+        table.write(load, campaigns(spark))
+    for load in (1, 4):
+        with pytest.raises(ValueError, match="is at load 2"):
+            table.write(load, campaigns(spark))
+
+
 def test_a_table_is_created_only_once(spark, table):
     with pytest.raises(FileExistsError):
         table.create(campaigns(spark))
