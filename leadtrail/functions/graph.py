@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from leadtrail.functions.frames import to_rows
 from leadtrail.functions.skew import HotKeys, lookup_join
-from leadtrail.session import store_interim
+from leadtrail.session import Scratch, store_interim
 
 
 def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
@@ -18,14 +18,16 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     factor on average, whatever its shape, so a chain of n links needs about log n passes.
     """
     ends = F.col(left), F.col(right)
-    edges = store_interim(
-        links.select(to_rows({"node": a, "neighbour": b} for a, b in (ends, ends[::-1])))
-    )
-    renamings = []
-    while not renamings or not edges.isEmpty():
-        renamings.append(store_interim(_new_names(edges, number=len(renamings))))
-        edges = store_interim(_contract(edges, renamings[-1]))
-    return _follow(renamings)
+    with Scratch() as scratch:
+        edges = scratch.store(
+            links.select(to_rows({"node": a, "neighbour": b} for a, b in (ends, ends[::-1])))
+        )
+        renamings = []
+        while not renamings or not edges.isEmpty():
+            renamings.append(scratch.store(_new_names(edges, number=len(renamings))))
+            edges, contracted = scratch.store(_contract(edges, renamings[-1])), edges
+            scratch.release(contracted)
+        return store_interim(_follow(renamings))
 
 
 def _new_names(edges: DataFrame, number: int) -> DataFrame:

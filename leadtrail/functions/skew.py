@@ -13,18 +13,17 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType
 
 from leadtrail.session import estimated_bytes, shuffle_partitions
 
-# A key column that is estimated to be smaller than this fits in one task and is not searched.
-MIN_BYTES_SETTING = "spark.leadtrail.skew.minBytes"
-DEFAULT_MIN_BYTES = 2 * 2**20
-
 # The share of all rows from which a key is hot. The default is half a shuffle partition.
 MIN_SHARE_SETTING = "spark.leadtrail.skew.minShare"
 
 _SAMPLE_BYTES_PER_PARTITION = 20_000
 _MIN_SAMPLE_FRACTION = 0.001
+# A share that rests on fewer sampled rows than this is chance.
+_MIN_SIGHTINGS = 10
 _PIECES_PER_PARTITION = 4
 _COPIES_PER_PIECE = 100_000
 _SALT = "_salt"
@@ -38,7 +37,7 @@ class HotKeys:
     """
 
     column: str
-    pieces: Mapping[str, int]
+    pieces: Mapping[str | int, int]
 
     @classmethod
     def of(cls, rows: DataFrame, column: str = "customer_id") -> HotKeys:
@@ -46,9 +45,6 @@ class HotKeys:
         spark = rows.sparkSession
         keys = rows.select(column).where(F.col(column).isNotNull())
         size = max(estimated_bytes(keys), 1)
-        if size < int(spark.conf.get(MIN_BYTES_SETTING, str(DEFAULT_MIN_BYTES))):
-            return cls(column, {})
-
         partitions = shuffle_partitions(spark)
         min_share = float(spark.conf.get(MIN_SHARE_SETTING, str(0.5 / partitions)))
         fraction = max(partitions * _SAMPLE_BYTES_PER_PARTITION / size, _MIN_SAMPLE_FRACTION)
@@ -59,7 +55,7 @@ class HotKeys:
         pieces = {
             key: math.ceil(count / sampled * partitions * _PIECES_PER_PARTITION)
             for key, count in largest.items()
-            if count >= min_share * sampled
+            if count >= max(min_share * sampled, _MIN_SIGHTINGS)
         }
         return cls(column, pieces)
 
@@ -75,17 +71,20 @@ class HotKeys:
     ) -> DataFrame:
         """Join the skewed ``rows`` to a ``lookup`` that has one row per join key.
 
-        Rows of a hot key are salted with the task that read them, which spreads even exact
-        copies and is stable when a task is retried. Only the lookup rows of hot keys are
-        replicated. A right join can therefore return an unmatched lookup row more than once,
-        so it must be followed by an aggregation that ignores repeats.
+        Rows of a hot key are salted with their own values, which spreads a key that one task
+        reads, and with the task that read them, which spreads exact copies. Both are stable when
+        a task is retried. Only the lookup rows of hot keys are replicated. A right join can
+        therefore return an unmatched lookup row more than once, so it must be followed by an
+        aggregation that ignores repeats.
         """
         on = [self.column, *also_on]
         if not self:
             return rows.join(lookup, on, how)
         by_key = F.create_map(*[F.lit(item) for pair in self.pieces.items() for item in pair])
         pieces = F.when(self.matches(), by_key[F.col(self.column)]).otherwise(1)
-        salted = rows.withColumn(_SALT, F.spark_partition_id() % pieces)
+        values = [field.name for field in rows.schema if isinstance(field.dataType, AtomicType)]
+        content = F.when(self.matches(), F.hash(*values).cast("long")).otherwise(0)
+        salted = rows.withColumn(_SALT, F.pmod(content + F.spark_partition_id(), pieces))
         replicated = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), pieces - 1)))
         return salted.join(replicated, [*on, _SALT], how).drop(_SALT)
 
@@ -100,15 +99,18 @@ def lookup_join(
     return HotKeys.of(rows, on[0]).join(rows, lookup, how, on[1:])
 
 
-def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
-    """Replace each row by as many as its ``copies`` column says, large counts by many tasks."""
-    count = F.col(copies)
-    starts = F.sequence(F.lit(0), count - 1, F.lit(_COPIES_PER_PIECE))
-    piece_size = F.least(count - F.col("_start"), F.lit(_COPIES_PER_PIECE))
-    return (
-        rows.where(count > 0)
-        .withColumn("_start", F.explode(starts))
+def repeat_rows(rows: DataFrame, copies: str, number: str | None = None) -> DataFrame:
+    """Replace each row by as many as its ``copies`` column says, numbered from 0 if asked.
+
+    Only rows with very large counts are shuffled, so that many tasks make their copies.
+    """
+    count, start = F.col(copies), F.col("_start")
+    few = rows.where(count.between(1, _COPIES_PER_PIECE)).withColumn("_start", F.lit(0))
+    many = (
+        rows.where(count > _COPIES_PER_PIECE)
+        .withColumn("_start", F.explode(F.sequence(F.lit(0), count - 1, F.lit(_COPIES_PER_PIECE))))
         .repartition(shuffle_partitions(rows.sparkSession), *rows.columns, "_start")
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), piece_size)))
-        .drop(copies, "_start", "_copy")
     )
+    numbers = F.sequence(start, F.least(count, start + _COPIES_PER_PIECE) - 1)
+    repeated = few.unionByName(many).withColumn(number or "_copy", F.explode(numbers))
+    return repeated.drop(copies, "_start", "_copy")

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
-import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -12,6 +10,8 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from leadtrail.sources.files import OwnFolder, child
+
 T = TypeVar("T")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -33,6 +33,8 @@ _SQL_DEFAULTS = {
     # Small cached results are then stored, and later written, in few partitions.
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
 }
+# Otherwise shuffle files fill the executors' disks until a garbage collection finds them unused.
+_DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def build_session(
@@ -53,17 +55,34 @@ def left_open(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str
     return {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
 
 
+@contextmanager
+def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the block and put the earlier ones back after it."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    Only a local session may leave the setting out; it then gets a temporary folder.
+    Without the setting it lies in the session's warehouse, unless that is a local folder and the
+    session runs on a cluster.
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        folder = child(spark.conf.get("spark.sql.warehouse.dir"), "leadtrail-work")
+        if folder.startswith("file:") and not context.master.startswith("local"):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder all executors can reach")
-        folder = tempfile.mkdtemp(prefix="leadtrail-")
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder
@@ -71,7 +90,11 @@ def shared_folder(spark: SparkSession) -> str:
 
 def work_folder(spark: SparkSession) -> str:
     """A location in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark).rstrip('/')}/leadtrail-{uuid.uuid4().hex}"
+    return _own_work_folder(spark).location
+
+
+def _own_work_folder(spark: SparkSession) -> OwnFolder:
+    return OwnFolder(spark, shared_folder(spark), "leadtrail")
 
 
 def cut_lineage(rows: DataFrame) -> DataFrame:
@@ -82,9 +105,39 @@ def cut_lineage(rows: DataFrame) -> DataFrame:
 
 def store_interim(rows: DataFrame) -> DataFrame:
     """Like :func:`cut_lineage`, but as Parquet, so later plans know its true size and can prune."""
-    folder = work_folder(rows.sparkSession)
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return _store(rows, work_folder(rows.sparkSession))
+
+
+def _store(rows: DataFrame, folder: str) -> DataFrame:
+    spark = rows.sparkSession
+    with with_settings(spark, left_open(spark, _DROP_SHUFFLE_FILES)):
+        rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+class Scratch:
+    """The interim tables of one computation. They are removed when the ``with`` block ends."""
+
+    def __init__(self) -> None:
+        self._folders: dict[DataFrame, OwnFolder] = {}
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self.release(*self._folders)
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Like :func:`store_interim`, for rows that nothing reads after the block."""
+        folder = _own_work_folder(rows.sparkSession)
+        stored = _store(rows, folder.location)
+        self._folders[stored] = folder
+        return stored
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove tables that :meth:`store` returned, ahead of the block's end."""
+        for table in tables:
+            self._folders.pop(table).remove()
 
 
 @contextmanager

@@ -24,13 +24,13 @@ class Folder:
     """A folder on any Hadoop file system. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        self._location = location
+        self.location = location
         self._to_path = spark._jvm.org.apache.hadoop.fs.Path
         self._system = self._to_path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
         """Whether anything is stored at this location."""
-        return self._system.exists(self._to_path(self._location))
+        return self._system.exists(self._to_path(self.location))
 
     def has(self, name: str) -> bool:
         """Whether a file or folder of that name exists."""
@@ -60,7 +60,7 @@ class Folder:
     def create(self, name: str, text: str) -> None:
         """Write a new small file, which appears whole or not at all."""
         if self.has(name):
-            raise FileExistsError(child(self._location, name))
+            raise FileExistsError(child(self.location, name))
         draft = self._path(f".draft-{uuid.uuid4().hex}")
         stream = self._system.create(draft)
         try:
@@ -68,15 +68,26 @@ class Folder:
         finally:
             stream.close()
         if not self._system.rename(draft, self._path(name)):
-            raise OSError(f"could not create {child(self._location, name)}")
+            raise OSError(f"could not create {child(self.location, name)}")
 
     def touch(self, name: str) -> None:
         """Leave an empty marker file."""
         self._system.createNewFile(self._path(name))
 
     def _path(self, name: str) -> JavaObject:
-        return self._to_path(child(self._location, name))
+        return self._to_path(child(self.location, name))
 
     def _matches(self, pattern: str) -> Sequence[JavaObject]:
-        wanted = self._to_path(child(literal_path(self._location), pattern))
+        wanted = self._to_path(child(literal_path(self.location), pattern))
         return self._system.globStatus(wanted) or ()
+
+
+class OwnFolder(Folder):
+    """A folder under a new, random name in ``parent``. Only such folders are ever removed."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        super().__init__(spark, child(parent, f"{prefix}-{uuid.uuid4().hex}"))
+
+    def remove(self) -> None:
+        """Delete the folder with all that was stored in it."""
+        self._system.delete(self._to_path(self.location), True)

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from leadtrail.session import left_open
+from leadtrail.session import left_open, with_settings
 from leadtrail.sources.files import child
 from leadtrail.sources.tables import Table
 
@@ -104,14 +104,5 @@ def _query_settings(spark: SparkSession, run: RunOptions) -> Iterator[None]:
         settings = left_open(spark, _STATE_SETTINGS)
         if run.partitions:
             settings["spark.sql.shuffle.partitions"] = str(run.partitions)
-        before = {name: spark.conf.get(name, None) for name in settings}
-        try:
-            for name, value in settings.items():
-                spark.conf.set(name, value)
+        with with_settings(spark, settings):
             yield
-        finally:
-            for name, value in before.items():
-                if value is None:
-                    spark.conf.unset(name)
-                else:
-                    spark.conf.set(name, value)

@@ -9,17 +9,19 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from leadtrail.functions.skew import MIN_BYTES_SETTING, MIN_SHARE_SETTING
+from leadtrail.functions.skew import MIN_SHARE_SETTING
 from leadtrail.session import build_session
 from tests.awkward import awkward_tables
 from tests.builders import store
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
+def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = build_session(
         "local[*]",
         {
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.driver.memory": "6g",
             # The tests run thousands of tiny jobs, for which the optimizing compiler never pays.
             "spark.driver.extraJavaOptions": (
@@ -39,7 +41,6 @@ def spark() -> Iterator[SparkSession]:
 def skewed_spark(spark: SparkSession) -> SparkSession:
     """A session that splits even small keys as if they were hot, in a zone far from UTC."""
     session = spark.newSession()
-    session.conf.set(MIN_BYTES_SETTING, "0")
     session.conf.set(MIN_SHARE_SETTING, "0.011")
     session.conf.set("spark.sql.session.timeZone", "Asia/Kathmandu")
     return session
@@ -48,6 +49,8 @@ def skewed_spark(spark: SparkSession) -> SparkSession:
 @pytest.fixture(scope="session")
 def samples() -> Path:
     """The folder that holds the sample tables at each scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return Path(os.environ["TEST_DATA_DIR"])
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from leadtrail.functions.graph import connected_components
 from leadtrail.functions.ranking import random_rank
-from leadtrail.functions.skew import MIN_BYTES_SETTING, HotKeys, repeat_rows
+from leadtrail.functions.skew import HotKeys, repeat_rows
 from leadtrail.functions.timeline import Following, Previous, SumBefore, along_timeline
 from leadtrail.sources.catalog import CUSTOMER_CHANGES, RAW_TABLES, read
 from tests.comparison import assert_rows, tuples
@@ -23,7 +23,6 @@ def fixed_spark(spark):
     session.conf.set("spark.sql.adaptive.enabled", "false")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.shuffle.partitions", "32")
-    session.conf.set(MIN_BYTES_SETTING, "0")
     return session
 
 
@@ -55,8 +54,16 @@ def test_the_awkward_tables_take_the_hot_paths(skewed_spark, awkward):
         assert "C0" in hot.pieces and not rows.where(~hot.matches()).isEmpty()
 
 
-def test_small_tables_are_not_searched(spark):
-    assert not HotKeys.of(spark.range(100).select(F.lit("hot").alias("customer_id")))
+def test_small_tables_are_searched_like_large_ones(spark):
+    assert HotKeys.of(spark.range(100).select(F.lit("hot").alias("customer_id")))
+
+
+def test_salted_join_spreads_a_key_that_one_task_reads(events):
+    by_id = events.repartitionByRange(8, "customer_id").checkpoint()
+    lookup = by_id.select("customer_id").distinct()
+    salted = HotKeys.of(by_id).join(by_id, lookup).checkpoint()
+    assert_rows(salted, tuples(by_id))
+    assert largest_task_share(salted) < 0.1 < 0.33 < largest_task_share(by_id)
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
@@ -92,6 +99,11 @@ def test_many_copies_are_made_by_many_tasks(fixed_spark):
     repeated = repeat_rows(counts, "copies")
     assert_rows(repeated.groupBy("name").count(), [("one", 1), ("many", 2_000_001)])
     assert largest_task_share(repeated) < 0.3
+    numbered = repeat_rows(counts, "copies", "number").groupBy("name")
+    assert_rows(
+        numbered.agg(F.count_distinct("number"), F.max("number")),
+        [("one", 1, 0), ("many", 2_000_001, 2_000_000)],
+    )
 
 
 def test_random_rank_numbers_each_group_without_gaps(fixed_spark):
