@@ -34,7 +34,9 @@ _SPANS = "array<struct<kind:string, start:long, end:long>>"
 _ARROW_SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
 
 
-def fit_tagger(docs: DataFrame, sample_lines: int = SAMPLE_LINES, examples: int = EXAMPLES) -> Tagger:
+def fit_tagger(
+    docs: DataFrame, sample_lines: int = SAMPLE_LINES, examples: int = EXAMPLES
+) -> Tagger:
     """Train a tagger for a corpus that has no annotations; see :mod:`leadtrail.llm.pii_examples`.
 
     It learns what is ordinary from at most ``sample_lines`` lines, one each from documents chosen
@@ -112,12 +114,11 @@ class Tagger:
     def tag(self, texts: pa.Array) -> list[list[Span]]:
         """For each text, the spans of the field alone: chained tokens with the same label."""
         mentions = Mentions.of(texts)
-        chances = self.model.marginals(mentions.graph)
-        nodes = np.flatnonzero(1 - chances[:, 0] >= self.confidence)
-        labels = 1 + chances[nodes, 1:].argmax(axis=1)
+        labels = self.model.decode(mentions.graph, self.confidence)
+        nodes = np.flatnonzero(labels)
         spans: list[list[Span]] = [[] for _ in range(len(texts))]
         chained = None
-        for node, label in zip(nodes.tolist(), labels.tolist()):
+        for node, label in zip(nodes.tolist(), labels[nodes].tolist()):
             found = spans[mentions.texts[node]]
             start = found.pop().start if chained == (node, label) else int(mentions.starts[node])
             found.append(Span(_LABELS[label], start, int(mentions.ends[node])))

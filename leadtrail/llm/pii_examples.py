@@ -17,7 +17,8 @@ from leadtrail.llm.pii_patterns import Span, pattern_spans
 
 Example = tuple[str, list[Span]]
 
-# How each kind is written: # is a digit, % a number up to 255, ^ a capitalised word, ~ a small one.
+# How each kind is written. A # is a digit, a % a number up to 255, a & eight hexadecimal digits,
+# a ^ a capitalised word and a ~ a small one.
 _FORMS = {
     "person": ("^", "^ ^", "^ ^", "^ ^-^", "^ ^ ^"),
     "address": ("% ^ Street", "% ^ Road", "#### ^ Avenue", "% ^ Lane", "% Rue ^", "Calle ^ %"),
@@ -49,15 +50,16 @@ _CUES = {
     "address": ("She lives at {}.", "Address: {}", "Send it to {}, please.", "He moved to {} later."),
     "email": ("Write to {} today.", "Email: {}", "The sender was {}."),
     "ip": ("The login came from {}.", "IP: {}", "Host {} answered."),
-    "card": ("Pay with card {} now.", "Card number: {}", "They charged {}.", "It is {} then."),
+    "card": ("Pay with card {} now.", "Card number: {}", "They charged {}."),
     "phone": ("Call me on {} tonight.", "Phone: {}", "Tel. {}", "My mobile is {}.", "Call {}."),
     "national_id": ("SSN: {}", "Her social security number is {}.", "The tax id {} is his."),
 }
+_SELF_EVIDENT = ("email", "ip", "card")
 _BARE = ("{} came up again.", "We spoke of {} later.", "So much for {}.", "And {}, of course.")
 _ORDINARY_FORMS = (
     *("^", "^", "^", "^ ^", "^ ^ ^", "^ %", "% ^"),
     *("#", "##", "###", "####", "######", "########", "#.#", "#.##.#", "###.##", "#### ####"),
-    *("20##-0#-1#", "1#:##", "##-##", "19##-20##", "v#.#", "#a##f#c#e###b#d##e#a##f#c#e###b#d"),
+    *("20##-0#-1#", "1#:##", "##-##", "19##-20##", "v#.#", "&", "&&", "&&&&", "&&&&&"),
 )
 _ORDINARY_CUES = (
     "The train goes to {}.",
@@ -95,11 +97,15 @@ def _example(chance: random.Random, background: Sequence[Example]) -> Example:
     parts = chance.choices(background, k=3) if background else []
     for kind in ("person", chance.choice(KINDS), None, None, None):
         value = _fill(chance, chance.choice(_FORMS.get(kind, _ORDINARY_FORMS)))
-        parts.append(_sentence(chance.choice(_CUES.get(kind, _ORDINARY_CUES)), kind, value))
+        if kind not in _SELF_EVIDENT or chance.random() < 0.3:
+            parts.append(_sentence(chance.choice(_CUES.get(kind, _ORDINARY_CUES)), kind, value))
         for _ in range(chance.randrange(4)):
             again = value.split()[-1] if kind in ("person", None) else value
             again = chance.choices([again, value, again.upper()], [6, 3, 1])[0]
-            parts.append(_sentence(chance.choice(_BARE), kind, again))
+            parts.append(_sentence(_bare_frame(chance, background), kind, again))
+    if chance.random() < 0.1:
+        keyword = _fill(chance, chance.choice(["^ ", "^, ", "^. "]))
+        parts.append((keyword * chance.randint(3, 20), []))
     chance.shuffle(parts)
 
     text, spans = "", []
@@ -109,9 +115,20 @@ def _example(chance: random.Random, background: Sequence[Example]) -> Example:
     return text, spans
 
 
+def _bare_frame(chance: random.Random, background: Sequence[Example]) -> str:
+    """A place for a mention that gives no hint: between two words of the corpus, if possible."""
+    line, spans = chance.choice(background) if background else ("", [])
+    words = line.split(" ")
+    if spans or len(words) < 2 or chance.random() < 0.2:
+        return chance.choice(_BARE)
+    at = chance.randrange(1, len(words))
+    return " ".join([*words[:at][-5:], "{}", *words[at : at + 5]])
+
+
 def _sentence(frame: str, kind: str | None, value: str) -> Example:
-    start = frame.index("{}")
-    return frame.format(value), [Span(kind, start, start + len(value))] if kind else []
+    before, _, after = frame.partition("{}")
+    spans = [Span(kind, len(before), len(before) + len(value))] if kind else []
+    return before + value + after, spans
 
 
 def _fill(chance: random.Random, form: str) -> str:
@@ -122,7 +139,8 @@ def _fill(chance: random.Random, form: str) -> str:
     makers = {
         "#": lambda: chance.choice(string.digits),
         "%": lambda: str(chance.randint(1, 255)),
+        "&": lambda: chance.randbytes(4).hex(),
         "^": lambda: word().title(),
         "~": word,
     }
-    return re.sub("[#%^~]", lambda sign: makers[sign[0]](), form)
+    return re.sub("[#%&^~]", lambda sign: makers[sign[0]](), form)

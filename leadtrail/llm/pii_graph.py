@@ -5,7 +5,8 @@ Tokens without a capital, a digit or an ``@`` are fixed as ordinary. They inform
 through features, and the chain falls apart exactly there, so only the other tokens become nodes.
 
 Tokens are similar if they are equal but for case and connecting signs. Each mention has a skip
-edge to the next similar one in its document, so the edges grow in step with the mentions.
+edge to the next similar one in its document, unless that is its neighbour. So the edges grow in
+step with the mentions, not with their square.
 """
 
 from __future__ import annotations
@@ -58,7 +59,9 @@ class Mentions:
         tokens = _Tokens(code_points(unpack_bytes(padded)[0]))
         starts, ends = tokens.starts[tokens.open], tokens.ends[tokens.open]
         owner = np.searchsorted(bounds, starts, side="right") - 1
-        edges = np.stack([tokens.chain(), _next_equal(combine(owner, tokens.keys[tokens.open]))])
+        skips = _next_equal(combine(owner, tokens.keys[tokens.open]))
+        skips[tokens.open[skips] == tokens.open + 1] = NO_NODE
+        edges = np.stack([tokens.chain(), skips])
         origin = bounds[owner] + len(_BEFORE)
         return cls(owner, starts - origin, ends - origin, Graph(tokens.features(), edges))
 
@@ -111,7 +114,7 @@ class _Tokens:
         word, previous, following = self.keys[at], self.keys[at - 1], self.keys[at + 1]
         templates = [
             (detail,),
-            (shape,),
+            (shape, word == previous, word == following),
             (shape, word),
             (shape, previous),
             (shape, following),

@@ -48,7 +48,7 @@ class SkipChainModel:
         graph: Graph,
         labels: np.ndarray,
         shape: tuple[int, int],
-        steps: int = 60,
+        steps: int = 50,
         step_size: float = 0.5,
         ridge: float = 0.3,
     ) -> SkipChainModel:
@@ -78,13 +78,39 @@ class SkipChainModel:
         """The probability of each label at each node."""
         return _softmax(self._propagate(graph)[0])
 
+    def decode(self, graph: Graph, confidence: float) -> np.ndarray:
+        """Each node's likeliest label but 0, or 0 unless all the others reach ``confidence``.
+
+        Around a loop, mentions can talk each other into a label that none of them has evidence
+        for. So a label stands only where edges connect it to a node whose own features favour one.
+        """
+        chances = self.marginals(graph)
+        likely = 1 - chances[:, 0] >= confidence
+        nodes = np.flatnonzero(likely)
+        reached = nodes[_softmax(self._evidence(graph.features[:, nodes]))[:, 0] < 0.5]
+        predecessors = np.full_like(graph.successors, NO_NODE)
+        for kind, row in enumerate(predecessors):
+            earlier, later = graph.edges(kind)
+            row[later] = earlier
+        neighbours = np.vstack([graph.successors, predecessors])
+
+        labels = np.zeros(len(chances), np.int64)
+        while len(reached):
+            labels[reached] = 1 + chances[reached, 1:].argmax(axis=1)
+            near = np.setdiff1d(neighbours[:, reached], [NO_NODE])
+            reached = near[likely[near] & (labels[near] == 0)]
+        return labels
+
+    def _evidence(self, features: np.ndarray) -> np.ndarray:
+        return sum(self.unary.take(numbers, axis=0) for numbers in features)
+
     def _propagate(self, graph: Graph) -> tuple[np.ndarray, np.ndarray]:
         """Log-beliefs, and the log-messages that each node got, by edge kind and direction.
 
         Only nodes whose belief has moved send again, so a document's result does not depend on
         which others share its graph.
         """
-        beliefs = sum(self.unary.take(numbers, axis=0) for numbers in graph.features)
+        beliefs = self._evidence(graph.features)
         inboxes = np.zeros((len(self.pairwise), 2, *beliefs.shape), np.float32)
         routes = []
         for kind, potentials in enumerate(np.exp(self.pairwise)):
@@ -122,7 +148,8 @@ class SkipChainModel:
             left = _softmax(beliefs[earlier] - backward[earlier])
             right = _softmax(beliefs[later] - forward[later])
             totals = (left @ potentials * right).sum(axis=1, keepdims=True)
-            pairwise[kind] = truth[earlier].T @ truth[later] - (left / totals).T @ right * potentials
+            expected = (left / totals).T @ right * potentials
+            pairwise[kind] = truth[earlier].T @ truth[later] - expected
         return unary, pairwise
 
 

@@ -18,8 +18,8 @@ from tests.llm.corpora import documents, prose, store_corpus, stored_rows, with_
 def message(number):
     """Made up for the test: every fourth text is toxic, by the order of two harmless words."""
     words, chance = prose(number, 60).split(), random.Random(number)
-    for _ in range(3):
-        words.insert(chance.randrange(60), "lost get" if number % 4 else "get lost")
+    for third in range(3):
+        words[20 * third + chance.randrange(19)] = "lost get" if number % 4 else "get lost"
     return " ".join(words)
 
 
