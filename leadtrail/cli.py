@@ -11,7 +11,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadtrail.jobs import append, export, generate, load, marketing_daily, mart, quality, refresh
+from leadtrail.jobs import append, export, load, marketing_daily, mart, quality, refresh
 from leadtrail.operators import reports, spend
 from leadtrail.plans import all_plans
 from leadtrail.session import build_session
@@ -78,11 +78,6 @@ def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     return plan(spark, args.data, args.target) if stores_tables else plan(spark, args.data)
 
 
-def _generate(spark: SparkSession, args: Namespace) -> None:
-    """Fill RAW with invented data."""
-    generate.generate_raw(spark, args.raw, args.as_of, args.customers, args.days, args.seed)
-
-
 def _load(spark: SparkSession, args: Namespace) -> None:
     """Replace a RAW table from delivered CSV files."""
     load.load_delivery(spark, _DELIVERIES[args.feed], args.files, args.raw, args.strict)
@@ -196,12 +191,6 @@ def _parser() -> ArgumentParser:
 
 
 def _raw_commands(add: Callable[..., ArgumentParser]) -> None:
-    sub = add("generate", _generate, "raw")
-    sub.add_argument("--as-of", type=date.fromisoformat, default=date.today())
-    sub.add_argument("--customers", type=int, default=20_000)
-    sub.add_argument("--days", type=int, default=120, help="how far back customers are created")
-    sub.add_argument("--seed", type=int, default=42)
-
     sub = add("load", _load, "files", "raw")
     sub.add_argument("feed", choices=_DELIVERIES)
     sub.add_argument("--strict", action="store_true", help="fail on any rejected line")

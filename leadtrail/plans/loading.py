@@ -1,4 +1,4 @@
-"""Getting data in and out: RAW scans, CSV loads and exports, and invented events."""
+"""Getting data in and out: RAW scans, CSV loads and exports."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from leadtrail.jobs import export, load, mart, refresh
-from leadtrail.operators import delivery_audits, dimensions, synthetic
+from leadtrail.operators import delivery_audits
 from leadtrail.session import concurrently, work_folder
 from leadtrail.sources import deliveries
 from leadtrail.sources.archives import restore_files
@@ -16,7 +16,6 @@ from leadtrail.sources.catalog import (
     RAW_MARKETING,
     RAW_PRODUCTS,
     RAW_TABLES,
-    read,
     read_raw,
 )
 from leadtrail.sources.deliveries import Delivery
@@ -93,17 +92,6 @@ def export_mart_csv(spark: SparkSession, data: str, target: str | None = None) -
     return export.exported_records(spark, target, EXPORTED_MART_TABLES)
 
 
-def generate_marketing_events(spark: SparkSession, data: str) -> DataFrame:
-    """Invent clean marketing events for every listed customer, in the campaigns that RAW knows."""
-    campaigns = dimensions.dim_campaign(RAW_MARKETING.read(spark, data))
-    return synthetic.generate_marketing_events(RAW_CUSTOMERS.read(spark, data), campaigns)
-
-
-def generate_product_events(spark: SparkSession, data: str) -> DataFrame:
-    """Invent clean product events that follow from the listed customers' first leads."""
-    return synthetic.generate_product_events(*read(spark, data, RAW_CUSTOMERS, RAW_MARKETING))
-
-
 def _load(spark: SparkSession, delivery: Delivery, data: str, raw_root: str | None) -> str:
     raw_root = raw_root or work_folder(spark)
     files = _restore(spark, delivery, data, work_folder(spark))

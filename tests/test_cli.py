@@ -1,4 +1,4 @@
-"""The command line, from invented data through CSV files to reports."""
+"""The command line, from stored tables through CSV files to reports."""
 
 import shlex
 
@@ -6,6 +6,7 @@ import pytest
 
 from leadtrail.cli import main
 from leadtrail.sources.catalog import RAW_TABLES
+from tests.builders import customer, product, store, touch
 from tests.comparison import assert_rows, tuples
 
 
@@ -15,9 +16,18 @@ def run(spark, tmp_path):
     return lambda command: main(shlex.split(command.replace("@", f"{tmp_path}/")))
 
 
-def test_invented_data_survives_csv_and_passes_a_strict_refresh(spark, run, tmp_path, capsys):
+def test_clean_data_survives_csv_and_passes_a_strict_refresh(spark, run, tmp_path, capsys):
     names = " ".join(table.name for table in RAW_TABLES)
-    assert run("generate --raw @made --as-of 2026-01-10 --customers 150 --days 3") == 0
+    store(
+        tmp_path / "made",
+        raw_customers=[customer(who, "2026-01-10") for who in "ABC"],
+        raw_marketing_events=[
+            touch("2026-01-11 09:00", "A", "click", cost="0.25"),
+            touch("2026-01-12 09:00", "A", "lead", cost="2.5"),
+            touch("2026-01-13 09:00", "B", "lead", channel="app"),
+        ],
+        raw_product_events=[product("2026-01-15", "A", "account opened")],
+    )
     assert run(f"export {names} --root @made --target @csv") == 0
     assert run("refresh --strict --deliveries @csv --raw @raw --mart @mart --evidence @found") == 0
     for table in RAW_TABLES:
