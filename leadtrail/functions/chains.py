@@ -1,66 +1,49 @@
-"""Solving absorbing Markov chains through their matrix of expected visits, (I - Q)^-1."""
+"""Solving absorbing Markov chains through their matrix of expected visits, (I - Q)^-1.
+
+That matrix is the sum of all powers of Q. It is built by sparse joins, so no task and not the
+submitting process ever holds the chain. Each pass doubles the number of steps covered: a chain
+that takes a thousand steps to die out needs ten passes, where stepping vectors would need them all.
+"""
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadtrail.functions.frames import stack
 from leadtrail.functions.measures import total, totals
-from leadtrail.session import store_interim
-
-# A chain with up to this many states fits a 128 MB matrix and is inverted directly.
-DENSE_STATES = 4000
+from leadtrail.session import Scratch, shuffle_partitions, store_interim
 
 _TOLERANCE = 1e-13
 
 
-def absorption(chances: DataFrame, dense_states: int = DENSE_STATES) -> DataFrame:
+def absorption(chances: DataFrame) -> DataFrame:
     """Per state, the chance of ``success`` from there and the expected ``own_visits`` to it.
 
     ``chances`` has state, target and chance. A null target is success, and whatever a state's
     chances lack of 1 is failure. Every state must be able to reach one of the two.
     """
-    states = [row.state for row in chances.select("state").distinct().take(dense_states + 1)]
-    if 0 < len(states) <= dense_states:
-        return _by_inversion(chances, sorted(states))
-    return _by_squaring(chances)
-
-
-def _by_inversion(chances: DataFrame, states: list[str]) -> DataFrame:
-    entries, size = chances.toArrow(), len(states)
-    # The last column of the matrix is success. Moves to states that only ever fail are left out.
-    columns = pa.array([*states, None])
-    entries = entries.filter(pc.is_in(entries["target"], columns))
-    cells = tuple(pc.index_in(entries[end], columns).to_numpy() for end in ("state", "target"))
-    matrix = np.zeros((size, size + 1))
-    matrix[cells] = entries["chance"].to_numpy()
-
-    visits, successes = np.linalg.inv(np.eye(size) - matrix[:, :-1]), matrix[:, -1]
-    solution = {"state": states, "success": visits @ successes, "own_visits": visits.diagonal()}
-    return chances.sparkSession.createDataFrame(pa.table(solution))
-
-
-def _by_squaring(chances: DataFrame) -> DataFrame:
-    """Sum the chain's powers as sparse joins, doubling the number of steps covered in each pass."""
-    power = covered = store_interim(chances)
-    while (power.agg(F.sum("chance")).first()[0] or 0) > _TOLERANCE:
-        covered = store_interim(_added(covered, _followed_by(power, covered)))
-        power = store_interim(_added(_followed_by(power, power)))
-    target, chance = F.col("target"), F.col("chance")
-    return covered.groupBy("state").agg(
-        total(F.when(target.isNull(), chance)).alias("success"),
-        (1 + total(F.when(target == F.col("state"), chance))).alias("own_visits"),
-    )
-
-
-def _followed_by(first: DataFrame, second: DataFrame) -> DataFrame:
-    ways = first.toDF("state", "via", "a").join(second.toDF("via", "target", "b"), "via")
-    return ways.select("state", "target", (F.col("a") * F.col("b")).alias("chance"))
-
-
-def _added(*matrices: DataFrame) -> DataFrame:
-    return stack(matrices).groupBy("state", "target").agg(*totals(["chance"]))
+    target, visits = F.col("target"), F.col("visits")
+    with Scratch() as scratch:
+        ways = scratch.store(chances.withColumn("visits", F.col("chance")))
+        while ways.agg(total("chance")).first()[0] > _TOLERANCE:
+            ways, shorter = scratch.store(_twice_as_long(ways)), ways
+            scratch.release(shorter)
+        return store_interim(
+            ways.groupBy("state").agg(
+                total(F.when(target.isNull(), visits)).alias("success"),
+                (1 + total(F.when(target == F.col("state"), visits))).alias("own_visits"),
+            )
+        )
+
+
+def _twice_as_long(ways: DataFrame) -> DataFrame:
+    """From the ``chance`` to be at a target after n steps and the ``visits`` by then, to 2n."""
+    # The join makes far more rows than it reads, so Spark must not shrink it to few tasks.
+    tasks = shuffle_partitions(ways.sparkSession)
+    first = ways.select("state", F.col("target").alias("via"), F.col("chance").alias("there"))
+    second = ways.withColumnRenamed("state", "via")
+    onward = [(F.col("there") * F.col(name)).alias(name) for name in ("chance", "visits")]
+    longer = first.repartition(tasks, "via").join(second, "via").select("state", "target", *onward)
+    both = stack([longer, ways.drop("chance")])
+    return both.groupBy("state", "target").agg(*totals(["chance", "visits"]))

@@ -2,9 +2,10 @@
 
     accounts = weekday baseline + sum over sources of ceiling * stock / (stock + half point)
 
-A source's stock is its recent spend, fading by a daily carry-over. The half point is the stock at
-which it yields half its ceiling. Spark reduces the events to one row per day and forms the
-least-squares sums of every candidate curve; the curve that best predicts the last weeks wins.
+A source's stock is all its past spend, fading by a daily carry-over. The half point is the stock at
+which it yields half its ceiling. Spark reduces the events to one row per day and forms each week's
+least-squares sums for every candidate curve. The last weeks are kept for testing, and the curve
+that best predicts the weeks just before them wins.
 """
 
 from __future__ import annotations
@@ -20,14 +21,14 @@ from pyspark.sql import functions as F
 
 from leadtrail.domain import ACCOUNT_OPENED, PAID_SOURCES
 from leadtrail.functions.dates import utc_date
-from leadtrail.functions.frames import stack, to_rows
+from leadtrail.functions.frames import stack
 from leadtrail.functions.measures import total
 from leadtrail.operators.funnel import conversions
 from leadtrail.session import cut_lineage
 
-CARRY_OVERS = (0.0, 0.3, 0.5, 0.7, 0.85, 0.93)
-HALF_POINTS = (0.5, 1.0, 2.0, 4.0)
-MEMORY_DAYS = 56
+CARRY_OVERS = (0.0, 0.3, 0.5, 0.7, 0.85, 0.93, 0.96, 0.98, 0.99)
+HALF_POINTS = (0.1, 0.25, 0.5, 1.0, 2.0, 4.0, 10.0, 30.0)
+_RESAMPLES = 100
 _WEEKDAYS = 7
 
 
@@ -37,6 +38,13 @@ class Curve(NamedTuple):
     carry_over: float
     half_point: float
 
+    def is_at_edge(self) -> bool:
+        """Whether a shape beyond the candidates might fit better."""
+        return self.carry_over == CARRY_OVERS[-1] or self.half_point not in HALF_POINTS[1:-1]
+
+
+_CURVES = [Curve(*shape) for shape in product(CARRY_OVERS, HALF_POINTS)]
+
 
 def daily_series(marketing: DataFrame, products: DataFrame, sources: Sequence[str]) -> DataFrame:
     """Per day with marketing events: ``spend``, an array over ``sources``, and first accounts."""
@@ -63,25 +71,40 @@ def budget_response_model(
     marketing: DataFrame,
     products: DataFrame,
     sources: Sequence[str] = PAID_SOURCES,
-    holdout_days: int = 28,
+    holdout_weeks: int = 4,
     max_shift: float = 0.5,
+    seed: int = 42,
 ) -> DataFrame:
     """One row per source: its fitted response, and its share of the same budget split anew.
 
     Spend and accounts are per day. The proposal equalises the sources' marginal returns but moves
     none by more than ``max_shift`` of its spend, since the data says nothing about levels never
-    tried. ``holdout_rmse`` is the error on the last ``holdout_days`` when fitted on the days
-    before. Trust the proposal only if that is well below ``baseline_rmse``, which ignores spend.
+    tried. ``holdout_rmse`` is the error on the last ``holdout_weeks``, which neither that fit nor
+    the choice of the curve has seen. ``proposed_low`` and ``proposed_high`` span nine tenths of
+    the proposals when weeks are reweighted at random and the curve is chosen anew. Trust a move
+    only if that range excludes the current spend, the error is well below ``baseline_rmse``, which
+    ignores spend, and the curve is not ``at_grid_edge``.
     """
     days = cut_lineage(daily_series(marketing, products, sources))
     means = [F.coalesce(F.avg(F.col("spend")[i]), F.lit(0.0)) for i in range(len(sources))]
     spend = np.array(days.agg(*means).collect()[0])
-    sums = _least_squares_sums(days, spend, holdout_days)
-
-    curve = min(sums, key=lambda candidate: _holdout_rmse(*sums[candidate]))
-    ceiling = _solve(sum(sums[curve]))[_WEEKDAYS:]
-    half = np.where(spend > 0, curve.half_point * spend, 1.0)
+    weekly = _least_squares_sums(days, spend)
+
+    def fit(week_weights: np.ndarray) -> tuple[Curve, list[np.ndarray], np.ndarray, np.ndarray]:
+        """The chosen curve, its sums of the test, tuning and early weeks, ceilings and halves."""
+        weighted = weekly * week_weights[:, None, None]
+        parts = np.split(weighted, [holdout_weeks, 2 * holdout_weeks], axis=1)
+        test, tuning, early = (part.sum(axis=1) for part in parts)
+        best = min(range(len(_CURVES)), key=lambda at: _holdout_rmse(early[at], tuning[at]))
+        curve, sums = _CURVES[best], [test[best], tuning[best], early[best]]
+        half = np.where(spend > 0, curve.half_point * spend, 1.0)
+        return curve, sums, _solve(sum(sums))[_WEEKDAYS:], half
+
+    curve, (test, *seen), ceiling, half = fit(np.ones(weekly.shape[1]))
     proposed = _reallocate(spend, ceiling, half, max_shift)
+    resamples = np.random.default_rng(seed).exponential(size=(_RESAMPLES, weekly.shape[1]))
+    others = [_reallocate(spend, *fit(weights)[2:], max_shift) for weights in resamples]
+    low, high = np.quantile(others, [0.05, 0.95], axis=0)
 
     def everywhere(value: float) -> pa.Array:
         return pa.array([value] * len(sources), pa.float64(), from_pandas=True)
@@ -95,43 +118,49 @@ def budget_response_model(
         "marginal_accounts_per_cost": ceiling * half / (spend + half) ** 2,
         "proposed_spend": proposed,
         "proposed_accounts": ceiling * proposed / (proposed + half),
-        "holdout_rmse": everywhere(_holdout_rmse(*sums[curve])),
-        "baseline_rmse": everywhere(_holdout_rmse(*sums[curve], use_spend=False)),
+        "proposed_low": low,
+        "proposed_high": high,
+        "holdout_rmse": everywhere(_holdout_rmse(sum(seen), test)),
+        "baseline_rmse": everywhere(_holdout_rmse(sum(seen), test, use_spend=False)),
+        "at_grid_edge": [curve.is_at_edge()] * len(sources),
     }
     return marketing.sparkSession.createDataFrame(pa.table(report))
 
 
-def _least_squares_sums(
-    days: DataFrame, mean_spend: np.ndarray, holdout_days: int
-) -> dict[Curve, np.ndarray]:
-    """Per curve, Z'Z of the early and the held-out days, where Z = weekdays, sources, accounts."""
-    curves = [Curve(*shape) for shape in product(CARRY_OVERS, HALF_POINTS)]
-    carry = F.col("carry_over")
-    memory = Window.orderBy(F.unix_date("day")).rangeBetween(-MEMORY_DAYS, 0)
+def _least_squares_sums(days: DataFrame, mean_spend: np.ndarray) -> np.ndarray:
+    """Z'Z by curve and week, the last week first, where Z = weekdays, sources, accounts."""
+    carry, sources = F.col("carry_over"), range(len(mean_spend))
 
-    def response(index: int) -> Column:
-        def add(stock: Column, past: Column) -> Column:
+    def stock(index: int) -> Column:
+        def add(so_far: Column, past: Column) -> Column:
             fade = (1 - carry) * F.pow(carry, F.datediff("day", past["day"]))
-            return stock + fade * past["spend"][index]
+            return so_far + fade * past["spend"][index]
+
+        return F.aggregate("history", F.lit(0.0), add)
 
-        stock = F.aggregate("recent", F.lit(0.0), add)
-        half = F.col("half_point") * float(mean_spend[index])
-        return F.coalesce(F.try_divide(stock, stock + half), F.lit(0.0))
+    def response(index: int) -> Column:
+        held, half = F.col("stocks")[index], F.col("half_point") * float(mean_spend[index])
+        return F.coalesce(F.try_divide(held, held + half), F.lit(0.0))
 
     weekdays = [(F.weekday("day") == day).cast("double") for day in range(_WEEKDAYS)]
-    terms = [*weekdays, *map(response, range(len(mean_spend))), F.col("accounts").cast("double")]
-    held_out = F.datediff(days.select(F.max("day")).scalar(), "day") < holdout_days
-    products = (
-        days.withColumn("recent", F.collect_list(F.struct("day", "spend")).over(memory))
-        .select("*", to_rows(curve._asdict() for curve in curves))
-        .select(*Curve._fields, held_out.cast("int").alias("part"), F.array(*terms).alias("z"))
+    terms = [*weekdays, *map(response, sources), F.col("accounts").cast("double")]
+    week = F.floor(F.datediff(days.select(F.max("day")).scalar(), "day") / 7)
+    history = F.collect_list(F.struct("day", "spend")).over(Window.orderBy("day"))
+    rows = (
+        days.withColumn("history", history)
+        .withColumn("carry_over", F.explode(F.lit(list(CARRY_OVERS))))
+        .withColumn("stocks", F.array(*map(stock, sources)))
+        .withColumn("half_point", F.explode(F.lit(list(HALF_POINTS))))
+        .select(*Curve._fields, week.alias("week"), F.array(*terms).alias("z"))
         .select("*", F.posexplode("z").alias("i", "left"))
-        .groupBy(*Curve._fields, "part", "i")
+        .groupBy(*Curve._fields, "week", "i")
         .agg(F.array(*[F.sum(F.col("left") * F.col("z")[j]) for j in range(len(terms))]))
+        .collect()
     )
-    sums = {curve: np.zeros((2, len(terms), len(terms))) for curve in curves}
-    for carry_over, half_point, part, i, values in products.collect():
-        sums[Curve(carry_over, half_point)][part, i] = values
+    weeks = {week: number for number, week in enumerate(sorted({row.week for row in rows}))}
+    sums = np.zeros((len(_CURVES), len(weeks), len(terms), len(terms)))
+    for carry_over, half_point, week, i, values in rows:
+        sums[_CURVES.index(Curve(carry_over, half_point)), weeks[week], i] = values
     return sums
 
 

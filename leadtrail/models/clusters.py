@@ -1,11 +1,15 @@
 """Behavioural segments by k-means.
 
 Customers are described by four small counts, so very many of them share a point. The clustering
-runs on the distinct points, weighted by their customers, and is deterministic.
+runs on all distinct points, weighted by their customers, and is deterministic. Several attempts
+share each pass over the points, and only their centres are collected.
 """
 
 from __future__ import annotations
 
+import json
+import warnings
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -18,10 +22,10 @@ from leadtrail.session import cut_lineage
 
 COUNTS = ("impressions", "clicks", "leads", "product_families")
 
-# Starting centres are chosen on the most common points; all points then refine them.
-_SEEDING_POINTS = 5000
-_SEEDING_ATTEMPTS = 20
-_MAX_PASSES = 100
+_ATTEMPTS = 8
+_MAX_PASSES = 300
+
+Centres = list[list[float]]
 
 
 class Segmentation(NamedTuple):
@@ -65,62 +69,68 @@ def segment_customers(counts: DataFrame, clusters: int = 6, seed: int = 42) -> S
 
 
 def _fit(points: DataFrame, clusters: int, seed: int) -> Column:
-    """Run Lloyd's passes until no centre moves. Returns the expression that assigns a cluster."""
-    common = np.array(points.orderBy(F.desc("customers"), *COUNTS).take(_SEEDING_POINTS), float)
-    if not len(common):
-        return F.lit(0)
+    """The expression that assigns a cluster, by the best of several k-means runs."""
     logs = [F.log1p(name) for name in COUNTS]
-    variances = points.agg(*[_mean(x * x) - _mean(x) ** 2 for x in logs]).collect()[0]
-    spread = np.array([np.sqrt(v) if v > 1e-12 else 1.0 for v in variances])
-    coordinates = [x / float(scale) for x, scale in zip(logs, spread)]
-
-    centres = _starting_centres(np.log1p(common[:, :-1]) / spread, common[:, -1], clusters, seed)
+    spreads = [_mean(x * x) - _mean(x) ** 2 for x in logs]
+    size, *variances = points.agg(F.count("*"), *spreads).first()
+    if not size:
+        return F.lit(0)
+    point = F.array(*[x / (v**0.5 if v > 1e-12 else 1.0) for x, v in zip(logs, variances)])
+    located = points.withColumn("point", point)
+    centres = _converge(located, _seed(located, min(clusters, size), seed))
+    return _nearest(_distances(point, F.lit(sorted(centres, key=sum))))
+
+
+def _seed(points: DataFrame, clusters: int, seed: int) -> list[Centres]:
+    """Weighted k-means++. A point wins a draw in proportion to its odds, by a hashed race."""
+    attempts: list[Centres] = [[] for _ in range(_ATTEMPTS)]
+    odds = F.col("customers") * F.coalesce(F.array_min("distances"), F.lit(1.0))
+    bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "attempt", F.size("centres"), *COUNTS), 12)
+    finish = F.try_divide(-F.log((bits + 0.5) / 2.0**52), odds)
+    for _ in range(clusters):
+        winners = _against(points, attempts).groupBy("attempt").agg(F.min_by("point", finish))
+        for attempt, point in winners.collect():
+            attempts[attempt].append(point)
+    return attempts
+
+
+def _converge(points: DataFrame, attempts: list[Centres]) -> Centres:
+    """Run Lloyd's passes until no centre moves. The most clusters win, then the least error."""
+    mean = F.array(*[_mean(F.col("point")[axis]) for axis in range(len(COUNTS))])
+    error = F.sum(F.array_min("distances") * F.col("customers"))
+    settled = []
     for _ in range(_MAX_PASSES):
-        moved = centres.copy()
-        means = points.groupBy(_nearest(coordinates, centres)).agg(*map(_mean, coordinates))
-        for index, *mean in means.collect():
-            moved[index] = mean
-        if np.allclose(moved, centres, rtol=0, atol=1e-6):
+        groups = _against(points, attempts).groupBy("attempt", _nearest(F.col("distances")))
+        rows, moving = sorted(groups.agg(mean, error).collect()), []
+        for attempt, centres in enumerate(attempts):
+            _, used, means, errors = zip(*(row for row in rows if row.attempt == attempt))
+            moved = np.array(centres)
+            moved[list(used)] = means
+            if np.allclose(moved, centres, rtol=0, atol=1e-6):
+                settled.append((-len(used), round(sum(errors), 6), centres))
+            else:
+                moving.append(moved.tolist())
+        if not (attempts := moving):
             break
-        centres = moved
-    return _nearest(coordinates, centres[np.argsort(centres.sum(axis=1))])
-
-
-def _starting_centres(
-    points: np.ndarray, weights: np.ndarray, clusters: int, seed: int
-) -> np.ndarray:
-    """The best of several weighted k-means++ runs."""
-    random = np.random.default_rng(seed)
-
-    def distances(centres: np.ndarray) -> np.ndarray:
-        return ((points[:, None] - centres) ** 2).sum(axis=2)
+    if not settled:
+        warnings.warn(f"k-means has not converged after {_MAX_PASSES} passes", stacklevel=2)
+        return attempts[0]
+    return min(settled)[2]
 
-    def attempt() -> np.ndarray:
-        chosen, odds = [], weights
-        for _ in range(min(clusters, len(points))):
-            chosen.append(random.choice(len(points), p=odds / odds.sum()))
-            odds = weights * distances(points[chosen]).min(axis=1)
-        centres = points[chosen]
-        for _ in range(_MAX_PASSES):
-            before, owners = centres.copy(), distances(centres).argmin(axis=1)
-            for index in np.unique(owners):
-                centres[index] = np.average(points, axis=0, weights=weights * (owners == index))
-            if np.array_equal(centres, before):
-                break
-        return centres
 
-    def badness(centres: np.ndarray) -> tuple[int, float]:
-        squared = distances(centres)
-        return -len(np.unique(squared.argmin(axis=1))), weights @ squared.min(axis=1)
+def _against(points: DataFrame, attempts: Sequence[Centres]) -> DataFrame:
+    """Each point once per ``attempt``, with its squared ``distances`` to those ``centres``."""
+    every = F.from_json(F.lit(json.dumps(attempts)), "array<array<array<double>>>")
+    tried = points.select("*", F.posexplode(every).alias("attempt", "centres"))
+    return tried.withColumn("distances", _distances(F.col("point"), F.col("centres")))
 
-    return min((attempt() for _ in range(_SEEDING_ATTEMPTS)), key=badness)
 
+def _distances(point: Column, centres: Column) -> Column:
+    axes = range(len(COUNTS))
+    return F.transform(centres, lambda centre: sum((point[i] - centre[i]) ** 2 for i in axes))
 
-def _nearest(coordinates: list[Column], centres: np.ndarray) -> Column:
-    def distance(centre: np.ndarray) -> Column:
-        return sum((x - float(c)) ** 2 for x, c in zip(coordinates, centre))
 
-    distances = F.array(*map(distance, centres))
+def _nearest(distances: Column) -> Column:
     return F.array_position(distances, F.array_min(distances)) - 1
 
 

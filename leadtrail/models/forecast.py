@@ -15,10 +15,13 @@ from pyspark.sql import functions as F
 from leadtrail.domain import is_type
 from leadtrail.functions.dates import utc_date
 from leadtrail.functions.keys import channel_id
-from leadtrail.functions.measures import total
+from leadtrail.functions.measures import total, totals
 from leadtrail.session import cut_lineage
 
-HISTORY_WEEKS = 12
+# All history counts, but a week weighs at most this much of the week after it.
+LEVEL_MEMORY = 0.8
+TREND_MEMORY = 0.75
+WEEKDAY_MEMORY = 0.95
 
 # What is plausible before seeing any data: by what share the true level wanders and trends per
 # week, and how many leads a channel needs before its own weekdays count as much as everyone's.
@@ -51,7 +54,7 @@ def daily_lead_forecast(marketing: DataFrame, first_day: date, days: int = 14) -
             channel_id().alias("channel_id"),
             "day",
             F.coalesce("leads", F.lit(0)).alias("actual_leads"),
-            (weekly * F.get("shares", F.weekday("day"))).alias("forecast_leads"),
+            F.round(weekly * F.get("shares", F.weekday("day")), 6).alias("forecast_leads"),
         )
     )
 
@@ -59,37 +62,39 @@ def daily_lead_forecast(marketing: DataFrame, first_day: date, days: int = 14) -
 def _trend_lines(history: DataFrame) -> DataFrame:
     """Per channel, the expected leads of week 0 as ``level`` and their weekly ``trend``."""
     week, leads = F.col("week"), F.col("leads")
-    weeks = (
-        history.groupBy("channel")
-        .agg(
-            F.min(week).alias("first_week"),
-            F.array(*[_leads_if(week == n) for n in range(-HISTORY_WEEKS, 0)]).alias("weeks"),
-        )
-        .select("channel", "first_week", F.posexplode("weeks").alias("index", "leads"))
-        .withColumn("week", F.col("index") - HISTORY_WEEKS)
-        .where(week >= F.col("first_week"))
-    )
+    counted = history.groupBy("channel", "week").agg(*totals(["leads"]))
+    calendar = history.groupBy("channel").agg(F.sequence(F.min(week), F.lit(-1)).alias("week"))
+    weeks = calendar.withColumn("week", F.explode(week)).join(counted, ["channel", "week"], "left")
+
     # The steady-state Kalman filter of a wandering level weighs past weeks by this factor.
-    signal = LEVEL_DRIFT**2 * F.avg(leads).over(Window.partitionBy("channel"))
+    recent = (1 - LEVEL_MEMORY) * leads * F.pow(LEVEL_MEMORY, -1 - week)
+    signal = LEVEL_DRIFT**2 * F.sum(recent).over(Window.partitionBy("channel"))
     decay = 1 + (signal - F.sqrt(signal**2 + 4 * signal)) / 2
-
-    def recent_mean(value: Column) -> Column:
-        return F.sum(value * F.col("weight")) / F.sum("weight")
-
-    ridge = 1 / (TREND_SPREAD**2 * (F.avg(leads) + 1))
-    trend = F.regr_sxy(leads, week) / (F.regr_sxx(leads, week) + ridge)
+    weights = {
+        "for_level": F.pow(F.least(decay, F.lit(LEVEL_MEMORY)), -1 - week),
+        "for_trend": F.pow(TREND_MEMORY, -1 - week),
+    }
+
+    def mean(value: Column, weight: str = "for_trend") -> Column:
+        return F.sum(value * F.col(weight)) / F.sum(weight)
+
+    ridge = 1 / (TREND_SPREAD**2 * (mean(leads) + 1) * F.sum("for_trend"))
+    covariance = mean(leads * week) - mean(leads) * mean(week)
+    trend = covariance / (mean(week * week) - mean(week) ** 2 + ridge)
+    level = mean(leads, "for_level") - trend * mean(week, "for_level")
     return (
-        weeks.withColumn("weight", F.pow(decay, -1 - week))
+        weeks.fillna({"leads": 0})
+        .withColumns(weights)
         .groupBy("channel")
-        .agg((recent_mean(leads) - trend * recent_mean(week)).alias("level"), trend.alias("trend"))
+        .agg(level.alias("level"), trend.alias("trend"))
     )
 
 
 def _weekday_shares(history: DataFrame) -> DataFrame:
     """Per channel, the ``shares`` of a week's leads that fall on Monday to Sunday."""
-    is_recent = F.col("week") >= -HISTORY_WEEKS
-    counts = [_leads_if(is_recent & (F.weekday("day") == day)) for day in range(7)]
-    week_total = _leads_if(is_recent)
+    faded = F.col("leads") * F.pow(WEEKDAY_MEMORY, -1 - F.col("week"))
+    counts = [total(F.when(F.weekday("day") == day, faded)) for day in range(7)]
+    week_total = total(faded)
     pooled = history.select(F.array(*[(n + 1) / (week_total + 7) for n in counts])).scalar()
     own = history.groupBy("channel").agg(F.array(*counts).alias("counts"), week_total.alias("all"))
 
@@ -98,7 +103,3 @@ def _weekday_shares(history: DataFrame) -> DataFrame:
 
     shares = F.zip_with("counts", "pooled", blend).alias("shares")
     return own.withColumn("pooled", pooled).select("channel", shares)
-
-
-def _leads_if(condition: Column) -> Column:
-    return total(F.when(condition, F.col("leads")))

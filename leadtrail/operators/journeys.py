@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadtrail.domain import ACCOUNT_OPENED, CARD_OPENED, TOUCH_TYPES, is_type
-from leadtrail.functions.chains import DENSE_STATES, absorption
+from leadtrail.functions.chains import absorption
 from leadtrail.functions.frames import stack
 from leadtrail.functions.keys import channel_id
 from leadtrail.functions.measures import ratio, total, totals
@@ -62,9 +62,7 @@ def conversion_paths(marketing: DataFrame, products: DataFrame, length: int = 5)
     )
 
 
-def markov_attribution(
-    marketing: DataFrame, products: DataFrame, dense_states: int = DENSE_STATES
-) -> DataFrame:
+def markov_attribution(marketing: DataFrame, products: DataFrame) -> DataFrame:
     """Value each campaign by its removal effect in a first-order Markov chain of all journeys.
 
     The effect is the share of the chance to convert that is lost if entering the campaign ends
@@ -86,7 +84,7 @@ def markov_attribution(
 
     effect = F.col("removal_effect")
     journeys_won = F.col("visits") / F.col("own_visits") * F.col("success")
-    effects = campaigns.join(absorption(chances, dense_states), "state", "left").select(
+    effects = campaigns.join(absorption(chances), "state", "left").select(
         F.col("state").alias("campaign_id"),
         "customers",
         F.coalesce(ratio(journeys_won, wins), F.lit(0.0)).alias("removal_effect"),

@@ -1,6 +1,7 @@
 """Queries that SQL cannot state, against the most literal Python version of their definition."""
 
 import math
+import random
 from collections import Counter, defaultdict
 from datetime import timedelta
 from itertools import pairwise
@@ -60,12 +61,23 @@ def looping_touches(spark):
     return frame(spark, RAW_MARKETING, rows)
 
 
-def test_markov_chain_too_large_to_invert_gives_the_same_effects(spark, looping_touches):
-    openings = [product("2025-02-01", who, "account opened") for who in "AB"]
-    accounts = frame(spark, RAW_PRODUCTS, openings)
-    inverted = journeys.markov_attribution(looping_touches, accounts)
-    squared = journeys.markov_attribution(looping_touches, accounts, dense_states=1)
-    assert_rows(squared, tuples(inverted))
+def test_markov_effects_in_a_chain_of_hundreds_of_campaigns(spark):
+    chance = random.Random(0)
+    routes = [[f"K{chance.randrange(300)}" for _ in range(4)] for _ in range(500)]
+    touches = [
+        touch(f"2025-01-0{day}", str(who), "click", campaign)
+        for who, route in enumerate(routes)
+        for day, campaign in enumerate(route, start=1)
+    ]
+    openings = [product("2025-02-01", str(who), "account opened") for who in range(200)]
+    effects = journeys.markov_attribution(
+        frame(spark, RAW_MARKETING, touches), frame(spark, RAW_PRODUCTS, openings)
+    )
+    found = dict(tuples(effects.select("campaign_id", "removal_effect")))
+    paths = [[START, *route, WON if who < 200 else LOST] for who, route in enumerate(routes)]
+    assert found.keys() == set().union(*routes)
+    for name in list(found)[::10]:
+        assert found[name] == pytest.approx(1 - chance_to_win(paths, name) / 0.4, abs=1e-9)
 
 
 def test_markov_effects_are_zero_without_conversions(spark, looping_touches):

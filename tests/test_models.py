@@ -149,6 +149,37 @@ def test_few_distinct_points_each_get_a_cluster(spark, distinct_points):
     assert_rows(members.select("clicks", "cluster").distinct(), enumerate(range(distinct_points)))
 
 
+def test_rare_points_far_from_the_common_ones_get_their_own_clusters(spark):
+    """Six thousand points of two customers each lie close together, and five lone ones far off."""
+    number = F.col("id")
+    crowd = spark.range(12_000).withColumns(
+        {"impressions": 10**6 + number % 6000, "clicks": F.lit(0)}
+    )
+    lone = spark.range(1, 6).withColumns(
+        {"impressions": F.lit(0), "clicks": F.pow(100, number).cast("long")}
+    )
+    counts = crowd.union(lone).withColumns({"leads": F.lit(0), "product_families": F.lit(0)})
+    sizes = clusters.segment_customers(counts).clusters.select("customers")
+    assert_rows(sizes, [(12_000,), *[(1,)] * 5])
+
+
+def test_clustering_warns_if_it_has_not_converged(spark, monkeypatch):
+    monkeypatch.setattr(clusters, "_MAX_PASSES", 1)
+    counts = spark.range(500).withColumns(dict.fromkeys(clusters.COUNTS, F.col("id")))
+    with pytest.warns(UserWarning, match="not converged"):
+        clusters.segment_customers(counts)
+
+
+def test_forecast_learns_from_weeks_long_past(spark):
+    def forecast_total(days):
+        events = frame(spark, RAW_MARKETING, [touch(day, "A", "lead") for day in days])
+        predicted = forecast.daily_lead_forecast(events, date(2025, 3, 18))
+        return predicted.agg(F.sum("forecast_leads")).first()[0]
+
+    recent = ["2024-10-01", "2025-03-10", "2025-03-17"]
+    assert forecast_total(recent + ["2024-10-20"] * 50) > forecast_total(recent)
+
+
 def test_forecast_beats_repeating_last_week_and_ignores_the_future(spark, sample):
     events = RAW_MARKETING.read(spark, sample)
     daily = events.where("event_type = 'lead'").groupBy("channel", F.to_date("event_ts")).count()
@@ -207,6 +238,14 @@ def test_budget_model_recovers_planted_curves_and_favours_the_better_source(spar
     assert plan.proposed_spend.sum() == pytest.approx(plan.current_spend.sum())
     shifts = plan.proposed_spend / plan.current_spend
     assert (shifts["meta"], shifts["email"]) == pytest.approx((1.5, 0.5))
+    assert plan.proposed_low["meta"] > plan.current_spend["meta"] and not plan.at_grid_edge.any()
+
+    # Other outcomes in the test weeks raise the reported error and leave the chosen curve alone.
+    earlier = events[1].where(F.col("event_ts") < at("2025-01-01") + timedelta(days=172))
+    for row in records(budget.budget_response_model(events[0], earlier)):
+        before = plan.loc[row["source"]]
+        assert (row["carry_over"], row["half_point_spend"]) == (0.5, before.half_point_spend)
+        assert row["holdout_rmse"] > 100 * before.holdout_rmse
 
 
 def test_budget_proposal_keeps_the_total_and_never_loses_accounts(case):
