@@ -7,8 +7,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from leadtrail.session import store_interim
+
 _HASH_BITS = 64
 _BUCKET_BITS = 10
+_BAND_BITS = 10
 
 
 def league_table(rows: DataFrame, *order: Column | str) -> DataFrame:
@@ -55,13 +58,25 @@ def summarize_histogram(
 ) -> DataFrame:
     """One row per group with exact percentiles of ``value``, and any ``others`` aggregates.
 
-    ``histogram`` says in ``weight`` how often each value occurs, so the sort covers the distinct
-    values only. Percentile p is the value at position p/100 of the group's size, rounded up.
+    ``histogram`` says in ``weight`` how often each whole number occurs. Percentile p is the value
+    at position p/100 of the group's size, rounded up. Values are ordered in two levels: a group's
+    bands of 1,024 values by their totals, and apart from that the values within each band.
     """
+    bands = [*groups, "_band"]
+    band = F.shiftright(F.coalesce(value, F.lit(0)), _BAND_BITS)
+    banded = store_interim(histogram).withColumn("_band", band)
     group = Window.partitionBy(*groups)
-    counted = histogram.withColumns(
-        {"_so_far": F.sum(weight).over(group.orderBy(value)), "_size": F.sum(weight).over(group)}
+    offsets = (
+        banded.groupBy(*bands)
+        .agg(F.sum(weight).alias("_own"))
+        .select(
+            *bands,
+            F.sum("_own").over(group).alias("_size"),
+            (F.sum("_own").over(group.orderBy("_band")) - F.col("_own")).alias("_before"),
+        )
     )
+    within = F.sum(weight).over(Window.partitionBy(*bands).orderBy(value))
+    counted = banded.join(offsets, bands).withColumn("_so_far", F.col("_before") + within)
 
     def percentile(percent: int) -> Column:
         reached = (F.col(weight) > 0) & (F.col("_so_far") * 100 >= F.col("_size") * percent)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from leadtrail.functions.dates import time_slot
 from leadtrail.functions.frames import named
 from leadtrail.functions.skew import HotKeys
+from leadtrail.session import store_interim
 
 Condense = Callable[[DataFrame], DataFrame]
 
@@ -104,7 +105,8 @@ def along_timeline(
     whole = {name: look.over(keys, order) for name, look in looks.items()}
     if not hot:
         return rows.withColumns(whole)
-    sliced = _in_slices(rows.where(hot.matches()), keys, order, looks, condense)
+    crowded = rows.where(hot.matches()).transform(condense or (lambda same: same))
+    sliced = _in_slices(store_interim(crowded), keys, order, looks)
     ordinary = rows.where(~hot.matches() | F.isnull(hot.column))
     return ordinary.withColumns(whole).unionByName(sliced)
 
@@ -115,11 +117,7 @@ def drop_repeats(rows: DataFrame) -> DataFrame:
 
 
 def _in_slices(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    looks: Mapping[str, Look],
-    condense: Condense | None,
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], looks: Mapping[str, Look]
 ) -> DataFrame:
     # The slice leads because Spark sorts fastest on the first key, and the ids here are all alike.
     slice_keys = [_SLICE, *keys]
@@ -137,7 +135,7 @@ def _in_slices(
         name: look.combine(look.over(slice_keys, order), F.col("_outside")[name])
         for name, look in looks.items()
     }
-    sliced = (condense(rows) if condense else rows).withColumn(_SLICE, slice_number)
+    sliced = rows.withColumn(_SLICE, slice_number)
     return sliced.join(outside, slice_keys).withColumns(results).drop(_SLICE, "_outside")
 
 

@@ -32,7 +32,7 @@ def last_touch_attribution(marketing: DataFrame, products: DataFrame) -> DataFra
 
     Simultaneous touches go to the smallest campaign and channel, as first leads do.
     """
-    touches = marketing.where(is_type("click", "lead"))
+    touches = marketing.where(is_type("click", "lead")).drop("source", "device", "cost")
     age = micros_between("event_ts", ACCOUNT_OPENED.ts)
     candidate = F.when(age >= 0, F.struct(age.alias("age"), "campaign_id", "channel", "event_ts"))
     return (
@@ -99,7 +99,10 @@ def multi_touch_attribution(
     No touches are ever sorted: a count, two times and a weight per customer, campaign and channel
     are all that the three rules need.
     """
-    touches = lookup_join(marketing.where(is_type(*TOUCH_TYPES)), conversions(products))
+    events = marketing.where(is_type(*TOUCH_TYPES))
+    touches = lookup_join(
+        events.select("customer_id", "event_ts", "campaign_id", "channel"), conversions(products)
+    )
     halvings = micros_between("event_ts", ACCOUNT_OPENED.ts) / (half_life_hours * MICROS_PER_HOUR)
     # Weights are summed relative to their era, so that very old touches do not all become 0.
     era = F.floor(halvings / _HALVINGS_PER_ERA).alias("era")

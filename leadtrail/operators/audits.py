@@ -61,8 +61,9 @@ def ambiguous_first_touch(marketing: DataFrame) -> DataFrame:
     Their credit rests on the tie-break, not on the data.
     """
     instants = first_lead_times(marketing).withColumnRenamed("first_lead_ts", "event_ts")
+    events = marketing.select("customer_id", "event_ts", "campaign_id", "channel", "event_type")
     candidates = (
-        lookup_join(marketing, instants, "left_semi", on=["customer_id", "event_ts"])
+        lookup_join(events, instants, "left_semi", on=["customer_id", "event_ts"])
         .groupBy("customer_id", "event_ts", "campaign_id", "channel")
         .agg(F.bool_or(is_type("lead")).alias("is_lead"))
     )

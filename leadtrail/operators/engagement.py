@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadtrail.domain import is_type
-from leadtrail.functions.dates import MICROS_PER_MINUTE, micros_between, time_slot
+from leadtrail.functions.dates import MICROS_PER_MINUTE, micros_between, time_slot, utc_date
 from leadtrail.functions.measures import activity, ratio, total, totals
 from leadtrail.functions.skew import HotKeys, lookup_join, repeat_rows
 from leadtrail.functions.timeline import Previous, along_timeline
@@ -18,32 +18,42 @@ def marketing_sessions(marketing: DataFrame, gap_minutes: int = 30) -> DataFrame
     """One row per visit: a customer's events with no pause longer than ``gap_minutes``.
 
     Events in one slot of that length always share a visit, so they are summed up per slot and
-    campaign first. However many events an id has, its window is then bounded by the calendar.
+    campaign first. The visits of a hot id are built day by day, in many tasks. Those that meet at
+    midnight are then joined, from at most one row per slot.
     """
     slots = marketing.groupBy(
         "customer_id", time_slot("event_ts", gap_minutes * 60).alias("slot"), "campaign_id"
     ).agg(
-        F.min("event_ts").alias("first_ts"),
-        F.max("event_ts").alias("last_ts"),
+        F.min("event_ts").alias("session_start"),
+        F.max("event_ts").alias("session_end"),
         F.count("*").alias("events"),
         *activity(),
     )
-    in_time = Window.partitionBy("customer_id").orderBy("first_ts", "campaign_id")
-    last_seen = F.max("last_ts").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
-    paused = micros_between(last_seen, "first_ts") > gap_minutes * MICROS_PER_MINUTE
-    return (
-        slots.withColumn("after_pause", paused)
-        .withColumn("visit", F.count_if("after_pause").over(in_time))
-        .groupBy("customer_id", "visit")
-        .agg(
-            F.min("first_ts").alias("session_start"),
-            F.max("last_ts").alias("session_end"),
-            *totals(["events", "clicks", "leads"]),
-            F.count_distinct("campaign_id").alias("campaigns"),
-            *totals(["cost"]),
+
+    def visits(pieces: DataFrame, campaigns: Column, *also_by: str) -> DataFrame:
+        in_time = Window.partitionBy("customer_id", *also_by).orderBy("session_start")
+        last_seen = F.max("session_end").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+        paused = micros_between(last_seen, "session_start") > gap_minutes * MICROS_PER_MINUTE
+        return (
+            pieces.withColumn("after_pause", paused)
+            .withColumn("visit", F.count_if("after_pause").over(in_time))
+            .groupBy("customer_id", *also_by, "visit")
+            .agg(
+                F.min("session_start").alias("session_start"),
+                F.max("session_end").alias("session_end"),
+                *totals(["events", "clicks", "leads"]),
+                campaigns.alias("campaigns"),
+                *totals(["cost"]),
+            )
+            .drop(*also_by, "visit")
         )
-        .drop("visit")
-    )
+
+    hot = HotKeys.of(marketing)
+    is_hot = hot.matches().eqNullSafe(True)
+    by_day = slots.where(hot.matches()).withColumn("day", utc_date("session_start"))
+    parts = visits(by_day, F.collect_set("campaign_id"), "day")
+    joined = visits(parts, F.size(F.array_distinct(F.flatten(F.collect_set("campaigns")))))
+    return visits(slots.where(~is_hot), F.count_distinct("campaign_id")).unionByName(joined)
 
 
 def click_impression_match(marketing: DataFrame, look_back_minutes: int = 120) -> DataFrame:
@@ -126,7 +136,7 @@ def campaign_audience_overlap(marketing: DataFrame) -> DataFrame:
     """Exact shared customers and Jaccard index for each two campaigns whose audiences meet.
 
     Customers who saw the same set of campaigns are counted together, and only then is a set
-    expanded, so the expansion grows with the campaign catalogue and not with the customers.
+    expanded into its pairs. The number of distinct sets still grows with the customers, if slower.
     """
     campaigns = F.col("campaigns")
     combinations = cut_lineage(

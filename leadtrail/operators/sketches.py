@@ -16,7 +16,7 @@ from leadtrail.functions.keys import channel_id
 from leadtrail.functions.measures import totals
 from leadtrail.functions.skew import lookup_join
 from leadtrail.operators.customers import distinct_customers
-from leadtrail.session import cut_lineage
+from leadtrail.session import store_interim
 
 # 2^14 HyperLogLog registers: at most 16 KB per sketch and a standard error of 0.8%.
 HLL_LOG_REGISTERS = 14
@@ -81,20 +81,17 @@ def amount_quantiles(customers: DataFrame, products: DataFrame) -> DataFrame:
         & is_type("applied", "approved")
         & F.isnotnull("amount")
     )
-    amounts = cut_lineage(
-        lookup_join(credit, distinct_customers(customers)).select(*groups, "amount")
-    )
+    amounts = lookup_join(credit.drop("event_ts"), distinct_customers(customers))
     rough = F.col("amount").cast("double")
     estimates = amounts.groupBy(*groups).agg(
         F.percentile_approx(rough, list(QUANTILES.values()), _QUANTILE_ACCURACY).alias("estimates")
     )
     # The sketch holds doubles, which lose digits, so each estimate is traced back to its amount.
-    occurring = amounts.groupBy(*groups, "amount").agg(F.count("*").alias("amounts"))
     return (
-        occurring.join(cut_lineage(estimates), groups)
+        amounts.join(store_interim(estimates), groups)
         .groupBy(*groups)
         .agg(
-            *totals(["amounts"]),
+            F.count("*").alias("amounts"),
             *[
                 F.min(F.when(rough >= F.col("estimates")[index], F.col("amount"))).alias(name)
                 for index, name in enumerate(QUANTILES)

@@ -4,12 +4,14 @@ import random
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leadtrail.functions.graph import connected_components
-from leadtrail.functions.ranking import random_rank
+from leadtrail.functions.ranking import random_rank, summarize_histogram
 from leadtrail.functions.skew import HotKeys, repeat_rows
 from leadtrail.functions.timeline import Following, Previous, SumBefore, along_timeline
+from leadtrail.operators.engagement import marketing_sessions
 from leadtrail.sources.catalog import CUSTOMER_CHANGES, RAW_TABLES, read
 from tests.comparison import assert_rows, tuples
 
@@ -43,6 +45,19 @@ def largest_task_share(rows):
     return max(sizes) / sum(sizes)
 
 
+def largest_shuffle_partition(rows):
+    """The most rows that any one task receives, in any shuffle of the plan."""
+    nodes, largest = [rows._jdf.queryExecution().executedPlan()], 0
+    for node in nodes:
+        nodes += [node.children().apply(index) for index in range(node.children().size())]
+        if node.nodeName() == "Exchange":
+            spark, shuffled = rows.sparkSession, node.execute()
+            dealt = spark._jsparkSession.internalCreateDataFrame(shuffled, node.schema(), False)
+            sizes = DataFrame(dealt, spark).groupBy(F.spark_partition_id()).count()
+            largest = max(largest, sizes.agg(F.max("count")).first()[0])
+    return largest
+
+
 def test_only_frequent_keys_are_hot(events):
     assert list(HotKeys.of(events).pieces) == ["hot"]
     assert not HotKeys.of(events.where("customer_id != 'hot'"))
@@ -94,6 +109,22 @@ def test_sliced_timeline_equals_a_walk_through_the_rows(events):
     assert largest_task_share(sliced) < 0.1
 
 
+def test_visits_of_a_hot_id_are_built_by_many_tasks_even_from_sorted_input(events):
+    campaign = F.pmod(F.unix_seconds("event_ts"), F.lit(7)).cast("string")
+    details = {"campaign_id": campaign, "event_type": F.lit("click"), "cost": F.lit(1)}
+    touches = events.dropna(subset="event_ts").withColumns(details)
+    visits = marketing_sessions(touches.repartitionByRange(8, "customer_id").checkpoint())
+    assert_rows(visits.where("customer_id = 'hot'").select("events", "campaigns"), [(19_999, 7)])
+    assert largest_shuffle_partition(visits) < 0.1 * ROWS
+
+
+def test_percentiles_of_one_huge_group_are_found_by_many_tasks(fixed_spark):
+    histogram = fixed_spark.range(-ROWS, 3 * ROWS).selectExpr("id", "0 AS g", "2 AS n")
+    found = summarize_histogram(histogram, ["g"], "id", "n", {"a": 25, "b": 99, "c": 100})
+    assert_rows(found, [(0, -1, 177_599, 179_999)])
+    assert largest_shuffle_partition(found) < 0.1 * 4 * ROWS
+
+
 def test_many_copies_are_made_by_many_tasks(fixed_spark):
     counts = fixed_spark.sql("VALUES ('none', 0L), ('one', 1L), ('many', 2000001L) t(name, copies)")
     repeated = repeat_rows(counts, "copies")
