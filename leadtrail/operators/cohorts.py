@@ -1,6 +1,7 @@
 """Fair comparisons of conversion: at equal age, over time, and at an equal customer mix.
 
-Unlike the funnel fact, these count each listed customer once, however often the id repeats.
+Unlike the funnel fact, these count each listed customer once, however often the id repeats. A view
+chooses customers by their first lead. Their product events and the last observed day stay whole.
 """
 
 from __future__ import annotations
@@ -18,7 +19,8 @@ from leadtrail.functions.keys import channel_id
 from leadtrail.functions.measures import ratio, totals
 from leadtrail.functions.ranking import summarize_histogram
 from leadtrail.operators.customers import distinct_customers, only_listed
-from leadtrail.operators.funnel import conversions, first_lead_times, first_leads, stage_times
+from leadtrail.operators.funnel import conversions, first_leads, stage_times
+from leadtrail.operators.reports import EVERYTHING, View
 from leadtrail.session import cut_lineage
 
 HORIZON_DAYS = (7, 14, 30, 60, 90, 150)
@@ -39,12 +41,13 @@ def cohort_conversion_curve(
     marketing: DataFrame,
     products: DataFrame,
     horizons: Sequence[int] = HORIZON_DAYS,
+    view: View = EVERYTHING,
 ) -> DataFrame:
     """Per weekly lead cohort, the products gained within each horizon of the customer's lead.
 
     A row is ``complete`` once the whole cohort has been observed for the full horizon.
     """
-    leads = only_listed(first_lead_times(marketing), customers)
+    leads = only_listed(_leads_in(view, marketing), customers)
     waits = leads.join(stage_times(products, ACQUISITIONS), "customer_id", "left").select(
         week_start(utc_date("first_lead_ts")).alias("week_start"),
         *[days_between("first_lead_ts", stage.ts).alias(stage.name) for stage in ACQUISITIONS],
@@ -62,13 +65,15 @@ def cohort_conversion_curve(
     )
 
 
-def stage_durations(customers: DataFrame, marketing: DataFrame, products: DataFrame) -> DataFrame:
+def stage_durations(
+    customers: DataFrame, marketing: DataFrame, products: DataFrame, view: View = EVERYTHING
+) -> DataFrame:
     """Mean, median and 90th percentile of the calendar days that each of ``TIMED_STEPS`` takes.
 
     Steps taken in reverse are counted apart and enter none of the three.
     """
     times = only_listed(stage_times(products), customers).join(
-        first_lead_times(marketing), "customer_id", "left"
+        _leads_in(view, marketing), "customer_id", "left" if view == EVERYTHING else "inner"
     )
     durations = times.select(
         to_rows({"step": step, "days": days_between(*ends)} for step, ends in TIMED_STEPS.items())
@@ -91,7 +96,7 @@ def stage_durations(customers: DataFrame, marketing: DataFrame, products: DataFr
 
 
 def time_to_account_survival(
-    customers: DataFrame, marketing: DataFrame, products: DataFrame
+    customers: DataFrame, marketing: DataFrame, products: DataFrame, view: View = EVERYTHING
 ) -> DataFrame:
     """Per channel, the Kaplan-Meier share of leads still without an account after each day.
 
@@ -101,7 +106,7 @@ def time_to_account_survival(
     opened = F.col(ACCOUNT_OPENED.ts)
     end = F.coalesce(utc_date(opened), last_event_date(marketing, products))
     exits = (
-        only_listed(first_leads(marketing), customers)
+        only_listed(_leads_in(view, marketing), customers)
         .join(conversions(products), "customer_id", "left")
         .withColumn("days", F.datediff(end, utc_date("first_lead_ts")).cast("long"))
         .where(opened.isNull() | (days_between("first_lead_ts", opened) >= 0))
@@ -121,6 +126,7 @@ def mix_adjusted_channel_rates(
     products: DataFrame,
     traits: Sequence[str] = CUSTOMER_TRAITS,
     sweeps: int = 20,
+    view: View = EVERYTHING,
 ) -> DataFrame:
     """Each channel's lead-to-account rate after raking its leads to the overall customer mix.
 
@@ -130,7 +136,7 @@ def mix_adjusted_channel_rates(
     size, which falls as the weights grow uneven.
     """
     cells = (
-        first_leads(marketing)
+        _leads_in(view, marketing)
         .join(distinct_customers(customers), "customer_id")
         .join(conversions(products), "customer_id", "left")
         .groupBy("channel", *traits)
@@ -155,3 +161,7 @@ def mix_adjusted_channel_rates(
         ratio(F.sum(weight * F.col("accounts")), mass).alias("adjusted_rate"),
         ratio(mass * mass, F.sum(weight * weight * F.col("leads"))).alias("effective_leads"),
     )
+
+
+def _leads_in(view: View, marketing: DataFrame) -> DataFrame:
+    return view.events(first_leads(marketing), "first_lead_ts")

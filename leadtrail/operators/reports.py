@@ -21,6 +21,7 @@ from leadtrail.domain import (
     RATES,
     Rate,
 )
+from leadtrail.functions.dates import utc_date
 from leadtrail.functions.frames import aggregate_levels, constant_rows, stack, to_rows
 from leadtrail.functions.keys import CHANNEL_PREFIX, date_id_of
 from leadtrail.functions.measures import ratio, total, totals
@@ -61,6 +62,26 @@ class View:
             rows = rows.where(F.col("date_id") <= date_id_of(self.last_day))
         return rows
 
+    def events(self, rows: DataFrame, time: str = "event_ts") -> DataFrame:
+        """The matching rows of a table with campaign_id, channel and the timestamp ``time``."""
+        if self.campaigns is not None:
+            rows = rows.where(F.col("campaign_id").isin(list(self.campaigns)))
+        if self.channels is not None:
+            rows = rows.where(F.col("channel").isin(list(self.channels)))
+        return self.days(rows, utc_date(time))
+
+    def days(self, rows: DataFrame, day: Column) -> DataFrame:
+        """The rows whose ``day`` lies in the view's range."""
+        if self.first_day is not None:
+            rows = rows.where(day >= self.first_day)
+        if self.last_day is not None:
+            rows = rows.where(day <= self.last_day)
+        return rows
+
+    def at_any_time(self) -> View:
+        """The same campaigns and channels over all history, for figures that look back."""
+        return View(self.campaigns, self.channels)
+
 
 EVERYTHING = View()
 

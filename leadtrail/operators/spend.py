@@ -51,17 +51,17 @@ def campaign_cost_efficiency(
     )
 
 
-def weekly_campaign_trend(daily: DataFrame) -> DataFrame:
+def weekly_campaign_trend(daily: DataFrame, view: View = EVERYTHING) -> DataFrame:
     """Each campaign's weeks, from Sunday, with lead growth, a four-week total and spend to date.
 
     Comparisons follow the calendar: a week without events has no row and counts as no leads.
+    A view's days choose weeks by their start, and the figures still look back over all history.
     """
-    weekly = daily.groupBy("campaign_id", week_start(date_of("date_id")).alias("week_start")).agg(
-        *totals(ACTIVITY)
-    )
+    week = week_start(date_of("date_id")).alias("week_start")
+    weekly = view.at_any_time().apply(daily).groupBy("campaign_id", week).agg(*totals(ACTIVITY))
     by_day = Window.partitionBy("campaign_id").orderBy(F.unix_date("week_start"))
     previous = F.coalesce(F.sum("leads").over(by_day.rangeBetween(-7, -7)), F.lit(0))
-    return weekly.withColumns(
+    trend = weekly.withColumns(
         {
             "previous_leads": previous,
             "lead_growth": ratio(F.col("leads") - previous, previous),
@@ -69,15 +69,21 @@ def weekly_campaign_trend(daily: DataFrame) -> DataFrame:
             "cost_to_date": F.sum("cost").over(by_day),
         }
     )
+    return view.days(trend, F.col("week_start"))
 
 
 def campaign_spend_anomalies(
-    daily: DataFrame, look_back_days: int = 28, min_days: int = 7, factor: int = 3
+    daily: DataFrame,
+    look_back_days: int = 28,
+    min_days: int = 7,
+    factor: int = 3,
+    view: View = EVERYTHING,
 ) -> DataFrame:
     """Flag days on which a campaign spent over ``factor`` times its recent median.
 
     The median, the lower one for an even count, covers the days with events among the
-    ``look_back_days`` before. Unlike a mean it is not raised by an earlier spike.
+    ``look_back_days`` before, even if the view hides them. Unlike a mean it is not raised by an
+    earlier spike.
     """
     recent = (
         Window.partitionBy("campaign_id")
@@ -88,8 +94,10 @@ def campaign_spend_anomalies(
     median = F.get("recent_costs", F.floor((days - 1) / 2).cast("int"))
     baseline = F.col("baseline_cost")
     exceeded = (baseline > 0) & (F.col("cost") > _times(baseline, factor))
-    return (
-        daily.groupBy("campaign_id", date_of("date_id").alias("event_date"))
+    flagged = (
+        view.at_any_time()
+        .apply(daily)
+        .groupBy("campaign_id", date_of("date_id").alias("event_date"))
         .agg(*totals(["cost"]))
         .withColumn("recent_costs", F.sort_array(F.collect_list("cost").over(recent)))
         .withColumn("baseline_days", days.cast("long"))
@@ -97,12 +105,16 @@ def campaign_spend_anomalies(
         .withColumn("is_anomaly", F.coalesce(exceeded, F.lit(False)))
         .drop("recent_costs")
     )
+    return view.days(flagged, F.col("event_date"))
 
 
 def credit_volume_by_campaign(
-    customers: DataFrame, marketing: DataFrame, products: DataFrame
+    customers: DataFrame, marketing: DataFrame, products: DataFrame, view: View = EVERYTHING
 ) -> DataFrame:
-    """Approved loan and mortgage volume per first-lead campaign, against the campaign's cost."""
+    """Approved loan and mortgage volume per first-lead campaign, against the campaign's cost.
+
+    A view chooses borrowers by their first lead, and campaigns and cost by the events inside it.
+    """
     family, amount = F.col("product_family"), F.col("amount")
     amounts = {f"{name}_amount": F.when(family == name, amount) for name in CREDIT_FAMILIES}
     borrowers = (
@@ -110,10 +122,11 @@ def credit_volume_by_campaign(
         .groupBy("customer_id")
         .agg(F.lit(1).alias("borrowers"), *[total(x).alias(name) for name, x in amounts.items()])
     )
-    credited = only_listed(borrowers, customers).join(first_leads(marketing), "customer_id")
+    leads = view.events(first_leads(marketing), "first_lead_ts")
+    credited = only_listed(borrowers, customers).join(leads, "customer_id")
     volume = sum(F.col(name).cast("double") for name in amounts)
     return (
-        stack([marketing.groupBy("campaign_id").agg(*totals(["cost"])), credited])
+        stack([view.events(marketing).groupBy("campaign_id").agg(*totals(["cost"])), credited])
         .groupBy("campaign_id")
         .agg(*totals(["cost", "borrowers", *amounts]))
         .withColumn("amount_per_cost", F.when(F.col("cost") > 0, ratio(volume, "cost")))

@@ -5,27 +5,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from leadtrail.operators import cohorts, products, targeting
+from leadtrail.operators.reports import EVERYTHING, View
 from leadtrail.sources.catalog import RAW_CUSTOMERS, RAW_PRODUCTS, read_raw
 
 
-def cohort_conversion_curve(spark: SparkSession, data: str) -> DataFrame:
+def cohort_conversion_curve(spark: SparkSession, data: str, view: View = EVERYTHING) -> DataFrame:
     """Weekly lead cohorts compared at equal age."""
-    return cohorts.cohort_conversion_curve(*read_raw(spark, data))
+    return cohorts.cohort_conversion_curve(*read_raw(spark, data), view=view)
 
 
-def stage_durations(spark: SparkSession, data: str) -> DataFrame:
+def stage_durations(spark: SparkSession, data: str, view: View = EVERYTHING) -> DataFrame:
     """How many days customers take between funnel stages."""
-    return cohorts.stage_durations(*read_raw(spark, data))
+    return cohorts.stage_durations(*read_raw(spark, data), view=view)
 
 
-def time_to_account_survival(spark: SparkSession, data: str) -> DataFrame:
+def time_to_account_survival(spark: SparkSession, data: str, view: View = EVERYTHING) -> DataFrame:
     """Per channel, the share of leads still without an account after each day."""
-    return cohorts.time_to_account_survival(*read_raw(spark, data))
+    return cohorts.time_to_account_survival(*read_raw(spark, data), view=view)
 
 
-def mix_adjusted_channel_rates(spark: SparkSession, data: str) -> DataFrame:
+def mix_adjusted_channel_rates(
+    spark: SparkSession, data: str, view: View = EVERYTHING
+) -> DataFrame:
     """Which channel converts best once all channels have the same customer mix."""
-    return cohorts.mix_adjusted_channel_rates(*read_raw(spark, data))
+    return cohorts.mix_adjusted_channel_rates(*read_raw(spark, data), view=view)
 
 
 def application_outcomes(spark: SparkSession, data: str) -> DataFrame:
