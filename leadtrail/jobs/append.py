@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,22 +49,21 @@ def append_new_events(spark: SparkSession, feed_root: str, raw_root: str, until:
 
     No event is too late: it is added to its own day, and no existing file is rewritten.
     """
+    concurrently(
+        spark, [partial(_append, spark, *fed, feed_root, raw_root, until) for fed in FED_TABLES]
+    )
 
-    def append(table: EventTable, feed: Table) -> None:
-        ledger = Ledger(spark, table.path(raw_root))
-
-        def apply(load: Load) -> None:
-            with ledger.new_records(load, feed, feed_root) as records:
-                table.append(records, raw_root, load_id("feed", load.number))
 
-        ledger.advance(until, apply)
+def append_load(spark: SparkSession, feed_root: str, raw_root: str, load: Load) -> list[DataFrame]:
+    """Append exactly this load, and return its marketing and its product events as stored."""
 
-    concurrently(spark, [partial(append, table, feed) for table, feed in FED_TABLES])
+    def append(table: EventTable, feed: Table) -> None:
+        def is_behind() -> bool:
+            return Ledger(spark, table.path(raw_root)).last_load().number < load.number
 
+        _append(spark, table, feed, feed_root, raw_root, load.until, is_behind)
 
-def append_load(spark: SparkSession, feed_root: str, raw_root: str, load: Load) -> list[DataFrame]:
-    """Append exactly this load, and return its marketing and its product events as stored."""
-    append_new_events(spark, feed_root, raw_root, load.until)
+    concurrently(spark, [partial(append, *fed) for fed in FED_TABLES])
     for table, _ in FED_TABLES:
         if Ledger(spark, table.path(raw_root)).last_load() != load:
             raise ValueError(f"{table.path(raw_root)} was also appended to by another job")
@@ -76,6 +76,12 @@ def has_appended(spark: SparkSession, raw_root: str) -> bool:
     return any(Ledger(spark, table.path(raw_root)).has_loads() for table, _ in FED_TABLES)
 
 
+def has_stragglers(spark: SparkSession, feed_root: str, raw_root: str) -> bool:
+    """Whether either feed has records at its table's watermark that were not appended."""
+    ledgers = ((Ledger(spark, table.path(raw_root)), feed) for table, feed in FED_TABLES)
+    return any(ledger.has_stragglers(feed_root, feed) for ledger, feed in ledgers)
+
+
 def describe_growth(spark: SparkSession, raw_root: str) -> DataFrame:
     """Per event table and day, the rows it started with, the rows appended and their money."""
     is_initial = F.col("load_id") == INITIAL_LOAD
@@ -90,3 +96,18 @@ def describe_growth(spark: SparkSession, raw_root: str) -> DataFrame:
         )
 
     return stack(concurrently(spark, [partial(describe, table) for table, _ in FED_TABLES]))
+
+
+def _append(
+    spark: SparkSession,
+    table: EventTable,
+    feed: Table,
+    feed_root: str,
+    raw_root: str,
+    until: Watermark,
+    is_due: Callable[[], bool] | None = None,
+) -> None:
+    def apply(load: int, records: DataFrame) -> None:
+        table.append(records, raw_root, load_id("feed", load))
+
+    Ledger(spark, table.path(raw_root)).catch_up(feed_root, [feed], until, apply, is_due)

@@ -14,7 +14,7 @@ from leadtrail.operators.customers import is_delete, last_changes
 from leadtrail.session import concurrently, measured
 from leadtrail.sources import catalog
 from leadtrail.sources.catalog import DIM_CUSTOMER, LONG, TEXT, TIME, Raw
-from leadtrail.sources.ledger import Ledger, Load, Watermark
+from leadtrail.sources.ledger import Ledger, Watermark
 from leadtrail.sources.tables import Table
 from leadtrail.sources.upserts import UpsertTable
 
@@ -41,11 +41,10 @@ def merge_dimensions(spark: SparkSession, feed_root: str, mart_root: str, until:
     # Kept inside one of the dimensions, the watermark starts afresh whenever they are rebuilt.
     ledger = Ledger(spark, catalog.DIM_DATE.path(mart_root))
 
-    def apply(load: Load) -> None:
-        with ledger.new_events(load, feed_root) as events:
-            insert_members(spark, Raw(load.changes(spark, feed_root), *events), mart_root)
+    def apply(load: int, marketing: DataFrame, products: DataFrame, changes: DataFrame) -> None:
+        insert_members(spark, Raw(changes, marketing, products), mart_root)
 
-    ledger.advance(until, apply)
+    ledger.catch_up(feed_root, catalog.FEEDS, until, apply)
 
 
 def insert_members(spark: SparkSession, news: Raw, mart_root: str) -> None:
@@ -83,18 +82,19 @@ class CustomerDimension:
     )
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self._spark = spark
-        self.table = UpsertTable(spark, root, self._STORED, ["customer_id"], keys_repeat=True)
+        key = ["customer_id"]
+        self.table = UpsertTable(spark, root, self._STORED, key, keys_repeat=True, bucketed=True)
         self.ledger = Ledger(spark, self.table.path)
 
     def start_from(self, customers: DataFrame) -> None:
         """Store the customer list, unless the dimension exists already."""
         if not self.table.exists():
-            self.table.create(stack([customers, self._STORED.empty(self._spark)]))
+            self.table.create(stack([customers, self._STORED.empty(customers.sparkSession)]))
 
     def catch_up(self, feed_root: str, until: Watermark) -> None:
-        """Merge the change log from the stored watermark up to ``until``."""
-        self.ledger.advance(until, lambda load: self.merge(load.changes(self._spark, feed_root)))
+        """Merge the changes up to ``until`` that have not been applied yet."""
+        feeds = [catalog.CUSTOMER_CHANGES]
+        self.ledger.catch_up(feed_root, feeds, until, lambda _, changes: self.merge(changes))
 
     def merge(self, changes: DataFrame) -> None:
         """Apply a load of inserts, updates and deletes, all of it or none."""
@@ -108,7 +108,15 @@ class CustomerDimension:
 
     def read(self) -> DataFrame:
         """The dimension's current rows."""
-        return self.table.read().where(F.isnull("op") | ~is_delete()).select(*DIM_CUSTOMER.columns)
+        return _living(self.table.read())
+
+    def publish(self, mart_root: str) -> None:
+        """Bring the mart's plain copy of the dimension up to date."""
+        self.table.publish(DIM_CUSTOMER, mart_root, _living)
+
+
+def _living(stored: DataFrame) -> DataFrame:
+    return stored.where(F.isnull("op") | ~is_delete()).select(*DIM_CUSTOMER.columns)
 
 
 def _members_seen(raw: Raw) -> list[tuple[Table, DataFrame]]:

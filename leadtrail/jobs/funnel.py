@@ -12,8 +12,16 @@ from leadtrail.functions.skew import repeat_rows
 from leadtrail.operators import progress
 from leadtrail.operators.progress import PROGRESS
 from leadtrail.session import cached, concurrently, measured
-from leadtrail.sources.catalog import FUNNEL_KPIS_DAILY, LONG, TEXT, Raw, optional
-from leadtrail.sources.ledger import Ledger, Load, Watermark
+from leadtrail.sources.catalog import (
+    FACT_FUNNEL_CUSTOMER,
+    FEEDS,
+    FUNNEL_KPIS_DAILY,
+    LONG,
+    TEXT,
+    Raw,
+    optional,
+)
+from leadtrail.sources.ledger import Ledger, Watermark
 from leadtrail.sources.tables import Table
 from leadtrail.sources.upserts import UpsertTable
 
@@ -23,7 +31,7 @@ class Funnel:
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self._spark = spark
-        self.customers = UpsertTable(spark, root, PROGRESS, key=["customer_id"])
+        self.customers = UpsertTable(spark, root, PROGRESS, key=["customer_id"], bucketed=True)
         self.ledger = Ledger(spark, self.customers.path)
 
     def start_from(self, raw: Raw) -> None:
@@ -39,12 +47,10 @@ class Funnel:
     def catch_up(self, feed_root: str, until: Watermark) -> None:
         """Merge the events and customer changes from the stored watermarks up to ``until``."""
 
-        def apply(load: Load) -> None:
-            changes = load.changes(self._spark, feed_root)
-            with self.ledger.new_events(load, feed_root) as events:
-                self.merge(load.number, progress.from_feeds(changes, *events))
+        def apply(load: int, marketing: DataFrame, products: DataFrame, changes: DataFrame) -> None:
+            self.merge(load, progress.from_feeds(changes, marketing, products))
 
-        self.ledger.advance(until, apply)
+        self.ledger.catch_up(feed_root, FEEDS, until, apply)
 
     def merge(self, load: int, pieces: DataFrame) -> None:
         """Apply pieces of progress as the load of that number."""
@@ -53,8 +59,11 @@ class Funnel:
 
     def read(self) -> DataFrame:
         """The fact's current rows: one per row of the customer list as it now stands."""
-        fact = progress.as_fact(self.customers.read(), progress.fact_rows().alias("copies"))
-        return repeat_rows(fact, "copies")
+        return _fact(self.customers.read())
+
+    def publish(self, mart_root: str) -> None:
+        """Bring the mart's plain copy of the fact up to date."""
+        self.customers.publish(FACT_FUNNEL_CUSTOMER, mart_root, _fact)
 
     def _store(self, load: int, advanced: DataFrame) -> None:
         self.customers.write(load, advanced)
@@ -107,3 +116,7 @@ class FunnelWithCohorts(Funnel):
                 lambda: self.log.write(load, entries),
             ]
             concurrently(self._spark, writes)
+
+
+def _fact(customers: DataFrame) -> DataFrame:
+    return repeat_rows(progress.as_fact(customers, progress.fact_rows().alias("copies")), "copies")

@@ -10,6 +10,7 @@ from leadtrail.session import cached, cut_lineage
 from leadtrail.sources.deliveries import (
     DELIVERIES,
     Delivery,
+    LineReader,
     accepted,
     read_lines,
     rejected,
@@ -26,14 +27,19 @@ class RejectedLinesError(ValueError):
 
 
 def load_delivery(
-    spark: SparkSession, delivery: Delivery, files: str, raw_root: str, strict: bool = False
+    spark: SparkSession,
+    delivery: Delivery,
+    files: str,
+    raw_root: str,
+    strict: bool = False,
+    read: LineReader = read_lines,
 ) -> None:
     """Replace a RAW table with the sound lines of the CSV ``files``: a file, folder or pattern.
 
     The other lines replace the table's quarantine. If there are any, a ``strict`` load raises
     :class:`RejectedLinesError` and keeps the old table.
     """
-    with cached(screen_lines(read_lines(spark, files), delivery.table)) as screened:
+    with cached(screen_lines(read(spark, files, delivery.table), delivery.table)) as screened:
         quarantined = delivery.quarantine.replace(rejected(screened), raw_root)
         if strict and not quarantined.isEmpty():
             raise RejectedLinesError(

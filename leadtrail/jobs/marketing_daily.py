@@ -22,7 +22,7 @@ from leadtrail.sources.catalog import (
     optional,
 )
 from leadtrail.sources.feeds import with_feed
-from leadtrail.sources.ledger import Ledger, Load, Watermark
+from leadtrail.sources.ledger import Ledger, Watermark
 from leadtrail.sources.tables import Table
 from leadtrail.sources.upserts import UpsertTable
 
@@ -50,27 +50,15 @@ class MarketingDaily:
 
     def catch_up(self, feed_root: str, until: Watermark) -> None:
         """Merge what the feed delivered since the watermark. Late events correct old days."""
-
-        def apply(load: Load) -> None:
-            with self.ledger.new_records(load, MARKETING_FEED, feed_root) as events:
-                self.merge(load.number, events)
-
-        self.ledger.advance(until, apply)
+        self.ledger.catch_up(feed_root, [MARKETING_FEED], until, self.merge)
 
     def merge(self, load: int, events: DataFrame) -> None:
         """Add new marketing events as the load of that number."""
-        additions = fact_marketing_daily(events).withColumn("affected", F.lit(True))
         was_built = F.bool_or(F.col("status") != "inserted")
-        merged = (
-            stack([self.table.read(before=load), additions])
-            .groupBy(*MARKETING_GRAIN)
-            .agg(
-                *totals(ACTIVITY),
-                F.when(was_built, "updated").otherwise("inserted").alias("status"),
-                F.bool_or("affected").alias("affected"),
-            )
-        )
-        self.table.write(load, merged.where("affected"))
+        status = F.when(was_built, "updated").otherwise("inserted").alias("status")
+        additions = fact_marketing_daily(events)
+        both = stack([self.table.read(before=load, only=additions), additions])
+        self.table.write(load, both.groupBy(*MARKETING_GRAIN).agg(*totals(ACTIVITY), status))
 
     def read(self) -> DataFrame:
         """The fact's current rows."""

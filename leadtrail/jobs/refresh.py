@@ -6,7 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadtrail.jobs.append import append_load, has_appended
+from leadtrail.jobs.append import append_load, has_appended, has_stragglers
 from leadtrail.jobs.dimensions import CustomerDimension, build_dimensions, insert_members
 from leadtrail.jobs.funnel import FunnelWithCohorts
 from leadtrail.jobs.load import load_delivery
@@ -18,7 +18,7 @@ from leadtrail.operators.spend import campaign_ranking
 from leadtrail.session import concurrently
 from leadtrail.sources import catalog
 from leadtrail.sources.catalog import FACT_MARKETING_DAILY, FUNNEL_KPIS_DAILY, Raw
-from leadtrail.sources.deliveries import DELIVERIES, Delivery
+from leadtrail.sources.deliveries import DELIVERIES, Delivery, LineReader, read_lines
 from leadtrail.sources.files import child, literal_path
 from leadtrail.sources.ledger import Ledger, Load, Watermark, end_of
 
@@ -30,6 +30,7 @@ def full_refresh(
     mart_root: str,
     evidence_root: str,
     strict: bool = False,
+    read: LineReader = read_lines,
 ) -> DataFrame:
     """Load the deliveries, rebuild and check the mart, refresh the dashboard, rank campaigns.
 
@@ -41,7 +42,7 @@ def full_refresh(
 
     def load(delivery: Delivery) -> None:
         files = child(literal_path(delivery_folder), f"{delivery.table.name}*")
-        load_delivery(spark, delivery, files, raw_root, strict)
+        load_delivery(spark, delivery, files, raw_root, strict, read)
 
     concurrently(spark, [partial(load, delivery) for delivery in DELIVERIES])
     build_mart(spark, raw_root, mart_root)
@@ -63,8 +64,9 @@ def incremental_refresh(
     """Apply the feeds, up to ``until`` or to their end, to RAW, the mart and the dashboard.
 
     The first run builds updatable tables under ``state_root`` from RAW. Later runs read no RAW
-    history: they merge the new records into those tables and publish them as the mart. After a
-    :func:`full_refresh`, start again with a new ``state_root``.
+    history: they merge the new records into those tables and publish what changed to the mart. A
+    run that finds nothing new writes nothing. After a :func:`full_refresh`, start again with a new
+    ``state_root``.
     """
     mart, ledger = _UpdatableMart(spark, state_root, mart_root), Ledger(spark, state_root)
     if not ledger.has_loads():
@@ -75,11 +77,17 @@ def incremental_refresh(
         raise ValueError(f"{raw_root} was replaced after {state_root} was built from it")
 
     def apply(load: Load) -> None:
-        changes = load.changes(spark, feed_root)
-        mart.merge(load.number, Raw(changes, *append_load(spark, feed_root, raw_root, load)))
+        with ledger.new_rows(load, catalog.CUSTOMER_CHANGES, feed_root) as changes:
+            mart.merge(load.number, Raw(changes, *append_load(spark, feed_root, raw_root, load)))
+        mart.publish()
 
-    ledger.advance(until or end_of(*catalog.read(spark, feed_root, *catalog.FEEDS)), apply)
-    mart.publish()
+    def is_due() -> bool:
+        late_changes = ledger.has_stragglers(feed_root, catalog.CUSTOMER_CHANGES)
+        return late_changes or has_stragglers(spark, feed_root, raw_root)
+
+    ledger.advance(until or end_of(*catalog.read(spark, feed_root, *catalog.FEEDS)), apply, is_due)
+    if not ledger.has_loads():
+        mart.publish()
 
 
 class _UpdatableMart:
@@ -112,12 +120,11 @@ class _UpdatableMart:
         concurrently(self._spark, merges)
 
     def publish(self) -> None:
-        contents = (
-            (catalog.DIM_CUSTOMER, self._customers.read()),
-            (catalog.FACT_FUNNEL_CUSTOMER, self._funnel.read()),
-            (FACT_MARKETING_DAILY, self._daily.read()),
-            (FUNNEL_KPIS_DAILY, self._funnel.read_kpis()),
-        )
-        writes = [partial(table.write, rows, self._mart_root) for table, rows in contents]
+        writes = [
+            partial(self._customers.publish, self._mart_root),
+            partial(self._funnel.publish, self._mart_root),
+            partial(FACT_MARKETING_DAILY.write, self._daily.read(), self._mart_root),
+            partial(FUNNEL_KPIS_DAILY.write, self._funnel.read_kpis(), self._mart_root),
+        ]
         concurrently(self._spark, writes)
         refresh_dashboard(self._spark, self._mart_root)

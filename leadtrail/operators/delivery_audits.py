@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,14 +11,7 @@ from leadtrail.functions.frames import stack
 from leadtrail.functions.measures import totals
 from leadtrail.functions.skew import lookup_join
 from leadtrail.session import cut_lineage
-from leadtrail.sources.deliveries import (
-    FAULTS,
-    Delivery,
-    is_blank,
-    is_header,
-    parse_lines,
-    without_carriage_return,
-)
+from leadtrail.sources.deliveries import FAULTS, Delivery, is_blank, is_header, parse_lines
 
 _FAULT_DETAILS = ("line_no", "fault", "line_text")
 
@@ -54,23 +47,24 @@ def delivery_verdicts(findings: DataFrame) -> DataFrame:
     )
 
 
-def duplicate_deliveries(archives: Mapping[str, DataFrame]) -> DataFrame:
-    """Files with the same data lines, in the same order, as an ``original_file`` of their feed.
+def duplicate_deliveries(archives: Iterable[tuple[Delivery, DataFrame]]) -> DataFrame:
+    """Files that would load the same rows, in any order, as an ``original_file`` of their feed.
 
-    Loading does not notice a file that is sent again under a new name, so these rows count twice.
-    Files are compared by a 120-bit fingerprint, and the smallest name is taken as the original.
+    Loading does not notice a file that is sent again under a new name, so its ``data_lines`` count
+    twice. Only lines that load are compared, by a 120-bit fingerprint of their values; blank lines,
+    faults and quoting make no difference. The smallest name is taken as the original.
     """
-    lines = stack(rows.withColumn("feed", F.lit(feed)) for feed, rows in archives.items())
-    digest = F.md5(F.concat_ws(":", "line_no", without_carriage_return("line_text")))
-    halves = [F.conv(F.substring("digest", start, 15), 16, 10).cast("long") for start in (1, 16)]
+    halves = [F.conv(F.substring("digest", start, 15), 16, 10) for start in (1, 16)]
+    sums = [F.sum(half.cast("decimal(20,0)")) for half in halves]
     files = cut_lineage(
-        lines.where((F.col("line_no") > 1) & ~is_blank("line_text"))
-        .withColumn("digest", digest)
+        stack(_loadable_digests(*archive) for archive in archives)
         .groupBy("feed", "file_name")
         .agg(
-            F.concat_ws(":", "feed", *map(F.bit_xor, halves)).alias("fingerprint"),
-            F.count("*").alias("data_lines"),
+            F.concat_ws(":", "feed", *sums).alias("fingerprint"),
+            F.count("digest").alias("data_lines"),
+            F.bool_or("right_header").alias("headed"),
         )
+        .where(F.col("headed") & (F.col("data_lines") > 0))
     )
     originals = files.groupBy("fingerprint").agg(F.min("file_name").alias("original_file"))
     return (
@@ -78,3 +72,13 @@ def duplicate_deliveries(archives: Mapping[str, DataFrame]) -> DataFrame:
         .where(F.col("file_name") != F.col("original_file"))
         .select("feed", "file_name", "original_file", "data_lines")
     )
+
+
+def _loadable_digests(delivery: Delivery, archive: DataFrame) -> DataFrame:
+    is_sound = (F.col("line_no") > 1) & F.isnull("fault")
+    return parse_lines(archive, delivery.table).select(
+        F.lit(delivery.feed).alias("feed"),
+        "file_name",
+        F.when(is_sound, F.md5(F.to_json("record"))).alias("digest"),
+        ((F.col("line_no") == 1) & is_header("line_text", delivery.table)).alias("right_header"),
+    )

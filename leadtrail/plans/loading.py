@@ -10,7 +10,7 @@ from leadtrail.jobs import export, load, mart, refresh
 from leadtrail.operators import delivery_audits
 from leadtrail.session import concurrently, work_folder
 from leadtrail.sources import deliveries
-from leadtrail.sources.archives import restore_files
+from leadtrail.sources.archives import read_bundles, restore_bundles
 from leadtrail.sources.catalog import (
     RAW_CUSTOMERS,
     RAW_MARKETING,
@@ -64,8 +64,8 @@ def csv_delivery_audit(spark: SparkSession, data: str, target: str | None = None
 
 
 def duplicate_deliveries(spark: SparkSession, data: str) -> DataFrame:
-    """Archived CSV files that merely repeat another under a new name."""
-    archives = {each.feed: each.archive.read(spark, data) for each in deliveries.DELIVERIES}
+    """Archived CSV files that would load the same rows as another of their feed."""
+    archives = [(each, each.archive.read(spark, data)) for each in deliveries.DELIVERIES]
     return delivery_audits.duplicate_deliveries(archives)
 
 
@@ -74,7 +74,7 @@ def csv_to_campaign_ranking(spark: SparkSession, data: str, target: str | None =
     target, folder = target or work_folder(spark), work_folder(spark)
     concurrently(spark, [partial(_restore, spark, d, data, folder) for d in deliveries.DELIVERIES])
     areas = [child(target, area) for area in ("raw", "mart", "quality")]
-    return refresh.full_refresh(spark, folder, *areas)
+    return refresh.full_refresh(spark, folder, *areas, read=read_bundles)
 
 
 def export_raw_csv(spark: SparkSession, data: str, target: str | None = None) -> DataFrame:
@@ -95,11 +95,11 @@ def export_mart_csv(spark: SparkSession, data: str, target: str | None = None) -
 def _load(spark: SparkSession, delivery: Delivery, data: str, raw_root: str | None) -> str:
     raw_root = raw_root or work_folder(spark)
     files = _restore(spark, delivery, data, work_folder(spark))
-    load.load_delivery(spark, delivery, files, raw_root)
+    load.load_delivery(spark, delivery, files, raw_root, read=read_bundles)
     return raw_root
 
 
 def _restore(spark: SparkSession, delivery: Delivery, data: str, folder: str) -> str:
     files = child(folder, delivery.table.name)
-    restore_files(spark, delivery, data, files)
+    restore_bundles(spark, delivery, data, files)
     return files

@@ -1,4 +1,7 @@
-"""The streaming jobs, fed with the stored tables in several batches. Each returns its end state."""
+"""The streaming jobs, fed with the stored tables in several batches. Each returns its end state.
+
+Running one again with the same ``target`` resumes it, and applies nothing twice.
+"""
 
 from __future__ import annotations
 
@@ -7,6 +10,7 @@ from pyspark.sql import functions as F
 
 from leadtrail.functions.measures import totals
 from leadtrail.session import work_folder
+from leadtrail.sources.archives import read_bundles
 from leadtrail.sources.catalog import MARKETING_FEED, RAW_CUSTOMERS, RAW_MARKETING, RAW_PRODUCTS
 from leadtrail.sources.deliveries import MARKETING_DELIVERY
 from leadtrail.streaming.activity import ClickBurstStream, MarketingDailyStream
@@ -16,11 +20,11 @@ from leadtrail.streaming.matching import AccountLeadMatchStream
 from leadtrail.streaming.replay import replay_files, replay_in_order, replay_through, sized_for
 
 
-def stream_csv_ingest(spark: SparkSession, data: str) -> DataFrame:
+def stream_csv_ingest(spark: SparkSession, data: str, target: str | None = None) -> DataFrame:
     """Ingest the archived marketing CSV files as they arrive, and sum up RAW by day and type."""
-    raw_root = work_folder(spark)
-    inbox = replay_files(spark, MARKETING_DELIVERY, data)
-    ingest_csv(spark, MARKETING_DELIVERY, inbox, raw_root).awaitTermination()
+    raw_root = target or work_folder(spark)
+    inbox = replay_files(spark, MARKETING_DELIVERY, data, raw_root)
+    ingest_csv(spark, MARKETING_DELIVERY, inbox, raw_root, read=read_bundles).awaitTermination()
     return (
         RAW_MARKETING.read_dated(spark, raw_root)
         .groupBy("event_date", "event_type")
@@ -32,44 +36,53 @@ def stream_csv_ingest(spark: SparkSession, data: str) -> DataFrame:
     )
 
 
-def stream_drop_redeliveries(spark: SparkSession, data: str) -> DataFrame:
+def stream_drop_redeliveries(
+    spark: SparkSession, data: str, target: str | None = None
+) -> DataFrame:
     """The marketing feed with every record once. The job stops and resumes between deliveries."""
-    root, feed = work_folder(spark), MARKETING_FEED.read(spark, data)
-    for inbox in replay_in_order(feed):
+    root, feed = target or work_folder(spark), MARKETING_FEED.read(spark, data)
+    for inbox in replay_in_order(feed, root):
         drop_redeliveries(spark, MARKETING_FEED, inbox, root, sized_for(feed)).awaitTermination()
     return MARKETING_FEED.read(spark, root)
 
 
-def stream_marketing_daily(spark: SparkSession, data: str) -> DataFrame:
+def stream_marketing_daily(spark: SparkSession, data: str, target: str | None = None) -> DataFrame:
     """The daily marketing fact, kept current from a stream of events."""
-    job = MarketingDailyStream(spark, work_folder(spark))
-    replay_through(job.start, spark, data, RAW_MARKETING)
+    target = target or work_folder(spark)
+    job = MarketingDailyStream(spark, target)
+    replay_through(job.start, spark, data, target, RAW_MARKETING)
     return job.table.read()
 
 
-def stream_click_bursts(spark: SparkSession, data: str) -> DataFrame:
+def stream_click_bursts(spark: SparkSession, data: str, target: str | None = None) -> DataFrame:
     """Alerts on ids that click five times or more within ten minutes."""
-    job = ClickBurstStream(spark, work_folder(spark))
-    replay_through(job.start, spark, data, RAW_MARKETING)
+    target = target or work_folder(spark)
+    job = ClickBurstStream(spark, target)
+    replay_through(job.start, spark, data, target, RAW_MARKETING)
     return job.table.read()
 
 
-def stream_funnel_customer(spark: SparkSession, data: str) -> DataFrame:
+def stream_funnel_customer(spark: SparkSession, data: str, target: str | None = None) -> DataFrame:
     """Each customer's attribution and stage dates, kept current from both event streams."""
-    job = FunnelCustomerStream(RAW_CUSTOMERS.read(spark, data), work_folder(spark))
-    replay_through(job.start, spark, data, RAW_MARKETING, RAW_PRODUCTS)
+    target = target or work_folder(spark)
+    job = FunnelCustomerStream(RAW_CUSTOMERS.read(spark, data), target)
+    replay_through(job.start, spark, data, target, RAW_MARKETING, RAW_PRODUCTS)
     return job.table.read()
 
 
-def stream_funnel_kpis(spark: SparkSession, data: str) -> DataFrame:
+def stream_funnel_kpis(spark: SparkSession, data: str, target: str | None = None) -> DataFrame:
     """The cohort table, kept current from both event streams."""
-    job = FunnelKpiStream(RAW_CUSTOMERS.read(spark, data), work_folder(spark))
-    replay_through(job.start, spark, data, RAW_MARKETING, RAW_PRODUCTS)
+    target = target or work_folder(spark)
+    job = FunnelKpiStream(RAW_CUSTOMERS.read(spark, data), target)
+    replay_through(job.start, spark, data, target, RAW_MARKETING, RAW_PRODUCTS)
     return job.funnel.read_kpis()
 
 
-def stream_account_lead_match(spark: SparkSession, data: str) -> DataFrame:
+def stream_account_lead_match(
+    spark: SparkSession, data: str, target: str | None = None
+) -> DataFrame:
     """Each account opening with the lead before it, matched as both streams arrive."""
-    job = AccountLeadMatchStream(spark, work_folder(spark))
-    replay_through(job.start, spark, data, RAW_MARKETING, RAW_PRODUCTS)
+    target = target or work_folder(spark)
+    job = AccountLeadMatchStream(spark, target)
+    replay_through(job.start, spark, data, target, RAW_MARKETING, RAW_PRODUCTS)
     return job.table.read()

@@ -1,52 +1,50 @@
-"""Turning a line archive back into CSV files, so that past deliveries can be loaded again."""
+"""Turning a line archive back into CSV files, so that past deliveries can be loaded again.
+
+An archive holds very many small files, so they are restored as a few large, splittable *bundles*.
+Each line of a bundle is a delivered line behind three fields that give its origin: the file's name,
+the line's number in it, and whether that file began with the right header.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadtrail.functions.frames import stack
-from leadtrail.session import shuffle_partitions
+from leadtrail.functions.skew import lookup_join
 from leadtrail.sources.deliveries import Delivery, is_header
+from leadtrail.sources.tables import Table
 
-# An archived file with more data lines than this is restored in parts, by several tasks.
-LINES_PER_RESTORED_FILE = 100_000
+LINES_PER_BUNDLE = 5_000_000
 
 
-def restore_files(
+def restore_bundles(
     spark: SparkSession,
     delivery: Delivery,
     archive_root: str,
     folder: str,
-    lines_per_file: int = LINES_PER_RESTORED_FILE,
+    lines_per_bundle: int = LINES_PER_BUNDLE,
 ) -> None:
-    """Write a feed's archived files to a new ``folder``, each in a subfolder named after it."""
-    name, number = F.col("file_name"), F.col("line_no")
-    part = F.floor(F.greatest(number - 2, F.lit(0)) / lines_per_file)
-    lines = delivery.archive.read(spark, archive_root).withColumn("part", part)
-    safe_name = F.when(name.rlike(r"^[\w.-]{1,200}\z"), name).otherwise(F.sha2(name, 256))
+    """Write a feed's archived lines to a new ``folder``. How they are bundled changes no load."""
+    lines = delivery.archive.read(spark, archive_root)
+    first_lines = lines.where(F.col("line_no") == 1).groupBy("file_name")
+    headers = first_lines.agg(F.bool_or(is_header("line_text", delivery.table)).alias("headed"))
+    origin = F.url_encode("file_name"), "line_no", F.coalesce("headed", F.lit(False))
     (
-        stack([_first_lines(lines, delivery), lines.where(number > 1)])
-        .withColumn("delivery", F.concat_ws("~", safe_name, F.nullif("part", F.lit(0))))
-        .repartition(shuffle_partitions(spark), "delivery")
-        .sortWithinPartitions("delivery", "line_no")
-        .select("delivery", "line_text")
-        .write.option("maxRecordsPerFile", 0)
-        .partitionBy("delivery")
+        lookup_join(lines, headers, "left", on=["file_name"])
+        .select(F.concat_ws(",", *origin, "line_text"))
+        .write.option("maxRecordsPerFile", lines_per_bundle)
         .text(folder)
     )
 
 
-def _first_lines(lines: DataFrame, delivery: Delivery) -> DataFrame:
-    """Line 1 of every part. Later parts repeat the file's header only if it is right.
-
-    Where the header is wrong or lost, an empty line keeps the next one from passing as it.
-    """
-    own_first = F.max(F.when(F.col("line_no") == 1, F.col("line_text")))
-    is_kept = (F.col("part") == 0) | is_header("header", delivery.table)
-    return (
-        lines.groupBy("file_name", "part")
-        .agg(own_first.alias("header"), F.lit(1).alias("line_no"))
-        .withColumn("header", F.max("header").over(Window.partitionBy("file_name")))
-        .withColumn("line_text", F.coalesce(F.when(is_kept, F.col("header")), F.lit("")))
+def read_bundles(spark: SparkSession, paths: str | Sequence[str], table: Table) -> DataFrame:
+    """Like ``read_lines`` for the bundles of the ``table``'s feed, with each line's own origin."""
+    fields = F.split("value", ",", 4)
+    return spark.read.text(paths, lineSep="\n").select(
+        F.url_decode(fields[0]).alias("file_name"),
+        fields[1].cast("long").alias("line_no"),
+        fields[3].alias("line_text"),
+        fields[2].cast("boolean").alias("headed"),
     )

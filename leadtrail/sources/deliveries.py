@@ -7,7 +7,7 @@ A record never spans lines.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -16,6 +16,7 @@ from pyspark.sql.types import DataType, StructType
 
 from leadtrail.functions.frames import any_of, named
 from leadtrail.functions.measures import MONEY
+from leadtrail.session import store_interim
 from leadtrail.sources import catalog
 from leadtrail.sources.catalog import DATE, LONG, TEXT, TIME
 from leadtrail.sources.tables import LogTable, Table
@@ -24,9 +25,6 @@ from leadtrail.sources.tables import LogTable, Table
 FAULTS = ("wrong_field_count", "missing_required", "bad_value")
 BAD_HEADER = "bad_header"
 
-# Files up to this size are read whole, which needs no shuffle. Larger ones are read in blocks.
-WHOLE_FILE_BYTES = 16 * 2**20
-
 # How each type must be written in a delivery.
 _DATE_FORM = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _FORMS = {
@@ -42,6 +40,9 @@ _FIELD = r'"(?:[^"]++|"")*+"|(?!")[^,]*+'
 _LINES = StructType(catalog.required(file_name=TEXT, line_no=LONG, line_text=TEXT))
 _REJECTED_LINES = StructType(_LINES.fields + catalog.required(reason=TEXT))
 
+# A function like read_lines, for one way of storing delivered files.
+LineReader = Callable[[SparkSession, str | Sequence[str], Table], DataFrame]
+
 
 @dataclass(frozen=True)
 class Delivery:
@@ -67,20 +68,35 @@ PRODUCT_DELIVERY = Delivery("product", catalog.RAW_PRODUCTS)
 DELIVERIES = (CUSTOMER_DELIVERY, MARKETING_DELIVERY, PRODUCT_DELIVERY)
 
 
-def read_lines(
-    spark: SparkSession, paths: str | Sequence[str], whole_file_bytes: int = WHOLE_FILE_BYTES
-) -> DataFrame:
-    """Every line of the UTF-8 files under ``paths``: file_name, line_no, line_text, first_line."""
-
-    def read(whole: bool) -> DataFrame:
-        return spark.read.text(paths, wholetext=whole, lineSep="\n", recursiveFileLookup=True)
+def read_lines(spark: SparkSession, paths: str | Sequence[str], table: Table) -> DataFrame:
+    """Every line of the UTF-8 files under ``paths``: file_name, line_no, line_text and ``headed``.
 
-    is_large = F.col("_metadata.file_size") > whole_file_bytes
-    files = read(whole=True)
-    lines = _lines_of_whole_files(files.where(~is_large))
-    if files.where(is_large).select().isEmpty():
-        return lines
-    return lines.unionByName(_lines_of_blocks(read(whole=False).where(is_large)))
+    ``headed`` says that line 1 of the file is the table's header; a byte-order mark is not part of
+    that line. Files of any size are read in blocks. A first pass counts the lines of each block,
+    so that they can be numbered where they are read.
+    """
+    block = ["file_name", "block"]
+    files = spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
+    located = files.select(
+        F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B"))).alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("read_order"),
+        F.col("value").alias("line_text"),
+    )
+    order, so_far = F.col("read_order"), Window.partitionBy("file_name").orderBy("block")
+    opens_with_header = F.min(F.when(is_header("line_text", table), order)).eqNullSafe(F.min(order))
+    blocks = (
+        located.groupBy(*block)
+        .agg(F.count("*").alias("lines"), F.max(order).alias("last"), opens_with_header.alias("ok"))
+        .select(
+            *block,
+            (F.sum("lines").over(so_far) - F.col("last")).alias("shift"),
+            F.first("ok").over(so_far).alias("headed"),
+        )
+    )
+    return located.join(store_interim(blocks), block).select(
+        "file_name", (order + F.col("shift")).alias("line_no"), "line_text", "headed"
+    )
 
 
 def without_carriage_return(column: str) -> Column:
@@ -128,7 +144,7 @@ def screen_lines(lines: DataFrame, table: Table) -> DataFrame:
 
     Split the result with :func:`accepted` and :func:`rejected`, and cache it in between.
     """
-    headed = is_header("first_line", table)
+    headed = F.col("headed")
     candidates = lines.where(~is_blank("line_text") & ~(headed & (F.col("line_no") == 1)))
     reason = F.when(headed, F.col("fault")).otherwise(BAD_HEADER)
     return parse_lines(candidates, table).select(
@@ -150,42 +166,6 @@ def rejected(screened: DataFrame) -> DataFrame:
     return screened.where(F.isnotnull("reason")).select(*_REJECTED_LINES.fieldNames())
 
 
-def _lines_of_whole_files(files: DataFrame) -> DataFrame:
-    texts = files.select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.substring_index("value", "\n", 1).alias("first_line"),
-        F.split("value", "\n").alias("lines"),
-    )
-    return texts.select("*", F.posexplode("lines").alias("index", "line_text")).select(
-        "file_name", (F.col("index") + 1).cast("long").alias("line_no"), "line_text", "first_line"
-    )
-
-
-def _lines_of_blocks(lines: DataFrame) -> DataFrame:
-    """Number the lines within each block of a file, then add the lengths of earlier blocks."""
-    block = ["file_name", "block"]
-    located = lines.select(
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("read_order"),
-        F.col("value").alias("line_text"),
-    )
-    so_far = Window.partitionBy("file_name").orderBy("block")
-    blocks = (
-        located.groupBy(*block)
-        .agg(F.count("*").alias("lines"), F.min_by("line_text", "read_order").alias("opening"))
-        .select(
-            *block,
-            (F.sum("lines").over(so_far) - F.col("lines")).alias("lines_before"),
-            F.first("opening").over(so_far).alias("first_line"),
-        )
-    )
-    place = F.row_number().over(Window.partitionBy(*block).orderBy("read_order"))
-    return located.join(blocks, block).select(
-        "file_name", (F.col("lines_before") + place).alias("line_no"), "line_text", "first_line"
-    )
-
-
 def _split_fields(line: Column) -> Column:
     """The fields of a line, still quoted, or null if its quoting is broken."""
     terminated = F.concat(line, F.lit(","))

@@ -74,6 +74,13 @@ class Folder:
         """Leave an empty marker file."""
         self._system.createNewFile(self._path(name))
 
+    def move_to(self, other: Folder) -> None:
+        """Rename this folder to ``other``, which must not exist."""
+        target = self._to_path(other.location)
+        self._system.mkdirs(target.getParent())
+        if other.exists() or not self._system.rename(self._to_path(self.location), target):
+            raise OSError(f"could not move {self.location} to {other.location}")
+
     def _path(self, name: str) -> JavaObject:
         return self._to_path(child(self.location, name))
 

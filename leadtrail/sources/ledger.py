@@ -3,15 +3,20 @@
 A load's bounds are recorded before it runs and it is marked as done afterwards. After a stop the
 unfinished load runs again with the same number and bounds, and since every load writes only to
 places named after its number, nothing is lost or doubled.
+
+A watermark alone would lose rows that become visible after it has passed them: a change with a
+lower id, or an event of the very load that was being read. So the ids of all applied rows are kept
+too, and such stragglers are taken by the next load, even if the watermark does not move.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 from datetime import datetime, timedelta, timezone
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,7 +25,7 @@ from pyspark.sql.types import StructType
 
 from leadtrail.functions.frames import stack
 from leadtrail.session import cached
-from leadtrail.sources.catalog import CUSTOMER_CHANGES, MARKETING_FEED, PRODUCT_FEED
+from leadtrail.sources.catalog import CUSTOMER_CHANGES
 from leadtrail.sources.feeds import first_copies
 from leadtrail.sources.files import Folder, child
 from leadtrail.sources.tables import LogTable, Table, load_id
@@ -76,16 +81,17 @@ class Load:
         reached = F.col(column) <= F.lit(until)
         return reached if after is None else reached & (F.col(column) > F.lit(after))
 
-    def rows_of(self, spark: SparkSession, feed: Table, feed_root: str, column: str) -> DataFrame:
-        """This load's rows, checked. A row without a position fails every load."""
-        rows = feed.read(spark, feed_root)
-        return feed.enforce_required(rows.where(self.covers(column) | F.isnull(column)))
+    def rows_of(self, spark: SparkSession, feed: Table, feed_root: str) -> DataFrame:
+        """The rows that may be new to this load. A row without a position is in every load.
 
-    def changes(self, spark: SparkSession, feed_root: str) -> DataFrame:
-        """This load's customer changes. The log is not opened unless its watermark moves."""
-        if self.until.change_id == self.after.change_id:
-            return CUSTOMER_CHANGES.empty(spark)
-        return self.rows_of(spark, CUSTOMER_CHANGES, feed_root, "change_id")
+        A feed is not opened until the watermark has a position in it.
+        """
+        column = "change_id" if feed == CUSTOMER_CHANGES else "loaded_at"
+        if getattr(self.until, column) is None:
+            return feed.empty(spark)
+        last = self.after.loaded_at
+        wider = Load(self.number, Watermark(last and last - timedelta(microseconds=1)), self.until)
+        return feed.read(spark, feed_root).where(wider.covers(column) | F.isnull(column))
 
 
 def even_loads(count: int, *feeds: DataFrame) -> list[Load]:
@@ -142,15 +148,43 @@ class Ledger:
         """How far the finished loads have read."""
         return self._reached_by(self._last_done())
 
-    def advance(self, until: Watermark, apply: Callable[[Load], None]) -> None:
-        """Finish an interrupted load, then load up to ``until`` unless that is already reached."""
+    def advance(
+        self,
+        until: Watermark,
+        apply: Callable[[Load], None],
+        is_due: Callable[[], bool] = lambda: False,
+    ) -> None:
+        """Finish an interrupted load, then run one up to ``until`` if that is new or ``is_due``."""
         if self.is_interrupted():
             self._run(self._last_done() + 1, apply)
         number, reached = self._last_done() + 1, self.watermark()
-        if reached.advanced_to(until) != reached:
+        if reached.advanced_to(until) != reached or is_due():
             self._folder.create(_plan(number), reached.advanced_to(until).to_json())
             self._run(number, apply)
 
+    def catch_up(
+        self,
+        feed_root: str,
+        feeds: Sequence[Table],
+        until: Watermark,
+        apply: Callable[..., None],
+        is_due: Callable[[], bool] | None = None,
+    ) -> None:
+        """:meth:`advance`, calling ``apply`` with a load's number and each feed's new rows."""
+
+        def apply_news(load: Load) -> None:
+            with ExitStack() as held:
+                news = [held.enter_context(self.new_rows(load, x, feed_root)) for x in feeds]
+                apply(load.number, *news)
+
+        self.advance(until, apply_news, is_due or partial(self.has_stragglers, feed_root, *feeds))
+
+    def has_stragglers(self, feed_root: str, *feeds: Table) -> bool:
+        """Whether a feed now has rows within the watermark that no load has applied."""
+        still = Load(self._last_done() + 1, self.watermark(), self.watermark())
+        rows = (self._unapplied(still, x, still.rows_of(self._spark, x, feed_root)) for x in feeds)
+        return not all(each.isEmpty() for each in rows)
+
     def take_over(self, source: Ledger, feed: Table) -> None:
         """Fill an empty ledger with the finished loads of the table that this one is a copy of."""
         if source.last_load():
@@ -161,34 +195,29 @@ class Ledger:
             self._folder.touch(_done(number))
 
     @contextmanager
-    def new_records(self, load: Load, feed: Table, feed_root: str) -> Iterator[DataFrame]:
-        """The records that ``load`` is the first to deliver, once each.
+    def new_rows(self, load: Load, feed: Table, feed_root: str) -> Iterator[DataFrame]:
+        """The records or changes that ``load`` is the first to deliver, checked and once each.
 
         Their ids are kept, so a copy is recognised even after the feed has dropped the original.
         """
-        rows = load.rows_of(self._spark, feed, feed_root, "loaded_at")
-        records = first_copies(rows)
-        ids, this_load = _ids_of(feed), load_id("feed", load.number)
-        if load.number > 1:
-            # Ids rise over time, so this bound lets the scan skip most earlier loads' files.
-            delivered = (
-                ids.read_with_load_id(self._spark, self._path)
-                .where(F.col("load_id") < this_load)
-                .where(F.col("record_id") >= rows.select(F.min("record_id")).scalar())
-            )
-            records = records.join(delivered, "record_id", "left_anti")
-        with cached(records):
-            ids.append(records, self._path, this_load)
-            yield records
-
-    @contextmanager
-    def new_events(self, load: Load, feed_root: str) -> Iterator[tuple[DataFrame, DataFrame]]:
-        """The :meth:`new_records` of the marketing feed and of the product feed."""
-        with (
-            self.new_records(load, MARKETING_FEED, feed_root) as marketing,
-            self.new_records(load, PRODUCT_FEED, feed_root) as products,
-        ):
-            yield marketing, products
+        rows = feed.enforce_required(load.rows_of(self._spark, feed, feed_root))
+        rows = self._unapplied(load, feed, rows)
+        with cached(rows.distinct() if feed == CUSTOMER_CHANGES else first_copies(rows)) as news:
+            _ids_of(feed).append(news, self._path, load_id("feed", load.number))
+            yield news
+
+    def _unapplied(self, load: Load, feed: Table, rows: DataFrame) -> DataFrame:
+        ids = _ids_of(feed)
+        if load.number == 1 or not Folder(self._spark, ids.path(self._path)).exists():
+            return rows
+        # Ids rise over time, so this bound lets the scan skip most earlier loads' files.
+        (key,) = ids.columns
+        applied = (
+            ids.read_with_load_id(self._spark, self._path)
+            .where(F.col("load_id") < load_id("feed", load.number))
+            .where(F.col(key) >= rows.select(F.min(key)).scalar())
+        )
+        return rows.join(applied, key, "left_anti")
 
     def _run(self, number: int, apply: Callable[[Load], None]) -> None:
         apply(self._load(number))
@@ -213,4 +242,4 @@ def _done(number: int) -> str:
 
 
 def _ids_of(feed: Table) -> LogTable:
-    return LogTable(f"{feed.name}_ids", StructType([feed.schema["record_id"]]))
+    return LogTable(f"{feed.name}_ids", StructType([feed.schema[0]]))

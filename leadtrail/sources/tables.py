@@ -1,12 +1,18 @@
-"""Parquet tables with declared schemas. A table called NAME lives at ``<root>/NAME.parquet``."""
+"""Parquet tables with declared schemas. A table called NAME lives at ``<root>/NAME.parquet``.
+
+A table is replaced by writing the new version to its standby place, ``<root>/_standby``, and then
+swapping the two by renames. A failed write so leaves the table as it was. The version before
+stays on standby until the next replacement is written over it.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
@@ -22,6 +28,9 @@ INITIAL_LOAD = "initial"
 _BYTES_PER_WRITE_TASK = 64 * 2**20
 _MIN_WRITE_TASKS = 8
 _FINISHED = "_SUCCESS"
+_STANDBY = "_standby"
+# Where the old version waits during the moment in which the new one takes its place.
+_LEAVING = "_leaving"
 
 
 class MissingValueError(ValueError):
@@ -65,12 +74,39 @@ class Table:
 
     def read(self, spark: SparkSession, root: str) -> DataFrame:
         """The stored rows, with the declared schema."""
-        return self._scan(spark, self.path(root)).select(*self.columns)
+        return self._scan(spark, self.location(spark, root)).select(*self.columns)
+
+    def location(self, spark: SparkSession, root: str) -> str:
+        """Where to read: :meth:`path`, or the old version if a swap stopped between two renames."""
+        leaving = Folder(spark, self.path(child(root, _LEAVING)))
+        is_stuck = leaving.exists() and not Folder(spark, self.path(root)).exists()
+        return leaving.location if is_stuck else self.path(root)
 
     def write(self, rows: DataFrame, root: str) -> None:
-        """Replace the table whole. A rerun, also after a stop, leaves the same table."""
+        """Replace the table whole, or leave it as it was. ``rows`` may be read from the table."""
+        with self.replacement(rows.sparkSession, root) as standby_root:
+            self.overwrite(rows, standby_root)
+
+    @contextmanager
+    def replacement(self, spark: SparkSession, root: str) -> Iterator[str]:
+        """A root to :meth:`overwrite` the table in. It is swapped in unless the block fails."""
+        live, standby, leaving = self._settle(spark, root)
+        yield child(root, _STANDBY)
+        if live.exists():
+            live.move_to(leaving)
+        standby.move_to(live)
+        if leaving.exists():
+            leaving.move_to(standby)
+
+    def overwrite(self, rows: DataFrame, root: str) -> None:
+        """Write the table in place. Unlike with :meth:`write`, a failure loses what was there."""
         rows.select(*self.columns).write.mode("overwrite").parquet(self.path(root))
 
+    def renew_standby(self, spark: SparkSession, root: str) -> None:
+        """Make the standby a copy of the current rows, for when older ones must not come back."""
+        self._settle(spark, root)
+        self.overwrite(self.read(spark, root), child(root, _STANDBY))
+
     def replace(self, rows: DataFrame, root: str) -> DataFrame:
         """:meth:`write` the table and return the stored rows."""
         self.write(rows, root)
@@ -78,6 +114,7 @@ class Table:
 
     def create_if_missing(self, spark: SparkSession, root: str) -> None:
         """Store the table without rows, unless something is stored in its place already."""
+        self._settle(spark, root)
         self.empty(spark).write.mode("ignore").parquet(self.path(root))
 
     def empty(self, spark: SparkSession) -> DataFrame:
@@ -102,9 +139,32 @@ class Table:
     def _scan(self, spark: SparkSession, folder: str) -> DataFrame:
         return spark.read.schema(self.schema).parquet(folder)
 
+    def _settle(self, spark: SparkSession, root: str) -> list[Folder]:
+        """Undo or finish a swap that was stopped. Returns the live, standby and leaving places."""
+        roots = root, child(root, _STANDBY), child(root, _LEAVING)
+        live, standby, leaving = (Folder(spark, self.path(each)) for each in roots)
+        if leaving.exists():
+            leaving.move_to(standby if live.exists() else live)
+        return [live, standby, leaving]
+
+    def _replace_partitions(
+        self, writer: DataFrameWriter, keys: DataFrame, root: str, chosen: Callable[[str], bool]
+    ) -> None:
+        """Replace the ``chosen`` partitions. ``keys`` is the partition column of the new rows."""
+        spark, path, (column,) = keys.sparkSession, self.path(root), keys.columns
+        self._refuse_unpartitioned(spark, root, column)
+        writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(path)
+
+        # That leaves alone any stored partition for which there are no rows any more.
+        written = {str(value) for (value,) in keys.distinct().collect()}
+        for name in Folder(spark, path).names(f"{column}=*"):
+            value = name.partition("=")[2]
+            if chosen(value) and value not in written:
+                _overwrite(spark, self.empty(spark).drop(column).write, child(path, name))
+
     def _refuse_unpartitioned(self, spark: SparkSession, root: str, column: str) -> None:
         """Readers ignore files that lie beside partition folders, so their rows would vanish."""
-        folder = Folder(spark, self.path(root))
+        folder = self._settle(spark, root)[0]
         is_flat = folder.exists() and not folder.count(f"{column}=*")
         if is_flat and not self.read(spark, root).isEmpty():
             raise ValueError(f"{self.path(root)} is not partitioned by {column}")
@@ -113,10 +173,10 @@ class Table:
 class LogTable(Table):
     """A table that grows by loads. Each has its own folder, so repeating one doubles nothing."""
 
-    def write(self, rows: DataFrame, root: str) -> None:
+    def overwrite(self, rows: DataFrame, root: str) -> None:
         """Start anew with ``rows`` as the only load. Even without rows the table has a schema."""
-        super().write(self.empty(rows.sparkSession), root)
-        self.append(rows, root, INITIAL_LOAD)
+        super().overwrite(self.empty(rows.sparkSession), root)
+        _overwrite(rows.sparkSession, self._writer(rows), self._load_path(root, INITIAL_LOAD))
 
     def append(self, rows: DataFrame, root: str, load: str) -> None:
         """Add a load's rows, replacing whatever an earlier attempt at that load left."""
@@ -129,7 +189,7 @@ class LogTable(Table):
 
     def read_with_load_id(self, spark: SparkSession, root: str) -> DataFrame:
         """The stored rows with all partition columns. Unpartitioned files are the initial load."""
-        rows = self._scan(spark, self.path(root))
+        rows = self._scan(spark, self.location(spark, root))
         if "load_id" in rows.columns:
             return rows
         return rows.withColumn("load_id", F.lit(INITIAL_LOAD))
@@ -179,27 +239,58 @@ class DailyTable(Table):
         folder = Folder(spark, self.path(root))
         return folder.has(_FINISHED) and folder.count("date_id=*") > 0
 
-    def write(self, rows: DataFrame, root: str) -> None:
+    def overwrite(self, rows: DataFrame, root: str) -> None:
         _overwrite(rows.sparkSession, self._writer(rows), self.path(root))
 
     def replace_days(self, rows: DataFrame, root: str, first: date, last: date) -> None:
         """Make ``rows`` the whole content of those days. Other days' files stay untouched."""
-        spark, path = rows.sparkSession, self.path(root)
-        self._refuse_unpartitioned(spark, root, "date_id")
-        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(path)
-
-        # That leaves alone any stored day in the range for which there are no rows any more.
-        start, end = (f"date_id={date_id_of(day)}" for day in (first, last))
-        written = {f"date_id={day}" for (day,) in rows.select("date_id").distinct().collect()}
-        for name in Folder(spark, path).names("date_id=*"):
-            if start <= name <= end and name not in written:
-                _overwrite(spark, self.empty(spark).drop("date_id").write, child(path, name))
+        start, end, days = date_id_of(first), date_id_of(last), rows.select("date_id")
+        self._replace_partitions(self._writer(rows), days, root, lambda day: start <= day <= end)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return _clustered(rows.select(*self.columns), "date_id", self.cluster_by)
 
 
+@dataclass(frozen=True)
+class BucketedTable(Table):
+    """A table with a folder per hash ``bucket`` of its ``key``: few keys concern few files."""
+
+    key: str
+    buckets: int
+
+    def bucket(self) -> Column:
+        """The bucket of each row."""
+        return F.pmod(F.hash(self.key), F.lit(self.buckets)).alias("bucket")
+
+    def buckets_of(self, rows: DataFrame) -> list[int]:
+        """The buckets that the keys of ``rows`` fall in."""
+        return sorted(row.bucket for row in rows.select(self.bucket()).distinct().collect())
+
+    def overwrite(self, rows: DataFrame, root: str) -> None:
+        self.store_in(rows, self.path(root))
+
+    def store_in(self, rows: DataFrame, folder: str) -> None:
+        """Write ``rows`` to ``folder`` in this layout."""
+        _overwrite(rows.sparkSession, self._writer(rows), folder)
+
+    def scan(self, spark: SparkSession, folder: str, buckets: Sequence[int] | None) -> DataFrame:
+        """The rows of some ``buckets`` in ``folder``, or of all. Other files are not opened."""
+        rows = self._scan(spark, folder)
+        if buckets is not None and "bucket" in rows.columns:
+            rows = rows.where(F.col("bucket").isin(list(buckets)))
+        return rows.select(*self.columns)
+
+    def replace_buckets(self, rows: DataFrame, root: str, buckets: Sequence[int]) -> None:
+        """Make ``rows`` the whole content of those buckets. Other files stay untouched."""
+        names, keys = set(map(str, buckets)), rows.select(self.bucket())
+        self._replace_partitions(self._writer(rows), keys, root, lambda name: name in names)
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        # Unlike a repartition, a rebalance splits the bucket of a key that repeats very often.
+        dealt = rows.select(*self.columns, self.bucket()).hint("rebalance", "bucket")
+        return dealt.write.partitionBy("bucket")
+
+
 def _overwrite(spark: SparkSession, writer: DataFrameWriter, folder: str) -> None:
     """Replace all of ``folder`` and mark it as finished, whatever the session's defaults."""
     writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(folder)

@@ -14,20 +14,23 @@ be repeated, and a table belongs to one job.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
 from leadtrail.functions.skew import lookup_join
+from leadtrail.session import cached, shuffle_partitions
 from leadtrail.sources.catalog import LONG, optional
 from leadtrail.sources.files import Folder, child
-from leadtrail.sources.tables import Table
+from leadtrail.sources.tables import BucketedTable, Table
 
 _SNAPSHOT = "snapshot"
 _CHANGES = "changes"
 _COMMITTED = "_COMMITTED"
+_BUCKETS = "_BUCKETS"
 _MARKS = optional(_load=LONG, _deleted=BooleanType())
 
 
@@ -37,6 +40,9 @@ class UpsertTable:
     Keys are unique and may be null, unless ``keys_repeat``: then the initial rows may hold a key
     any number of times, but no null. Loads are numbered from 1. Every ``snapshot_every`` loads the
     changes are folded into a new snapshot, which bounds the work of reading.
+
+    A ``bucketed`` table stores its snapshots by a hash of the first key column, so that a small
+    load opens few of their files. It has as many buckets as its first session had partitions.
     """
 
     def __init__(
@@ -47,6 +53,7 @@ class UpsertTable:
         key: Sequence[str],
         keys_repeat: bool = False,
         snapshot_every: int = 24,
+        bucketed: bool = False,
     ) -> None:
         self.path = child(root, table.name)
         self._spark = spark
@@ -54,6 +61,7 @@ class UpsertTable:
         self._key = list(key)
         self._keys_repeat = keys_repeat
         self._snapshot_every = snapshot_every
+        self._bucketed = bucketed
         self._folder = Folder(spark, self.path)
 
     def exists(self) -> bool:
@@ -75,20 +83,25 @@ class UpsertTable:
 
         Given ``only``, a frame with the key columns, rows of other keys are dropped at the scan.
         """
-        loads = self._committed(before)
-        base = max(loads[_SNAPSHOT], default=-1)
-        later = [load for load in loads[_CHANGES] if load > base]
-        snapshot = self._table.empty(self._spark)
-        if loads[_SNAPSHOT]:
-            snapshot = self._scan(_SNAPSHOT, [base], only)
-        if not later:
-            return snapshot
+        prunes = self._bucketed and only is not None
+        return self._read(before, only, self._layout().buckets_of(only) if prunes else None)
 
-        changes = self._scan(_CHANGES, later, only)
-        latest = self._latest(changes) if len(later) > 1 else changes
-        return self._filter(snapshot, changes, "left_anti").unionByName(
-            latest.where(~F.col("_deleted")).select(*self._table.columns)
-        )
+    def publish(self, table: Table, root: str, shape: Callable[[DataFrame], DataFrame]) -> None:
+        """Keep the plain ``table`` equal to ``shape`` of the current rows, which it maps by key.
+
+        Only the buckets that loads have changed since the last call are written.
+        """
+        layout, last = self._layout(table), self.last_load()
+        copy = Folder(self._spark, table.path(root))
+        mark = f"_PUBLISHED-{uuid.uuid5(uuid.NAMESPACE_URL, self.path).hex}-"
+        published = max((int(name[len(mark) :]) for name in copy.names(f"{mark}*")), default=-1)
+        missed = list(range(published + 1, last + 1))
+        if published > last or not set(missed) <= set(self._committed()[_CHANGES]):
+            layout.write(shape(self.read()), root)
+        elif missed and (buckets := layout.buckets_of(self._changes(missed))):
+            with cached(shape(self._read(None, None, buckets))) as rows:
+                layout.replace_buckets(rows, root, buckets)
+        copy.touch(f"{mark}{last}")
 
     def write(self, load: int, rows: DataFrame, deleted: Column | None = None) -> None:
         """Commit a load's changes: one row per key, which removes the key if ``deleted`` holds."""
@@ -116,6 +129,36 @@ class UpsertTable:
             *(self._location(_CHANGES, load) for load in loads[_CHANGES] if load <= base),
         ]
 
+    def _read(
+        self, before: int | None, only: DataFrame | None, buckets: list[int] | None
+    ) -> DataFrame:
+        def wanted(rows: DataFrame) -> DataFrame:
+            return rows if only is None else self._filter(rows, only, "left_semi")
+
+        loads = self._committed(before)
+        base = max(loads[_SNAPSHOT], default=-1)
+        later = [load for load in loads[_CHANGES] if load > base]
+        snapshot = self._table.empty(self._spark)
+        if loads[_SNAPSHOT]:
+            snapshot = wanted(self._snapshot(base, buckets))
+        if not later:
+            return snapshot
+
+        changes = self._changes(later)
+        if buckets is not None:
+            changes = changes.where(self._layout().bucket().isin(buckets))
+        changes = wanted(changes)
+        latest = self._latest(changes) if len(later) > 1 else changes
+        return self._filter(snapshot, changes, "left_anti").unionByName(
+            latest.where(~F.col("_deleted")).select(*self._table.columns)
+        )
+
+    def _layout(self, table: Table | None = None) -> BucketedTable:
+        if not self._folder.has(_BUCKETS):
+            self._folder.create(_BUCKETS, str(shuffle_partitions(self._spark)))
+        table, buckets = table or self._table, int(self._folder.read(_BUCKETS))
+        return BucketedTable(table.name, table.schema, self._key[0], buckets)
+
     def _latest(self, changes: DataFrame) -> DataFrame:
         values = F.struct(*[column for column in changes.columns if column not in self._key])
         latest = changes.groupBy(*self._key).agg(F.max_by(values, "_load").alias("_latest"))
@@ -135,14 +178,22 @@ class UpsertTable:
         return loads
 
     def _commit(self, rows: DataFrame, kind: str, load: int) -> None:
-        rows.write.mode("overwrite").parquet(self._location(kind, load))
+        if self._bucketed and kind == _SNAPSHOT:
+            self._layout().store_in(rows, self._location(kind, load))
+        else:
+            rows.write.mode("overwrite").parquet(self._location(kind, load))
         Folder(self._spark, self._location(kind, load)).touch(_COMMITTED)
 
-    def _scan(self, kind: str, loads: list[int], only: DataFrame | None) -> DataFrame:
-        schema = StructType(self._table.schema.fields + (_MARKS if kind == _CHANGES else []))
-        folders = [self._location(kind, load) for load in loads]
-        rows = self._spark.read.schema(schema).parquet(*folders)
-        return rows if only is None else self._filter(rows, only, "left_semi")
+    def _snapshot(self, load: int, buckets: list[int] | None) -> DataFrame:
+        folder = self._location(_SNAPSHOT, load)
+        if self._bucketed:
+            return self._layout().scan(self._spark, folder, buckets)
+        return self._spark.read.schema(self._table.schema).parquet(folder)
+
+    def _changes(self, loads: list[int]) -> DataFrame:
+        folders = [self._location(_CHANGES, load) for load in loads]
+        schema = StructType(self._table.schema.fields + _MARKS)
+        return self._spark.read.schema(schema).parquet(*folders)
 
     def _location(self, kind: str, load: int) -> str:
         return child(self.path, f"{kind}-{load:09d}")

@@ -5,15 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from leadtrail.functions.skew import HotKeys
 from leadtrail.jobs.funnel import FunnelWithCohorts
 from leadtrail.operators import progress
-from leadtrail.operators.customers import only_listed
-from leadtrail.session import measured
+from leadtrail.session import measured, shuffle_partitions
 from leadtrail.sources.catalog import FACT_FUNNEL_CUSTOMER, RAW_MARKETING, RAW_PRODUCTS, Raw
+from leadtrail.sources.tables import BucketedTable
 from leadtrail.sources.upserts import UpsertTable
 from leadtrail.streaming.runner import CATCH_UP, Inbox, RunOptions, start
 
+_IDS = FACT_FUNNEL_CUSTOMER.schema[:1]
+
 
 class FunnelCustomerStream:
     """Keeps, under ``root``, one funnel row for each of ``customers`` who has reached any stage."""
@@ -21,20 +22,27 @@ class FunnelCustomerStream:
     def __init__(self, customers: DataFrame, root: str) -> None:
         self._spark = customers.sparkSession
         self._customers = customers
+        self._root = root
         self.table = UpsertTable(self._spark, root, FACT_FUNNEL_CUSTOMER, key=["customer_id"])
 
     def start(
         self, marketing: Inbox, products: Inbox, run: RunOptions = CATCH_UP
     ) -> StreamingQuery:
-        """Start or resume. Each batch upserts the customers that it has events of."""
-        hot = HotKeys.of(self._customers)
+        """Start or resume. Each batch upserts the customers that it has events of.
+
+        The customer list is stored by bucket at the start, so a small batch reads little of it.
+        """
+        buckets = shuffle_partitions(self._spark)
+        listed = BucketedTable("listed_customers", _IDS, "customer_id", buckets)
+        listed.write(self._customers.select("customer_id").distinct(), self._root)
 
         def store(load: int, batch: DataFrame) -> None:
             # Repartitioning drops the batch's sort order, on which Spark 4.1's cache fails when
             # one of the two streams had no new files.
             with measured(batch.repartition("customer_id")) as updated:
-                concerned = hot.join(self._customers, updated, "left_semi")
-                self.table.write(load, only_listed(updated, concerned))
+                touched = listed.buckets_of(updated)
+                concerned = listed.scan(batch.sparkSession, listed.path(self._root), touched)
+                self.table.write(load, updated.join(concerned, "customer_id"))
 
         funnel = progress.as_fact(progress.combine(_pieces(self._spark, marketing, products)))
         return start(funnel, store, self.table.path, run)

@@ -7,7 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from leadtrail.session import cached
-from leadtrail.sources.deliveries import Delivery, accepted, read_lines, rejected, screen_lines
+from leadtrail.sources.deliveries import (
+    Delivery,
+    LineReader,
+    accepted,
+    read_lines,
+    rejected,
+    screen_lines,
+)
 from leadtrail.sources.feeds import first_copies
 from leadtrail.sources.files import literal_path
 from leadtrail.sources.tables import EventTable, LogTable, Table, load_id
@@ -15,7 +22,12 @@ from leadtrail.streaming.runner import CATCH_UP, Inbox, RunOptions, start
 
 
 def ingest_csv(
-    spark: SparkSession, delivery: Delivery, inbox: Inbox, raw_root: str, run: RunOptions = CATCH_UP
+    spark: SparkSession,
+    delivery: Delivery,
+    inbox: Inbox,
+    raw_root: str,
+    run: RunOptions = CATCH_UP,
+    read: LineReader = read_lines,
 ) -> StreamingQuery:
     """Append each CSV file that arrives to a RAW event table, once, quarantining bad lines.
 
@@ -30,7 +42,7 @@ def ingest_csv(
         paths = [literal_path(file.path) for file in files.collect()]
         if not paths:
             return
-        with cached(screen_lines(read_lines(spark, paths), table)) as screened:
+        with cached(screen_lines(read(spark, paths, table), table)) as screened:
             delivery.quarantine.append(rejected(screened), raw_root, load_id("csv", load))
             table.append(accepted(screened, table), raw_root, load_id("csv", load))
 

@@ -13,8 +13,9 @@ from leadtrail.functions.frames import stack
 from leadtrail.functions.skew import lookup_join
 from leadtrail.operators.attribution import lead_instants, match_openings
 from leadtrail.session import cached
-from leadtrail.sources.catalog import RAW_MARKETING, RAW_PRODUCTS, TEXT, TIME, optional
-from leadtrail.sources.tables import LogTable, Table, load_id
+from leadtrail.sources.catalog import LONG, RAW_MARKETING, RAW_PRODUCTS, TEXT, TIME, optional
+from leadtrail.sources.files import Folder, child
+from leadtrail.sources.tables import Table
 from leadtrail.sources.upserts import UpsertTable
 from leadtrail.streaming.runner import CATCH_UP, Inbox, RunOptions, start
 
@@ -26,10 +27,14 @@ _MATCHES = Table(
 )
 
 # Every lead and opening received so far. Openings are the rows without a campaign.
-_SEEN = LogTable(
+_SEEN = Table(
     "account_lead_events",
-    StructType(optional(customer_id=TEXT, event_ts=TIME, campaign_id=TEXT, channel=TEXT)),
+    StructType(
+        optional(customer_id=TEXT, event_ts=TIME, campaign_id=TEXT, channel=TEXT)
+        + optional(period=LONG, load=LONG)
+    ),
 )
+_OFFSETS = [-1, 0, 1]
 
 
 class AccountLeadMatchStream:
@@ -51,24 +56,34 @@ class AccountLeadMatchStream:
         """Start or resume. A better lead corrects a stored match however late it comes."""
         leads = marketing.stream(self._spark, RAW_MARKETING).where(is_type("lead"))
         openings = products.stream(self._spark, RAW_PRODUCTS).where(ACCOUNT_OPENED.matches())
-        events = stack([leads, openings]).select(*_SEEN.columns)
+        events = stack([leads, openings]).select(*_SEEN.columns[:-2])
         return start(events, self._store, self.table.path, run)
 
     def _store(self, load: int, batch: DataFrame) -> None:
-        _SEEN.append(batch.distinct(), self._root, load_id("stream", load))
-        arrived = _SEEN.read_load(batch.sparkSession, self._root, load_id("stream", load))
+        period = time_slot("event_ts", self._look_back_hours * 3600)
+        with cached(batch.distinct().withColumns({"period": period, "load": F.lit(load)})) as new:
+            by_period = new.write.partitionBy("period", "load").mode("overwrite")
+            by_period.option("partitionOverwriteMode", "dynamic").parquet(_SEEN.path(self._root))
+            with cached(self._nearby(new)) as nearby:
+                is_opening = F.isnull("campaign_id")
+                openings = nearby.where(is_opening & F.col("affected")).distinct()
+                leads = lead_instants(nearby.where(~is_opening))
+                self.table.write(load, match_openings(openings, leads, self._look_back_hours))
+
+    def _nearby(self, new: DataFrame) -> DataFrame:
+        """The stored events that bear on the ``new`` ones. Other periods are not even listed.
 
-        # With periods as long as the look-back, an event can affect openings in its own period and
-        # the next, and their leads lie at most one period before them.
-        period = time_slot("event_ts", self._look_back_hours * 3600).alias("period")
+        With periods as long as the look-back, an event can affect openings in its own period and
+        the next, and their leads lie at most one period before them.
+        """
         around = (
-            arrived.select("customer_id", period, F.explode(F.lit([-1, 0, 1])).alias("offset"))
+            new.select("customer_id", "period", F.explode(F.lit(_OFFSETS)).alias("offset"))
             .groupBy("customer_id", (F.col("period") + F.col("offset")).alias("period"))
             .agg(F.bool_or(F.col("offset") >= 0).alias("affected"))
         )
-        seen = _SEEN.read(batch.sparkSession, self._root).select("*", period)
-        with cached(lookup_join(seen, around, on=["customer_id", "period"])) as nearby:
-            is_opening = F.isnull("campaign_id")
-            openings = nearby.where(is_opening & F.col("affected")).distinct()
-            leads = lead_instants(nearby.where(~is_opening))
-            self.table.write(load, match_openings(openings, leads, self._look_back_hours))
+        spark, folder = new.sparkSession, _SEEN.path(self._root)
+        periods = [row.period for row in new.select("period").dropna().distinct().collect()]
+        wanted = {f"period={period + offset}" for period in periods for offset in _OFFSETS}
+        paths = [child(folder, name) for name in wanted if Folder(spark, folder).has(name)]
+        seen = spark.read.schema(_SEEN.schema).option("basePath", folder).parquet(*paths)
+        return lookup_join(seen.drop("load"), around, on=["customer_id", "period"])

@@ -1,4 +1,8 @@
-"""Feeding stored tables to the streaming jobs, to seed them with history or to rehearse them."""
+"""Feeding stored tables to the streaming jobs, to seed them with history or to rehearse them.
+
+Files that a replay has to make lie in the job's ``target`` folder and are made only once. So a
+second replay into the same target resumes the first and doubles nothing.
+"""
 
 from __future__ import annotations
 
@@ -9,11 +13,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from leadtrail.session import concurrently, estimated_bytes, shuffle_partitions, work_folder
-from leadtrail.sources.archives import restore_files
+from leadtrail.session import concurrently, estimated_bytes, shuffle_partitions
+from leadtrail.sources.archives import LINES_PER_BUNDLE, restore_bundles
 from leadtrail.sources.catalog import read
 from leadtrail.sources.deliveries import Delivery
-from leadtrail.sources.files import Folder
+from leadtrail.sources.files import Folder, OwnFolder, child
 from leadtrail.sources.ledger import even_loads
 from leadtrail.sources.tables import Table
 from leadtrail.streaming.runner import Inbox, RunOptions
@@ -21,6 +25,7 @@ from leadtrail.streaming.runner import Inbox, RunOptions
 REPLAY_BATCHES = 3
 
 _BYTES_PER_PARTITION = 2**20
+_REPLAYED = "replayed"
 
 
 def sized_for(*tables: DataFrame) -> RunOptions:
@@ -29,41 +34,67 @@ def sized_for(*tables: DataFrame) -> RunOptions:
     return RunOptions(partitions=min(by_size, shuffle_partitions(tables[0].sparkSession)))
 
 
-def replay(spark: SparkSession, table: Table, root: str, batches: int = REPLAY_BATCHES) -> Inbox:
+def replay(
+    spark: SparkSession, table: Table, root: str, target: str, batches: int = REPLAY_BATCHES
+) -> Inbox:
     """An inbox that yields a stored table in about ``batches`` batches, in no particular order.
 
     A table with enough files is streamed where it lies. Any other is first copied into more.
     """
-    rows, folder = table.read(spark, root), table.path(root)
-    files = len(rows.inputFiles())
-    if files < batches:
-        folder = work_folder(spark)
+    rows = table.read(spark, root)
+    if (files := len(rows.inputFiles())) >= batches:
+        return _paced(table.path(root), files, batches)
+
+    def copy(folder: str) -> None:
         rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder)
-        files = Folder(spark, folder).count("*.parquet")
-    return Inbox(folder, math.ceil(files / batches))
+
+    folder = _made_once(spark, target, table.name, copy)
+    return _paced(folder.location, folder.count("*.parquet"), batches)
 
 
 def replay_through(
-    start: Callable[..., StreamingQuery], spark: SparkSession, root: str, *tables: Table
+    start: Callable[..., StreamingQuery],
+    spark: SparkSession,
+    root: str,
+    target: str,
+    *tables: Table,
 ) -> None:
     """Call a job's ``start`` with a :func:`replay` of each table, and wait until it is through."""
-    inboxes = concurrently(spark, [partial(replay, spark, table, root) for table in tables])
+    inboxes = concurrently(spark, [partial(replay, spark, table, root, target) for table in tables])
     start(*inboxes, sized_for(*read(spark, root, *tables))).awaitTermination()
 
 
-def replay_in_order(feed: DataFrame, batches: int = REPLAY_BATCHES) -> Iterator[Inbox]:
+def replay_in_order(feed: DataFrame, target: str, batches: int = REPLAY_BATCHES) -> Iterator[Inbox]:
     """Deliver a feed into one inbox span by span of ``loaded_at``, yielding after each span."""
-    folder = work_folder(feed.sparkSession)
     for load in even_loads(batches, feed):
-        feed.where(load.covers("loaded_at")).write.mode("append").parquet(folder)
-        yield Inbox(folder, Folder(feed.sparkSession, folder).count("*.parquet"))
+        write = feed.where(load.covers("loaded_at")).write.parquet
+        span = _made_once(feed.sparkSession, target, f"feed/span-{load.number}", write)
+        yield Inbox(child(target, _REPLAYED, "feed"), span.count("*.parquet"))
 
 
 def replay_files(
-    spark: SparkSession, delivery: Delivery, root: str, batches: int = REPLAY_BATCHES
+    spark: SparkSession, delivery: Delivery, root: str, target: str, batches: int = REPLAY_BATCHES
 ) -> Inbox:
-    """An inbox that yields a feed's archived CSV files in about ``batches`` batches."""
-    folder = work_folder(spark)
-    restore_files(spark, delivery, root, folder)
-    files = Folder(spark, folder).count("*=*")
-    return Inbox(folder, max(math.ceil(files / batches), 1))
+    """An inbox that yields bundles of a feed's archived CSV files in about ``batches`` batches."""
+
+    def restore(folder: str) -> None:
+        lines = math.ceil(delivery.archive.read(spark, root).count() / batches)
+        restore_bundles(spark, delivery, root, folder, min(lines, LINES_PER_BUNDLE))
+
+    folder = _made_once(spark, target, delivery.archive.name, restore)
+    return _paced(folder.location, folder.count("*.txt"), batches)
+
+
+def _paced(folder: str, files: int, batches: int) -> Inbox:
+    """Very many files make more batches, not larger ones."""
+    return Inbox(folder, min(max(math.ceil(files / batches), 1), Inbox.files_per_batch))
+
+
+def _made_once(spark: SparkSession, target: str, name: str, write: Callable[[str], None]) -> Folder:
+    """A folder of replayed files, which appears whole or not at all."""
+    folder = Folder(spark, child(target, _REPLAYED, name))
+    if not folder.exists():
+        draft = OwnFolder(spark, child(target, _REPLAYED), "draft")
+        write(draft.location)
+        draft.move_to(folder)
+    return folder

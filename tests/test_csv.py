@@ -16,15 +16,10 @@ from leadtrail.jobs.load import (
 )
 from leadtrail.jobs.refresh import full_refresh
 from leadtrail.operators import funnel
-from leadtrail.sources.archives import restore_files
+from leadtrail.sources.archives import read_bundles, restore_bundles
 from leadtrail.sources.catalog import RAW_CUSTOMERS, RAW_MARKETING, RAW_PRODUCTS
 from leadtrail.sources.csv_files import read_csv, write_csv
-from leadtrail.sources.deliveries import (
-    CUSTOMER_DELIVERY,
-    PRODUCT_DELIVERY,
-    parse_lines,
-    read_lines,
-)
+from leadtrail.sources.deliveries import PRODUCT_DELIVERY, parse_lines, read_lines
 from leadtrail.sources.tables import table_path
 from tests.awkward import ODD_TEXT
 from tests.builders import archived, at, customer, frame, money, product, store
@@ -79,26 +74,40 @@ def test_a_faulty_line_counts_under_its_first_fault(spark):
     assert {line: row["fault"] for line, row in parsed(spark, expected).items()} == expected
 
 
-def test_large_files_are_split_yet_numbered_like_small_ones(spark, tmp_path):
-    lines = [HEADER, *(f"{GOOD}{number}\r" if number % 7 else "" for number in range(2000))]
-    folder = deliver(tmp_path, large=lines, headless=lines[5:], small=lines[:3])
+@pytest.mark.parametrize("split_bytes", [50, 9000, 2**27])
+def test_numbers_and_header_verdicts_do_not_depend_on_the_split_size(spark, tmp_path, split_bytes):
+    body = [f"{GOOD}{number}\r" if number % 7 else "" for number in range(min(split_bytes, 2000))]
+    files = {"a b+c%": [HEADER, *body, GOOD], "headless": [GOOD, *[HEADER] * 9]}
+    folder = deliver(tmp_path, **files, marked=["\ufeff" + HEADER, *body, GOOD])
     session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", "9000")
-    in_blocks = read_lines(session, folder, whole_file_bytes=1000)
-    assert_rows(in_blocks, tuples(read_lines(spark, folder)))
-    assert in_blocks.count() == 2 * len(lines) - 5 + 3
-
-
-def test_long_archived_files_load_the_same_when_restored_in_parts(spark, awkward, tmp_path):
-    loaded = []
-    for lines_per_file in (7, 1000):
-        files, raw = (str(tmp_path / f"{area}{lines_per_file}") for area in ("files", "raw"))
-        restore_files(spark, CUSTOMER_DELIVERY, awkward, files, lines_per_file)
-        load_delivery(spark, CUSTOMER_DELIVERY, files, raw)
-        quarantined = CUSTOMER_DELIVERY.quarantine.read(spark, raw).select("line_text", "reason")
-        loaded.append((tuples(RAW_CUSTOMERS.read(spark, raw)), tuples(quarantined)))
-    assert loaded[0] == loaded[1] and all(loaded[0])
-    assert max(file.read_bytes().count(b"\n") for file in tmp_path.glob("files7/*/*.txt")) == 8
+    session.conf.set("spark.sql.files.maxPartitionBytes", str(split_bytes))
+    found = tuples(read_lines(session, folder, RAW_PRODUCTS))
+    assert [(Path(name).stem, *rest) for name, *rest in found] == [
+        (name, number, line, name != "headless")
+        for name, lines in (files | {"marked": [HEADER, *body, GOOD]}).items()
+        for number, line in enumerate(lines, start=1)
+    ]
+
+
+def test_the_quarantine_names_the_delivered_file_and_line_however_bundled(spark, tmp_path):
+    files = {
+        "2025/03 a,b.csv": [HEADER, *[""] * 100_004, GOOD, "cut short\r"],
+        "marked.csv": ["\ufeff" + HEADER, GOOD],
+    }
+    archive = store(tmp_path / "archive", product_csv_lines=archived(files))
+    for lines_per_bundle in (30_000, 10**6):
+        bundles, raw = str(tmp_path / f"bundles{lines_per_bundle}"), str(tmp_path / "raw")
+        restore_bundles(spark, PRODUCT_DELIVERY, archive, bundles, lines_per_bundle)
+        load_delivery(spark, PRODUCT_DELIVERY, bundles, raw, read=read_bundles)
+        assert RAW_PRODUCTS.read(spark, raw).count() == 1
+        assert_rows(
+            PRODUCT_DELIVERY.quarantine.read(spark, raw),
+            [
+                ("2025/03 a,b.csv", 100_007, "cut short\r", "wrong_field_count"),
+                ("marked.csv", 1, "\ufeff" + HEADER, "bad_header"),
+                ("marked.csv", 2, GOOD, "bad_header"),
+            ],
+        )
 
 
 def test_every_line_is_loaded_or_quarantined(spark, tmp_path):

@@ -141,6 +141,48 @@ def test_older_change_never_undoes_a_newer_one(spark, root):
     assert_rows(dimension.read().select("customer_id", "segment"), [("B", "mass"), ("C", "old")])
 
 
+@pytest.fixture(scope="module")
+def stragglers(tmp_path_factory):
+    """The same feeds, after a change below their watermark and a record on it have shown up."""
+    lead = delivered(0, "2025-04-02", touch("2025-01-01", "N", "lead", "CMP03"))
+    late = {
+        "customer_changes": [*TABLES["customer_changes"], change(5, "2025-04-01", "delete", "B")],
+        "new_marketing_events": [*TABLES["new_marketing_events"], lead],
+    }
+    return store(tmp_path_factory.mktemp("stragglers"), **TABLES | late)
+
+
+def test_rows_that_show_up_behind_the_watermark_are_merged(spark, data, stragglers, root):
+    dimension, funnel = dimensions.CustomerDimension(spark, root), Funnel(spark, root)
+    dimension.start_from(RAW_CUSTOMERS.read(spark, data))
+    funnel.start_from(read_raw(spark, data))
+    for job, query in ((dimension, "upsert_dim_customer"), (funnel, "merge_funnel_customer")):
+        for feeds in (data, stragglers, stragglers):
+            job.catch_up(feeds, SECOND_LOAD)
+        assert job.ledger.last_load().number == 2
+        assert_rows(job.read().select("customer_id"), [("A",), ("A",), ("N",)])
+        assert_matches_sql(job.read(), stragglers, sql_twin(query))
+
+
+def test_a_refresh_takes_stragglers_and_writes_only_what_changed(spark, data, stragglers, root):
+    raw, state, mart = areas = [f"{root}/{area}" for area in ("raw", "state", "mart")]
+    append.compact_events(spark, data, raw)
+    RAW_CUSTOMERS.write(RAW_CUSTOMERS.read(spark, data), raw)
+    incremental_refresh(spark, data, *areas)
+    before = file_versions(catalog.DIM_CUSTOMER.path(mart))
+    incremental_refresh(spark, stragglers, *areas)
+
+    assert 0 < len(before.items() & file_versions(mart).items()) < len(before)
+    assert RAW_MARKETING.read(spark, raw).count() == 6
+    assert_rows(catalog.DIM_CUSTOMER.read(spark, mart).select("customer_id"), "AAN")
+    fact = catalog.FACT_FUNNEL_CUSTOMER.read(spark, mart)
+    assert_matches_sql(fact, stragglers, sql_twin("merge_funnel_customer"))
+
+    written = file_versions(root)
+    incremental_refresh(spark, stragglers, *areas)
+    assert file_versions(root) == written
+
+
 def test_dimension_merge_only_inserts(spark, data, root):
     dimensions.build_dimensions(spark, data, root)
     built = file_versions(root)

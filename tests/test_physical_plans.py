@@ -3,8 +3,10 @@
 import re
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 
+from leadtrail.functions.skew import MIN_SHARE_SETTING
 from leadtrail.plans import adoption, attribution, mart, quality, reports
 from leadtrail.session import measured
 from leadtrail.sources.catalog import RAW_CUSTOMERS, RAW_PRODUCTS
@@ -13,8 +15,9 @@ from leadtrail.sources.upserts import UpsertTable
 
 @pytest.fixture(scope="module")
 def explain(spark, sample):
-    """The plan that a query gets when no table is small enough to broadcast."""
+    """The plan that a query gets when no key is hot and no table is small enough to broadcast."""
     session = spark.newSession()
+    session.conf.set(MIN_SHARE_SETTING, "0.5")
     session.conf.set("spark.sql.adaptive.enabled", "false")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.maxMetadataStringLength", "1000")
@@ -47,6 +50,11 @@ def test_scans_and_shuffles_stay_within_budget(explain, plan, scans, shuffles):
     assert not re.search("Python|Pandas|Cartesian|NestedLoop|Broadcast", text)
 
 
+def test_the_rows_of_hot_ids_are_taken_from_the_events_only_once(spark, sample):
+    text = plan_text(attribution.click_impression_match(spark, sample))
+    assert "Union" in text and len(re.findall(r"FileScan parquet \[[^]]*event_type", text)) == 1
+
+
 def test_first_touch_reads_only_leads_and_five_columns(explain):
     text = explain(mart.first_touch)
     assert "EqualTo(event_type,lead)" in text
@@ -70,6 +78,19 @@ def test_a_small_load_does_not_shuffle_the_stored_table(spark, sample, tmp_path)
         assert "SortMergeJoin" not in plan_text(table.read(only=few))
 
 
+def test_a_load_of_one_customer_opens_one_of_the_stored_files(spark, sample, tmp_path):
+    customers = RAW_CUSTOMERS.read(spark, sample).dropDuplicates(["customer_id"])
+    table = UpsertTable(spark, str(tmp_path), RAW_CUSTOMERS, ["customer_id"], bucketed=True)
+    table.create(customers)
+    files = list(tmp_path.rglob("part-*.parquet"))
+    for file in files:
+        # Any other file is made unreadable, so that opening it would fail the test.
+        if "CUST00003" not in pq.ParquetFile(file).read()["customer_id"].to_pylist():
+            file.write_bytes(b"not Parquet")
+    one = spark.sql("SELECT 'CUST00003' AS customer_id")
+    assert len(files) == 8 and table.read(only=one).count() == 1
+
+
 def test_reading_some_days_prunes_the_other_partitions(spark, awkward, tmp_path):
     RAW_PRODUCTS.write(RAW_PRODUCTS.read(spark, awkward), str(tmp_path))
     one_day = RAW_PRODUCTS.read_days(spark, str(tmp_path), date(2025, 1, 1), date(2025, 1, 1))

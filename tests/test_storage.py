@@ -3,10 +3,11 @@
 import shutil
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
-from leadtrail.session import shared_folder
+from leadtrail.session import Scratch, shared_folder, store_interim
 from leadtrail.sources.catalog import DIM_CAMPAIGN, RAW_PRODUCTS
 from leadtrail.sources.ledger import Ledger, Watermark
 from leadtrail.sources.upserts import UpsertTable
@@ -96,5 +97,15 @@ def test_a_cluster_must_name_its_shared_folder():
         return SimpleNamespace(sparkContext=context, conf=settings)
 
     assert shared_folder(cluster(**{"spark.checkpoint.dir": "hdfs:///work"})) == "hdfs:///work"
+    warehouse = "spark.sql.warehouse.dir"
+    assert shared_folder(cluster(**{warehouse: "hdfs:///tables"})).startswith("hdfs:///tables/")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(cluster())
+        shared_folder(cluster(**{warehouse: "file:/tables"}))
+
+
+def test_scratch_tables_are_removed_and_other_interim_tables_stay(spark):
+    kept = store_interim(spark.range(3))
+    with Scratch() as scratch:
+        files = [Path(urlparse(file).path) for file in scratch.store(kept).inputFiles()]
+        assert all(file.exists() for file in files)
+    assert files and not any(file.exists() for file in files) and kept.count() == 3

@@ -7,6 +7,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from leadtrail.plans import streams
 from leadtrail.sources.catalog import MARKETING_FEED, RAW_CUSTOMERS, RAW_MARKETING, RAW_PRODUCTS
 from leadtrail.sources.deliveries import CUSTOMER_DELIVERY, PRODUCT_DELIVERY
 from leadtrail.sources.tables import EventTable
@@ -18,7 +19,7 @@ from leadtrail.streaming.matching import AccountLeadMatchStream
 from leadtrail.streaming.replay import replay
 from leadtrail.streaming.runner import Inbox, RunOptions
 from tests.builders import arrow, at, customer, delivered, frame, product, touch
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, file_versions, tuples
 from tests.failures import stopping_after
 
 
@@ -160,5 +161,26 @@ def test_the_customer_list_cannot_be_streamed_into(spark, products, root):
 
 def test_replay_cuts_a_single_file_into_several_batches(spark, awkward, root):
     job = MarketingDailyStream(spark, root)
-    job.start(replay(spark, RAW_MARKETING, awkward, batches=4)).awaitTermination()
+    job.start(replay(spark, RAW_MARKETING, awkward, root, batches=4)).awaitTermination()
     assert job.table.last_load() == 4
+
+
+@pytest.mark.parametrize(
+    "query", [streams.stream_marketing_daily, streams.stream_drop_redeliveries]
+)
+def test_a_replay_into_the_same_target_resumes(spark, awkward, root, query):
+    first = tuples(query(spark, awkward, root))
+    written = file_versions(root)
+    assert_rows(query(spark, awkward, root), first)
+    assert written and file_versions(root) == written
+
+
+def test_matching_does_not_read_distant_periods(spark, marketing, products, root):
+    job = AccountLeadMatchStream(spark, root)
+    arrive(marketing, RAW_MARKETING, touch("2024-01-01", "A", "lead"))
+    job.start(marketing, products).awaitTermination()
+    (old,) = Path(root).glob("account_lead_events.parquet/*/*/part-*")
+    old.write_bytes(b"not Parquet")
+    arrive(products, RAW_PRODUCTS, product("2025-03-16", "A", "account opened"))
+    job.start(marketing, products).awaitTermination()
+    assert_rows(job.table.read().select("customer_id", "campaign_id"), [("A", None)])
