@@ -11,7 +11,18 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadtrail.jobs import append, export, load, marketing_daily, mart, quality, refresh
+from leadtrail.jobs import (
+    append,
+    erasure,
+    export,
+    load,
+    marketing_daily,
+    mart,
+    quality,
+    refresh,
+    view_reports,
+    warehouse,
+)
 from leadtrail.operators import reports, spend
 from leadtrail.plans import all_plans
 from leadtrail.session import build_session
@@ -74,8 +85,11 @@ def main(argv: Sequence[str] | None = None) -> int:
 def _query(spark: SparkSession, args: Namespace) -> DataFrame:
     """Run a ready-made query on a folder of source tables."""
     plan = all_plans()[args.name]
-    stores_tables = "target" in inspect.signature(plan).parameters
-    return plan(spark, args.data, args.target) if stores_tables else plan(spark, args.data)
+    if "target" in inspect.signature(plan).parameters:
+        return plan(spark, args.data, args.target)
+    if args.target:
+        raise SystemExit(f"{args.name} stores no tables; use --output to keep its result")
+    return plan(spark, args.data)
 
 
 def _load(spark: SparkSession, args: Namespace) -> None:
@@ -102,16 +116,28 @@ def _dashboard(spark: SparkSession, args: Namespace) -> DataFrame:
 def _report(spark: SparkSession, args: Namespace) -> DataFrame:
     """Answer a dashboard question from the stored mart."""
     report, tables = _REPORTS[args.name]
-    view = reports.View(args.campaigns, args.channels, args.first_day, args.last_day)
-    return report(*catalog.read(spark, args.mart, *tables), view=view)
+    return report(*catalog.read(spark, args.mart, *tables), view=_view(args))
+
+
+def _reports(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Store all reports under one choice of campaigns, channels and days."""
+    return view_reports.store_reports(spark, args.raw, args.target, _view(args))
+
+
+def _view(args: Namespace) -> reports.View:
+    return reports.View(args.campaigns, args.channels, args.first_day, args.last_day)
 
 
 def _sql(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Run a Spark SQL query over the mart tables, and the RAW tables if they are given."""
-    catalog.register_views(spark, args.mart, *catalog.MART_TABLES)
-    if args.raw:
-        catalog.register_views(spark, args.raw, *catalog.RAW_TABLES)
-    return spark.sql(args.text)
+    """Run a Spark SQL query over mart.NAME, and over raw.NAME if RAW is given."""
+    return warehouse.answer(spark, args.text, args.mart, args.raw)
+
+
+def _erase(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Erase the customers whom the change log has deleted from RAW and the mart."""
+    deleted = erasure.deleted_customers(catalog.CUSTOMER_CHANGES.read(spark, args.feeds))
+    erasure.erase_customers(spark, deleted, args.raw, args.mart)
+    return warehouse.inventory(spark, args.raw, args.mart)
 
 
 def _export(spark: SparkSession, args: Namespace) -> None:
@@ -202,6 +228,7 @@ def _mart_commands(add: Callable[..., ArgumentParser]) -> None:
     add("build-mart", _build_mart, "raw", "mart", result=True)
     add("check", _check, "raw", "mart", "evidence", result=True)
     add("dashboard", _dashboard, "mart", result=True)
+    add("erase", _erase, "feeds", "raw", "mart", result=True)
 
     sub = add("refresh", _refresh, "deliveries", "raw", "mart", "evidence", result=True)
     sub.add_argument("--strict", action="store_true", help="fail on a rejected line or a violation")
@@ -217,12 +244,13 @@ def _mart_commands(add: Callable[..., ArgumentParser]) -> None:
 
 
 def _answer_commands(add: Callable[..., ArgumentParser]) -> None:
-    sub = add("report", _report, "mart", result=True)
-    sub.add_argument("name", choices=_REPORTS)
-    sub.add_argument("--campaigns", nargs="+")
-    sub.add_argument("--channels", nargs="+")
-    sub.add_argument("--first-day", type=date.fromisoformat)
-    sub.add_argument("--last-day", type=date.fromisoformat)
+    one = add("report", _report, "mart", result=True)
+    one.add_argument("name", choices=_REPORTS)
+    for sub in (one, add("reports", _reports, "raw", "target", result=True)):
+        sub.add_argument("--campaigns", nargs="+")
+        sub.add_argument("--channels", nargs="+")
+        sub.add_argument("--first-day", type=date.fromisoformat)
+        sub.add_argument("--last-day", type=date.fromisoformat)
 
     sub = add("query", _query, "data", result=True)
     sub.add_argument("name", choices=sorted(all_plans()), metavar="NAME", help="%(choices)s")

@@ -24,9 +24,13 @@ def build_mart(spark: SparkSession, raw_root: str, mart_root: str) -> None:
 
     Raises ``MissingValueError``, with nothing replaced, if a required RAW column holds a null.
     """
-    raw = catalog.read_checked_raw(spark, raw_root)
+    build_from(catalog.read_checked_raw(spark, raw_root), mart_root)
+
+
+def build_from(raw: Raw, mart_root: str) -> None:
+    """:func:`build_mart` from RAW rows that need not be stored."""
     parts = _build_funnel, build_marketing_tables, _build_lists
-    concurrently(spark, [partial(part, raw, mart_root) for part in parts])
+    concurrently(raw.customers.sparkSession, [partial(part, raw, mart_root) for part in parts])
 
 
 def build_marketing_tables(raw: Raw, mart_root: str) -> None:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from leadtrail.functions.keys import date_id_of
 from leadtrail.functions.measures import ACTIVITY, totals
-from leadtrail.jobs import append, dimensions, marketing_daily, mart, refresh
+from leadtrail.jobs import append, dimensions, erasure, marketing_daily, mart, refresh, warehouse
 from leadtrail.jobs.funnel import Funnel, FunnelWithCohorts
 from leadtrail.operators import customers
 from leadtrail.session import cut_lineage, work_folder
@@ -28,9 +28,9 @@ from leadtrail.sources.catalog import (
     read_raw,
 )
 from leadtrail.sources.feeds import with_feed
-from leadtrail.sources.files import child
+from leadtrail.sources.files import Folder, child
 from leadtrail.sources.ledger import end_of, even_loads
-from leadtrail.sources.tables import replace_table
+from leadtrail.sources.tables import replace_table, table_path
 
 LOADS = 2
 BACKFILL_DAYS = (date(2025, 3, 1), date(2025, 3, 31))
@@ -120,6 +120,26 @@ def incremental_mart_refresh(
     return mart.describe_mart(spark, mart_root)
 
 
+def erase_deleted_customers(spark: SparkSession, data: str, target: str | None = None) -> DataFrame:
+    """Erase deleted customers from a copy of RAW and the mart, and say what each table lost."""
+    target = target or work_folder(spark)
+    roots, record = (child(target, "raw"), child(target, "mart")), "rows_before_erasure"
+    if not Folder(spark, table_path(target, record)).exists():
+        warehouse.store_warehouse(read_raw(spark, data), *roots)
+        counts = warehouse.inventory(spark, *roots).select("table_name", "row_count")
+        replace_table(counts.toDF("table_name", "rows_before"), target, record)
+    deleted = erasure.deleted_customers(CUSTOMER_CHANGES.read(spark, data))
+    erasure.erase_customers(spark, deleted, *roots)
+    after = warehouse.inventory(spark, *roots).select(
+        "table_name",
+        F.col("row_count").alias("rows_after"),
+        F.col("customers").alias("customers_after"),
+        F.col("leads").alias("leads_after"),
+        F.col("money_total").alias("money_after"),
+    )
+    return spark.read.parquet(table_path(target, record)).join(after, "table_name")
+
+
 def dim_customer_history(spark: SparkSession, data: str, target: str | None = None) -> DataFrame:
     """Store and return every version of each customer with its period of validity."""
     history = customers.customer_history(*read(spark, data, RAW_CUSTOMERS, CUSTOMER_CHANGES))

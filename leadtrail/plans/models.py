@@ -7,9 +7,17 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from leadtrail.jobs.scoring import APPROVAL_SCORER, LEAD_SCORER, Periods
-from leadtrail.models import budget, clusters, forecast, lift, propensity
+from leadtrail.models import budget, clusters, forecast, lift, propensity, trial
 from leadtrail.session import work_folder
-from leadtrail.sources.catalog import RAW_CUSTOMERS, RAW_MARKETING, RAW_PRODUCTS, read, read_raw
+from leadtrail.sources.catalog import (
+    RAW_CUSTOMERS,
+    RAW_MARKETING,
+    RAW_PRODUCTS,
+    TRIAL_ASSIGNMENTS,
+    TRIAL_PRODUCTS,
+    read,
+    read_raw,
+)
 from leadtrail.sources.tables import replace_table
 
 SCORING_PERIODS = Periods(
@@ -61,6 +69,11 @@ def campaign_incremental_lift(spark: SparkSession, data: str) -> DataFrame:
     return lift.campaign_incremental_lift(*read_raw(spark, data))
 
 
+def holdout_trial_results(spark: SparkSession, data: str) -> DataFrame:
+    """The accounts that each campaign caused, against customers kept from it at random."""
+    return trial.holdout_trial_results(*read(spark, data, TRIAL_ASSIGNMENTS, TRIAL_PRODUCTS))
+
+
 def budget_response_model(spark: SparkSession, data: str) -> DataFrame:
     """How each paid source's spend turns into accounts, and a better split of the same budget."""
     return budget.budget_response_model(*read(spark, data, RAW_MARKETING, RAW_PRODUCTS))

@@ -7,12 +7,15 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from leadtrail import domain
+from leadtrail.jobs import warehouse
 from leadtrail.jobs.mart import refresh_dashboard
+from leadtrail.jobs.view_reports import store_reports
 from leadtrail.operators import dimensions, facts, funnel, reports, spend
 from leadtrail.operators.reports import EVERYTHING, View
 from leadtrail.plans import mart
 from leadtrail.session import work_folder
 from leadtrail.sources.catalog import RAW_MARKETING, read_raw
+from leadtrail.sources.files import child
 
 # The saved view that filter_kpis shows by default: the main campaigns, online, around New Year.
 NEW_YEAR_ONLINE = View(
@@ -22,6 +25,37 @@ NEW_YEAR_ONLINE = View(
     last_day=date(2025, 1, 31),
 )
 
+FEBRUARY = (date(2025, 2, 1), date(2025, 2, 28))
+
+# Events are summed per customer and day before the join, so a shared id is no larger than another.
+ACTIVITY_BY_FIRST_CAMPAIGN = """
+    WITH events AS (
+        SELECT event_date, customer_id, true AS is_marketing, cost, NULL AS amount
+        FROM raw.raw_marketing_events
+        UNION ALL
+        SELECT event_date, customer_id, false, NULL, amount FROM raw.raw_product_events
+    ), activity AS (
+        SELECT event_date, customer_id, count_if(is_marketing) AS marketing_events,
+               count_if(NOT is_marketing) AS product_events, sum(cost) AS cost,
+               sum(amount) AS amount
+        FROM events
+        WHERE event_date BETWEEN :first_day AND :last_day
+        GROUP BY event_date, customer_id
+    ), winners AS (
+        SELECT DISTINCT customer_id, first_campaign_id
+        FROM mart.fact_funnel_customer
+        WHERE first_campaign_id IS NOT NULL
+    ), daily AS (
+        SELECT event_date, first_campaign_id, sum(marketing_events) AS marketing_events,
+               sum(product_events) AS product_events, coalesce(sum(cost), 0) AS cost,
+               coalesce(sum(amount), 0) AS amount
+        FROM activity LEFT JOIN winners USING (customer_id)
+        GROUP BY event_date, first_campaign_id
+    )
+    SELECT event_date, first_campaign_id, week, marketing_events, product_events, cost, amount
+    FROM daily JOIN mart.dim_date ON date = event_date
+"""
+
 _RATE_GRAIN = ("campaign_id", "channel_id")
 
 
@@ -92,17 +126,35 @@ def campaign_cost_efficiency(spark: SparkSession, data: str, view: View = EVERYT
 
 def weekly_campaign_trend(spark: SparkSession, data: str, view: View = EVERYTHING) -> DataFrame:
     """Each campaign week by week, with lead growth and spend to date."""
-    return spend.weekly_campaign_trend(view.apply(_daily(spark, data)))
+    return spend.weekly_campaign_trend(_daily(spark, data), view)
 
 
 def campaign_spend_anomalies(spark: SparkSession, data: str, view: View = EVERYTHING) -> DataFrame:
     """Each campaign's daily spend, flagged where it is far above the usual."""
-    return spend.campaign_spend_anomalies(view.apply(_daily(spark, data)))
+    return spend.campaign_spend_anomalies(_daily(spark, data), view=view)
 
 
-def credit_volume_by_campaign(spark: SparkSession, data: str) -> DataFrame:
+def credit_volume_by_campaign(spark: SparkSession, data: str, view: View = EVERYTHING) -> DataFrame:
     """The approved credit volume that each campaign's leads brought, against its cost."""
-    return spend.credit_volume_by_campaign(*read_raw(spark, data))
+    return spend.credit_volume_by_campaign(*read_raw(spark, data), view)
+
+
+def dashboard_view_reports(
+    spark: SparkSession, data: str, target: str | None = None, view: View = NEW_YEAR_ONLINE
+) -> DataFrame:
+    """Store twelve reports under one dashboard view, and give each one's rows and a total."""
+    return store_reports(spark, data, target or work_folder(spark), view)
+
+
+def catalog_sql_report(
+    spark: SparkSession, data: str, target: str | None = None, days: tuple[date, date] = FEBRUARY
+) -> DataFrame:
+    """Publish RAW and the mart, and ask in SQL for daily activity by first campaign."""
+    target = target or work_folder(spark)
+    raw_root, mart_root = child(target, "raw"), child(target, "mart")
+    warehouse.store_warehouse(read_raw(spark, data), raw_root, mart_root)
+    bounds = dict(zip(("first_day", "last_day"), days))
+    return warehouse.answer(spark, ACTIVITY_BY_FIRST_CAMPAIGN, mart_root, raw_root, bounds)
 
 
 def _kpis(spark: SparkSession, data: str) -> DataFrame:

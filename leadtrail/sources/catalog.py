@@ -7,6 +7,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
+    BooleanType,
     DataType,
     DateType,
     LongType,
@@ -76,6 +77,16 @@ CUSTOMER_CHANGES = Table(
 )
 FEEDS = (MARKETING_FEED, PRODUCT_FEED, CUSTOMER_CHANGES)
 
+# The draws of the hold-out trial, and the product events of the customers in both of its arms.
+TRIAL_ASSIGNMENTS = Table(
+    "trial_assignments",
+    StructType(
+        required(assignment_id=LONG, assigned_at=TIME, customer_id=TEXT, campaign_id=TEXT)
+        + required(held_out=BooleanType())
+    ),
+)
+TRIAL_PRODUCTS = Table("trial_product_events", RAW_PRODUCTS.schema)
+
 DIM_CUSTOMER = _derived(
     "dim_customer", customer_id=TEXT, age_band=TEXT, residency=TEXT, segment=TEXT, created_date=DATE
 )
@@ -152,9 +163,3 @@ def read_checked_raw(spark: SparkSession, root: str) -> Raw:
     """Like :func:`read_raw`, but raises ``MissingValueError`` on a null in a required column."""
     checks = [partial(table.enforce_required, table.read(spark, root)) for table in RAW_TABLES]
     return Raw(*concurrently(spark, checks))
-
-
-def register_views(spark: SparkSession, root: str, *tables: Table) -> None:
-    """Make the given tables under ``root`` available to ``spark.sql`` by their names."""
-    for table in tables:
-        table.read(spark, root).createOrReplaceTempView(table.name)

@@ -11,7 +11,7 @@ from datetime import datetime, timedelta
 from decimal import Decimal
 
 from leadtrail.sources.deliveries import DELIVERIES
-from tests.builders import archived, at, change, customer, delivered, product, touch
+from tests.builders import archived, at, change, customer, delivered, drawn, product, touch
 
 # The first sorts before the second by code point, but after it in UTF-16.
 WIDE = ["\uff5e", "\U0001f3e0"]
@@ -47,7 +47,7 @@ BAD_FIELDS = [
 
 
 def awkward_tables(seed: int) -> dict[str, list[dict]]:
-    """Rows for all nine source tables."""
+    """Rows for all source tables."""
     rng = random.Random(seed)
     pick = rng.choice
 
@@ -123,6 +123,10 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "new_product_events": feed(a_product, 150),
         "customer_changes": with_copies([a_change(position) for position in range(130)]),
         **{delivery.archive.name: files(make) for delivery, make in zip(DELIVERIES, makers)},
+        "trial_assignments": with_copies(
+            [drawn(n, when(), who(), pick(CAMPAIGNS), rng.random() < 0.3) for n in range(300)]
+        ),
+        "trial_product_events": with_copies([a_product() for _ in range(400)]),
     }
 
 

@@ -23,6 +23,8 @@ SOURCE_TABLES = {
         catalog.MARKETING_FEED,
         catalog.PRODUCT_FEED,
         catalog.CUSTOMER_CHANGES,
+        catalog.TRIAL_ASSIGNMENTS,
+        catalog.TRIAL_PRODUCTS,
         *(delivery.archive for delivery in DELIVERIES),
     )
 }
@@ -88,6 +90,11 @@ def change(change_id, when, op, who, merged_into=None, **values) -> dict:
     return {**header, **record, "merged_into": merged_into}
 
 
+def drawn(assignment_id, when, who, campaign, held_out) -> dict:
+    draw = {"assignment_id": assignment_id, "assigned_at": at(when), "customer_id": who}
+    return {**draw, "campaign_id": campaign, "held_out": held_out}
+
+
 def archived(files: Mapping[str, Iterable[str]]) -> list[dict]:
     """Line archive rows for the given lines of each file."""
     return [
@@ -106,7 +113,7 @@ def frame(spark: SparkSession, table: Table, rows: Iterable[dict]) -> DataFrame:
 
 
 def store(folder: Path, **tables: Iterable[dict]) -> str:
-    """Write all nine source tables to ``folder``, empty unless given, and return its path."""
+    """Write all source tables to ``folder``, empty unless given, and return its path."""
     assert tables.keys() <= SOURCE_TABLES.keys()
     folder.mkdir(parents=True, exist_ok=True)
     for name, table in SOURCE_TABLES.items():

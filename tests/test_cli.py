@@ -49,7 +49,8 @@ def test_failed_check_sets_the_exit_status(run, awkward, capsys):
 
 
 def test_sql_sees_mart_and_raw_tables(run, awkward, capsys):
-    same = "(SELECT sum(cost) FROM fact_marketing_daily) = sum(cost) FROM raw_marketing_events"
+    total = "(SELECT sum(cost) FROM mart.fact_marketing_daily)"
+    same = f"{total} = sum(cost) FROM raw.raw_marketing_events"
     assert run(f"build-mart --raw {awkward} --mart @mart") == 0
     assert run(f"sql 'SELECT {same}' --mart @mart --raw {awkward}") == 0
     assert "true" in capsys.readouterr().out
