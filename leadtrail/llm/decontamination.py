@@ -2,14 +2,16 @@
 
 Each task cuts its documents into shards of bounded size and builds a word-level suffix array of
 each. Every suffix of every benchmark item is then binary-searched in every shard, which gives
-its longest verbatim match and all places of it. The documents are never shuffled. The benchmark
-is broadcast in blocks of bounded size, and the corpus is read once per block.
+its longest verbatim match and all places of it.
+
+The benchmark is broadcast in blocks of bounded size, and the corpus is read once per block. With
+one block nothing is shuffled. The findings of further blocks are combined first and joined once.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,12 +20,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from leadtrail.functions.skew import lookup_join
 from leadtrail.llm.columns import PLAIN_WORD, text_or_empty
 from leadtrail.llm.ragged import group_lists, owners, pack_bytes, pack_fields, ranges
 from leadtrail.llm.suffix_array import BARRIER, SuffixArray
 from leadtrail.llm.words import Words
 from leadtrail.llm.workers import map_texts
-from leadtrail.session import store_interim
+from leadtrail.session import Scratch, store_interim
 
 WINDOW_WORDS = 13
 MIN_HIT_PERCENT = 5
@@ -61,15 +64,16 @@ def find_contamination(
     """
     if window_words < 1:
         raise ValueError("a window needs at least one word")
-    found = None
-    for items in _blocks(benchmark, block_bytes):
-        findings = _search(docs.sparkSession, _Block.of(items, window_words), shard_bytes)
-        once = F.explode(F.array(findings))
-        if found is None:
-            found = docs.select(F.struct("*").alias("row"), once.alias("all"))
-        else:
-            stored = store_interim(found).select("*", "row.text").select("*", once.alias("new"))
-            found = stored.select("row", _combined(F.col("all"), F.col("new")).alias("all"))
+    blocks = (_Block.of(items, window_words) for items in _item_blocks(benchmark, block_bytes))
+    searches = (_search(docs.sparkSession, block, shard_bytes) for block in blocks)
+    key = F.sha2(text_or_empty(), 256).alias("key")
+    rows = docs.select(F.struct("*").alias("row"), "text", key)
+    first, further = next(searches), _stored_findings(rows, searches)
+    if further is None:
+        found = rows.select("row", F.explode(F.array(first)).alias("all"))
+    else:
+        both = lookup_join(rows, further, on=["key"]).withColumn("new", F.explode(F.array(first)))
+        found = both.select("row", _combined())
 
     n_hit = F.size("all.hit_words").cast("long")
     verdict = (n_hit > 0) & (100 * n_hit >= min_hit_percent * F.col("all.n_words"))
@@ -90,28 +94,45 @@ def drop_contaminated(
     return judged.where(~F.col("contaminated")).select("original.*")
 
 
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
+def _item_blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
     """The distinct items, in hash blocks that are measured to fit but for their largest item."""
     item_id = F.col("item_id").cast("string")
     items = benchmark.select(item_id.alias("item_id"), text_or_empty().alias("text")).distinct()
     size = F.octet_length(F.concat_ws(" ", "item_id", "text"))
-    count, excess = 1, math.inf
-    while excess > 1:
+    count = 1
+    while True:
         block = F.pmod(F.xxhash64("item_id", "text"), F.lit(count))
-        loads = items.groupBy(block).agg((F.sum(size) - F.max(size)).alias("bytes"))
-        excess = (loads.agg(F.max("bytes")).first()[0] or 0) / block_bytes
-        blocks, count = range(count), math.ceil(count * excess * 1.25)
-    for number in blocks:
+        loads = dict(items.groupBy(block).agg(F.sum(size) - F.max(size)).collect()) or {0: 0}
+        if max(loads.values()) <= block_bytes:
+            break
+        count = math.ceil(1.25 * count * max(loads.values()) / block_bytes)
+    for number in loads:
         table = items.where(block == number).toArrow()
         yield table.sort_by([("item_id", "ascending"), ("text", "ascending")])
 
 
+def _stored_findings(rows: DataFrame, searches: Iterable[Column]) -> DataFrame | None:
+    """Per ``key`` of a text, ``all`` findings of the searches, which each read the texts once."""
+    with Scratch() as scratch:
+        combined = None
+        for search in searches:
+            new = scratch.store(rows.select("key", search.alias("new")).dropDuplicates(["key"]))
+            if combined is None:
+                combined = new.toDF("key", "all")
+            else:
+                combined = combined.join(new, "key").select("key", _combined())
+        return None if combined is None else store_interim(combined)
+
+
 def _search(spark: SparkSession, block: _Block, shard_bytes: int) -> Column:
     shared = spark.sparkContext.broadcast(block)
     return map_texts(spark, lambda shard: shared.value.search(shard), _FINDINGS, shard_bytes)
 
 
-def _combined(old: Column, new: Column) -> Column:
+def _combined() -> Column:
+    """The findings in ``all`` together with those in ``new``."""
+    old, new = F.col("all"), F.col("new")
+
     def union(field: str) -> Column:
         return F.sort_array(F.array_union(old[field], new[field])).alias(field)
 
@@ -120,8 +141,8 @@ def _combined(old: Column, new: Column) -> Column:
         return F.when(match.isNotNull(), F.struct(order.alias("order"), match.alias("match")))
 
     longest = F.least(ranked(old["longest_match"]), ranked(new["longest_match"]))["match"]
-    words = old["n_words"].alias("n_words")
-    return F.struct(words, union("hit_words"), union("item_ids"), longest.alias("longest_match"))
+    fields = union("hit_words"), union("item_ids"), longest.alias("longest_match")
+    return F.struct(old["n_words"].alias("n_words"), *fields).alias("all")
 
 
 @dataclass(frozen=True)
