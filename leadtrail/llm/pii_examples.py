@@ -47,7 +47,7 @@ _CUES = {
         "Hola, me llamo {}.",
         "Lo dijo la señora {} ayer.",
     ),
-    "address": ("She lives at {}.", "Address: {}", "Send it to {}, please.", "He moved to {} later."),
+    "address": ("She lives at {}.", "Address: {}", "Send it to {}, please.", "He moved to {}."),
     "email": ("Write to {} today.", "Email: {}", "The sender was {}."),
     "ip": ("The login came from {}.", "IP: {}", "Host {} answered."),
     "card": ("Pay with card {} now.", "Card number: {}", "They charged {}."),

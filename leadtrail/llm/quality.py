@@ -117,11 +117,12 @@ def measure(docs: DataFrame) -> DataFrame:
 
 
 def sketch(measured: DataFrame) -> DataFrame:
-    """The ``documents`` per group, ``signal`` and ``bucket``, among those that pass the base rule."""
-    buckets = to_rows(
-        {"signal": s.name, "bucket": F.floor(F.log1p(s.value() / _RESOLUTION) / _BUCKET_WIDTH + 0.5)}
-        for s in SIGNALS
-    )
+    """The ``documents`` per group, ``signal`` and ``bucket``, of those that pass the base rule."""
+
+    def bucket(signal: Signal) -> Column:
+        return F.floor(F.log1p(signal.value() / _RESOLUTION) / _BUCKET_WIDTH + 0.5)
+
+    buckets = to_rows({"signal": signal.name, "bucket": bucket(signal)} for signal in SIGNALS)
     passing = measured.where(~F.col("base_failed"))
     return merge_sketches(passing.select(*GROUP, buckets, F.lit(1).alias("documents")))
 

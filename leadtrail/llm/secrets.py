@@ -112,11 +112,13 @@ class SecretLedger:
 
     def _unseen(self, paths: DataFrame, rules: Sequence[Rule]) -> DataFrame:
         """Each blob that some rules have not read, with the ``rule_versions`` of those."""
-        read_by = [F.array_contains("rule_versions", rule.version) for rule in rules]
         sightings = paths.select("blob_id", F.lit(True).alias("present")).unionByName(
             self.entries().select("blob_id", "rule_versions"), allowMissingColumns=True
         )
-        missing = [F.when(F.count_if(read) == 0, rule.version) for rule, read in zip(rules, read_by)]
+        missing = [
+            F.when(F.count_if(F.array_contains("rule_versions", rule.version)) == 0, rule.version)
+            for rule in rules
+        ]
         return (
             sightings.groupBy("blob_id")
             .agg(

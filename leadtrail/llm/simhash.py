@@ -48,8 +48,8 @@ def near_duplicates(
     is the smallest id that links reach, and null if none of the reached rows has an id. Sharing
     an id does not link two rows.
     """
-    value = fingerprint(docs.sparkSession, shingle_words)
-    return components(store_interim(docs.select("doc_id", value.alias("fingerprint"))), max_distance)
+    value = fingerprint(docs.sparkSession, shingle_words).alias("fingerprint")
+    return components(store_interim(docs.select("doc_id", value)), max_distance)
 
 
 def components(
@@ -74,14 +74,14 @@ def drop_near_duplicates(
     """
     row = F.struct("*")
     row_key = F.concat_ws(":", "doc_id", F.xxhash64(F.to_json(row)))
-    value = fingerprint(docs.sparkSession, shingle_words)
+    value = fingerprint(docs.sparkSession, shingle_words).alias("fingerprint")
     with Scratch() as scratch:
-        prints = scratch.store(docs.select("doc_id", row_key.alias("key"), value.alias("fingerprint")))
+        prints = scratch.store(docs.select("doc_id", row_key.alias("key"), value))
         order = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "key")
         leaders = _leaders(prints, order, max_distance, TILE_SIZE, SHELF_SIZE)
     keepers = leaders.where(F.col("own") == F.col("leader")).select("leader.key")
 
-    # Spark applies the limit of one row per key before the shuffle too, so equal rows do not pile up.
+    # Spark also keeps one row per key before the shuffle, so equal rows do not pile up.
     copy = F.row_number().over(Window.partitionBy("key").orderBy("key"))
     rows = docs.select(row_key.alias("key"), row.alias("row")).withColumn("copy", copy)
     return rows.where(F.col("copy") == 1).join(keepers, "key").select("row.*")

@@ -69,7 +69,9 @@ def with_clashing_columns(docs: DataFrame) -> DataFrame:
     return docs.withColumns({name: F.lit("extra") for name in CLASHING_NAMES})
 
 
-def store_corpus(folder: Path, docs: Sequence = (), labels: Sequence = (), items: Sequence = ()) -> str:
+def store_corpus(
+    folder: Path, docs: Sequence = (), labels: Sequence = (), items: Sequence = ()
+) -> str:
     """Write a corpus folder whose documents also have the clashing columns."""
     table = document_table(docs)
     for name in CLASHING_NAMES:

@@ -26,15 +26,15 @@ def digits(text):
     return re.sub(r"\D", "", text)
 
 
-def passes_luhn(number):
-    doubled = "".join(str(int(x) * (1 + at % 2)) for at, x in enumerate(reversed(number)))
-    return sum(map(int, doubled)) % 10 == 0
+def is_card(text):
+    doubled = "".join(str(int(x) * (1 + at % 2)) for at, x in enumerate(reversed(digits(text))))
+    return 14 <= len(digits(text)) <= 19 and sum(map(int, doubled)) % 10 == 0
 
 
 RULES = {
     "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
     "ip": (r"[0-9]+(\.[0-9]+){3}", lambda x: max(map(int, x.split("."))) <= 255),
-    "card": (r"[0-9]([ -]?[0-9])+", lambda x: 14 <= len(digits(x)) <= 19 and passes_luhn(digits(x))),
+    "card": (r"[0-9]([ -]?[0-9])+", is_card),
     "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda x: 10 <= len(digits(x)) <= 15),
 }
 
@@ -98,7 +98,9 @@ def test_one_clear_mention_settles_distant_and_similar_ones(tagger):
     assert len(tagged(pii.Tagger(replace(tagger.model, pairwise=pairwise)), text)) <= 1
 
 
-@pytest.mark.parametrize("skips, tolerance", [([3, -1, -1, -1, -1], 1e-3), ([3, 4, -1, -1, -1], 0.02)])
+@pytest.mark.parametrize(
+    "skips, tolerance", [([3, -1, -1, -1, -1], 1e-3), ([3, 4, -1, -1, -1], 0.02)]
+)
 def test_marginals_equal_enumeration_on_a_tree_and_nearly_on_a_loop(skips, tolerance):
     chance = np.random.default_rng(0)
     model = SkipChainModel(chance.normal(size=(5, 3)), chance.normal(size=(2, 3, 3)) * 0.7)

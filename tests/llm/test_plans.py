@@ -1,8 +1,10 @@
-"""What the operators promise about their plans."""
+"""What the operators promise about their plans, and the command line that runs them."""
 
 import pytest
 
 from leadtrail.llm import queries
+from leadtrail.llm.__main__ import main
+from tests.llm.corpora import stored_rows
 
 
 def plan_of(frame):
@@ -23,3 +25,8 @@ def test_row_wise_operators_read_each_text_once_and_shuffle_nothing(
     plan = plan_of(query(spark, sample_corpus))
     assert plan.count("ArrowEvalPython") == plan.count("apply(") == python_steps
     assert "Exchange" not in plan and "ReadSchema: struct<doc_id:bigint,text:string>" in plan
+
+
+def test_the_command_line_stores_a_result(spark, odd_rows, tmp_path):
+    main(["shard_manifest", "--data", odd_rows, "--output", f"{tmp_path}/result"])
+    assert spark.read.parquet(f"{tmp_path}/result").count() == len(stored_rows(odd_rows))
