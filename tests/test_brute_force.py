@@ -63,7 +63,7 @@ def looping_touches(spark):
 
 def test_markov_effects_in_a_chain_of_hundreds_of_campaigns(spark):
     chance = random.Random(0)
-    routes = [[f"K{chance.randrange(300)}" for _ in range(4)] for _ in range(500)]
+    routes = [[f"K{chance.randrange(200)}" for _ in range(4)] for _ in range(500)]
     touches = [
         touch(f"2025-01-0{day}", str(who), "click", campaign)
         for who, route in enumerate(routes)
