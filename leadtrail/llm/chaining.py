@@ -13,6 +13,8 @@ from typing import NamedTuple
 
 Anchor = tuple[int, int]
 
+_MIN_PATIENCE = 2
+
 
 class Alignment(NamedTuple):
     """Ranges of two sequences, ends excluded, and the word edits that turn one into the other."""
@@ -87,7 +89,7 @@ def collinear_chains(anchors: Sequence[Anchor], max_gap: int) -> Iterator[list[A
 
 
 def align_chain(
-    words: list[int], source: list[int], chain: Sequence[Anchor], min_words: int, min_identity: float
+    words: list[int], source: list[int], chain: list[Anchor], min_words: int, min_identity: float
 ) -> Iterator[Alignment]:
     """The alignments along ``chain`` that are long and similar enough.
 
@@ -105,8 +107,10 @@ def align_chain(
     while parts:
         first, stop = parts.pop()
         (x, y), (last_x, last_y), inner = chain[first], chain[stop - 1], costs[first : stop - 1]
-        left = _extend(words[:x][::-1], source[:y][::-1], min_identity, allowance)
-        right = _extend(words[last_x:], source[last_y:], min_identity, allowance)
+        # A lone seed is mostly chance, so it gets less patience than a long chain.
+        patience = min(_MIN_PATIENCE + (last_x - x) * (1 - min_identity), allowance)
+        left = _extend(words[:x][::-1], source[:y][::-1], min_identity, patience)
+        right = _extend(words[last_x:], source[last_y:], min_identity, patience)
         edits = left[2] + sum(inner) + right[2]
         found = Alignment(x - left[0], last_x + right[0], y - left[1], last_y + right[1], edits)
         if found.end - found.start >= min_words and found.identity >= min_identity:
@@ -126,7 +130,9 @@ def edit_distance(a: list[int], b: list[int], limit: int) -> int:
     return limit + 1
 
 
-def _extend(a: list[int], b: list[int], min_identity: float, patience: int) -> tuple[int, int, int]:
+def _extend(
+    a: list[int], b: list[int], min_identity: float, patience: float
+) -> tuple[int, int, int]:
     """The lengths and edits of the best alignment of a start of ``a`` with a start of ``b``.
 
     An edit must be earned by enough words to keep the identity. The search gives up after
@@ -155,6 +161,7 @@ def _wavefronts(a: list[int], b: list[int]) -> Iterator[dict[int, int]]:
         yield reach
         earlier, reach = reach, dict(reach)
         for diagonal, used in earlier.items():
-            for target, far in ((diagonal, used + 1), (diagonal - 1, used + 1), (diagonal + 1, used)):
+            edits = (diagonal, used + 1), (diagonal - 1, used + 1), (diagonal + 1, used)
+            for target, far in edits:
                 if reach.get(target, -1) < far <= min(len(a), len(b) - target):
                     reach[target] = far

@@ -27,16 +27,21 @@ from pyspark.sql.types import DataType
 
 from leadtrail.functions.skew import lookup_join
 from leadtrail.llm.chaining import Anchor, align_chain, collinear_chains
-from leadtrail.llm.columns import SPACED_WORD, text_or_empty
+from leadtrail.llm.columns import SPACED_WORD, text_or_empty, with_fields
 from leadtrail.llm.ragged import pack_lists
-from leadtrail.llm.seeds import minimizer_seeds, run_hashes, window_minima, word_numbers
+from leadtrail.llm.seeds import (
+    fold_repeats,
+    minimizer_seeds,
+    run_hashes,
+    window_minima,
+    word_numbers,
+)
 from leadtrail.llm.words import Words
 from leadtrail.llm.workers import map_batches, map_texts
 from leadtrail.session import Scratch, store_interim
 
-_DOC = "struct<id:long, version:long>"
-_SEEDS = "array<struct<at:int, seed:long>>"
-_CHAINS = f"chains array<struct<source:{_DOC}, xs:array<int>, ys:array<int>>>, known array<int>"
+_SEEDS = "array<struct<at:int, until:int, seed:long>>"
+_CHAINS = "chains array<struct<anchor:int, xs:array<int>, ys:array<int>>>, known array<array<int>>"
 _ALIGNMENTS = """
     array<struct<start:int, end:int, source_start:int, source_end:int, edits:int, identity:double>>
 """
@@ -88,7 +93,8 @@ def find_passages(docs: DataFrame, matching: Matching = Matching()) -> DataFrame
     """
     spark = docs.sparkSession
     texts = docs.select(_doc().alias("doc"), "text")
-    seeding = partial(minimizer_seeds, seed_words=matching.seed_words, window=matching.window)
+    sizes = {"seed_words": matching.seed_words, "window": matching.window}
+    seeding = partial(minimizer_seeds, **sizes, block=matching.min_words)
     with Scratch() as scratch:
         seeds = texts.select("doc", F.inline(map_texts(spark, seeding, _SEEDS)))
         chained = _chain_seeds(seeds, matching, matching.min_spread, scratch)
@@ -111,11 +117,11 @@ def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     A word goes with the white space after it. Texts without passages, null ones too, are unchanged.
     """
     doc = F.struct(F.col("doc_id").alias("id"), F.col("text_hash").alias("version"))
-    cuts = passages.groupBy(doc.alias("doc")).agg(_cuts())
-    rows = docs.select(_doc().alias("doc"), F.struct("*").alias("row"), text_or_empty().alias("text"))
+    cuts = passages.groupBy(_name(doc)).agg(_cuts())
+    rows = docs.select(_name(_doc()), F.struct("*").alias("row"), text_or_empty().alias("text"))
     shortened = _map_rows(docs, _cut, "string", "text", "cuts")
     text = F.when(F.col("cuts").isNull(), F.col("row.text")).otherwise(shortened)
-    return _join_by_doc(rows, cuts, "doc", "left").select(
+    return lookup_join(rows, cuts, "left", on=["name"]).select(
         *[(text if name == "text" else F.col("row")[name]).alias(name) for name in docs.columns]
     )
 
@@ -129,11 +135,9 @@ def _cuts() -> Column:
     return F.collect_list(F.array("start", "end")).alias("cuts")
 
 
-def _join_by_doc(rows: DataFrame, lookup: DataFrame, doc: str, how: str = "inner") -> DataFrame:
-    """Join on a document, spreading the rows of one that very many of them name."""
-    key = F.xxhash64(doc)
-    rows, lookup = rows.withColumn("key", key), lookup.withColumn("key", key)
-    return lookup_join(rows, lookup, how, on=["key", doc]).drop("key")
+def _name(doc: Column) -> Column:
+    """A document as a flat join key."""
+    return F.concat_ws(":", doc["id"], doc["version"]).alias("name")
 
 
 def _map_rows(rows: DataFrame, function: Callable, result_type: str, *columns: str) -> Column:
@@ -156,58 +160,88 @@ def _plain(value: pa.Scalar) -> object:
 def _chain_seeds(
     seeds: DataFrame, matching: Matching, min_spread: int, scratch: Scratch
 ) -> DataFrame:
-    """Per ``doc``, its promising ``chains``, and where a passage's worth of seeds is ``known``."""
+    """Per ``doc``, its promising ``chains``, and the long ranges whose seeds are all ``known``."""
     seeds = scratch.store(seeds)
     place = F.struct("doc", "at")
     firsts = scratch.store(
         seeds.groupBy("seed")
-        .agg(F.min(place).alias("first"), F.count("*").alias("count"))
+        .agg(
+            F.min(place).alias("first"),
+            F.bool_or(F.col("until") > F.col("at")).alias("folded"),
+            F.count("*").alias("count"),
+        )
         .where(F.col("count") > 1)
         .drop("count")
     )
+    # A folded seed may lack the anchor that lines up with its first place, so that is known too.
     # A position has one anchor at most, so a document's anchors are no larger than its text.
     anchors = (
-        lookup_join(seeds.withColumn("version", F.col("doc.version")), firsts, on=["seed"])
-        .where(place != F.col("first"))
+        lookup_join(seeds, firsts, on=["seed"])
+        .where(F.col("folded") | (place != F.col("first")))
         .groupBy("doc")
-        .agg(F.sort_array(F.collect_set(F.struct("at", "first"))).alias("anchors"))
+        .agg(F.sort_array(F.collect_set(F.struct("at", "until", "first"))).alias("anchors"))
+        .select(
+            "doc",
+            F.col("anchors.at").alias("xs"),
+            F.col("anchors.until").alias("untils"),
+            F.col("anchors.first.at").alias("ys"),
+            F.col("anchors.first.doc").alias("sources"),
+        )
+        .withColumn("own_key", F.xxhash64("doc"))
+        .withColumn("keys", F.transform("sources", lambda source: F.xxhash64(source)))
+    )
+    chaining = partial(_chains_of, matching=matching, min_spread=min_spread)
+    result = _map_rows(anchors, chaining, _CHAINS, "own_key", "keys", "xs", "untils", "ys")
+    chains = F.transform("chains", lambda x: x.withField("source", F.col("sources")[x["anchor"]]))
+    chained = scratch.store(
+        with_fields(anchors, result)
+        .where(F.size("chains") + F.size("known") > 0)
+        .select("doc", chains.alias("chains"), "known")
     )
-    chain = partial(_chains_of, matching=matching, min_spread=min_spread)
-    result = F.inline(F.array(_map_rows(anchors, chain, _CHAINS, "doc", "anchors")))
-    chained = scratch.store(anchors.select("doc", result).where("size(chains) + size(known) > 0"))
     scratch.release(seeds, firsts)
     return chained
 
 
-def _chains_of(doc: dict, anchors: list[dict], matching: Matching, min_spread: int) -> tuple:
+def _chains_of(
+    own_key: int,
+    keys: list[int],
+    xs: list[int],
+    untils: list[int],
+    ys: list[int],
+    matching: Matching,
+    min_spread: int,
+) -> tuple[list[tuple], list[list[int]]]:
     """Keep the chains that are spread like a passage's seeds, or lie among such known seeds."""
-    by_source: dict[tuple, list[Anchor]] = {}
+    by_source: dict[int, tuple[int, list[Anchor]]] = {}
     runs: list[list[int]] = []
-    for anchor in anchors:
-        at, first = anchor["at"], anchor["first"]
-        if first["doc"] != doc:
-            by_source.setdefault(tuple(first["doc"].values()), []).append((at, first["at"]))
-        if not runs or at - runs[-1][-1] > matching.window:
-            runs.append([])
-        runs[-1].append(at)
-    known = {at for run in runs if run[-1] - run[0] >= min_spread for at in run}
+    for number, (key, x, until, y) in enumerate(zip(keys, xs, untils, ys)):
+        if key != own_key:
+            by_source.setdefault(key, (number, []))[1].append((x, y))
+        if not runs or x - runs[-1][1] >= matching.window:
+            runs.append([x, x])
+        runs[-1][1] = max(runs[-1][1], until + 1)
+    known = [run for run in runs if run[1] - run[0] > min_spread]
+    is_known = _covered(runs[-1][1], known).tolist()
 
     chains = []
-    for source, matches in by_source.items():
+    for number, matches in by_source.values():
         for chain in collinear_chains(matches, matching.reach) if matches[1:] else [matches]:
-            xs, ys = zip(*chain)
-            if xs[-1] - xs[0] >= min_spread or not known.isdisjoint(xs):
-                chains.append((source, xs, ys))
-    return chains, sorted(known)
+            if chain[-1][0] - chain[0][0] >= min_spread or any(is_known[x] for x, _ in chain):
+                chains.append((number, *zip(*chain)))
+    return chains, known
 
 
 def _words_of_involved(texts: DataFrame, chained: DataFrame) -> DataFrame:
-    """The ``words``, as numbers, of each ``doc`` that has a chain or is the source of one."""
-    named = F.array_union(F.array("doc"), F.col("chains.source"))
-    involved = chained.select(F.explode(named).alias("doc")).distinct()
+    """By ``name``, the ``words`` of each document that has a chain or is the source of one."""
+    docs = chained.select(F.explode(F.array_union(F.array("doc"), "chains.source")).alias("doc"))
+    involved = docs.select(_name(F.col("doc"))).distinct()
     words = map_texts(texts.sparkSession, lambda x: pack_lists(*word_numbers(x)), "array<int>")
-    distinct = texts.dropDuplicates(["doc"]).join(involved, "doc", "left_semi")
-    return distinct.select("doc", words.alias("words"))
+    return (
+        texts.select(_name(F.col("doc")), "text")
+        .dropDuplicates(["name"])
+        .join(involved, "name", "left_semi")
+        .select("name", words.alias("words"))
+    )
 
 
 def _align(chained: DataFrame, words: DataFrame, matching: Matching) -> DataFrame:
@@ -217,12 +251,13 @@ def _align(chained: DataFrame, words: DataFrame, matching: Matching) -> DataFram
         start = F.greatest(F.array_min(positions) - matching.reach, F.lit(0))
         return F.slice("words", start + 1, F.array_max(positions) + matching.reach - start)
 
-    chains = chained.select("doc", F.inline("chains")).withColumn("version", F.col("doc.version"))
+    chains = chained.select("doc", _name(F.col("doc")).alias("own"), F.inline("chains"))
+    kept = "doc", "source", "xs", "ys"
     paired = (
-        _join_by_doc(chains, words.withColumnRenamed("doc", "source"), "source")
-        .select("doc", "source", "xs", "ys", excerpt("ys").alias("theirs"))
-        .join(words, "doc")
-        .select("doc", "source", "xs", "ys", "theirs", excerpt("xs").alias("ours"))
+        lookup_join(chains.select("*", _name(F.col("source"))), words, on=["name"])
+        .select(*kept, F.col("own").alias("name"), excerpt("ys").alias("theirs"))
+        .join(words, "name")
+        .select(*kept, "theirs", excerpt("xs").alias("ours"))
     )
     align = partial(_alignments, matching=matching)
     found = _map_rows(paired, align, _ALIGNMENTS, "xs", "ys", "ours", "theirs")
@@ -234,20 +269,19 @@ def _alignments(
 ) -> list[tuple]:
     left, top = max(xs[0] - matching.reach, 0), max(ys[0] - matching.reach, 0)
     chain = [(x - left, y - top) for x, y in zip(xs, ys)]
-    return [
-        (x.start + left, x.end + left, x.source_start + top, x.source_end + top, x.edits, x.identity)
-        for x in align_chain(ours, theirs, chain, matching.min_words, matching.min_identity)
-    ]
+    found = align_chain(ours, theirs, chain, matching.min_words, matching.min_identity)
+    return [(*np.add(x[:4], [left, left, top, top]).tolist(), x.edits, x.identity) for x in found]
 
 
 def _leftover_seeds(
     chained: DataFrame, words: DataFrame, found: DataFrame, matching: Matching
 ) -> DataFrame:
+    name = _name(F.col("doc"))
     suspects = (
         chained.where(F.size("known") > 0)
-        .select("doc", "known")
-        .join(words, "doc")
-        .join(found.groupBy("doc").agg(_cuts()), "doc", "left")
+        .select("doc", name, "known")
+        .join(words, "name")
+        .join(found.groupBy(name).agg(_cuts()), "name", "left")
     )
     seeding = partial(_whole_runs, matching=matching)
     seeds = _map_rows(suspects, seeding, _SEEDS, "words", "known", "cuts")
@@ -255,19 +289,21 @@ def _leftover_seeds(
 
 
 def _whole_runs(
-    words: list[int], known: list[int], cuts: list[list[int]] | None, matching: Matching
-) -> list[tuple[int, int]]:
-    """The start and hash of each run of ``min_words`` words that has no cut and no new seed."""
-    numbers = np.array(words, np.int32)
+    words: list[int], known: list[list[int]], cuts: list[list[int]] | None, matching: Matching
+) -> list[tuple[int, int, int]]:
+    """As seeds, the runs of ``min_words`` words that have no cut and no new minimizer."""
     uncut = _none_within(_covered(len(words), cuts or []), matching.min_words)
     if not uncut.any():
         return []
+    numbers = np.array(words, np.int32)
     chosen = window_minima(run_hashes(numbers, matching.seed_words), matching.window)
-    familiar = _none_within(~np.isin(chosen, known), matching.windows_per_passage)
+    familiar = _none_within(~_covered(len(words), known)[chosen], matching.windows_per_passage)
     starts = np.flatnonzero(uncut & familiar)
     if not len(starts):
         return []
-    return list(zip(starts.tolist(), run_hashes(numbers, matching.min_words)[starts].tolist()))
+    hashes = run_hashes(numbers, matching.min_words)[starts]
+    seeds = fold_repeats(np.zeros_like(starts), starts, hashes, matching.min_words, texts=1)
+    return list(zip(*(field.to_numpy().tolist() for field in seeds.values.flatten())))
 
 
 def _none_within(flags: np.ndarray, width: int) -> np.ndarray:
@@ -276,9 +312,9 @@ def _none_within(flags: np.ndarray, width: int) -> np.ndarray:
     return totals[width:] == totals[:-width]
 
 
-def _covered(size: int, cuts: list[list[int]]) -> np.ndarray:
+def _covered(size: int, ranges: list[list[int]]) -> np.ndarray:
     covered = np.zeros(size, bool)
-    for start, end in cuts:
+    for start, end in ranges:
         covered[start:end] = True
     return covered
 

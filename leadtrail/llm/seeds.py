@@ -24,12 +24,12 @@ def run_hashes(words: np.ndarray, length: int) -> np.ndarray:
 
 
 def window_minima(hashes: np.ndarray, window: int) -> np.ndarray:
-    """For each run of ``window`` hashes, the position of the leftmost with the lowest upper half."""
+    """For each run of ``window`` hashes, the position of the first with the lowest upper half."""
     return _slide(hashes >> 32 << 32 | np.arange(len(hashes)), window, np.minimum) & (2**32 - 1)
 
 
-def minimizer_seeds(texts: pa.Array, seed_words: int, window: int) -> pa.Array:
-    """Per text, the position ``at`` and hash ``seed`` of every run that is a window's minimum.
+def minimizer_seeds(texts: pa.Array, seed_words: int, window: int, block: int) -> pa.Array:
+    """Per text, the :func:`fold_repeats` of every run of words that is a window's minimum.
 
     Two texts that share ``seed_words + window - 1`` consecutive words share a seed among them.
     """
@@ -39,14 +39,29 @@ def minimizer_seeds(texts: pa.Array, seed_words: int, window: int) -> pa.Array:
     chosen = window_minima(hashes, window)[windows]
     chosen = chosen[np.diff(chosen, prepend=-1) > 0]
     owner = np.searchsorted(offsets, chosen, side="right") - 1
-    seeds = pack_fields(at=(chosen - offsets[owner]).astype(np.int32), seed=hashes[chosen])
-    return group_lists(seeds, owner, len(texts))
+    return fold_repeats(owner, chosen - offsets[owner], hashes[chosen], block, len(texts))
+
+
+def fold_repeats(
+    owner: np.ndarray, at: np.ndarray, seeds: np.ndarray, block: int, texts: int
+) -> pa.Array:
+    """Per text, each ``seed`` once per ``block`` of words: first ``at``, and last ``until``.
+
+    A word that is repeated a thousand times so gives a few seeds instead of a thousand.
+    """
+    keys = combine(combine(owner, at // block), seeds)
+    _, first, group = np.unique(keys, return_index=True, return_inverse=True)
+    at, until = at.astype(np.int32), np.zeros(len(first), np.int32)
+    np.maximum.at(until, group, at)
+    first.sort()
+    fields = pack_fields(at=at[first], until=until[group[first]], seed=seeds[first])
+    return group_lists(fields, owner[first], texts)
 
 
 def _slide(
     values: np.ndarray, width: int, merge: Callable[[np.ndarray, np.ndarray], np.ndarray]
 ) -> np.ndarray:
-    """Merge each run of ``width`` values, by merging two runs of half the width that may overlap."""
+    """Merge each run of ``width`` values, from two runs of half the width that may overlap."""
     covered = 1
     while covered < width:
         step = min(covered, width - covered)

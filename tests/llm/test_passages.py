@@ -56,13 +56,28 @@ def test_passages_are_sound_and_complete(spark, corpus):
 def test_passages_made_of_stock_phrases_are_found(spark):
     chance, phrases = random.Random(2), [prose(number, 30) for number in range(4)]
     seams = [f"{a[-80:]} {b[:79]}" for a in phrases for b in phrases]
-    texts = [f"{prose(100 + n, 30)} {x} {prose(200 + n, 30)}" for n, x in enumerate(phrases + seams)]
+    texts = [
+        f"{prose(100 + number, 30)} {part} {prose(200 + number, 30)}"
+        for number, part in enumerate(phrases + seams)
+    ]
     texts += [" ".join(chance.choices(phrases, k=2)) for _ in range(40)]
     texts += ["spam " * 300, "ham " + "spam " * 200]
     rows = list(enumerate(texts))
     assert_sound_and_complete(rows, records(find_passages(documents(spark, rows))))
 
 
+def test_runs_of_repeated_words_are_found_with_few_rows(spark):
+    chance, units = random.Random(4), ["a ", "b ", "c d ", "e f g ", prose(1, 9) + " "]
+    texts = [
+        "".join(unit * chance.randint(3, 40) for unit in chance.choices(units, k=4))
+        for _ in range(60)
+    ]
+    rows = list(enumerate([*texts, "spam " * 5000, "spam " * 5001]))
+    found = records(find_passages(documents(spark, rows)))
+    assert_sound_and_complete(rows, found)
+    assert sum(row["doc_id"] == 61 for row in found) <= 101
+
+
 def test_exact_ends_of_verbatim_and_edited_passages(spark):
     shared = prose(1, 120).split()
     edited = [*shared[:30], "added", *shared[30:60], "changed", *shared[61:90], *shared[91:]]
@@ -70,7 +85,9 @@ def test_exact_ends_of_verbatim_and_edited_passages(spark):
     bodies = [shared, shared, edited, shared[20:70], shared[20:69], garbled]
     texts = [" ".join([prose(10 + n, 10 * n), *x, prose(20 + n, 40)]) for n, x in enumerate(bodies)]
     found = find_passages(documents(spark, enumerate(texts))).select(*RANGES)
-    assert_rows(found, [(1, 0, 10, 130, 0, 120, 0), (2, 0, 20, 140, 0, 120, 3), (3, 0, 30, 80, 20, 70, 0)])
+    assert_rows(
+        found, [(1, 0, 10, 130, 0, 120, 0), (2, 0, 20, 140, 0, 120, 3), (3, 0, 30, 80, 20, 70, 0)]
+    )
 
 
 def test_a_passage_in_every_document_gives_one_row_each(spark):
