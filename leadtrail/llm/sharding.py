@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from leadtrail.functions.skew import repeat_rows
 from leadtrail.llm.columns import let, with_fields
+from leadtrail.session import store_interim
 
 LEVELS = ("region", "rack", "shard")
 
@@ -84,7 +85,7 @@ def with_slots(placed: DataFrame, shards: int) -> DataFrame:
     rows are counted before the shuffle, so any number of them is fine. Columns must be orderable.
     """
     runs = max(_SLOT_RUNS // shards, 1)
-    counted = (
+    counted = store_interim(
         placed.drop("slot")
         .select("shard", F.struct("*").alias("row"))
         .groupBy("shard", "row")
