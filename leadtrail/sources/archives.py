@@ -41,8 +41,10 @@ def restore_bundles(
 
 def read_bundles(spark: SparkSession, paths: str | Sequence[str], table: Table) -> DataFrame:
     """Like ``read_lines`` for the bundles of the ``table``'s feed, with each line's own origin."""
-    fields = F.split("value", ",", 4)
-    return spark.read.text(paths, lineSep="\n").select(
+    # Behind a generator, each line is split once and not again for every field and filter.
+    split, fields = F.explode(F.array(F.split("value", ",", 4))), F.col("fields")
+    lines = spark.read.text(paths, lineSep="\n").select(split.alias("fields"))
+    return lines.select(
         F.url_decode(fields[0]).alias("file_name"),
         fields[1].cast("long").alias("line_no"),
         fields[3].alias("line_text"),
