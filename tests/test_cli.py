@@ -6,7 +6,7 @@ import pytest
 
 from leadtrail.cli import main
 from leadtrail.sources.catalog import RAW_TABLES
-from tests.builders import customer, product, store, touch
+from tests.builders import change, customer, product, store, touch
 from tests.comparison import assert_rows, tuples
 
 
@@ -67,3 +67,21 @@ def test_all_event_streams_run_together(spark, run, awkward, tmp_path):
     inboxes = "--marketing @raw_marketing_events --products @raw_product_events"
     assert run(f"stream-events {inboxes} --raw {awkward} --state @state") == 0
     assert len(list(tmp_path.glob("state/*/*/changes-000000001/_COMMITTED"))) == 7
+
+
+def test_a_target_is_refused_by_a_query_that_stores_nothing(run, empty):
+    with pytest.raises(SystemExit, match="stores no tables"):
+        run(f"query kpi_overview --target @tables --data {empty}")
+
+
+def test_erased_customers_leave_the_stored_reports(spark, run, tmp_path):
+    store(
+        tmp_path / "raw",
+        raw_customers=[customer(who) for who in "AB"],
+        raw_marketing_events=[touch("2025-01-02", who, "lead") for who in "AB"],
+        customer_changes=[change(1, "2025-04-01", "delete", "B")],
+    )
+    assert run("erase --feeds @raw --raw @raw --mart @mart") == 0
+    assert run("reports --raw @raw --target @reports --channels web") == 0
+    overview = spark.read.parquet(str(tmp_path / "reports" / "kpi_overview.parquet"))
+    assert_rows(overview.select("leads"), [(1,)])
