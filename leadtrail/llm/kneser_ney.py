@@ -7,162 +7,223 @@ The classes share one table of counts and divide each entry between them. An exp
 as it was observed only if it is clearly more frequent in the marked class. Otherwise a bigram is
 divided like its last word, and a word like the corpus. So a rare expression gets about the same
 probability from both models, where two separate models would turn its rarity into noise.
+
+The models are estimated by joins and kept as a table of terms that add up to log-probabilities.
+A sum can be taken in parts, so a table of any size is applied whole, one bounded block at a time.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leadtrail.functions.frames import to_rows
-from leadtrail.llm.columns import PLAIN_WORD
+from leadtrail.functions.frames import named, stack
+from leadtrail.functions.skew import lookup_join
+from leadtrail.llm.columns import PLAIN_WORD, text_or_empty
 from leadtrail.llm.ragged import owners, pack_fields, pack_lists
 from leadtrail.llm.words import Words
 from leadtrail.llm.workers import map_texts
-from leadtrail.session import Scratch
+from leadtrail.session import Scratch, store_interim
 
 DISCOUNT = 0.75
+BLOCK_TERMS = 2_000_000
+CLASSES = ("ordinary", "marked")
+# Ids that no word has: the context of a text's first word, and the open side of a term.
+TEXT_START, ANY_WORD = 0, 1
 
 # To be divided as observed, an expression must beat these odds by this many nats of evidence.
 # Smaller differences mostly reflect the mix of languages and topics in the labelled texts.
 _MIN_ODDS_RATIO = 3.0
 _MIN_EVIDENCE = 4.0
-_TEXT_START = 0
+
+
+@dataclass(frozen=True)
+class ClassModels:
+    """Both models, as a stored table of ``terms`` with ``context``, ``word`` and a value per class.
+
+    The log-probability of a word after a context is the sum of the terms that match the two, where
+    :data:`ANY_WORD` matches everything. Those are at most four: the floor that every word gets, the
+    word's gain over that floor, the context's backoff weight, and the bigram's gain over backoff.
+    """
+
+    terms: DataFrame
+    size: int
 
 
 def word_ids(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A 32-bit hash of each lower-cased word, and the offsets of the texts among them."""
     words = Words.of(pc.utf8_lower(texts), PLAIN_WORD)
-    return words.hashes().astype(np.int32), words.offsets
+    return np.maximum(words.hashes().astype(np.uint32), ANY_WORD + 1).view(np.int32), words.offsets
 
 
-@dataclass(frozen=True)
-class ClassModels:
-    """Both models. Each array has a column per class and a last row for anything unlisted."""
-
-    words: pd.Index
-    word_chances: np.ndarray
-    backoff_weights: np.ndarray
-    bigrams: pd.Index
-    bigram_chances: np.ndarray
-
-    def chances(self, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
-        """The probability of each word after its context, under the ordinary and marked model."""
-        seen = self.bigram_chances[self.bigrams.get_indexer(_bigram_keys(contexts, words))]
-        weights = self.backoff_weights[self.words.get_indexer(contexts)]
-        return seen + weights * self.word_chances[self.words.get_indexer(words)]
-
-    def log_likelihoods(self, texts: pa.Array) -> pa.Array:
-        """Each text's ``n_words`` and mean log-probability per word under both models, or 0."""
-        ids, offsets = word_ids(texts)
-        logs, owner = np.log(self.chances(_previous(ids, offsets), ids)), owners(offsets)
-        sizes = np.diff(offsets)
-        ordinary, marked = (np.bincount(owner, x, len(sizes)) / sizes.clip(1) for x in logs.T)
-        return pack_fields(n_words=sizes, ordinary=ordinary, marked=marked)
-
-
-def fit_class_models(examples: DataFrame, max_entries: int) -> ClassModels | None:
+def fit_class_models(examples: DataFrame) -> ClassModels | None:
     """Count all of ``examples``, rows of ``text`` and ``marked`` (0 or 1), and build both models.
 
-    At most ``max_entries`` words and as many bigrams are listed, the most frequent ones. The mass
-    of the others goes to the backoff. Returns None unless both classes have words.
+    A bigram with a count of one is discounted in full, so it acts through the backoff alone.
+    Returns None unless both classes have words.
     """
     with Scratch() as scratch:
         bigrams = scratch.store(_count_bigrams(examples))
-        words = scratch.store(_count_words(bigrams))
-        totals = words.agg(F.count("*"), F.sum("count"), F.sum("marked")).first()
-        if not totals[0] or not 0 < totals[2] < totals[1]:
+        words = scratch.store(_continuations(bigrams, "word"))
+        total, marked = words.agg(F.sum("count"), F.sum("marked")).first()
+        if not total or not 0 < marked < total:
             return None
-        listed_bigrams = _most_frequent(bigrams.where(F.col("count") > 1), max_entries)
-        return _estimate(_most_frequent(words, max_entries), listed_bigrams, *totals)
+        corpus_share = F.lit(marked / total)
+        chances, floors = _word_chances(words.withColumn("share", _share(corpus_share)))
+
+        repeated = lookup_join(bigrams.where(F.col("count") > 1), chances, on=["word"])
+        repeated = scratch.store(repeated.withColumn("share", _share(F.col("word_share"))))
+        single = bigrams.where(F.col("count") == 1).withColumn("share", corpus_share)
+        contexts = scratch.store(_context_masses(stack([repeated, single])))
+        parts = [*_word_terms(chances, floors), *_context_terms(repeated, contexts)]
+        terms = store_interim(stack(parts).fillna(ANY_WORD, ["context", "word"]))
+    return ClassModels(terms, terms.count())
+
+
+def with_log_ratio(
+    docs: DataFrame, models: ClassModels, block_terms: int = BLOCK_TERMS
+) -> DataFrame:
+    """Add ``log_ratio``: marked less ordinary log-likelihood per word, or null without words.
+
+    The terms are broadcast in blocks of about ``block_terms`` at most, and the texts are read once
+    per block. With one block nothing is shuffled. The parts of further blocks are added up per
+    distinct text and joined once. The size of the blocks does not change the result.
+    """
+    parts = (_part(docs.sparkSession, block) for block in _blocks(models, block_terms))
+    key = F.sha2(text_or_empty(), 256).alias("key")
+    rows, ratio = docs.select(F.struct("*").alias("row"), "text", key), F.col("first")
+    rated = rows.select("row", "key", F.explode(F.array(next(parts))).alias("first"))
+    if models.size > block_terms:
+        rated = lookup_join(rated, _stored_sum(rows, parts), on=["key"])
+        ratio += F.col("further")
+    others = [F.col("row")[name].alias(name) for name in docs.drop("log_ratio").columns]
+    return rated.select(*others, ratio.alias("log_ratio"))
 
 
 def _count_bigrams(examples: DataFrame) -> DataFrame:
     """Per ``context`` and ``word``, the ``count`` of distinct words before, and its marked part."""
     layout = "array<struct<before:int, context:int, word:int>>"
-    trigrams = F.inline(map_texts(examples.sparkSession, _trigrams, layout))
-    return (
-        examples.select("marked", trigrams)
+    trigrams = (
+        examples.select("marked", F.inline(map_texts(examples.sparkSession, _trigrams, layout)))
         .groupBy("before", "context", "word")
-        .agg(F.avg("marked").alias("marked"))
-        .groupBy("context", "word")
         .agg(F.count("*").alias("count"), F.sum("marked").alias("marked"))
     )
+    return _continuations(trigrams, "context", "word")
 
 
-def _count_words(bigrams: DataFrame) -> DataFrame:
-    """Per ``word``, the same counts, and the total of the bigrams that it ``leads``."""
-    count, share = F.col("count"), F.col("marked") / F.col("count")
-    roles = [
-        {"word": F.col("word"), "count": 1, "marked": share, "leads": F.lit(0).cast("long")},
-        {"word": F.col("context"), "count": 0, "marked": 0.0, "leads": count},
-    ]
-    sums = [F.sum(name).alias(name) for name in ("count", "marked", "leads")]
-    return bigrams.select(to_rows(roles)).groupBy("word").agg(*sums)
-
-
-def _most_frequent(entries: DataFrame, limit: int) -> pd.DataFrame:
-    """The entries above the lowest count that leaves ``limit`` or fewer. Ties go together."""
-    kept, too_low = 0, -1
-    for count, size in sorted(entries.groupBy("count").agg(F.count("*")).collect(), reverse=True):
-        if (kept := kept + size) > limit:
-            too_low = count
-            break
-    return entries.where(F.col("count") > too_low).toArrow().to_pandas()
-
-
-def _estimate(
-    words: pd.DataFrame, bigrams: pd.DataFrame, vocabulary: int, total: int, marked: float
-) -> ClassModels:
-    index, corpus_share = pd.Index(words["word"]), marked / total
-    counts = words["count"].to_numpy()
-    word_shares = _shares(words["marked"].to_numpy(), counts, corpus_share)
-    mass = _divide(counts, word_shares).sum(axis=0) + _divide(total - counts.sum(), corpus_share)
-    own = _divide((counts - DISCOUNT).clip(0), word_shares) / mass
-    uniform = (1 - own.sum(axis=0)) / vocabulary
-
-    bigrams = bigrams[bigrams["context"].isin(index)]
-    context, counts = index.get_indexer(bigrams["context"]), bigrams["count"].to_numpy()
-    priors = np.append(word_shares, corpus_share)[index.get_indexer(bigrams["word"])]
-    shares = _shares(bigrams["marked"].to_numpy(), counts, priors)
-
-    def per_context(values: np.ndarray) -> np.ndarray:
-        return np.column_stack([np.bincount(context, x, len(index)) for x in values.T])
-
-    unlisted = words["leads"].to_numpy() - np.bincount(context, counts, len(index))
-    context_mass = per_context(_divide(counts, shares)) + _divide(unlisted, corpus_share)
-    seen = _divide(counts - DISCOUNT, shares) / context_mass[context]
-
-    def with_default(values: np.ndarray, default: float | np.ndarray) -> np.ndarray:
-        return np.vstack([values, np.broadcast_to(default, (1, 2))]).astype(np.float32)
-
-    return ClassModels(
-        index,
-        with_default(own + uniform, uniform),
-        with_default(1 - per_context(seen), 1),
-        pd.Index(_bigram_keys(bigrams["context"].to_numpy(), bigrams["word"].to_numpy())),
-        with_default(seen, 0),
-    )
+def _continuations(longer: DataFrame, *ending: str) -> DataFrame:
+    """Per ``ending``, the ``count`` of longer expressions, and the sum of their marked shares."""
+    share = F.col("marked") / F.col("count")
+    return longer.groupBy(*ending).agg(F.count("*").alias("count"), F.sum(share).alias("marked"))
 
 
-def _shares(marked: np.ndarray, counts: np.ndarray, prior: np.ndarray | float) -> np.ndarray:
-    """The marked class's share of each count: the prior, or what was seen if that is convincing."""
+def _share(prior: Column) -> Column:
+    """The marked class's share of a count: the prior, or what was seen if that is convincing."""
+    marked, count = F.col("marked"), F.col("count")
     notable = _MIN_ODDS_RATIO * prior / (1 + (_MIN_ODDS_RATIO - 1) * prior)
-    seen = (marked + prior) / (counts + 1)
-    evidence = marked * np.log(seen / notable)
-    evidence += (counts - marked) * np.log((1 - seen) / (1 - notable))
-    trust = np.where(seen > notable, 0.5 + 0.5 * np.tanh((evidence - _MIN_EVIDENCE) / 2), 0)
-    return prior + trust * (seen - prior)
+    seen = (marked + prior) / (count + 1)
+    evidence = marked * F.log(seen / notable) + (count - marked) * F.log((1 - seen) / (1 - notable))
+    trust = 0.5 + 0.5 * F.tanh((evidence - _MIN_EVIDENCE) / 2)
+    return F.when(seen > notable, prior + trust * (seen - prior)).otherwise(prior)
+
+
+def _divided(count: Column) -> dict[str, Column]:
+    """Each class's part of ``count``, by the row's ``share``."""
+    return dict(zip(CLASSES, [count * (1 - F.col("share")), count * F.col("share")]))
+
+
+def _masses(discount: Column) -> list[Column]:
+    """Per class, a group's ``mass`` of counts, and the part of it that discounts have ``freed``."""
+
+    def total(count: Column) -> Column:
+        return F.struct(*named({name: F.sum(part) for name, part in _divided(count).items()}))
 
+    return named({"mass": total(F.col("count")), "freed": total(discount)})
 
-def _divide(counts: np.ndarray | int, shares: np.ndarray | float) -> np.ndarray:
-    return np.column_stack([counts * (1 - shares), counts * shares])
+
+def _word_chances(words: DataFrame) -> tuple[DataFrame, dict[str, float]]:
+    """Per class, each word's ``chance`` without a context, and the chance of an unknown word."""
+    vocabulary, mass, freed = words.agg(F.count("*"), *_masses(F.lit(DISCOUNT))).first()
+    floors = {name: freed[name] / mass[name] / (vocabulary + 1) for name in CLASSES}
+    kept = _divided(F.col("count") - DISCOUNT)
+    chance = F.struct(*named({name: kept[name] / mass[name] + floors[name] for name in CLASSES}))
+    return words.select("word", *named({"word_share": F.col("share"), "chance": chance})), floors
+
+
+def _context_masses(bigrams: DataFrame) -> DataFrame:
+    """The :func:`_masses` of each ``context`` that does not give everything to the backoff."""
+    discount = F.when(F.col("count") > 1, DISCOUNT).otherwise(1.0)
+    contexts = bigrams.groupBy("context").agg(*_masses(discount), F.max("count").alias("largest"))
+    return contexts.where(F.col("largest") > 1).drop("largest")
+
+
+def _word_terms(chances: DataFrame, floors: dict[str, float]) -> list[DataFrame]:
+    floor = {name: F.lit(math.log(floors[name])) for name in CLASSES}
+    gain = {name: F.log(F.col("chance")[name] / floors[name]) for name in CLASSES}
+    one_row = chances.sparkSession.range(1, numPartitions=1)
+    return [one_row.select(*named(floor)), chances.select("word", *named(gain))]
+
+
+def _context_terms(repeated: DataFrame, contexts: DataFrame) -> list[DataFrame]:
+    kept, freed = _divided(F.col("count") - DISCOUNT), F.col("freed")
+    backoff = {name: F.log(freed[name] / F.col("mass")[name]) for name in CLASSES}
+    gain = {name: F.log1p(kept[name] / freed[name] / F.col("chance")[name]) for name in CLASSES}
+    return [
+        contexts.select("context", *named(backoff)),
+        lookup_join(repeated, contexts, on=["context"]).select("context", "word", *named(gain)),
+    ]
+
+
+@dataclass(frozen=True)
+class _Block:
+    """Some terms as marked less ordinary ``values``, with a last value of 0 for all others."""
+
+    keys: pd.Index
+    values: np.ndarray
+
+    def mean_per_word(self, texts: pa.Array) -> pa.Array:
+        """These terms' part of each text's ratio."""
+        ids, offsets = word_ids(texts)
+        anything, sizes = np.array([ANY_WORD], np.int32), np.diff(offsets)
+        gains = np.zeros(len(ids))
+        for contexts in (_previous(ids, offsets), anything):
+            for words in (ids, anything):
+                gains += self.values[self.keys.get_indexer(_keys(contexts, words))]
+        totals = np.bincount(owners(offsets), gains, len(sizes))
+        return pa.array(totals / sizes.clip(1), mask=sizes == 0)
+
+
+def _blocks(models: ClassModels, block_terms: int) -> Iterator[_Block]:
+    count = math.ceil(models.size / block_terms)
+    block = F.pmod(F.xxhash64("context", "word"), F.lit(count))
+    value = (F.col("marked") - F.col("ordinary")).cast("float")
+    for number in range(count):
+        table = models.terms.where(block == number).select("context", "word", value).toArrow()
+        contexts, words, values = (column.to_numpy() for column in table.columns)
+        yield _Block(pd.Index(_keys(contexts, words)), np.append(values, np.float32(0)))
+
+
+def _part(spark: SparkSession, block: _Block) -> Column:
+    shared = spark.sparkContext.broadcast(block)
+    return map_texts(spark, lambda texts: shared.value.mean_per_word(texts), "double")
+
+
+def _stored_sum(rows: DataFrame, parts: Iterable[Column]) -> DataFrame:
+    """Per ``key`` of a text, the sum of the ``further`` parts, which each read the texts once."""
+    with Scratch() as scratch:
+        stored = [
+            scratch.store(rows.select("key", part.alias("part")).dropDuplicates(["key"]))
+            for part in parts
+        ]
+        return store_interim(stack(stored).groupBy("key").agg(F.sum("part").alias("further")))
 
 
 def _trigrams(texts: pa.Array) -> pa.Array:
@@ -174,9 +235,9 @@ def _trigrams(texts: pa.Array) -> pa.Array:
 
 def _previous(ids: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     shifted = np.roll(ids, 1)
-    shifted[offsets[offsets < len(ids)]] = _TEXT_START
+    shifted[offsets[offsets < len(ids)]] = TEXT_START
     return shifted
 
 
-def _bigram_keys(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
+def _keys(contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
     return contexts.astype(np.int64) << 32 | words.view(np.uint32)

@@ -5,12 +5,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from leadtrail.llm.columns import with_fields
-from leadtrail.llm.kneser_ney import ClassModels, fit_class_models
-from leadtrail.llm.workers import map_texts
+from leadtrail.llm.kneser_ney import BLOCK_TERMS, ClassModels, fit_class_models, with_log_ratio
 from leadtrail.session import Scratch
 
 THRESHOLD = 0.5
@@ -23,18 +21,16 @@ _NEWTON_STEPS = 100
 
 @dataclass(frozen=True)
 class Training:
-    """The bounds on what a model is fitted to, and on its size.
+    """The bounds on the labelled rows that a model is fitted to.
 
     A class contributes a hash sample of about ``max_rows_per_class`` labelled ids at most, which
     is what lets them be broadcast to the texts. The commoner class contributes at most
     ``max_imbalance`` times the rarer one, but never less than ``min_rows_per_class`` of its rows.
-    The models list at most ``max_entries`` words and as many bigrams.
     """
 
     max_rows_per_class: int = 500_000
     min_rows_per_class: int = 5_000
     max_imbalance: float = 2.0
-    max_entries: int = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -57,30 +53,30 @@ def fit_toxicity(
     with Scratch() as scratch:
         chosen = F.broadcast(_sample(labels, training))
         examples = scratch.store(docs.select("doc_id", "text").join(chosen, "doc_id"))
-        models = fit_class_models(examples, training.max_entries)
+        models = fit_class_models(examples)
         if models is None:
             return ToxicityModel(None)
-        step = F.round(F.col("ratio") / _RATIO_STEP).alias("step")
-        cells = (
-            examples.withColumn("ratio", _log_ratio(docs.sparkSession, models))
-            .groupBy(step, "marked")
-            .agg(F.sum("weight"))
-            .collect()
-        )
+        step = F.round(F.col("log_ratio") / _RATIO_STEP).alias("step")
+        rated = with_log_ratio(examples, models)
+        cells = rated.groupBy(step, "marked").agg(F.sum("weight")).collect()
     steps, marked, weights = np.array(sorted(x for x in cells if x.step is not None)).T
     return ToxicityModel(models, *_logistic_line(steps * _RATIO_STEP, marked, weights))
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+def score_toxicity(
+    docs: DataFrame, model: ToxicityModel, block_terms: int = BLOCK_TERMS
+) -> DataFrame:
     """Add ``log_ratio``, toxic less ordinary log-likelihood per word, and ``score`` from 0 to 1.
 
     Only the text counts, and all of it. Equal texts get equal scores. A null text, or one without
-    words, has a null ratio and the score 0. Nothing is shuffled.
+    words, has a null ratio and the score 0. The texts are read once per ``block_terms`` terms of
+    the model, which bounds what is broadcast and does not change a score.
     """
-    known = model.models is not None
-    ratio = _log_ratio(docs.sparkSession, model.models) if known else F.lit(None).cast("double")
+    if model.models is None:
+        rated = docs.withColumn("log_ratio", F.lit(None).cast("double"))
+    else:
+        rated = with_log_ratio(docs, model.models, block_terms)
     chance = 1 / (1 + F.exp(-(model.slope * F.col("log_ratio") + model.intercept)))
-    rated = with_fields(docs, F.struct(ratio.alias("log_ratio")))
     return rated.withColumn("score", F.coalesce(chance, F.lit(0.0)))
 
 
@@ -106,13 +102,6 @@ def _sample(labels: DataFrame, training: Training) -> DataFrame:
     return classes.withColumn("weight", weight).where(draw * F.col("weight") < 1)
 
 
-def _log_ratio(spark: SparkSession, models: ClassModels) -> Column:
-    shared = spark.sparkContext.broadcast(models)
-    layout = "n_words long, ordinary double, marked double"
-    both = map_texts(spark, lambda texts: shared.value.log_likelihoods(texts), layout)
-    return F.when(both["n_words"] > 0, both["marked"] - both["ordinary"])
-
-
 def _logistic_line(x: np.ndarray, y: np.ndarray, weights: np.ndarray) -> tuple[float, float]:
     """The slope and intercept of a weighted logistic regression, by damped Newton steps."""
     design, line = np.column_stack([x, np.ones_like(x)]), np.zeros(2)

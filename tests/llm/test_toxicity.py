@@ -1,5 +1,6 @@
 """The language models must be proper distributions, and accurate on labels they never saw."""
 
+import itertools
 import random
 import zlib
 from collections import Counter
@@ -10,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from leadtrail.llm import queries
+from leadtrail.llm.kneser_ney import ANY_WORD, CLASSES, TEXT_START, word_ids
 from leadtrail.llm.toxicity import Training, drop_toxic, fit_toxicity, score_toxicity
 from tests.comparison import assert_rows, records, tuples
 from tests.llm.corpora import documents, prose, store_corpus, stored_rows, with_clashing_columns
@@ -30,6 +32,23 @@ def messages(spark):
     return docs, spark.createDataFrame(pa.table({"doc_id": range(300), "toxic": toxic}))
 
 
+@pytest.fixture(scope="module")
+def model(messages):
+    return fit_toxicity(*messages)
+
+
+@pytest.fixture(scope="module")
+def terms(model):
+    rows = model.models.terms.select("context", "word", *CLASSES).collect()
+    return {(context, word): np.array(values) for context, word, *values in rows}
+
+
+def log_chances(terms, context, word):
+    """The log-probability of a word after a context, under the ordinary and the toxic model."""
+    keys = itertools.product((context, ANY_WORD), (word, ANY_WORD))
+    return sum(terms.get(key, 0) for key in keys)
+
+
 def test_every_row_gets_a_score(spark, corpus):
     rows = records(queries.toxicity_scores(spark, corpus))
     assert Counter(row["doc_id"] for row in rows) == Counter(x for x, _ in stored_rows(corpus))
@@ -59,26 +78,53 @@ def test_held_out_labels_change_no_score(spark, tmp_path_factory):
     assert_rows(scores(True), tuples(scores(False)))
 
 
-def test_word_order_alone_can_be_toxic(spark, messages):
+def test_word_order_alone_can_be_toxic(spark, model):
     unseen = [(number, message(number)) for number in range(300, 400)] + [(None, None), (1, "?")]
     docs = with_clashing_columns(documents(spark, unseen))
-    kept = drop_toxic(docs, fit_toxicity(*messages))
+    kept = drop_toxic(docs, model)
     assert kept.columns == docs.columns
     assert_rows(kept.select("doc_id"), [(n,) for n, _ in unseen if n is None or n % 4])
 
 
-def test_both_models_sum_to_one_after_any_context(messages):
-    models = fit_toxicity(*messages).models
-    words = models.words.to_numpy()
-    richest = words[np.argsort(models.backoff_weights[:-1, 1])[:5]]
-    for context in [*richest, *words[:5], 12345]:
-        chances = models.chances(np.full_like(words, context), words)
-        assert chances.min() > 0 and chances.sum(axis=0) == pytest.approx([1, 1], abs=1e-3)
-
-
-def test_the_bounds_limit_the_model_but_not_what_is_scored(messages):
-    model = fit_toxicity(*messages, Training(max_rows_per_class=40, max_entries=50))
-    assert 0 < len(model.models.words) <= 50 and 0 < len(model.models.bigrams) <= 50
+def test_both_models_sum_to_one_after_any_context(terms):
+    unknown = 12345
+    words = [word for context, word in terms if context == ANY_WORD != word]
+    richest = Counter(context for context, _ in terms if context != ANY_WORD).most_common(5)
+    for context in [*dict(richest), *words[:5], TEXT_START, unknown]:
+        chances = np.exp([log_chances(terms, context, word) for word in [*words, unknown]])
+        assert chances.sum(axis=0) == pytest.approx([1, 1], abs=1e-9)
+
+
+def test_every_word_and_repeated_bigram_of_the_examples_is_listed(terms):
+    trigrams = set()
+    for number in range(300):
+        ids = [TEXT_START, TEXT_START, *word_ids(pa.array([message(number)]))[0].tolist()]
+        trigrams.update(zip(ids, ids[1:], ids[2:]))
+    bigrams = Counter(trigram[1:] for trigram in trigrams)
+    assert {key for key in terms if ANY_WORD not in key} == {x for x in bigrams if bigrams[x] > 1}
+    assert all((ANY_WORD, word) in terms for _, word in bigrams)
+
+
+@pytest.mark.parametrize("blocks", [1, 3])
+def test_ratios_equal_word_by_word_sums_in_any_number_of_blocks(spark, model, terms, blocks):
+    def ratio(text):
+        ids = word_ids(pa.array([text or ""]))[0].tolist()
+        logs = [log_chances(terms, *pair) for pair in itertools.pairwise([TEXT_START, *ids])]
+        return np.mean([toxic - ordinary for ordinary, toxic in logs]) if logs else None
+
+    rows = [(number, message(number)) for number in range(295, 305)] * 2
+    rows += [(None, None), (1, ""), (1, "?"), (2, "unheard"), (None, "get lost " * 20_000)]
+    docs, block_terms = documents(spark, rows), model.models.size // blocks + 1
+    scored = records(score_toxicity(with_clashing_columns(docs), model, block_terms))
+    assert Counter((row["doc_id"], row["text"]) for row in scored) == Counter(rows)
+    for row in scored:
+        assert row["log_ratio"] == pytest.approx(ratio(row["text"]), abs=1e-6)
+    assert score_toxicity(documents(spark, []), model, block_terms).isEmpty()
+
+
+def test_the_bound_limits_the_examples_but_not_what_is_scored(messages, terms):
+    model = fit_toxicity(*messages, Training(max_rows_per_class=40))
+    assert 0 < model.models.size < len(terms)
     predicted = score_toxicity(messages[0], model).select("doc_id", F.col("score") >= 0.5)
     assert_rows(predicted, [(number, number % 4 == 0) for number in range(400)])
 
