@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,8 +35,7 @@ def compact_events(spark: SparkSession, raw_root: str, new_root: str) -> None:
         ledger, copy = Ledger(spark, table.path(raw_root)), Folder(spark, table.path(new_root))
         if copy.has(_COMPACTED):
             return
-        if ledger.is_interrupted():
-            raise ValueError(f"the last load into {table.path(raw_root)} must be finished first")
+        refuse_unfinished_loads(spark, raw_root)
         table.write(table.enforce_required(table.read(spark, raw_root)), new_root)
         Ledger(spark, table.path(new_root)).take_over(ledger, feed)
         copy.touch(_COMPACTED)
@@ -54,21 +53,41 @@ def append_new_events(spark: SparkSession, feed_root: str, raw_root: str, until:
     )
 
 
-def append_load(spark: SparkSession, feed_root: str, raw_root: str, load: Load) -> list[DataFrame]:
-    """Append exactly this load, and return its marketing and its product events as stored."""
+def append_load(
+    spark: SparkSession, feed_root: str, raw_root: str, load: Load, earlier_loads: Mapping[str, int]
+) -> list[DataFrame]:
+    """Append exactly this load, and return its marketing and its product events as stored.
+
+    ``earlier_loads`` are the :func:`finished_loads` from before the caller's first load.
+    """
+
+    def append(table: EventTable, feed: Table) -> DataFrame:
+        ledger = Ledger(spark, table.path(raw_root))
+        own = ledger.continued_by(load, earlier_loads.get(table.name, 0))
 
-    def append(table: EventTable, feed: Table) -> None:
         def is_behind() -> bool:
-            return Ledger(spark, table.path(raw_root)).last_load().number < load.number
+            return ledger.last_load().number < own.number
+
+        _append(spark, table, feed, feed_root, raw_root, own.until, is_behind)
+        if ledger.last_load() != own:
+            raise ValueError(f"{table.path(raw_root)} was also appended to by another job")
+        return table.read_load(spark, raw_root, load_id("feed", own.number))
 
-        _append(spark, table, feed, feed_root, raw_root, load.until, is_behind)
+    return concurrently(spark, [partial(append, *fed) for fed in FED_TABLES])
 
-    concurrently(spark, [partial(append, *fed) for fed in FED_TABLES])
+
+def finished_loads(spark: SparkSession, raw_root: str) -> dict[str, int]:
+    """The number of feed loads in each event table that has any. Fails if one is unfinished."""
+    refuse_unfinished_loads(spark, raw_root)
+    last = {table.name: Ledger(spark, table.path(raw_root)).last_load() for table, _ in FED_TABLES}
+    return {name: load.number for name, load in last.items() if load}
+
+
+def refuse_unfinished_loads(spark: SparkSession, raw_root: str) -> None:
+    """Fail if either event table may hold a part of a load."""
     for table, _ in FED_TABLES:
-        if Ledger(spark, table.path(raw_root)).last_load() != load:
-            raise ValueError(f"{table.path(raw_root)} was also appended to by another job")
-    name = load_id("feed", load.number)
-    return [table.read_load(spark, raw_root, name) for table, _ in FED_TABLES]
+        if Ledger(spark, table.path(raw_root)).is_interrupted():
+            raise ValueError(f"the last load into {table.path(raw_root)} must be finished first")
 
 
 def has_appended(spark: SparkSession, raw_root: str) -> bool:

@@ -2,40 +2,49 @@
 
 from __future__ import annotations
 
+import uuid
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from leadtrail.functions.skew import lookup_join
-from leadtrail.jobs.append import FED_TABLES
+from leadtrail.jobs.append import FED_TABLES, refuse_unfinished_loads
 from leadtrail.jobs.mart import build_mart
 from leadtrail.operators.customers import is_delete, last_changes
 from leadtrail.session import Scratch, concurrently
 from leadtrail.sources.catalog import MART_TABLES, RAW_TABLES
+from leadtrail.sources.files import Folder
 from leadtrail.sources.ledger import Ledger
 from leadtrail.sources.tables import Table
 
+_MARK = "_ERASURE-"
+
 
 def deleted_customers(changes: DataFrame) -> DataFrame:
     """The ids whose last change is a delete. An id that was merged into another lives on in it."""
     return last_changes(changes).where(is_delete() & F.isnull("merged_into")).select("customer_id")
 
 
+def erasures_begun(spark: SparkSession, raw_root: str) -> list[str]:
+    """A name for each erasure that RAW has seen. What was derived before one is out of date."""
+    return Folder(spark, raw_root).names(f"{_MARK}*")
+
+
 def erase_customers(spark: SparkSession, ids: DataFrame, raw_root: str, mart_root: str) -> None:
     """Take all rows of the given ``customer_id`` values out of RAW, and rebuild the mart.
 
     Each table is replaced safely and keeps its feed watermark. Its standby, which would hold the
     version before, is renewed as well. After a stop, the same call completes the erasure.
     Quarantined lines, exports and the state of incremental and streaming jobs are not touched.
+    The incremental refresh refuses its old state from then on, so it cannot bring anyone back.
     """
+    refuse_unfinished_loads(spark, raw_root)
     feeds = {table.name: feed for table, feed in FED_TABLES}
 
     def erase(table: Table, unwanted: DataFrame) -> None:
         with table.replacement(spark, raw_root) as standby:
             ledger, rows = Ledger(spark, table.path(raw_root)), table.read(spark, raw_root)
-            if ledger.is_interrupted():
-                raise ValueError(f"finish the last load into {table.path(raw_root)} first")
             table.overwrite(lookup_join(rows, unwanted, "left_anti"), standby)
             if table.name in feeds:
                 Ledger(spark, table.path(standby)).take_over(ledger, feeds[table.name])
@@ -43,6 +52,7 @@ def erase_customers(spark: SparkSession, ids: DataFrame, raw_root: str, mart_roo
 
     with Scratch() as scratch:
         unwanted = scratch.store(ids.select("customer_id").distinct())
+        Folder(spark, raw_root).touch(f"{_MARK}{uuid.uuid4().hex}")
         concurrently(spark, [partial(erase, table, unwanted) for table in RAW_TABLES])
     build_mart(spark, raw_root, mart_root)
     concurrently(spark, [partial(table.renew_standby, spark, mart_root) for table in MART_TABLES])

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import json
+from dataclasses import asdict, dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from leadtrail.jobs.append import append_load, has_appended, has_stragglers
+from leadtrail.jobs.append import append_load, finished_loads, has_appended, has_stragglers
 from leadtrail.jobs.dimensions import CustomerDimension, build_dimensions, insert_members
+from leadtrail.jobs.erasure import erasures_begun
 from leadtrail.jobs.funnel import FunnelWithCohorts
 from leadtrail.jobs.load import load_delivery
 from leadtrail.jobs.marketing_daily import MarketingDaily
@@ -19,7 +22,7 @@ from leadtrail.session import concurrently
 from leadtrail.sources import catalog
 from leadtrail.sources.catalog import FACT_MARKETING_DAILY, FUNNEL_KPIS_DAILY, Raw
 from leadtrail.sources.deliveries import DELIVERIES, Delivery, LineReader, read_lines
-from leadtrail.sources.files import child, literal_path
+from leadtrail.sources.files import Folder, child, literal_path
 from leadtrail.sources.ledger import Ledger, Load, Watermark, end_of
 
 
@@ -65,20 +68,22 @@ def incremental_refresh(
 
     The first run builds updatable tables under ``state_root`` from RAW. Later runs read no RAW
     history: they merge the new records into those tables and publish what changed to the mart. A
-    run that finds nothing new writes nothing. After a :func:`full_refresh`, start again with a new
-    ``state_root``.
+    run that finds nothing new writes nothing. After a :func:`full_refresh` or an erasure, give a
+    new ``state_root``: it carries on from the feed records that RAW holds by then.
     """
     mart, ledger = _UpdatableMart(spark, state_root, mart_root), Ledger(spark, state_root)
+    origin = _Origin.of(spark, raw_root, state_root)
+    if set(erasures_begun(spark, raw_root)) - set(origin.erasures):
+        raise ValueError(f"{state_root} may hold erased customers; discard it and give a new one")
     if not ledger.has_loads():
-        if has_appended(spark, raw_root):
-            raise ValueError(f"{raw_root} already holds feed records, which would count twice")
         mart.start_from(raw_root)
     elif ledger.last_load() and not has_appended(spark, raw_root):
         raise ValueError(f"{raw_root} was replaced after {state_root} was built from it")
 
     def apply(load: Load) -> None:
         with ledger.new_rows(load, catalog.CUSTOMER_CHANGES, feed_root) as changes:
-            mart.merge(load.number, Raw(changes, *append_load(spark, feed_root, raw_root, load)))
+            events = append_load(spark, feed_root, raw_root, load, origin.loads)
+            mart.merge(load.number, Raw(changes, *events))
         mart.publish()
 
     def is_due() -> bool:
@@ -90,6 +95,27 @@ def incremental_refresh(
         mart.publish()
 
 
+@dataclass(frozen=True)
+class _Origin:
+    """The feed loads and erasures that RAW had seen when a state was built from it."""
+
+    loads: dict[str, int] = field(default_factory=dict)
+    erasures: list[str] = field(default_factory=list)
+
+    _FILE = "_ORIGIN"
+
+    @classmethod
+    def of(cls, spark: SparkSession, raw_root: str, state_root: str) -> _Origin:
+        """Read it from the state, where it is recorded first if the state is new."""
+        state = Folder(spark, state_root)
+        if not state.has(cls._FILE):
+            if Ledger(spark, state_root).has_loads():
+                return cls()
+            now = cls(finished_loads(spark, raw_root), erasures_begun(spark, raw_root))
+            state.create(cls._FILE, json.dumps(asdict(now)))
+        return cls(**json.loads(state.read(cls._FILE)))
+
+
 class _UpdatableMart:
     """All eight mart tables in the form in which they take new records."""
 

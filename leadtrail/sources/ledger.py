@@ -148,6 +148,12 @@ class Ledger:
         """How far the finished loads have read."""
         return self._reached_by(self._last_done())
 
+    def continued_by(self, load: Load, earlier_loads: int) -> Load:
+        """How this ledger records the ``load`` of a job that joined after that many loads."""
+        start = self._reached_by(earlier_loads)
+        bounds = start.advanced_to(load.after), start.advanced_to(load.until)
+        return Load(earlier_loads + load.number, *bounds)
+
     def advance(
         self,
         until: Watermark,

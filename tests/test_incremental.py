@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 
 from leadtrail.jobs import append, dimensions
+from leadtrail.jobs.erasure import erase_customers
 from leadtrail.jobs.funnel import Funnel, FunnelWithCohorts
 from leadtrail.jobs.marketing_daily import (
     MarketingDaily,
@@ -183,6 +184,28 @@ def test_a_refresh_takes_stragglers_and_writes_only_what_changed(spark, data, st
     assert file_versions(root) == written
 
 
+def test_a_refresh_after_an_erasure_brings_nobody_back(spark, data, stragglers, root):
+    """B is erased with a lead from RAW and two clicks from the feed. Then N's lead shows up."""
+    raw, state, mart = areas = [f"{root}/{area}" for area in ("raw", "state", "mart")]
+    append.compact_events(spark, data, raw)
+    RAW_CUSTOMERS.write(RAW_CUSTOMERS.read(spark, data), raw)
+    incremental_refresh(spark, data, *areas)
+    erase_customers(spark, frame(spark, RAW_CUSTOMERS, [customer("B")]), raw, mart)
+    with pytest.raises(ValueError, match="erased customers"):
+        incremental_refresh(spark, stragglers, *areas)
+    incremental_refresh(spark, stragglers, raw, f"{state}-2", mart)
+
+    assert_rows(RAW_MARKETING.read(spark, raw).select("customer_id"), "AAN")
+    for table in (catalog.DIM_CUSTOMER, catalog.FACT_FUNNEL_CUSTOMER):
+        assert_rows(table.read(spark, mart).select("customer_id"), "AAN")
+    daily = catalog.FACT_MARKETING_DAILY.read(spark, mart).select("date_id", "clicks", "leads")
+    assert_rows(daily, [("20250101", 0, 1), ("20250201", 0, 1), ("20250310", 0, 1)])
+
+    written = file_versions(root)
+    incremental_refresh(spark, stragglers, raw, f"{state}-2", mart)
+    assert file_versions(root) == written
+
+
 def test_dimension_merge_only_inserts(spark, data, root):
     dimensions.build_dimensions(spark, data, root)
     built = file_versions(root)
@@ -238,10 +261,11 @@ def test_interrupted_refresh_ends_equal_to_a_rebuild(spark, awkward, tmp_path):
             f"SELECT * EXCLUDE (status) FROM ({sql_twin('merge_marketing_daily')})"
         ),
     }
+    second_mart = str(tmp_path / "second mart")
+    incremental_refresh(spark, awkward, raw, str(tmp_path / "second state"), second_mart)
     for table, sql in expected.items():
         assert_matches_sql(table.read(spark, mart), awkward, sql)
-    with pytest.raises(ValueError, match="count twice"):
-        incremental_refresh(spark, awkward, raw, str(tmp_path / "second state"), mart)
+        assert_matches_sql(table.read(spark, second_mart), awkward, sql)
     for table in catalog.RAW_TABLES:
         table.write(table.empty(spark), raw)
     with pytest.raises(ValueError, match="was replaced"):
