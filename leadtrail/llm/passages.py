@@ -1,6 +1,6 @@
 """Finding and cutting passages that repeat across documents, even with some words changed.
 
-1. *Seed.* Each document gives the minimizers of its word k-mers (Schleimer et al., 2003).
+1. *Seed.* Every run of a few words in every distinct text is a seed.
 2. *Join.* Each seed is joined to its first occurrence in the corpus. A passage in a million
    documents so gives a million matches, not their square, and no seed is dropped for being common.
 3. *Chain.* A document's matches with one source are chained in order, with gap costs.
@@ -14,7 +14,7 @@ documents.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -25,23 +25,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from leadtrail.functions.frames import named
 from leadtrail.functions.skew import lookup_join
 from leadtrail.llm.chaining import Anchor, align_chain, collinear_chains
 from leadtrail.llm.columns import SPACED_WORD, text_or_empty, with_fields
 from leadtrail.llm.ragged import pack_lists
-from leadtrail.llm.seeds import (
-    fold_repeats,
-    minimizer_seeds,
-    run_hashes,
-    window_minima,
-    word_numbers,
-)
+from leadtrail.llm.seeds import fold_repeats, repeated_seeds, run_hashes, word_numbers
 from leadtrail.llm.words import Words
 from leadtrail.llm.workers import map_batches, map_texts
 from leadtrail.session import Scratch, store_interim
 
 _SEEDS = "array<struct<at:int, until:int, seed:long>>"
-_CHAINS = "chains array<struct<anchor:int, xs:array<int>, ys:array<int>>>, known array<array<int>>"
+_CHAINS = "array<struct<source:long, xs:array<int>, ys:array<int>>>"
 _ALIGNMENTS = """
     array<struct<start:int, end:int, source_start:int, source_end:int, edits:int, identity:double>>
 """
@@ -51,28 +46,32 @@ _ALIGNMENTS = """
 class Matching:
     """What counts as a repeated passage, and how it is seeded.
 
-    Of every ``window`` consecutive runs of ``seed_words`` words, one is a seed. Short seeds find
-    more heavily edited passages. Longer ones match by chance less often in a very large corpus.
+    Every run of ``seed_words`` words is a seed. Short seeds find more heavily edited passages.
+    Seeds longer than ``1 / (1 - min_identity)`` words are slow, as each match must be aligned.
     """
 
     min_words: int = 50
     min_identity: float = 0.8
     seed_words: int = 5
-    window: int = 16
 
     def __post_init__(self) -> None:
-        if min(self.seed_words, self.window, self.windows_per_passage) < 1:
-            raise ValueError("a shortest passage must hold a whole window of seeds")
+        if not 1 <= self.seed_words <= self.min_words:
+            raise ValueError("a shortest passage must hold a whole seed")
 
     @property
-    def windows_per_passage(self) -> int:
-        """How many windows lie wholly inside a shortest passage."""
-        return self.min_words - self.seed_words - self.window + 2
+    def min_spread(self) -> int:
+        """The least distance between the first and last seed of a passage, edited or not.
+
+        An alignment only passes an edit if enough equal words follow to earn it. Where those make
+        a seed, every alignment begins and ends with one.
+        """
+        ends_in_seeds = self.seed_words * (1 - self.min_identity) <= 1 + 1e-9
+        return self.min_words - self.seed_words if ends_in_seeds else 0
 
     @property
-    def min_spread(self) -> int:
-        """The least distance between the first and last seed of a verbatim passage."""
-        return self.windows_per_passage - self.window
+    def max_step(self) -> int:
+        """The longest way from a seed of a passage to the next, across all edits allowed there."""
+        return (round(self.min_words * (1 - self.min_identity)) + 1) * self.seed_words
 
     @property
     def reach(self) -> int:
@@ -91,22 +90,22 @@ def find_passages(docs: DataFrame, matching: Matching = Matching()) -> DataFrame
     different documents, told apart and ordered by ``text_hash``. Repeated rows are one document.
     Null and short texts have no passages, and repeats inside one text are not reported.
     """
-    spark = docs.sparkSession
-    texts = docs.select(_doc().alias("doc"), "text")
-    sizes = {"seed_words": matching.seed_words, "window": matching.window}
-    seeding = partial(minimizer_seeds, **sizes, block=matching.min_words)
+    texts = docs.select(_doc().alias("label"), "text")
     with Scratch() as scratch:
-        seeds = texts.select("doc", F.inline(map_texts(spark, seeding, _SEEDS)))
-        chained = _chain_seeds(seeds, matching, matching.min_spread, scratch)
-        words = scratch.store(_words_of_involved(texts, chained))
-        found = store_interim(_align(chained, words, matching))
-
-        seeds = _leftover_seeds(chained, words, found, matching)
-        rest = store_interim(_align(_chain_seeds(seeds, matching, 0, scratch), words, matching))
-    return found.unionByName(rest).select(
+        words = scratch.store(_distinct_words(texts, matching))
+        seeds = scratch.store(repeated_seeds(words, matching.seed_words, matching.min_words))
+        firsts = scratch.store(_first_places(seeds))
+        chained = scratch.store(_chain_to_firsts(seeds, firsts, matching, matching.min_spread))
+        found = scratch.store(_align(chained, words, matching))
+
+        runs = scratch.store(_leftover_seeds(chained, words, found, matching))
+        whole = _chain_to_firsts(runs, scratch.store(_first_places(runs)), matching, 0)
+        found = found.unionByName(scratch.store(_align(scratch.store(whole), words, matching)))
+        passages = store_interim(_labelled(found, words).unionByName(_copies(texts, words)))
+    return passages.select(
         F.col("doc.id").alias("doc_id"),
         F.col("source.id").alias("source_doc_id"),
-        *found.drop("doc", "source").columns,
+        *passages.drop("doc", "source").columns,
         F.col("doc.version").alias("text_hash"),
     )
 
@@ -157,91 +156,115 @@ def _plain(value: pa.Scalar) -> object:
     return value.as_py()
 
 
-def _chain_seeds(
-    seeds: DataFrame, matching: Matching, min_spread: int, scratch: Scratch
-) -> DataFrame:
-    """Per ``doc``, its promising ``chains``, and the long ranges whose seeds are all ``known``."""
-    seeds = scratch.store(seeds)
-    place = F.struct("doc", "at")
-    firsts = scratch.store(
+def _distinct_words(texts: DataFrame, matching: Matching) -> DataFrame:
+    """Each distinct text's first ``label``, its ``words``, and a number ``doc`` in label order."""
+    words = map_texts(texts.sparkSession, lambda x: pack_lists(*word_numbers(x)), "array<int>")
+    return (
+        texts.groupBy("label.version")
+        .agg(F.min("label").alias("label"), F.first("text").alias("text"))
+        .orderBy("label")
+        .withColumn("doc", F.monotonically_increasing_id())
+        .select("doc", "label", F.explode(F.array(words)).alias("words"))
+        .withColumn("size", F.size("words"))
+        .where(F.col("size") >= matching.min_words)
+    )
+
+
+def _copies(texts: DataFrame, words: DataFrame) -> DataFrame:
+    """Each later copy of a text, as one passage whose source is the first."""
+    labels = texts.select(F.col("label").alias("doc"), "label.version")
+    originals = words.select(F.col("label").alias("source"), "label.version", "size")
+    zero, size = F.lit(0), F.col("size")
+    whole = {"start": zero, "end": size, "source_start": zero, "source_end": size}
+    return (
+        lookup_join(labels, originals, on=["version"])
+        .where(F.col("doc") != F.col("source"))
+        .select("doc", "source", *named(whole | {"edits": zero, "identity": F.lit(1.0)}))
+        .distinct()
+    )
+
+
+def _labelled(found: DataFrame, words: DataFrame) -> DataFrame:
+    """``found`` with the labels of ``doc`` and ``source`` in place of their numbers."""
+    for side in ("source", "doc"):
+        labels = words.select(F.col("doc").alias(side), "label")
+        found = lookup_join(found, labels, on=[side]).drop(side).withColumnRenamed("label", side)
+    return found
+
+
+def _first_places(seeds: DataFrame) -> DataFrame:
+    """Per repeated ``seed``, its ``first`` place, their ``count``, and if any is ``folded``."""
+    return (
         seeds.groupBy("seed")
         .agg(
-            F.min(place).alias("first"),
+            F.min(F.struct("doc", "at")).alias("first"),
             F.bool_or(F.col("until") > F.col("at")).alias("folded"),
             F.count("*").alias("count"),
         )
         .where(F.col("count") > 1)
-        .drop("count")
     )
+
+
+def _chain_to_firsts(
+    seeds: DataFrame, firsts: DataFrame, matching: Matching, min_spread: int
+) -> DataFrame:
+    """Per ``doc``: its seeds that are not new, their long ``known`` ranges, and ``chains``."""
+    fields = F.struct("at", "until", "seed", "count", "first")
     # A folded seed may lack the anchor that lines up with its first place, so that is known too.
     # A position has one anchor at most, so a document's anchors are no larger than its text.
     anchors = (
         lookup_join(seeds, firsts, on=["seed"])
-        .where(F.col("folded") | (place != F.col("first")))
+        .where(F.col("folded") | (F.struct("doc", "at") != F.col("first")))
         .groupBy("doc")
-        .agg(F.sort_array(F.collect_set(F.struct("at", "until", "first"))).alias("anchors"))
+        .agg(F.sort_array(F.collect_list(fields)).alias("anchors"))
         .select(
             "doc",
-            F.col("anchors.at").alias("xs"),
-            F.col("anchors.until").alias("untils"),
+            *[f"anchors.{name}" for name in ("at", "until", "seed", "count")],
             F.col("anchors.first.at").alias("ys"),
             F.col("anchors.first.doc").alias("sources"),
         )
-        .withColumn("own_key", F.xxhash64("doc"))
-        .withColumn("keys", F.transform("sources", lambda source: F.xxhash64(source)))
-    )
-    chaining = partial(_chains_of, matching=matching, min_spread=min_spread)
-    result = _map_rows(anchors, chaining, _CHAINS, "own_key", "keys", "xs", "untils", "ys")
-    chains = F.transform("chains", lambda x: x.withField("source", F.col("sources")[x["anchor"]]))
-    chained = scratch.store(
-        with_fields(anchors, result)
-        .where(F.size("chains") + F.size("known") > 0)
-        .select("doc", chains.alias("chains"), "known")
     )
-    scratch.release(seeds, firsts)
-    return chained
 
+    def chain(doc: int, sources: list[int], xs: list[int], untils: list[int], ys: list[int]):
+        known = _spread_ranges(xs, untils, matching.max_step, min_spread)
+        inside = _covered(xs[-1] + 1, known)[xs] & (np.array(sources) != doc)
+        return _chains_of(*np.array([sources, xs, ys])[:, inside], matching), known
 
-def _chains_of(
-    own_key: int,
-    keys: list[int],
-    xs: list[int],
-    untils: list[int],
-    ys: list[int],
-    matching: Matching,
-    min_spread: int,
-) -> tuple[list[tuple], list[list[int]]]:
-    """Keep the chains that are spread like a passage's seeds, or lie among such known seeds."""
-    by_source: dict[int, tuple[int, list[Anchor]]] = {}
+    layout = f"chains {_CHAINS}, known array<array<int>>"
+    result = _map_rows(anchors, chain, layout, "doc", "sources", "at", "until", "ys")
+    return with_fields(anchors, result).where(F.size("known") > 0).drop("sources", "ys")
+
+
+def _spread_ranges(
+    xs: list[int], untils: list[int], max_step: int, min_spread: int
+) -> list[list[int]]:
+    """The ranges in which seeds, whatever their sources, stand as those of a passage must."""
     runs: list[list[int]] = []
-    for number, (key, x, until, y) in enumerate(zip(keys, xs, untils, ys)):
-        if key != own_key:
-            by_source.setdefault(key, (number, []))[1].append((x, y))
-        if not runs or x - runs[-1][1] >= matching.window:
+    for x, until in zip(xs, untils):
+        if not runs or x - runs[-1][1] >= max_step:
             runs.append([x, x])
         runs[-1][1] = max(runs[-1][1], until + 1)
-    known = [run for run in runs if run[1] - run[0] > min_spread]
-    is_known = _covered(runs[-1][1], known).tolist()
-
-    chains = []
-    for number, matches in by_source.values():
-        for chain in collinear_chains(matches, matching.reach) if matches[1:] else [matches]:
-            if chain[-1][0] - chain[0][0] >= min_spread or any(is_known[x] for x, _ in chain):
-                chains.append((number, *zip(*chain)))
-    return chains, known
+    return [run for run in runs if run[1] - run[0] > min_spread]
 
 
-def _words_of_involved(texts: DataFrame, chained: DataFrame) -> DataFrame:
-    """By ``name``, the ``words`` of each document that has a chain or is the source of one."""
-    docs = chained.select(F.explode(F.array_union(F.array("doc"), "chains.source")).alias("doc"))
-    involved = docs.select(_name(F.col("doc"))).distinct()
-    words = map_texts(texts.sparkSession, lambda x: pack_lists(*word_numbers(x)), "array<int>")
-    return (
-        texts.select(_name(F.col("doc")), "text")
-        .dropDuplicates(["name"])
-        .join(involved, "name", "left_semi")
-        .select("name", words.alias("words"))
-    )
+def _chains_of(
+    sources: Sequence[int], xs: Sequence[int], ys: Sequence[int], matching: Matching
+) -> list[tuple]:
+    """All chains of a document's anchors, however short, each with its source."""
+    anchors = np.array([sources, xs, ys], np.int64)
+    anchors = anchors[:, np.lexsort([-anchors[2], anchors[1], anchors[0]])]
+    # Inside a verbatim stretch, seeds that touch say all that the overlapping ones do.
+    follows = (np.diff(anchors).T == (0, 1, 1)).all(axis=1)
+    implied = np.zeros(len(xs), bool)
+    implied[1:-1] = follows[:-1] & follows[1:] & (anchors[1, 1:-1] % matching.seed_words > 0)
+    by_source: dict[int, list[Anchor]] = {}
+    for source, x, y in zip(*anchors[:, ~implied].tolist()):
+        by_source.setdefault(source, []).append((x, y))
+    return [
+        (source, *zip(*chain))
+        for source, matches in by_source.items()
+        for chain in (collinear_chains(matches, matching.reach) if matches[1:] else [matches])
+    ]
 
 
 def _align(chained: DataFrame, words: DataFrame, matching: Matching) -> DataFrame:
@@ -251,12 +274,12 @@ def _align(chained: DataFrame, words: DataFrame, matching: Matching) -> DataFram
         start = F.greatest(F.array_min(positions) - matching.reach, F.lit(0))
         return F.slice("words", start + 1, F.array_max(positions) + matching.reach - start)
 
-    chains = chained.select("doc", _name(F.col("doc")).alias("own"), F.inline("chains"))
+    chains = chained.select("doc", F.inline("chains"))
     kept = "doc", "source", "xs", "ys"
     paired = (
-        lookup_join(chains.select("*", _name(F.col("source"))), words, on=["name"])
-        .select(*kept, F.col("own").alias("name"), excerpt("ys").alias("theirs"))
-        .join(words, "name")
+        lookup_join(chains, words.select(F.col("doc").alias("source"), "words"), on=["source"])
+        .select(*kept, excerpt("ys").alias("theirs"))
+        .join(words.select("doc", "words"), "doc")
         .select(*kept, "theirs", excerpt("xs").alias("ours"))
     )
     align = partial(_alignments, matching=matching)
@@ -267,21 +290,29 @@ def _align(chained: DataFrame, words: DataFrame, matching: Matching) -> DataFram
 def _alignments(
     xs: list[int], ys: list[int], ours: list[int], theirs: list[int], matching: Matching
 ) -> list[tuple]:
+    if xs[-1] - xs[0] < matching.min_spread and not _share_both_ends(ours, theirs, matching):
+        return []
     left, top = max(xs[0] - matching.reach, 0), max(ys[0] - matching.reach, 0)
     chain = [(x - left, y - top) for x, y in zip(xs, ys)]
     found = align_chain(ours, theirs, chain, matching.min_words, matching.min_identity)
     return [(*np.add(x[:4], [left, left, top, top]).tolist(), x.edits, x.identity) for x in found]
 
 
+def _share_both_ends(ours: list[int], theirs: list[int], matching: Matching) -> bool:
+    """Whether any two shared runs, anchors or not, are as far apart as an alignment's ends."""
+    steps = range(matching.seed_words)
+    held = set(zip(*[theirs[step:] for step in steps]))
+    shared = bytes(map(held.__contains__, zip(*[ours[step:] for step in steps])))
+    return shared.rfind(1) - shared.find(1) >= matching.min_spread
+
+
 def _leftover_seeds(
     chained: DataFrame, words: DataFrame, found: DataFrame, matching: Matching
 ) -> DataFrame:
-    name = _name(F.col("doc"))
     suspects = (
-        chained.where(F.size("known") > 0)
-        .select("doc", name, "known")
-        .join(words, "name")
-        .join(found.groupBy(name).agg(_cuts()), "name", "left")
+        chained.select("doc", "known")
+        .join(words, "doc")
+        .join(found.groupBy("doc").agg(_cuts()), "doc", "left")
     )
     seeding = partial(_whole_runs, matching=matching)
     seeds = _map_rows(suspects, seeding, _SEEDS, "words", "known", "cuts")
@@ -291,13 +322,13 @@ def _leftover_seeds(
 def _whole_runs(
     words: list[int], known: list[list[int]], cuts: list[list[int]] | None, matching: Matching
 ) -> list[tuple[int, int, int]]:
-    """As seeds, the runs of ``min_words`` words that have no cut and no new minimizer."""
+    """As seeds, the runs of ``min_words`` words that have no cut and lie among known seeds."""
     uncut = _none_within(_covered(len(words), cuts or []), matching.min_words)
     if not uncut.any():
         return []
     numbers = np.array(words, np.int32)
-    chosen = window_minima(run_hashes(numbers, matching.seed_words), matching.window)
-    familiar = _none_within(~_covered(len(words), known)[chosen], matching.windows_per_passage)
+    new = ~_covered(len(words) - matching.seed_words + 1, known)
+    familiar = _none_within(new, matching.min_words - matching.seed_words + 1)
     starts = np.flatnonzero(uncut & familiar)
     if not len(starts):
         return []

@@ -1,15 +1,27 @@
-"""Hashes of word runs, and the minimizers among them."""
+"""Hashes of word runs, and the search for those that occur more than once in a corpus."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from leadtrail.llm.columns import SPACED_WORD
-from leadtrail.llm.ragged import group_lists, pack_fields, ranges
+from leadtrail.llm.ragged import group_lists, offsets_of, pack_fields, pack_lists, ranges
 from leadtrail.llm.words import Words, combine
+from leadtrail.llm.workers import prepare_workers
+from leadtrail.session import shuffle_partitions
+
+_BUCKET_SEEDS = 500_000
+_SLICE_WORDS = 500_000
+_PACKS = """
+    pile long, bucket long, base long, row array<short>, at array<int>, span array<int>,
+    hash array<int>
+"""
 
 
 def word_numbers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -23,23 +35,71 @@ def run_hashes(words: np.ndarray, length: int) -> np.ndarray:
     return _slide(words, length, combine).astype(np.int64)
 
 
-def window_minima(hashes: np.ndarray, window: int) -> np.ndarray:
-    """For each run of ``window`` hashes, the position of the first with the lowest upper half."""
-    return _slide(hashes >> 32 << 32 | np.arange(len(hashes)), window, np.minimum) & (2**32 - 1)
-
-
-def minimizer_seeds(texts: pa.Array, seed_words: int, window: int, block: int) -> pa.Array:
-    """Per text, the :func:`fold_repeats` of every run of words that is a window's minimum.
+def repeated_seeds(words: DataFrame, seed_words: int, block: int) -> DataFrame:
+    """Every place of every run of ``seed_words`` words that has more than one place.
 
-    Two texts that share ``seed_words + window - 1`` consecutive words share a seed among them.
+    ``words`` has a row per text: its number ``doc``, its ``words`` and their ``size``. The result
+    has ``doc`` and the fields of :func:`fold_repeats`. Most runs occur once, so all travel as
+    packed arrays to the bucket of their hash, and only the repeated ones become rows.
     """
-    words, offsets = word_numbers(texts)
-    hashes = run_hashes(words, seed_words)
-    windows = ranges(offsets[:-1], (np.diff(offsets) - seed_words - window + 2).clip(0))
-    chosen = window_minima(hashes, window)[windows]
-    chosen = chosen[np.diff(chosen, prepend=-1) > 0]
-    owner = np.searchsorted(offsets, chosen, side="right") - 1
-    return fold_repeats(owner, chosen - offsets[owner], hashes[chosen], block, len(texts))
+    spark = words.sparkSession
+    prepare_workers(spark)
+    total = words.agg(F.sum("size")).first()[0] or 0
+    buckets = max(total // _BUCKET_SEEDS, 4 * shuffle_partitions(spark))
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            docs, sizes = batch["doc"].to_numpy(), batch["size"].to_numpy()
+            breaks = np.diff(docs >> 15) | np.diff(np.cumsum(sizes) // _SLICE_WORDS)
+            starts = [0, *(np.flatnonzero(breaks) + 1).tolist()]
+            for start, end in zip(starts, [*starts[1:], len(batch)]):
+                yield from _packs(batch[start:end], seed_words, block, buckets)
+
+    packs = words.select("doc", "size", "words").mapInArrow(pack, _PACKS)
+    return packs.groupBy("pile").applyInArrow(_repeated, "doc long, at int, until int, seed long")
+
+
+def _packs(
+    texts: pa.RecordBatch, seed_words: int, block: int, buckets: int
+) -> Iterator[pa.RecordBatch]:
+    """The folded seeds of texts with close numbers, in a row per bucket."""
+    docs, sizes = texts["doc"].to_numpy(), texts["size"].to_numpy()
+    counts = (sizes - seed_words + 1).clip(0)
+    if not counts.any():
+        return
+    hashes = run_hashes(texts["words"].flatten().to_numpy(), seed_words)
+    seeds = hashes[ranges(offsets_of(sizes)[:-1], counts)] % (buckets << 32)
+    order = np.argsort(seeds, kind="stable")
+    rows = np.repeat((docs - docs[0]).astype(np.int16), counts)[order]
+    seeds, at = seeds[order], ranges(0, counts).astype(np.int32)[order]
+    first = np.flatnonzero(np.append(1, np.diff(seeds) | np.diff(rows) | np.diff(at // block)))
+    spans = at[np.append(first[1:], len(at)) - 1] - at[first]
+    seeds = seeds[first]
+    fields = {"row": rows[first], "at": at[first], "span": spans, "hash": seeds.astype(np.int32)}
+
+    # Two places show a bucket that a seed repeats. The rest stay together, so no bucket gets hot.
+    further = np.zeros(len(seeds), bool)
+    further[2:] = seeds[2:] == seeds[:-2]
+    for apart in (False, True):
+        chosen = further == apart
+        bucket = seeds[chosen] >> 32
+        starts = np.flatnonzero(np.diff(bucket, prepend=-1))
+        base, offsets = np.full(len(starts), docs[0]), np.append(starts, len(bucket))
+        head = {"pile": ~base if apart else bucket[starts], "bucket": bucket[starts], "base": base}
+        lists = {name: pack_lists(values[chosen], offsets) for name, values in fields.items()}
+        yield pa.RecordBatch.from_pydict(head | lists)
+
+
+def _repeated(packs: pa.Table) -> pa.Table:
+    """The places of a pile's repeated seeds. In a pile with a negative number, all repeat."""
+    sizes = pc.list_value_length(packs["at"]).to_numpy()
+    pile, bucket, base = (np.repeat(column.to_numpy(), sizes) for column in packs.columns[:3])
+    row, at, span, hashes = (pc.list_flatten(column).to_numpy() for column in packs.columns[3:])
+    order = np.argsort(hashes)
+    same = np.diff(hashes[order]) == 0
+    kept = order[np.append(same, False) | np.append(False, same) | (pile < 0)]
+    seeds = bucket << 32 | hashes.view(np.uint32)
+    return pa.table({"doc": base + row, "at": at, "until": at + span, "seed": seeds}).take(kept)
 
 
 def fold_repeats(

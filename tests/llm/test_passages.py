@@ -90,6 +90,18 @@ def test_exact_ends_of_verbatim_and_edited_passages(spark):
     )
 
 
+def test_short_passages_with_an_edit_every_few_words_are_all_found(spark):
+    rows, expected = [], []
+    for number in range(0, 120, 2):
+        step = 6 + number // 2 % 3
+        shared = prose(number, 9 * step - 1).split()
+        # The edits are made up for the test.
+        edited = [word if (at + 1) % step else "changed" for at, word in enumerate(shared)]
+        rows += [(number, " ".join(shared)), (number + 1, " ".join(edited))]
+        expected.append((number + 1, number, 0, len(shared), 0, len(shared), 8))
+    assert_rows(find_passages(documents(spark, rows)).select(*RANGES), expected)
+
+
 def test_a_passage_in_every_document_gives_one_row_each(spark):
     shared = prose(0, 60)
     docs = documents(spark, [(n, f"{prose(n, 20)} u{n} {shared}") for n in range(1, 1501)])
