@@ -54,7 +54,7 @@ class _PrefixMaxima:
 def chain_scores(anchors: Sequence[Anchor], gain: int) -> tuple[list[int], list[int]]:
     """The score of the best chain that ends in each anchor, and the anchor before it or -1.
 
-    Anchors come in order of ``x``, which must be distinct. A chain rises in ``x`` and ``y``. It
+    Anchors come by rising ``x``, then by falling ``y``. A chain rises in ``x`` and ``y``. It
     earns ``gain`` per anchor and pays 1 for each word between anchors in either sequence. That
     cost splits into a part per anchor, so the best predecessor is a prefix maximum over ``y``.
     """

@@ -10,10 +10,15 @@ The seeds of a passage may all occur first in other company, as when it consists
 Stretches that remain although none of their seeds is new therefore go through the same steps once
 more, with every run of ``min_words`` words as a seed. After that, no such run is left whole in two
 documents.
+
+Last, each seed that is still uncut is joined to all its earlier places, which finds the edited
+passages of that kind. A frequent seed is joined together with a second one far from it. Every
+passage holds a rare seed or such a pair, while a common line alone gives no matches.
 """
 
 from __future__ import annotations
 
+import bisect
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -35,7 +40,11 @@ from leadtrail.llm.words import Words
 from leadtrail.llm.workers import map_batches, map_texts
 from leadtrail.session import Scratch, store_interim
 
+# A seed with more places than this is joined in pairs.
+_RARE_PLACES = 16
+
 _SEEDS = "array<struct<at:int, until:int, seed:long>>"
+_PAIRS = "array<struct<seed:long, second:long, x:int>>"
 _CHAINS = "array<struct<source:long, xs:array<int>, ys:array<int>>>"
 _ALIGNMENTS = """
     array<struct<start:int, end:int, source_start:int, source_end:int, edits:int, identity:double>>
@@ -101,6 +110,9 @@ def find_passages(docs: DataFrame, matching: Matching = Matching()) -> DataFrame
         runs = scratch.store(_leftover_seeds(chained, words, found, matching))
         whole = _chain_to_firsts(runs, scratch.store(_first_places(runs)), matching, 0)
         found = found.unionByName(scratch.store(_align(scratch.store(whole), words, matching)))
+
+        rest = scratch.store(_chain_to_all(chained, seeds, found, matching, scratch))
+        found = found.unionByName(_earliest(scratch.store(_align(rest, words, matching))))
         passages = store_interim(_labelled(found, words).unionByName(_copies(texts, words)))
     return passages.select(
         F.col("doc.id").alias("doc_id"),
@@ -235,6 +247,79 @@ def _chain_to_firsts(
     return with_fields(anchors, result).where(F.size("known") > 0).drop("sources", "ys")
 
 
+def _chain_to_all(
+    chained: DataFrame, seeds: DataFrame, found: DataFrame, matching: Matching, scratch: Scratch
+) -> DataFrame:
+    """Per ``doc``, the ``chains`` from its uncut seeds to every earlier text that holds them."""
+    docs = chained.join(found.groupBy("doc").agg(_cuts()), "doc", "left")
+    asking = partial(_uncut_keys, matching=matching)
+    layout = f"rare array<struct<seed:long, x:int>>, pairs {_PAIRS}"
+    keys = _map_rows(docs, asking, layout, "at", "until", "seed", "count", "known", "cuts")
+    asked = scratch.store(docs.select("doc", F.inline(F.array(keys))))
+    rare, pairs = (asked.select("doc", F.inline(name)) for name in ("rare", "pairs"))
+
+    wanted = asked.select(F.explode(F.array_union("pairs.seed", "pairs.second")).alias("seed"))
+    holders = (
+        lookup_join(seeds, wanted.distinct(), on=["seed"])
+        .groupBy("doc")
+        .agg(F.sort_array(F.collect_list(F.struct("at", "until", "seed"))).alias("held"))
+        .select("doc", "held.at", "held.until", "held.seed")
+    )
+    held = _map_rows(holders, partial(_pairs, matching=matching), _PAIRS, "at", "until", "seed")
+    pair_places = holders.select("doc", F.inline(held)).toDF("source", "seed", "second", "y")
+    places = seeds.select("doc", "seed", "at").toDF("source", "seed", "y")
+    anchors = (
+        rare.join(places, "seed")
+        .unionByName(pairs.join(pair_places, ["seed", "second"]).drop("second"))
+        .where(F.col("source") < F.col("doc"))
+        .groupBy("doc", "source")
+        .agg(F.collect_set(F.struct("source", "x", "y")).alias("anchors"))
+        .select("doc", "anchors.source", "anchors.x", "anchors.y")
+    )
+    chaining = partial(_chains_of, matching=matching)
+    chains = _map_rows(anchors, chaining, _CHAINS, "source", "x", "y")
+    return anchors.select("doc", chains.alias("chains"))
+
+
+def _uncut_keys(
+    xs: list[int],
+    untils: list[int],
+    seeds: list[int],
+    counts: list[int],
+    known: list[list[int]],
+    cuts: list[list[int]] | None,
+    matching: Matching,
+) -> tuple[list[tuple], list[tuple]]:
+    """Of the seeds in ``known`` ranges with an uncut word: the rare ones, and pairs of the rest."""
+    places = np.array([xs, untils, seeds])
+    size = max(untils) + matching.seed_words
+    uncut = np.append(0, np.cumsum(~_covered(size, cuts or [])))
+    left = _covered(size, known)[xs] & (uncut[places[1] + matching.seed_words] > uncut[xs])
+    rare = np.array(counts) <= _RARE_PLACES
+    singles = [(seed, x) for x, _, seed in places[:, left & rare].T.tolist()]
+    return singles, _pairs(*places[:, left & ~rare].tolist(), matching)
+
+
+def _pairs(xs: list[int], untils: list[int], seeds: list[int], matching: Matching) -> list[tuple]:
+    """Each seed with every one that can be the next of its passage from ``min_spread`` words on."""
+    pairs = []
+    for x, until, seed in zip(xs, untils, seeds):
+        nearest = x + matching.min_spread
+        # A folded seed also stands for its later places in a block of ``min_words`` words.
+        low = bisect.bisect_left(xs, nearest - nearest % matching.min_words)
+        high = bisect.bisect_left(xs, until + matching.min_spread + matching.max_step)
+        seconds = {seeds[other] for other in range(low, high) if untils[other] >= nearest}
+        pairs += [(seed, second, x) for second in seconds]
+    return pairs
+
+
+def _earliest(found: DataFrame) -> DataFrame:
+    """Of the passages with the same range in a document, the one with the earliest source."""
+    place = "doc", "start", "end"
+    match = F.min(F.struct(*found.drop(*place).columns)).alias("match")
+    return found.groupBy(*place).agg(match).select(*place, "match.*")
+
+
 def _spread_ranges(
     xs: list[int], untils: list[int], max_step: int, min_spread: int
 ) -> list[list[int]]:

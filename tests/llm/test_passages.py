@@ -5,6 +5,7 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from xxhash import xxh64_intdigest
@@ -102,6 +103,18 @@ def test_short_passages_with_an_edit_every_few_words_are_all_found(spark):
     assert_rows(find_passages(documents(spark, rows)).select(*RANGES), expected)
 
 
+@pytest.mark.parametrize("copies", [1, 20])
+def test_an_edited_passage_is_found_when_all_its_seeds_occur_earlier(spark, copies):
+    shared = prose(1, 80).split()
+    # The edit is made up for the test.
+    edited = [*shared[:40], "changed", *shared[41:]]
+    phrases = [" ".join(x[at : at + 20]) for x in (shared, edited) for at in range(0, 61, 15)]
+    texts = [f"{phrase} u{n} {prose(100 + n, 60)}" for n, phrase in enumerate(phrases * copies)]
+    rows = [*enumerate(texts), (1000, " ".join(shared)), (1001, " ".join(edited))]
+    found = find_passages(documents(spark, rows)).select(*RANGES)
+    assert_rows(found, [(1001, 1000, 0, 80, 0, 80, 1)])
+
+
 def test_a_passage_in_every_document_gives_one_row_each(spark):
     shared = prose(0, 60)
     docs = documents(spark, [(n, f"{prose(n, 20)} u{n} {shared}") for n in range(1, 1501)])
