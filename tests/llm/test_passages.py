@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from xxhash import xxh64_intdigest
 
 from leadtrail.llm import queries
-from leadtrail.llm.chaining import chain_scores, collinear_chains, edit_distance
+from leadtrail.llm.chaining import align_chain, chain_scores, collinear_chains, edit_distance
 from leadtrail.llm.passages import find_passages, remove_passages
 from tests.comparison import assert_rows, records
 from tests.llm.corpora import documents, prose, spaced_words, stored_rows, with_clashing_columns
@@ -115,6 +115,15 @@ def test_an_edited_passage_is_found_when_all_its_seeds_occur_earlier(spark, copi
     assert_rows(found, [(1001, 1000, 0, 80, 0, 80, 1)])
 
 
+@pytest.mark.parametrize("seed_at", [5, 70])
+@pytest.mark.parametrize("changed", [3, 7])
+def test_a_lone_seed_is_extended_across_adjacent_edits(seed_at, changed):
+    source = list(range(80))
+    words = [*source[:38], *[-1] * changed, *source[38 + changed :]]
+    found = align_chain(words, source, [(seed_at, seed_at)], 50, 0.8)
+    assert list(found) == [(0, 80, 0, 80, changed)]
+
+
 def test_a_passage_in_every_document_gives_one_row_each(spark):
     shared = prose(0, 60)
     docs = documents(spark, [(n, f"{prose(n, 20)} u{n} {shared}") for n in range(1, 1501)])
