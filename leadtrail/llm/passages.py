@@ -105,6 +105,7 @@ def find_passages(docs: DataFrame, matching: Matching = Matching()) -> DataFrame
         seeds = scratch.store(repeated_seeds(words, matching.seed_words, matching.min_words))
         firsts = scratch.store(_first_places(seeds))
         chained = scratch.store(_chain_to_firsts(seeds, firsts, matching, matching.min_spread))
+        scratch.release(firsts)
         found = scratch.store(_align(chained, words, matching))
 
         runs = scratch.store(_leftover_seeds(chained, words, found, matching))
@@ -250,28 +251,35 @@ def _chain_to_firsts(
 def _chain_to_all(
     chained: DataFrame, seeds: DataFrame, found: DataFrame, matching: Matching, scratch: Scratch
 ) -> DataFrame:
-    """Per ``doc``, the ``chains`` from its uncut seeds to every earlier text that holds them."""
+    """Per ``doc``, the ``chains`` from its uncut seeds to every earlier text that holds them.
+
+    Each step is stored before the next, and ``chained`` and ``seeds`` are released, to save disk.
+    """
     docs = chained.join(found.groupBy("doc").agg(_cuts()), "doc", "left")
     asking = partial(_uncut_keys, matching=matching)
     layout = f"rare array<struct<seed:long, x:int>>, pairs {_PAIRS}"
     keys = _map_rows(docs, asking, layout, "at", "until", "seed", "count", "known", "cuts")
     asked = scratch.store(docs.select("doc", F.inline(F.array(keys))))
     rare, pairs = (asked.select("doc", F.inline(name)) for name in ("rare", "pairs"))
+    scratch.release(chained)
+
+    earlier = F.col("source") < F.col("doc")
+    places = seeds.select("doc", "seed", "at").toDF("source", "seed", "y")
+    singly = scratch.store(rare.join(places, "seed").where(earlier).drop("seed"))
 
     wanted = asked.select(F.explode(F.array_union("pairs.seed", "pairs.second")).alias("seed"))
-    holders = (
+    holders = scratch.store(
         lookup_join(seeds, wanted.distinct(), on=["seed"])
         .groupBy("doc")
         .agg(F.sort_array(F.collect_list(F.struct("at", "until", "seed"))).alias("held"))
         .select("doc", "held.at", "held.until", "held.seed")
     )
+    scratch.release(seeds)
     held = _map_rows(holders, partial(_pairs, matching=matching), _PAIRS, "at", "until", "seed")
     pair_places = holders.select("doc", F.inline(held)).toDF("source", "seed", "second", "y")
-    places = seeds.select("doc", "seed", "at").toDF("source", "seed", "y")
+    jointly = pairs.join(pair_places, ["seed", "second"]).where(earlier).drop("seed", "second")
     anchors = (
-        rare.join(places, "seed")
-        .unionByName(pairs.join(pair_places, ["seed", "second"]).drop("second"))
-        .where(F.col("source") < F.col("doc"))
+        singly.unionByName(jointly)
         .groupBy("doc", "source")
         .agg(F.collect_set(F.struct("source", "x", "y")).alias("anchors"))
         .select("doc", "anchors.source", "anchors.x", "anchors.y")
