@@ -101,7 +101,7 @@ def _example(chance: random.Random, background: Sequence[Example]) -> Example:
             parts.append(_sentence(chance.choice(_CUES.get(kind, _ORDINARY_CUES)), kind, value))
         for _ in range(chance.randrange(4)):
             again = value.split()[-1] if kind in ("person", None) else value
-            again = chance.choices([again, value, again.upper()], [6, 3, 1])[0]
+            again = chance.choices([again, value, again.upper(), again.lower()], [6, 3, 1, 2])[0]
             parts.append(_sentence(_bare_frame(chance, background), kind, again))
     if chance.random() < 0.1:
         keyword = _fill(chance, chance.choice(["^ ", "^, ", "^. "]))

@@ -1,8 +1,9 @@
 """Turning texts into the graph that the personal-data tagger labels.
 
 A token is a run of letters and digits, which single signs such as ``.`` and ``@`` may connect.
-Tokens without a capital, a digit or an ``@`` are fixed as ordinary. They inform their neighbours
-through features, and the chain falls apart exactly there, so only the other tokens become nodes.
+Tokens with a capital, a digit or an ``@`` become nodes, and so do all tokens similar to one of them
+in the same document. The rest are fixed as ordinary. They inform their neighbours through features,
+and the chain falls apart there.
 
 Tokens are similar if they are equal but for case and connecting signs. Each mention has a skip
 edge to the next similar one in its document, unless that is its neighbour. So the edges grow in
@@ -56,7 +57,7 @@ class Mentions:
         """Find the nodes of all ``texts`` with their features and edges."""
         padded = pc.binary_join_element_wise(_BEFORE, texts, _AFTER, "")
         bounds = offsets_of(pc.utf8_length(padded).to_numpy())
-        tokens = _Tokens(code_points(unpack_bytes(padded)[0]))
+        tokens = _Tokens(code_points(unpack_bytes(padded)[0]), bounds)
         starts, ends = tokens.starts[tokens.open], tokens.ends[tokens.open]
         owner = np.searchsorted(bounds, starts, side="right") - 1
         skips = _next_equal(combine(owner, tokens.keys[tokens.open]))
@@ -69,7 +70,7 @@ class Mentions:
 class _Tokens:
     """All tokens of padded texts. ``open`` numbers those that can be personal data."""
 
-    def __init__(self, points: np.ndarray) -> None:
+    def __init__(self, points: np.ndarray, bounds: np.ndarray) -> None:
         classes, folding = _tables()
         chars = classes.take(points)
         letter = chars >= _Char.DIGIT
@@ -88,8 +89,13 @@ class _Tokens:
         sizes[marked] -= counts[: _Char.DIGIT].sum(axis=0)
         self.keys = span_hashes(folding.take(points[letter]), offsets_of(sizes)[:-1], sizes)
 
-        is_open = counts[_Char.AT :].any(axis=0)
-        self.open, self._counts = marked[is_open], counts[:, is_open]
+        self._notable = np.zeros(len(sizes), bool)
+        self._notable[marked] = counts[_Char.AT :].any(axis=0)
+        in_text = pa.array(combine(np.searchsorted(bounds, self.starts, side="right"), self.keys))
+        is_open = pc.is_in(in_text, in_text.filter(self._notable)).to_numpy(zero_copy_only=False)
+        self.open, kept = np.flatnonzero(is_open), is_open[marked]
+        self._counts = np.zeros((len(_Char), len(self.open)), np.int64)
+        self._counts[:, np.searchsorted(self.open, marked[kept])] = counts[:, kept]
         self._sizes = sizes[self.open]
         self._starts_capital = chars[self.starts[self.open]] == _Char.CAPITAL
 
@@ -108,6 +114,8 @@ class _Tokens:
         shapes[at] = shape = np.ravel_multi_index(flags, (2,) * len(flags))
         parts = [shape, digits, counts[_Char.DOT], counts[_Char.DASH]]
         details[at] = detail = np.ravel_multi_index(parts, (32, 22, 5, 5), mode="clip")
+        # To its neighbours, a lower-case token looks the same whether it is a node or not.
+        shapes[~self._notable] = details[~self._notable] = 0
 
         before, after = self.points[self.starts[at] - 1], self.points[self.ends[at]]
         closing = self.points[self.ends[at - 1]]
@@ -132,11 +140,15 @@ class _Tokens:
         return np.array(hashes, np.int64)
 
     def chain(self) -> np.ndarray:
-        """For each open token the next one, if only a gap of a name or number lies between."""
+        """For each open token the next one, if only a gap of a name or number lies between.
+
+        Lower-case tokens are chained to each other only, so a name does not draw in the next word.
+        """
+        alike = ~np.diff(self._notable[self.open])
         ends, following = self.ends[self.open[:-1]], self.starts[self.open[1:]]
         successors = np.full(len(self.open), NO_NODE)
         for gap in _GAPS:
-            found = np.flatnonzero(following - ends == len(gap))
+            found = np.flatnonzero(alike & (following - ends == len(gap)))
             for step, character in enumerate(gap):
                 found = found[self.points[ends[found] + step] == ord(character)]
             successors[found] = found + 1

@@ -98,6 +98,13 @@ def test_one_clear_mention_settles_distant_and_similar_ones(tagger):
     assert len(tagged(pii.Tagger(replace(tagger.model, pairwise=pairwise)), text)) <= 1
 
 
+def test_a_lower_case_repeat_of_a_cued_name_is_tagged(tagger):
+    later = f" {prose(1, 200)} and weller left. {prose(2, 50)} for Weller again."
+    text = "Ask Dr. Weller about it." + later
+    assert tagged(tagger, text) == [("person", name) for name in ("Weller", "weller", "Weller")]
+    assert tagger.tag(pa.array([text, later, later.lower()]))[1:] == [[], []]
+
+
 @pytest.mark.parametrize(
     "skips, tolerance", [([3, -1, -1, -1, -1], 1e-3), ([3, 4, -1, -1, -1], 0.02)]
 )
