@@ -12,7 +12,7 @@ import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leadtrail.functions.frames import named
@@ -25,7 +25,7 @@ THRESHOLD = 0.8
 
 @dataclass(frozen=True)
 class Template:
-    """The wording of a notice. Those of one ``family`` differ little, so only the best counts."""
+    """The wording of a notice. Those of one ``family`` differ little, so nearby ones compete."""
 
     label: str
     family: str
@@ -109,7 +109,8 @@ def scan_licenses(
     - ``phrases`` lists the ``word`` and ``label`` of every place where a phrase stands.
     - ``blocks`` lists the first ``word``, the ``label`` and the ``containment`` of every block
       that holds at least ``threshold`` of the word pairs of a template.
-    - ``labels`` are those of the phrases and of the best matches in each family, ties included.
+    - ``labels`` are those of the phrases and of every match that no better one of its family
+      beats in an overlapping block.
     - ``score`` is the best containment, 1 with a phrase, and 0 without any match.
 
     A null or empty text has no words. Every row gets its answer, repeated or unnamed ones too.
@@ -146,7 +147,7 @@ def scan_licenses(
         "labels": F.sort_array(labels),
         "score": F.when(F.size("phrases") > 0, 1.0).otherwise(best),
     }
-    joined = scanned.join(_per_row(matches, templates), "row_number", "left")
+    joined = scanned.join(_per_row(matches, templates, stride), "row_number", "left")
     others = [F.col("row")[name].alias(name) for name in keep if name not in results]
     return joined.select(*others, *named(results))
 
@@ -197,15 +198,13 @@ def _block_members(scanned: DataFrame, stride: int) -> DataFrame:
     return pairs.select("row_number", F.explode(starts).alias("word"), "token")
 
 
-def _per_row(matches: DataFrame, templates: Sequence[Template]) -> DataFrame:
+def _per_row(matches: DataFrame, templates: Sequence[Template], stride: int) -> DataFrame:
     label = F.lit([template.label for template in templates])[F.col("template")]
     family = F.lit([template.family for template in templates])[F.col("template")]
-    families = matches.groupBy("row_number", family).agg(
-        F.collect_set(F.struct("word", label.alias("label"), "containment")).alias("blocks"),
-        F.max("containment").alias("best"),
-    )
-    winners = F.filter("blocks", lambda block: block["containment"] == F.col("best"))["label"]
-    return families.groupBy("row_number").agg(
-        F.sort_array(F.flatten(F.collect_list("blocks"))).alias("blocks"),
-        F.flatten(F.collect_list(F.array_distinct(winners))).alias("labels"),
+    rivals = Window.partitionBy("row_number", family).orderBy("word")
+    best = F.max("containment").over(rivals.rangeBetween(-2 * stride, 2 * stride))
+    rated = matches.withColumns({"label": label, "best": best})
+    return rated.groupBy("row_number").agg(
+        F.sort_array(F.collect_set(F.struct("word", "label", "containment"))).alias("blocks"),
+        F.collect_set(F.when(F.col("containment") == F.col("best"), label)).alias("labels"),
     )

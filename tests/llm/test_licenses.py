@@ -68,6 +68,16 @@ def test_a_reworded_notice_is_found_at_any_position(spark):
     assert labels_of(spark, texts) == [["mit"]] * 70
 
 
+def test_distant_notices_of_one_family_each_get_their_label(spark):
+    exact = "GNU Lesser General Public License"
+    # The rewording is made up for the test.
+    reworded = (
+        "GNU General Public License as issued by the Free Software Foundation, either version 3"
+    )
+    texts = [f"{exact} {prose(1, 200)} {reworded}", f"{reworded} {prose(1, 200)} {exact}"]
+    assert labels_of(spark, texts) == [["gpl-3", "lgpl"]] * 2
+
+
 def test_scattered_words_are_no_notice(spark):
     texts = ["rights were reserved by all", f"all rights {prose(1, 200)} rights reserved"]
     assert labels_of(spark, texts) == [[], []]
