@@ -108,7 +108,7 @@ def test_an_edited_passage_is_found_when_all_its_seeds_occur_earlier(spark, copi
     shared = prose(1, 80).split()
     # The edit is made up for the test.
     edited = [*shared[:40], "changed", *shared[41:]]
-    phrases = [" ".join(x[at : at + 20]) for x in (shared, edited) for at in range(0, 61, 15)]
+    phrases = [" ".join(x[at : at + 35]) for x in (shared, edited) for at in range(0, 46, 15)]
     texts = [f"{phrase} u{n} {prose(100 + n, 60)}" for n, phrase in enumerate(phrases * copies)]
     rows = [*enumerate(texts), (1000, " ".join(shared)), (1001, " ".join(edited))]
     found = find_passages(documents(spark, rows)).select(*RANGES)
