@@ -5,14 +5,18 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from xxhash import xxh64_intdigest
 
-from leadtrail.llm import queries
+from leadtrail.llm import chaining, queries
 from leadtrail.llm.chaining import align_chain, chain_scores, collinear_chains, edit_distance
-from leadtrail.llm.passages import find_passages, remove_passages
+from leadtrail.llm.passages import Matching, _pairs, find_passages, remove_passages
+from leadtrail.llm.seeds import _packs
+from leadtrail.llm.workers import map_groups
+from leadtrail.session import Scratch, with_settings
 from tests.comparison import assert_rows, records
 from tests.llm.corpora import documents, prose, spaced_words, stored_rows, with_clashing_columns
 
@@ -131,6 +135,58 @@ def test_a_passage_in_every_document_gives_one_row_each(spark):
     assert_rows(found, [(number, 1, 21, 81) for number in range(2, 1501)])
 
 
+def test_a_text_that_only_repeats_itself_asks_for_no_partners(spark, monkeypatch):
+    asked, store = [], Scratch.store
+
+    def recording(scratch, rows):
+        stored = store(scratch, rows)
+        if "pairs" in stored.columns:
+            asked.append(sum(len(row.rare) + len(row.pairs) for row in stored.collect()))
+        return stored
+
+    monkeypatch.setattr(Scratch, "store", recording)
+    # The looping texts are made up for the test.
+    docs = documents(spark, [(number, f"{prose(number, 30)} " * 40) for number in range(3)])
+    assert find_passages(docs).isEmpty()
+    assert asked == [0]
+
+
+def test_all_places_of_a_pair_in_a_text_make_one_join_row():
+    starts = list(range(0, 5000, 50))
+    assert _pairs(starts, [x + 49 for x in starts], [7] * 100, Matching()) == [(7, 7, starts)]
+
+
+def test_further_places_of_seeds_make_one_row_for_all_buckets():
+    words = np.arange(2000, dtype=np.int32).tobytes()
+    texts = pa.record_batch({"doc": range(5), "size": [2000] * 5, "words": [words] * 5})
+    piles = [pile for packs in _packs(texts, 5, 50, 64) for pile in packs["pile"].to_pylist()]
+    assert sorted(piles) == list(range(-1, 64))
+
+
+def test_groups_stay_whole_across_batches(spark):
+    def sizes(batch):
+        counts = pa.table(batch).group_by(["a", "b"]).aggregate([([], "count_all")])
+        return counts.combine_chunks().to_batches()[0]
+
+    rows = spark.range(150).selectExpr("id % 3 AS a", "id % 5 AS b").repartition(2, "a", "b")
+    with with_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "4"}):
+        found = map_groups(rows, ["a", "b"], sizes, "a long, b long, count_all long")
+        assert_rows(found, [(a, b, 10) for a in range(3) for b in range(5)])
+
+
+@settings(max_examples=1000, deadline=None, database=None)
+@given(st.integers(0, 10**6), st.sampled_from([0.5, 0.7, 0.8, 0.9]), st.integers(0, 10))
+def test_only_extensions_that_gain_nothing_are_skipped(seed, identity, patience):
+    chance = random.Random(seed)
+    a = chance.choices(range(chance.choice([2, 5, 50])), k=chance.randint(0, 80))
+    weights = [chance.randint(1, 30), 1, 1, 1]
+    b = [x for word in a for x in chance.choices([[word], [], [-1], [word, -1]], weights)[0]]
+    quick = chaining._extend(a, b, identity, patience)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(chaining, "_may_earn_edits", lambda *_: True)
+        assert quick == chaining._extend(a, b, identity, patience)
+
+
 def test_removal_keeps_the_first_copy_and_all_other_text(spark):
     shared = prose(1, 60)
     rows = [(1, f"A {shared} z"), (2, f" Bé\t{shared}\n\nY 😀"), (3, shared), (3, shared), (4, None)]
