@@ -15,6 +15,10 @@ from leadtrail.sources.files import OwnFolder, child
 T = TypeVar("T")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# The rows that one task of a large sort or window gets.
+ROWS_PER_TASK_SETTING = "spark.leadtrail.rowsPerTask"
+
+_ROWS_PER_TASK = 500_000
 
 # These settings only affect speed and housekeeping. Results are the same in any session.
 _STARTUP_SETTINGS = {
@@ -176,6 +180,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(spark: SparkSession, rows: int) -> int:
+    """The number of tasks among which so many ``rows`` can be sorted in little memory.
+
+    Sizes in files and shuffles are no guide to that, as rows are many times larger in memory.
+    """
+    return -(-rows // int(spark.conf.get(ROWS_PER_TASK_SETTING, str(_ROWS_PER_TASK))))
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's size estimate for ``rows``. Runs no job."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

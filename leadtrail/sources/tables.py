@@ -19,13 +19,12 @@ from pyspark.sql.types import DataType, StructType
 from leadtrail.functions.dates import day_start, utc_date
 from leadtrail.functions.frames import any_of
 from leadtrail.functions.keys import date_id_of
-from leadtrail.session import estimated_bytes, shuffle_partitions
+from leadtrail.session import estimated_bytes, shuffle_partitions, tasks_for
 from leadtrail.sources.files import Folder, child
 
 # The load_id of the rows with which a table was last replaced whole.
 INITIAL_LOAD = "initial"
 
-_BYTES_PER_WRITE_TASK = 64 * 2**20
 _MIN_WRITE_TASKS = 8
 _FINISHED = "_SUCCESS"
 _STANDBY = "_standby"
@@ -300,11 +299,14 @@ def _overwrite(spark: SparkSession, writer: DataFrameWriter, folder: str) -> Non
 def _clustered(rows: DataFrame, partition: str, cluster_by: Sequence[str]) -> DataFrameWriter:
     """Give each task one contiguous key range, so that the files of a partition do not overlap.
 
-    The reading task's number ends the range key, which lets even one huge key be split.
+    The reading task's number ends the range key, which lets even one huge key be split. The tasks
+    grow in number with the rows, so each sorts as many however large the table is.
     """
-    layout = [partition, *cluster_by]
-    by_size = max(estimated_bytes(rows) // _BYTES_PER_WRITE_TASK, _MIN_WRITE_TASKS)
-    tasks = min(by_size, shuffle_partitions(rows.sparkSession))
+    spark, layout = rows.sparkSession, [partition, *cluster_by]
+    tasks = min(_MIN_WRITE_TASKS, shuffle_partitions(spark))
+    # No count is needed where these tasks would do even at one byte a row.
+    if tasks_for(spark, estimated_bytes(rows)) > tasks:
+        tasks = max(tasks, tasks_for(spark, rows.count()))
     return (
         rows.withColumn("_reader", F.spark_partition_id())
         .repartitionByRange(tasks, *layout, "_reader")
