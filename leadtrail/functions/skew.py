@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
-from leadtrail.session import estimated_bytes, shuffle_partitions
+from leadtrail.session import estimated_bytes, shuffle_partitions, tasks_for
 
 # The share of all rows from which a key is hot. The default is half a shuffle partition.
 MIN_SHARE_SETTING = "spark.leadtrail.skew.minShare"
@@ -33,11 +33,14 @@ _SALT = "_salt"
 class HotKeys:
     """The values of ``column`` that are too frequent for one task, and their numbers of pieces.
 
-    They only decide where rows are processed. Results are the same for any choice of values.
+    ``hot_rows`` and ``other_rows`` estimate the rows with these values and with the others. All
+    of this only decides where rows are processed. Results are the same for any choice of values.
     """
 
     column: str
     pieces: Mapping[str | int, int]
+    hot_rows: int = 0
+    other_rows: int = 0
 
     @classmethod
     def of(cls, rows: DataFrame, column: str = "customer_id") -> HotKeys:
@@ -48,8 +51,9 @@ class HotKeys:
         partitions = shuffle_partitions(spark)
         min_share = float(spark.conf.get(MIN_SHARE_SETTING, str(0.5 / partitions)))
         fraction = max(partitions * _SAMPLE_BYTES_PER_PARTITION / size, _MIN_SAMPLE_FRACTION)
+        fraction = min(fraction, 1.0)
         # The rollup adds the size of the whole sample, under the null key.
-        counts = keys.sample(min(fraction, 1.0), seed=0).rollup(column).count()
+        counts = keys.sample(fraction, seed=0).rollup(column).count()
         largest = dict(counts.orderBy(F.desc("count")).take(math.ceil(1 / min_share) + 1))
         sampled = largest.pop(None, 0)
         pieces = {
@@ -57,7 +61,8 @@ class HotKeys:
             for key, count in largest.items()
             if count >= max(min_share * sampled, _MIN_SIGHTINGS)
         }
-        return cls(column, pieces)
+        hot = sum(largest[key] for key in pieces)
+        return cls(column, pieces, round(hot / fraction), round((sampled - hot) / fraction))
 
     def __bool__(self) -> bool:
         return bool(self.pieces)
@@ -99,6 +104,18 @@ def lookup_join(
     return HotKeys.of(rows, on[0]).join(rows, lookup, how, on[1:])
 
 
+def deal(rows: DataFrame, count: int, keys: Sequence[str]) -> DataFrame:
+    """Partition about ``count`` rows for a window over ``keys``, in tasks of a fixed size.
+
+    Left alone, Spark merges partitions by their compressed size, down to one per core, and never
+    splits those of a window. Rows that fit in a task per core are therefore left to it.
+    """
+    spark = rows.sparkSession
+    tasks = tasks_for(spark, count)
+    fewest = min(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+    return rows.repartition(tasks, *keys) if tasks > fewest else rows
+
+
 def repeat_rows(rows: DataFrame, copies: str, number: str | None = None) -> DataFrame:
     """Replace each row by as many as its ``copies`` column says, numbered from 0 if asked.
 

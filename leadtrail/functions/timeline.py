@@ -2,7 +2,7 @@
 
 An ordinary customer's rows meet in one task, as in any window. A hot customer's rows are cut
 into hours. Each hour is windowed by itself, and what it needs from the other hours comes from a
-second window over one summary row per hour.
+second window over one summary row per hour. Both kinds of rows get more tasks as they grow.
 
 As-of joins are written with this too: stack both sides and take the :class:`Previous` value.
 """
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from leadtrail.functions.dates import time_slot
 from leadtrail.functions.frames import named
-from leadtrail.functions.skew import HotKeys
+from leadtrail.functions.skew import HotKeys, deal
 from leadtrail.session import store_interim
 
 Condense = Callable[[DataFrame], DataFrame]
@@ -104,11 +104,11 @@ def along_timeline(
     keys = [hot.column, *also_by]
     whole = {name: look.over(keys, order) for name, look in looks.items()}
     if not hot:
-        return rows.withColumns(whole)
+        return deal(rows, hot.other_rows, keys).withColumns(whole)
     crowded = rows.where(hot.matches()).transform(condense or (lambda same: same))
-    sliced = _in_slices(store_interim(crowded), keys, order, looks)
+    sliced = _in_slices(store_interim(crowded), hot.hot_rows, keys, order, looks)
     ordinary = rows.where(~hot.matches() | F.isnull(hot.column))
-    return ordinary.withColumns(whole).unionByName(sliced)
+    return deal(ordinary, hot.other_rows, keys).withColumns(whole).unionByName(sliced)
 
 
 def drop_repeats(rows: DataFrame) -> DataFrame:
@@ -117,13 +117,18 @@ def drop_repeats(rows: DataFrame) -> DataFrame:
 
 
 def _in_slices(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], looks: Mapping[str, Look]
+    rows: DataFrame,
+    count: int,
+    keys: Sequence[str],
+    order: Sequence[str],
+    looks: Mapping[str, Look],
 ) -> DataFrame:
     # The slice leads because Spark sorts fastest on the first key, and the ids here are all alike.
     slice_keys = [_SLICE, *keys]
     slice_number = F.coalesce(time_slot(order[0], _SLICE_SECONDS), F.lit(_SLICE_OF_NULL_TIME))
+    sliced = deal(rows.withColumn(_SLICE, slice_number), count, slice_keys)
 
-    summaries = rows.groupBy(slice_number.alias(_SLICE), *keys).agg(
+    summaries = sliced.groupBy(*slice_keys).agg(
         *[look.summary(order).alias(name) for name, look in looks.items()]
     )
     across = {
@@ -135,8 +140,9 @@ def _in_slices(
         name: look.combine(look.over(slice_keys, order), F.col("_outside")[name])
         for name, look in looks.items()
     }
-    sliced = rows.withColumn(_SLICE, slice_number)
-    return sliced.join(outside, slice_keys).withColumns(results).drop(_SLICE, "_outside")
+    # Stored hot rows look so small that Spark would otherwise broadcast them to every task.
+    joined = sliced.join(outside.hint("merge"), slice_keys)
+    return joined.withColumns(results).drop(_SLICE, "_outside")
 
 
 def _rows_before(keys: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:

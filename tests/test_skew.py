@@ -54,7 +54,7 @@ def largest_shuffle_partition(rows):
             spark, shuffled = rows.sparkSession, node.execute()
             dealt = spark._jsparkSession.internalCreateDataFrame(shuffled, node.schema(), False)
             sizes = DataFrame(dealt, spark).groupBy(F.spark_partition_id()).count()
-            largest = max(largest, sizes.agg(F.max("count")).first()[0])
+            largest = max(largest, sizes.agg(F.max("count")).first()[0] or 0)
     return largest
 
 

@@ -4,9 +4,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from leadtrail.jobs import erasure
-from leadtrail.session import ROWS_PER_TASK_SETTING
+from leadtrail.operators import engagement
+from leadtrail.session import ROWS_PER_TASK_SETTING, with_settings
 from leadtrail.sources.catalog import RAW_MARKETING
 from tests.builders import customer, delivered, product, store, touch
+from tests.comparison import assert_rows, tuples
+from tests.test_skew import largest_shuffle_partition
 
 EVENTS, PER_TASK = 6000, 500
 
@@ -30,6 +33,11 @@ def store_sources(folder):
     )
 
 
+@pytest.fixture(scope="module")
+def data(tmp_path_factory):
+    return store_sources(tmp_path_factory.mktemp("sources"))
+
+
 @pytest.fixture(scope="module")
 def narrow(spark):
     """A session with too few shuffle partitions for its rows."""
@@ -49,9 +57,23 @@ def assert_written_by_small_tasks(root, events):
     assert max(by_task.values()) < 2 * PER_TASK
 
 
+def assert_same_rows_from_small_tasks(operator, *tables):
+    with with_settings(tables[0].sparkSession, {ROWS_PER_TASK_SETTING: str(EVENTS)}):
+        expected = tuples(operator(*tables))
+    result = operator(*tables)
+    assert_rows(result, expected)
+    assert largest_shuffle_partition(result) < 2 * PER_TASK
+
+
 def test_erasure_rewrites_the_events_and_their_standby_in_small_tasks(narrow, tmp_path):
     raw = tmp_path / "raw"
     ids = narrow.sql("SELECT 'C1' AS customer_id")
     erasure.erase_customers(narrow, ids, store_sources(raw), str(tmp_path / "mart"))
     assert_written_by_small_tasks(raw, EVENTS - 6)
     assert_written_by_small_tasks(raw / "_standby", EVENTS - 6)
+
+
+@pytest.mark.parametrize("who", ["true", "customer_id != 'hot'"])
+def test_clicks_are_matched_in_small_tasks(narrow, data, who):
+    touches = RAW_MARKETING.read(narrow, data).where(who)
+    assert_same_rows_from_small_tasks(engagement.click_impression_match, touches)
