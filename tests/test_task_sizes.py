@@ -6,7 +6,8 @@ import pytest
 from leadtrail.jobs import erasure
 from leadtrail.operators import engagement
 from leadtrail.session import ROWS_PER_TASK_SETTING, with_settings
-from leadtrail.sources.catalog import RAW_MARKETING
+from leadtrail.sources.catalog import MARKETING_FEED, RAW_MARKETING, read
+from leadtrail.sources.feeds import with_feed
 from tests.builders import customer, delivered, product, store, touch
 from tests.comparison import assert_rows, tuples
 from tests.test_skew import largest_shuffle_partition
@@ -77,3 +78,9 @@ def test_erasure_rewrites_the_events_and_their_standby_in_small_tasks(narrow, tm
 def test_clicks_are_matched_in_small_tasks(narrow, data, who):
     touches = RAW_MARKETING.read(narrow, data).where(who)
     assert_same_rows_from_small_tasks(engagement.click_impression_match, touches)
+
+
+def test_a_table_is_replaced_by_derived_rows_in_small_tasks(narrow, data, tmp_path):
+    rows = with_feed(*read(narrow, data, RAW_MARKETING, MARKETING_FEED))
+    RAW_MARKETING.write(rows, str(tmp_path))
+    assert_written_by_small_tasks(tmp_path, 2 * EVENTS)
