@@ -4,9 +4,9 @@ import pyarrow.parquet as pq
 import pytest
 
 from leadtrail.jobs import erasure
-from leadtrail.operators import engagement
+from leadtrail.operators import engagement, journeys
 from leadtrail.session import ROWS_PER_TASK_SETTING, with_settings
-from leadtrail.sources.catalog import MARKETING_FEED, RAW_MARKETING, read
+from leadtrail.sources.catalog import MARKETING_FEED, RAW_MARKETING, RAW_PRODUCTS, read
 from leadtrail.sources.feeds import with_feed
 from tests.builders import customer, delivered, product, store, touch
 from tests.comparison import assert_rows, tuples
@@ -84,3 +84,8 @@ def test_a_table_is_replaced_by_derived_rows_in_small_tasks(narrow, data, tmp_pa
     rows = with_feed(*read(narrow, data, RAW_MARKETING, MARKETING_FEED))
     RAW_MARKETING.write(rows, str(tmp_path))
     assert_written_by_small_tasks(tmp_path, 2 * EVENTS)
+
+
+def test_the_steps_of_paths_are_found_in_small_tasks(narrow, data):
+    tables = read(narrow, data, RAW_MARKETING, RAW_PRODUCTS)
+    assert_same_rows_from_small_tasks(lambda *x: journeys.journey_steps(*x, "source"), *tables)
