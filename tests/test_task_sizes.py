@@ -3,7 +3,7 @@
 import pyarrow.parquet as pq
 import pytest
 
-from leadtrail.jobs import erasure
+from leadtrail.jobs import append, erasure
 from leadtrail.operators import engagement, journeys
 from leadtrail.session import ROWS_PER_TASK_SETTING, with_settings
 from leadtrail.sources.catalog import MARKETING_FEED, RAW_MARKETING, RAW_PRODUCTS, read
@@ -89,3 +89,8 @@ def test_a_table_is_replaced_by_derived_rows_in_small_tasks(narrow, data, tmp_pa
 def test_the_steps_of_paths_are_found_in_small_tasks(narrow, data):
     tables = read(narrow, data, RAW_MARKETING, RAW_PRODUCTS)
     assert_same_rows_from_small_tasks(lambda *x: journeys.journey_steps(*x, "source"), *tables)
+
+
+def test_events_are_compacted_in_small_tasks(narrow, data, tmp_path):
+    append.compact_events(narrow, data, str(tmp_path))
+    assert_written_by_small_tasks(tmp_path, EVENTS)
