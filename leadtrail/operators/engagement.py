@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from leadtrail.domain import is_type
 from leadtrail.functions.dates import MICROS_PER_MINUTE, micros_between, time_slot, utc_date
 from leadtrail.functions.measures import activity, ratio, total, totals
-from leadtrail.functions.skew import HotKeys, lookup_join, repeat_rows
+from leadtrail.functions.skew import HotKeys, deal, lookup_join, repeat_rows
 from leadtrail.functions.timeline import Previous, along_timeline
 from leadtrail.operators.funnel import first_lead_times
 from leadtrail.session import cut_lineage
@@ -19,16 +19,18 @@ def marketing_sessions(marketing: DataFrame, gap_minutes: int = 30) -> DataFrame
 
     Events in one slot of that length always share a visit, so they are summed up per slot and
     campaign first. The visits of a hot id are built day by day, in many tasks. Those that meet at
-    midnight are then joined, from at most one row per slot.
+    midnight are then joined, from at most one row per slot. All other events are shuffled once,
+    to as many tasks as their number needs.
     """
-    slots = marketing.groupBy(
-        "customer_id", time_slot("event_ts", gap_minutes * 60).alias("slot"), "campaign_id"
-    ).agg(
-        F.min("event_ts").alias("session_start"),
-        F.max("event_ts").alias("session_end"),
-        F.count("*").alias("events"),
-        *activity(),
-    )
+
+    def slots(events: DataFrame) -> DataFrame:
+        slot = time_slot("event_ts", gap_minutes * 60).alias("slot")
+        return events.groupBy("customer_id", slot, "campaign_id").agg(
+            F.min("event_ts").alias("session_start"),
+            F.max("event_ts").alias("session_end"),
+            F.count("*").alias("events"),
+            *activity(),
+        )
 
     def visits(pieces: DataFrame, campaigns: Column, *also_by: str) -> DataFrame:
         in_time = Window.partitionBy("customer_id", *also_by).orderBy("session_start")
@@ -50,10 +52,11 @@ def marketing_sessions(marketing: DataFrame, gap_minutes: int = 30) -> DataFrame
 
     hot = HotKeys.of(marketing)
     is_hot = hot.matches().eqNullSafe(True)
-    by_day = slots.where(hot.matches()).withColumn("day", utc_date("session_start"))
+    ordinary = deal(marketing.where(~is_hot), hot.other_rows, ["customer_id"])
+    by_day = slots(marketing.where(hot.matches())).withColumn("day", utc_date("session_start"))
     parts = visits(by_day, F.collect_set("campaign_id"), "day")
     joined = visits(parts, F.size(F.array_distinct(F.flatten(F.collect_set("campaigns")))))
-    return visits(slots.where(~is_hot), F.count_distinct("campaign_id")).unionByName(joined)
+    return visits(slots(ordinary), F.count_distinct("campaign_id")).unionByName(joined)
 
 
 def click_impression_match(marketing: DataFrame, look_back_minutes: int = 120) -> DataFrame:

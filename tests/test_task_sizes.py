@@ -94,3 +94,8 @@ def test_the_steps_of_paths_are_found_in_small_tasks(narrow, data):
 def test_events_are_compacted_in_small_tasks(narrow, data, tmp_path):
     append.compact_events(narrow, data, str(tmp_path))
     assert_written_by_small_tasks(tmp_path, EVENTS)
+
+
+def test_visits_are_built_in_small_tasks(narrow, data):
+    touches = RAW_MARKETING.read(narrow, data)
+    assert_same_rows_from_small_tasks(engagement.marketing_sessions, touches)
