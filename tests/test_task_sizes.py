@@ -3,10 +3,10 @@
 import pyarrow.parquet as pq
 import pytest
 
-from leadtrail.jobs import append, erasure
+from leadtrail.jobs import append, erasure, warehouse
 from leadtrail.operators import engagement, journeys
 from leadtrail.session import ROWS_PER_TASK_SETTING, with_settings
-from leadtrail.sources.catalog import MARKETING_FEED, RAW_MARKETING, RAW_PRODUCTS, read
+from leadtrail.sources.catalog import MARKETING_FEED, RAW_MARKETING, RAW_PRODUCTS, read, read_raw
 from leadtrail.sources.feeds import with_feed
 from tests.builders import customer, delivered, product, store, touch
 from tests.comparison import assert_rows, tuples
@@ -99,3 +99,8 @@ def test_events_are_compacted_in_small_tasks(narrow, data, tmp_path):
 def test_visits_are_built_in_small_tasks(narrow, data):
     touches = RAW_MARKETING.read(narrow, data)
     assert_same_rows_from_small_tasks(engagement.marketing_sessions, touches)
+
+
+def test_the_warehouse_is_stored_in_small_tasks(narrow, data, tmp_path):
+    warehouse.store_warehouse(read_raw(narrow, data), str(tmp_path), str(tmp_path / "mart"))
+    assert_written_by_small_tasks(tmp_path, EVENTS)
