@@ -11,7 +11,7 @@ from leadtrail.functions.dates import utc_date
 from leadtrail.functions.frames import stack
 from leadtrail.functions.measures import ACTIVITY, totals
 from leadtrail.operators import dimensions, facts, funnel, reports
-from leadtrail.session import concurrently, cut_lineage
+from leadtrail.session import concurrently, cut_lineage, sized_for
 from leadtrail.sources import catalog
 from leadtrail.sources.catalog import MART_TABLES, Raw
 from leadtrail.sources.tables import replace_table
@@ -29,8 +29,9 @@ def build_mart(spark: SparkSession, raw_root: str, mart_root: str) -> None:
 
 def build_from(raw: Raw, mart_root: str) -> None:
     """:func:`build_mart` from RAW rows that need not be stored."""
-    parts = _build_funnel, build_marketing_tables, _build_lists
-    concurrently(raw.customers.sparkSession, [partial(part, raw, mart_root) for part in parts])
+    spark, parts = raw.customers.sparkSession, (_build_funnel, build_marketing_tables, _build_lists)
+    with sized_for(spark, *raw):
+        concurrently(spark, [partial(part, raw, mart_root) for part in parts])
 
 
 def build_marketing_tables(raw: Raw, mart_root: str) -> None:

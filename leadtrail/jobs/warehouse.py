@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from leadtrail.functions.frames import stack
 from leadtrail.functions.measures import MONEY, total
 from leadtrail.jobs.mart import build_mart
-from leadtrail.session import concurrently
+from leadtrail.session import concurrently, sized_for
 from leadtrail.sources.catalog import MART_TABLES, RAW_TABLES, Raw
 from leadtrail.sources.files import Folder
 from leadtrail.sources.tables import EventTable, Table
@@ -23,7 +23,8 @@ def store_warehouse(raw: Raw, raw_root: str, mart_root: str) -> None:
     """Replace the three RAW tables with ``raw``, the events by day, and rebuild the mart."""
     spark = raw.customers.sparkSession
     writes = [partial(table.write, rows, raw_root) for table, rows in zip(RAW_TABLES, raw)]
-    concurrently(spark, writes)
+    with sized_for(spark, *raw):
+        concurrently(spark, writes)
     build_mart(spark, raw_root, mart_root)
 
 

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import re
+import threading
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -19,6 +21,18 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 ROWS_PER_TASK_SETTING = "spark.leadtrail.rowsPerTask"
 
 _ROWS_PER_TASK = 500_000
+# Spark sizes tasks by compressed bytes. So many of them are allowed for each row of a task.
+_BYTES_PER_ROW = {
+    "spark.sql.files.maxPartitionBytes": 32,
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": 16,
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": 2,
+    "spark.sql.autoBroadcastJoinThreshold": 4,
+}
+_FIRST_PARTITIONS_SETTING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
+_sizing_lock = threading.Lock()
+# Per session: its open blocks of small tasks, and what puts its settings back after the last.
+_sized_sessions: dict[SparkSession, tuple[int, ExitStack]] = {}
 
 # These settings only affect speed and housekeeping. Results are the same in any session.
 _STARTUP_SETTINGS = {
@@ -185,7 +199,65 @@ def tasks_for(spark: SparkSession, rows: int) -> int:
 
     Sizes in files and shuffles are no guide to that, as rows are many times larger in memory.
     """
-    return -(-rows // int(spark.conf.get(ROWS_PER_TASK_SETTING, str(_ROWS_PER_TASK))))
+    return -(-rows // _rows_per_task(spark))
+
+
+@contextmanager
+def small_tasks(spark: SparkSession, rows: int = 0) -> Iterator[None]:
+    """Run the block's scans, joins and aggregations of up to ``rows`` in tasks of a fixed size.
+
+    Left alone, Spark makes one task per core until each holds millions of rows, and never more
+    than the session's shuffle partitions. Unlike a repartition, this still lets an aggregation
+    combine a hot key before the shuffle. Shuffles are only sized if adaptive execution is on.
+
+    Tighter settings of the session stay. Blocks may nest and overlap in threads; the settings are
+    put back when the last one ends.
+    """
+    with _sizing_lock:
+        blocks, undo = _sized_sessions.get(spark, (0, ExitStack()))
+        undo.enter_context(with_settings(spark, _task_limits(spark, rows)))
+        _sized_sessions[spark] = blocks + 1, undo
+    try:
+        yield
+    finally:
+        with _sizing_lock:
+            blocks, undo = _sized_sessions.pop(spark)
+            if blocks > 1:
+                _sized_sessions[spark] = blocks - 1, undo
+            else:
+                undo.close()
+
+
+@contextmanager
+def sized_for(spark: SparkSession, *tables: DataFrame) -> Iterator[None]:
+    """:func:`small_tasks` for the rows of ``tables``, which are counted unless they are few."""
+    with small_tasks(spark):
+        is_large = tasks_for(spark, sum(map(estimated_bytes, tables))) > _first_partitions(spark)
+        with small_tasks(spark, sum(table.count() for table in tables) if is_large else 0):
+            yield
+
+
+def _task_limits(spark: SparkSession, rows: int) -> dict[str, str]:
+    limits = {name: size * _rows_per_task(spark) for name, size in _BYTES_PER_ROW.items()}
+    tighter = {name: limit for name, limit in limits.items() if limit < _own_bytes(spark, name)}
+    if (tasks := tasks_for(spark, rows)) > _first_partitions(spark):
+        tighter[_FIRST_PARTITIONS_SETTING] = tasks
+    return {name: str(value) for name, value in tighter.items()}
+
+
+def _own_bytes(spark: SparkSession, name: str) -> float:
+    """A size that the session sets, such as ``8m``, in bytes. One left open counts as endless."""
+    if size := re.match(r"\s*(-?\d+)([kmgtp]?)", (spark.conf.get(name, None) or "").lower()):
+        return int(size[1]) * 1024 ** "bkmgtp".index(size[2])
+    return float("inf")
+
+
+def _first_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get(_FIRST_PARTITIONS_SETTING, None) or shuffle_partitions(spark))
+
+
+def _rows_per_task(spark: SparkSession) -> int:
+    return int(spark.conf.get(ROWS_PER_TASK_SETTING, str(_ROWS_PER_TASK)))
 
 
 def estimated_bytes(rows: DataFrame) -> int:

@@ -13,6 +13,7 @@ from tests.comparison import assert_rows, tuples
 from tests.test_skew import largest_shuffle_partition
 
 EVENTS, PER_TASK = 6000, 500
+CUSTOMERS = 3000
 
 
 def made_up_touch(number):
@@ -49,12 +50,39 @@ def narrow(spark):
     return session
 
 
+@pytest.fixture(scope="module")
+def adaptive(spark):
+    """Like ``narrow``, but Spark merges partitions by their size, as it does by default."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    session.conf.set(ROWS_PER_TASK_SETTING, str(PER_TASK))
+    return session
+
+
+@pytest.fixture(scope="module")
+def crowd(tmp_path_factory):
+    """Made-up customers who each have a lead, an account, and an earlier lead in the feed."""
+    ids = [f"C{number}" for number in range(CUSTOMERS)]
+    late = [touch("2025-02-01", who, "lead", "CMP02") for who in ids]
+    return store(
+        tmp_path_factory.mktemp("crowd"),
+        raw_customers=map(customer, ids),
+        raw_marketing_events=[touch("2025-02-02", who, "lead") for who in ids],
+        raw_product_events=[product("2025-02-03", who, "account opened") for who in ids],
+        new_marketing_events=[delivered(n, "2025-03-01", x) for n, x in enumerate(late)],
+    )
+
+
 def assert_written_by_small_tasks(root, events):
+    assert_filled_by_small_tasks(root / f"{RAW_MARKETING.name}.parquet", events)
+
+
+def assert_filled_by_small_tasks(folder, rows):
     by_task = {}
-    for file in (root / f"{RAW_MARKETING.name}.parquet").rglob("part-*.parquet"):
+    for file in folder.rglob("part-*.parquet"):
         task = file.name.split("-")[1]
         by_task[task] = by_task.get(task, 0) + pq.read_metadata(file).num_rows
-    assert sum(by_task.values()) == events
+    assert sum(by_task.values()) == rows
     assert max(by_task.values()) < 2 * PER_TASK
 
 
@@ -104,3 +132,8 @@ def test_visits_are_built_in_small_tasks(narrow, data):
 def test_the_warehouse_is_stored_in_small_tasks(narrow, data, tmp_path):
     warehouse.store_warehouse(read_raw(narrow, data), str(tmp_path), str(tmp_path / "mart"))
     assert_written_by_small_tasks(tmp_path, EVENTS)
+
+
+def test_the_funnel_of_a_replaced_warehouse_is_joined_in_small_tasks(adaptive, crowd, tmp_path):
+    warehouse.store_warehouse(read_raw(adaptive, crowd), str(tmp_path / "raw"), str(tmp_path))
+    assert_filled_by_small_tasks(tmp_path / "fact_funnel_customer.parquet", CUSTOMERS)
