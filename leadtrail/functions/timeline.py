@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from leadtrail.functions.dates import time_slot
 from leadtrail.functions.frames import named
 from leadtrail.functions.skew import HotKeys, deal
-from leadtrail.session import store_interim
+from leadtrail.session import small_tasks, store_interim
 
 Condense = Callable[[DataFrame], DataFrame]
 
@@ -89,6 +89,7 @@ def along_timeline(
     looks: Mapping[str, Look],
     also_by: Sequence[str] = (),
     condense: Condense | None = None,
+    finish: Condense | None = None,
 ) -> DataFrame:
     """Add one column per entry of ``looks``.
 
@@ -100,15 +101,20 @@ def along_timeline(
         also_by: Further columns that identify a timeline. They must not be null.
         condense: Merges repeated rows without changing their columns. It is applied to hot keys
             only, whose copies of a single instant no cut in time could split.
+        finish: A further step that treats each timeline by itself. It is applied to ordinary and
+            to hot keys apart, so that the former stay in their tasks and are not shuffled again.
     """
+    finish = finish or (lambda same: same)
     keys = [hot.column, *also_by]
     whole = {name: look.over(keys, order) for name, look in looks.items()}
     if not hot:
-        return deal(rows, hot.other_rows, keys).withColumns(whole)
+        return finish(deal(rows, hot.other_rows, keys).withColumns(whole))
     crowded = rows.where(hot.matches()).transform(condense or (lambda same: same))
-    sliced = _in_slices(store_interim(crowded), hot.hot_rows, keys, order, looks)
+    with small_tasks(rows.sparkSession, hot.hot_rows):
+        crowded = store_interim(crowded)
+    sliced = finish(_in_slices(crowded, hot.hot_rows, keys, order, looks))
     ordinary = rows.where(~hot.matches() | F.isnull(hot.column))
-    return deal(ordinary, hot.other_rows, keys).withColumns(whole).unionByName(sliced)
+    return finish(deal(ordinary, hot.other_rows, keys).withColumns(whole)).unionByName(sliced)
 
 
 def drop_repeats(rows: DataFrame) -> DataFrame:

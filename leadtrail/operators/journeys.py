@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,17 +13,20 @@ from leadtrail.functions.frames import stack
 from leadtrail.functions.keys import channel_id
 from leadtrail.functions.measures import ratio, total, totals
 from leadtrail.functions.skew import HotKeys, lookup_join
-from leadtrail.functions.timeline import Previous, along_timeline, drop_repeats
+from leadtrail.functions.timeline import Condense, Previous, along_timeline, drop_repeats
 from leadtrail.session import cut_lineage
 
 
-def journey_steps(marketing: DataFrame, products: DataFrame, column: str) -> DataFrame:
+def journey_steps(
+    marketing: DataFrame, products: DataFrame, column: str, finish: Condense | None = None
+) -> DataFrame:
     """Each customer's way through the values of a marketing ``column``, up to their conversion.
 
     Touches are ordered by time and then value, and neighbours with one value collapse into a
     step. A converted customer's journey closes with a step whose ``won`` is true and whose
     ``state`` is null. Columns: customer_id, event_ts, won, state, and ``previous``, the state of
-    the step before, which is null on the first.
+    the step before, which is null on the first. ``finish`` reduces each customer's steps in the
+    task that found them.
     """
     touches = marketing.where(is_type(*TOUCH_TYPES)).select(
         "customer_id", "event_ts", F.lit(False).alias("won"), F.col(column).alias("state")
@@ -31,29 +36,19 @@ def journey_steps(marketing: DataFrame, products: DataFrame, column: str) -> Dat
     )
     events = stack([touches, openings])
     looks = {"previous": Previous(F.col("state")), "over": Previous(F.when(F.col("won"), True))}
-    ordered = along_timeline(
-        events, HotKeys.of(events), ["event_ts", "won", "state"], looks, condense=drop_repeats
-    )
     moves = ~F.col("state").eqNullSafe(F.col("previous"))
-    return ordered.where(F.isnull("over") & moves).drop("over")
+
+    def steps_of(ordered: DataFrame) -> DataFrame:
+        steps = ordered.where(F.isnull("over") & moves).drop("over")
+        return finish(steps) if finish else steps
+
+    hot, order = HotKeys.of(events), ["event_ts", "won", "state"]
+    return along_timeline(events, hot, order, looks, condense=drop_repeats, finish=steps_of)
 
 
 def conversion_paths(marketing: DataFrame, products: DataFrame, length: int = 5) -> DataFrame:
     """Customers and conversions per path: the traffic sources of the last ``length`` steps."""
-    step = ["event_ts", "won", "state"]
-    newest_first = Window.partitionBy("customer_id").orderBy(*map(F.desc, step))
-    # Spark applies a limit on a row number in each task before the shuffle, so even an endless
-    # journey sends only a few rows.
-    endings = (
-        journey_steps(marketing, products, "source")
-        .withColumn("recency", F.row_number().over(newest_first))
-        .where(F.col("recency") <= length + 1)
-        .groupBy("customer_id")
-        .agg(
-            F.collect_list(F.when(~F.col("won"), F.struct("recency", "state"))).alias("steps"),
-            F.bool_or("won").alias("won"),
-        )
-    )
+    endings = journey_steps(marketing, products, "source", partial(_endings, length=length))
     sources = F.reverse(F.slice(F.sort_array("steps")["state"], 1, length))
     return (
         endings.groupBy(F.array_join(sources, " > ").alias("path"))
@@ -125,6 +120,23 @@ def ordered_funnel(marketing: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
+def _endings(steps: DataFrame, length: int) -> DataFrame:
+    """Per customer: whether they ``won``, and their last ``steps``, each with its ``recency``."""
+    step = ["event_ts", "won", "state"]
+    newest_first = Window.partitionBy("customer_id").orderBy(*map(F.desc, step))
+    # Spark applies a limit on a row number in each task before the shuffle, so even an endless
+    # journey sends only a few rows.
+    return (
+        steps.withColumn("recency", F.row_number().over(newest_first))
+        .where(F.col("recency") <= length + 1)
+        .groupBy("customer_id")
+        .agg(
+            F.collect_list(F.when(~F.col("won"), F.struct("recency", "state"))).alias("steps"),
+            F.bool_or("won").alias("won"),
+        )
+    )
+
+
 def _transitions(steps: DataFrame) -> DataFrame:
     """Count the ``moves`` between states. Each of a state's ``customers`` counts on one of them."""
     nth_way_in = F.row_number().over(Window.partitionBy("customer_id", "state").orderBy("previous"))

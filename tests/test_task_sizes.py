@@ -137,3 +137,8 @@ def test_the_warehouse_is_stored_in_small_tasks(narrow, data, tmp_path):
 def test_the_funnel_of_a_replaced_warehouse_is_joined_in_small_tasks(adaptive, crowd, tmp_path):
     warehouse.store_warehouse(read_raw(adaptive, crowd), str(tmp_path / "raw"), str(tmp_path))
     assert_filled_by_small_tasks(tmp_path / "fact_funnel_customer.parquet", CUSTOMERS)
+
+
+def test_the_endings_of_paths_are_found_in_small_tasks(narrow, data):
+    tables = read(narrow, data, RAW_MARKETING, RAW_PRODUCTS)
+    assert_same_rows_from_small_tasks(journeys.conversion_paths, *tables)
