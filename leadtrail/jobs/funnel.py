@@ -11,7 +11,7 @@ from leadtrail.functions.frames import stack
 from leadtrail.functions.skew import repeat_rows
 from leadtrail.operators import progress
 from leadtrail.operators.progress import PROGRESS
-from leadtrail.session import cached, concurrently, measured
+from leadtrail.session import cached, concurrently, measured, sized_for
 from leadtrail.sources.catalog import (
     FACT_FUNNEL_CUSTOMER,
     FEEDS,
@@ -42,7 +42,8 @@ class Funnel:
                 progress.from_list(raw.customers),
                 progress.from_events(raw.marketing, raw.products),
             ]
-            self.customers.create(progress.combine(stack(pieces)))
+            with sized_for(self._spark, *raw):
+                self.customers.create(progress.combine(stack(pieces)))
 
     def catch_up(self, feed_root: str, until: Watermark) -> None:
         """Merge the events and customer changes from the stored watermarks up to ``until``."""

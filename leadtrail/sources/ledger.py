@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from leadtrail.functions.frames import stack
-from leadtrail.session import cached
+from leadtrail.session import cached, sized_for
 from leadtrail.sources.catalog import CUSTOMER_CHANGES
 from leadtrail.sources.feeds import first_copies
 from leadtrail.sources.files import Folder, child
@@ -206,9 +206,12 @@ class Ledger:
 
         Their ids are kept, so a copy is recognised even after the feed has dropped the original.
         """
-        rows = feed.enforce_required(load.rows_of(self._spark, feed, feed_root))
-        rows = self._unapplied(load, feed, rows)
-        with cached(rows.distinct() if feed == CUSTOMER_CHANGES else first_copies(rows)) as news:
+        delivered = feed.enforce_required(load.rows_of(self._spark, feed, feed_root))
+        rows = self._unapplied(load, feed, delivered)
+        with (
+            sized_for(self._spark, delivered),
+            cached(rows.distinct() if feed == CUSTOMER_CHANGES else first_copies(rows)) as news,
+        ):
             _ids_of(feed).append(news, self._path, load_id("feed", load.number))
             yield news
 

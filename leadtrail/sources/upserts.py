@@ -16,13 +16,14 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
 from leadtrail.functions.skew import lookup_join
-from leadtrail.session import cached, shuffle_partitions
+from leadtrail.session import cached, shuffle_partitions, sized_for, small_tasks
 from leadtrail.sources.catalog import LONG, optional
 from leadtrail.sources.files import Folder, child
 from leadtrail.sources.tables import BucketedTable, Table
@@ -97,9 +98,10 @@ class UpsertTable:
         published = max((int(name[len(mark) :]) for name in copy.names(f"{mark}*")), default=-1)
         missed = list(range(published + 1, last + 1))
         if published > last or not set(missed) <= set(self._committed()[_CHANGES]):
-            layout.write(shape(self.read()), root)
+            with self._sized(None):
+                layout.write(shape(self.read()), root)
         elif missed and (buckets := layout.buckets_of(self._changes(missed))):
-            with cached(shape(self._read(None, None, buckets))) as rows:
+            with self._sized(buckets), cached(shape(self._read(None, None, buckets))) as rows:
                 layout.replace_buckets(rows, root, buckets)
         copy.touch(f"{mark}{last}")
 
@@ -153,6 +155,10 @@ class UpsertTable:
             latest.where(~F.col("_deleted")).select(*self._table.columns)
         )
 
+    def _sized(self, buckets: list[int] | None) -> AbstractContextManager[None]:
+        latest = sorted(self._committed()[_SNAPSHOT])[-1:]
+        return sized_for(self._spark, *[self._snapshot(load, buckets) for load in latest])
+
     def _layout(self, table: Table | None = None) -> BucketedTable:
         if not self._folder.has(_BUCKETS):
             self._folder.create(_BUCKETS, str(shuffle_partitions(self._spark)))
@@ -178,10 +184,11 @@ class UpsertTable:
         return loads
 
     def _commit(self, rows: DataFrame, kind: str, load: int) -> None:
-        if self._bucketed and kind == _SNAPSHOT:
-            self._layout().store_in(rows, self._location(kind, load))
-        else:
-            rows.write.mode("overwrite").parquet(self._location(kind, load))
+        with small_tasks(self._spark):
+            if self._bucketed and kind == _SNAPSHOT:
+                self._layout().store_in(rows, self._location(kind, load))
+            else:
+                rows.write.mode("overwrite").parquet(self._location(kind, load))
         Folder(self._spark, self._location(kind, load)).touch(_COMMITTED)
 
     def _snapshot(self, load: int, buckets: list[int] | None) -> DataFrame:

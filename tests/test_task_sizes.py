@@ -4,10 +4,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from leadtrail.jobs import append, erasure, warehouse
+from leadtrail.jobs.funnel import Funnel
 from leadtrail.operators import engagement, journeys
 from leadtrail.session import ROWS_PER_TASK_SETTING, with_settings
 from leadtrail.sources.catalog import MARKETING_FEED, RAW_MARKETING, RAW_PRODUCTS, read, read_raw
 from leadtrail.sources.feeds import with_feed
+from leadtrail.sources.ledger import end_of
 from tests.builders import customer, delivered, product, store, touch
 from tests.comparison import assert_rows, tuples
 from tests.test_skew import largest_shuffle_partition
@@ -142,3 +144,13 @@ def test_the_funnel_of_a_replaced_warehouse_is_joined_in_small_tasks(adaptive, c
 def test_the_endings_of_paths_are_found_in_small_tasks(narrow, data):
     tables = read(narrow, data, RAW_MARKETING, RAW_PRODUCTS)
     assert_same_rows_from_small_tasks(journeys.conversion_paths, *tables)
+
+
+def test_the_funnel_is_started_merged_and_published_in_small_tasks(adaptive, crowd, tmp_path):
+    funnel = Funnel(adaptive, str(tmp_path))
+    funnel.start_from(read_raw(adaptive, crowd))
+    funnel.catch_up(crowd, end_of(MARKETING_FEED.read(adaptive, crowd)))
+    funnel.publish(str(tmp_path))
+    for part in ("/snapshot-000000000", "/changes-000000001", ".parquet"):
+        assert_filled_by_small_tasks(tmp_path / f"fact_funnel_customer{part}", CUSTOMERS)
+    assert_rows(funnel.read().groupBy("first_campaign_id").count(), [("CMP02", CUSTOMERS)])
