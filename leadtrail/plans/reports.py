@@ -13,7 +13,7 @@ from leadtrail.jobs.view_reports import store_reports
 from leadtrail.operators import dimensions, facts, funnel, reports, spend
 from leadtrail.operators.reports import EVERYTHING, View
 from leadtrail.plans import mart
-from leadtrail.session import work_folder
+from leadtrail.session import sized_for, store_interim, work_folder
 from leadtrail.sources.catalog import RAW_MARKETING, read_raw
 from leadtrail.sources.files import child
 
@@ -152,9 +152,13 @@ def catalog_sql_report(
     """Publish RAW and the mart, and ask in SQL for daily activity by first campaign."""
     target = target or work_folder(spark)
     raw_root, mart_root = child(target, "raw"), child(target, "mart")
-    warehouse.store_warehouse(read_raw(spark, data), raw_root, mart_root)
+    raw = read_raw(spark, data)
+    warehouse.store_warehouse(raw, raw_root, mart_root)
     bounds = dict(zip(("first_day", "last_day"), days))
-    return warehouse.answer(spark, ACTIVITY_BY_FIRST_CAMPAIGN, mart_root, raw_root, bounds)
+    # Task sizes apply to what runs inside the block, so the answer is stored there.
+    with sized_for(spark, *raw):
+        answer = warehouse.answer(spark, ACTIVITY_BY_FIRST_CAMPAIGN, mart_root, raw_root, bounds)
+        return store_interim(answer)
 
 
 def _kpis(spark: SparkSession, data: str) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 from leadtrail.jobs import append, erasure, warehouse
 from leadtrail.jobs.funnel import Funnel
 from leadtrail.operators import engagement, journeys
+from leadtrail.plans import reports
 from leadtrail.session import ROWS_PER_TASK_SETTING, with_settings
 from leadtrail.sources.catalog import MARKETING_FEED, RAW_MARKETING, RAW_PRODUCTS, read, read_raw
 from leadtrail.sources.feeds import with_feed
@@ -154,3 +155,15 @@ def test_the_funnel_is_started_merged_and_published_in_small_tasks(adaptive, cro
     for part in ("/snapshot-000000000", "/changes-000000001", ".parquet"):
         assert_filled_by_small_tasks(tmp_path / f"fact_funnel_customer{part}", CUSTOMERS)
     assert_rows(funnel.read().groupBy("first_campaign_id").count(), [("CMP02", CUSTOMERS)])
+
+
+def test_the_sql_report_is_answered_in_small_tasks(adaptive, crowd, monkeypatch):
+    task_of_each_group = """
+        SELECT spark_partition_id() AS task
+        FROM (SELECT DISTINCT event_date, customer_id FROM raw.raw_marketing_events)
+        WHERE event_date BETWEEN :first_day AND :last_day
+    """
+    monkeypatch.setattr(reports, "ACTIVITY_BY_FIRST_CAMPAIGN", task_of_each_group)
+    by_task = dict(tuples(reports.catalog_sql_report(adaptive, crowd).groupBy("task").count()))
+    assert sum(by_task.values()) == CUSTOMERS
+    assert max(by_task.values()) < 2 * PER_TASK
