@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 from xxhash import xxh64_intdigest
 
 from leadtrail.llm import chaining, queries
+from leadtrail.llm import passages as finder
 from leadtrail.llm.chaining import align_chain, chain_scores, collinear_chains, edit_distance
 from leadtrail.llm.passages import Matching, _pairs, find_passages, remove_passages
 from leadtrail.llm.seeds import _packs
@@ -151,6 +152,45 @@ def test_a_text_that_only_repeats_itself_asks_for_no_partners(spark, monkeypatch
     assert asked == [0]
 
 
+@pytest.mark.parametrize("pages", [60, 300])
+def test_pages_with_one_header_and_footer_are_not_all_compared(spark, monkeypatch, pages):
+    chains, align = [], finder._align
+
+    def counting(rows, *others):
+        chains.append(rows.count())
+        return align(rows, *others)
+
+    monkeypatch.setattr(finder, "_align", counting)
+    rows = [(n, f"{prose(1, 13)} {prose(10 + n, 30)} {prose(2, 13)}") for n in range(pages)]
+    # The edits are made up for the test. They leave no seed between the header and the footer.
+    words = rows[-1][1].split()
+    edited = ["changed" if at in range(13, 44, 5) else word for at, word in enumerate(words)]
+    found = find_passages(documents(spark, [*rows, (pages, " ".join(edited))])).select(*RANGES)
+    assert_rows(found, [(pages, pages - 1, 0, 56, 0, 56, 7)])
+    assert sum(chains) < 2 * pages
+
+
+@pytest.mark.parametrize("matching", [Matching(), Matching(20, 0.7, 3)])
+def test_probes_find_the_passages_that_comparing_all_holders_finds(spark, monkeypatch, matching):
+    def all_partners(askers, sources, *_):
+        holders = sources.selectExpr("doc AS source")
+        return askers.select("doc").crossJoin(holders).where("source < doc")
+
+    chance, third = random.Random(6), matching.min_words // 3
+    bodies = [prose(10 + number, 2 * third) for number in range(20)]
+    for number in range(100, 4100, 100):
+        parts = [prose(number + n, matching.seed_words - 1) for n in range(chance.randint(4, 12))]
+        # The edits are made up for the test. They enclose each part, so two bodies share no seed.
+        edits = chance.choices([(" old", " new"), (" old", ""), ("", " new")], k=len(parts) + 1)
+        bodies += [" ".join(map("".join, zip(["", *parts], side))) for side in zip(*edits)]
+    rows = [(n, f"{prose(1, third)} {body} {prose(2, 2 * third)}") for n, body in enumerate(bodies)]
+    found = find_passages(documents(spark, rows), matching).collect()
+    monkeypatch.setattr(finder, "_probed_partners", all_partners)
+    assert sorted(found) == sorted(find_passages(documents(spark, rows), matching).collect())
+    monkeypatch.setattr(finder, "_probed_partners", lambda *x: all_partners(*x).limit(0))
+    assert sorted(found) != sorted(find_passages(documents(spark, rows), matching).collect())
+
+
 def test_all_places_of_a_pair_in_a_text_make_one_join_row():
     starts = list(range(0, 5000, 50))
     assert _pairs(starts, [x + 49 for x in starts], [7] * 100, Matching()) == [(7, 7, starts)]
