@@ -170,6 +170,40 @@ def test_pages_with_one_header_and_footer_are_not_all_compared(spark, monkeypatc
     assert sum(chains) < 2 * pages
 
 
+def test_more_pages_with_one_header_and_footer_rank_no_more_pieces(spark, monkeypatch):
+    ranked, join = [], finder.lookup_join
+
+    def counting(rows, lookup, *how, on):
+        if on == ["piece"] and "count" in lookup.columns:
+            ranked.append(rows.count())
+        return join(rows, lookup, *how, on=on)
+
+    def page(body):
+        return " ".join([prose(1, 13), *body, prose(2, 13)])
+
+    monkeypatch.setattr(finder, "lookup_join", counting)
+    for pages in (60, 300):
+        # The bodies and the edits of the last one are made up for the test.
+        bodies = [[f"p{number}w{at}" for at in range(31)] for number in range(pages)]
+        bodies.append([word if at % 5 else "changed" for at, word in enumerate(bodies[-1])])
+        found = find_passages(documents(spark, enumerate(map(page, bodies)))).select(*RANGES)
+        assert_rows(found, [(pages, pages - 1, 0, 57, 0, 57, 7)])
+    assert 0 < ranked[0] == ranked[1] < 2 * 57
+
+
+@pytest.mark.parametrize("hot_chains", [0, 100])
+def test_an_alignment_shuffles_the_texts_once(spark, hot_chains):
+    packed = np.arange(60, dtype=np.int32).tobytes()
+    sides = [(doc, 0 if doc <= hot_chains else doc - 1) for doc in range(1, 200)]
+    texts = spark.createDataFrame([(doc, packed) for doc in range(200)], "doc long, words binary")
+    chains = spark.createDataFrame([(*pair, [0], [0]) for pair in sides], finder._CHAINS)
+    with Scratch() as scratch, with_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = finder._align(scratch.store(chains), scratch.store(texts), Matching())
+        assert sorted(found.collect()) == [(*pair, 0, 60, 0, 60, 0, 1.0) for pair in sides]
+        plan = found._jdf.queryExecution().executedPlan().toString()
+    assert any("ReusedExchange" in line and "words" in line for line in plan.splitlines())
+
+
 @pytest.mark.parametrize("matching", [Matching(), Matching(20, 0.7, 3)])
 def test_probes_find_the_passages_that_comparing_all_holders_finds(spark, monkeypatch, matching):
     def all_partners(askers, sources, *_):

@@ -7,7 +7,7 @@ import pytest
 
 from leadtrail.llm.chaining import align_chain, collinear_chains
 from leadtrail.llm.passages import Matching
-from leadtrail.llm.probes import NO_SLOT, pieces_near, rarest_probes
+from leadtrail.llm.probes import NO_SLOT, pieces_near, pieces_to_rank, rarest_probes
 
 
 def has_probe(words, source, anchors, matching):
@@ -50,6 +50,28 @@ def test_a_source_with_the_most_insertions_allowed_holds_a_probe(lead):
     assert has_probe(words, source, chain, Matching())
 
 
+@pytest.mark.parametrize("matching", [Matching(), Matching(20, 0.7), Matching(9, 0.4)])
+def test_the_pieces_to_rank_give_the_probes_that_all_pieces_give(matching):
+    chance, edits, probed = np.random.default_rng(1), matching.window_edits, 0
+    radius = matching.reach + max(edits.values())
+
+    def probes(listed, places, size):
+        rows = [(piece, slot, 1 + piece % 5) for piece, slots in listed for slot in slots]
+        return rarest_probes(*map(list, zip(*rows)), places, size, edits).tolist() if rows else []
+
+    for size in chance.integers(matching.min_words, 8 * matching.min_words, 200):
+        packed = chance.integers(chance.choice([3, 30, 3000]), size=size, dtype=np.int32).tobytes()
+        families, places = zip(*sorted(chance.integers([2, size], size=(3, 2)).tolist()))
+        pieces, slots = pieces_near(packed, families, places, radius)
+        new = pieces[pieces % 101 < chance.integers(102)]
+        shared = (slots != NO_SLOT) & ~np.isin(pieces, new)
+        expected = probes(zip(pieces[shared], slots[shared, None]), places, size)
+        listed = pieces_to_rank(packed, families, places, new, radius, edits)
+        assert probes(listed, places, size) == expected
+        probed += bool(expected)
+    assert probed > 100
+
+
 def test_common_lines_around_different_words_give_no_probe():
     words = list(range(56))
     source = [*words[:13], *range(100, 130), *words[43:]]
