@@ -19,18 +19,21 @@ from leadtrail.sources.tables import replace_table
 DASHBOARD_TABLE = "dashboard"
 
 
-def build_mart(spark: SparkSession, raw_root: str, mart_root: str) -> None:
+def build_mart(
+    spark: SparkSession, raw_root: str, mart_root: str, row_count: int | None = None
+) -> None:
     """Replace all eight mart tables. After a stop, running it again completes the mart.
 
     Raises ``MissingValueError``, with nothing replaced, if a required RAW column holds a null.
+    RAW is not counted to size the tasks if its ``row_count``, or an upper bound of it, is given.
     """
-    build_from(catalog.read_checked_raw(spark, raw_root), mart_root)
+    build_from(catalog.read_checked_raw(spark, raw_root), mart_root, row_count)
 
 
-def build_from(raw: Raw, mart_root: str) -> None:
+def build_from(raw: Raw, mart_root: str, row_count: int | None = None) -> None:
     """:func:`build_mart` from RAW rows that need not be stored."""
     spark, parts = raw.customers.sparkSession, (_build_funnel, build_marketing_tables, _build_lists)
-    with sized_for(spark, *raw):
+    with sized_for(spark, *raw, row_count=row_count):
         concurrently(spark, [partial(part, raw, mart_root) for part in parts])
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,21 +11,38 @@ from pyspark.sql import functions as F
 from leadtrail.functions.frames import stack
 from leadtrail.functions.measures import MONEY, total
 from leadtrail.jobs.mart import build_mart
-from leadtrail.session import concurrently, sized_for
-from leadtrail.sources.catalog import MART_TABLES, RAW_TABLES, Raw
+from leadtrail.session import concurrently, sized_for, time_statistics
+from leadtrail.sources.catalog import MART_TABLES, RAW_TABLES, Raw, read_checked_raw
 from leadtrail.sources.files import Folder
 from leadtrail.sources.tables import EventTable, Table
 
 _UTC_DATE = "date_from_unix_date(CAST(floor(unix_seconds(event_ts) / 86400) AS INT))"
 
 
-def store_warehouse(raw: Raw, raw_root: str, mart_root: str) -> None:
-    """Replace the three RAW tables with ``raw``, the events by day, and rebuild the mart."""
+def store_warehouse(
+    raw: Raw,
+    raw_root: str,
+    mart_root: str,
+    row_counts: Sequence[int] | None = None,
+    staged_mart: str | None = None,
+) -> None:
+    """Replace the three RAW tables with ``raw``, the events by day, and rebuild the mart.
+
+    The tables are counted once to size all tasks, unless their ``row_counts`` or upper bounds are
+    given. A ``staged_mart``, built from the same ``raw``, is copied instead of being built again.
+    """
     spark = raw.customers.sparkSession
-    writes = [partial(table.write, rows, raw_root) for table, rows in zip(RAW_TABLES, raw)]
-    with sized_for(spark, *raw):
+    row_counts = row_counts or [rows.count() for rows in raw]
+    writes = [
+        partial(table.expecting(count).write, rows, raw_root)
+        for table, rows, count in zip(RAW_TABLES, raw, row_counts, strict=True)
+    ]
+    with sized_for(spark, *raw, row_count=sum(row_counts)), time_statistics(spark):
         concurrently(spark, writes)
-    build_mart(spark, raw_root, mart_root)
+        if staged_mart:
+            _adopt_mart(spark, raw_root, staged_mart, mart_root)
+        else:
+            build_mart(spark, raw_root, mart_root, sum(row_counts))
 
 
 def inventory(spark: SparkSession, raw_root: str, mart_root: str) -> DataFrame:
@@ -73,6 +90,13 @@ def answer(
     return spark.sql(sql, dict(parameters or {}))
 
 
+def _adopt_mart(spark: SparkSession, raw_root: str, staged_mart: str, mart_root: str) -> None:
+    """Like a rebuild, this replaces nothing if a required RAW column holds a null."""
+    read_checked_raw(spark, raw_root)
+    copies = [partial(x.write, x.read(spark, staged_mart), mart_root) for x in MART_TABLES]
+    concurrently(spark, copies)
+
+
 def _selection(spark: SparkSession, table: Table, root: str) -> str:
     location = table.location(spark, root)
     columns = [f"CAST({x.name} AS {x.dataType.simpleString()}) AS {x.name}" for x in table.schema]

@@ -42,10 +42,11 @@ _STARTUP_SETTINGS = {
     # One load compiles more than the default 100 classes, so the next could reuse none of them.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
+# The default INT96 timestamps carry no statistics, so time filters and null checks skip nothing.
+_TIME_STATISTICS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 _SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
-    # The default INT96 timestamps carry no statistics, so time filters could skip nothing.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    **_TIME_STATISTICS,
     # Join by hashing instead of sorting where measured sizes show that one side's parts are small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Small cached results are then stored, and later written, in few partitions.
@@ -89,6 +90,18 @@ def with_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[
                 spark.conf.set(name, value)
 
 
+def side_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A copy of the session with further ``settings``, which other threads' jobs do not see."""
+    return SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession(), dict(settings))
+
+
+@contextmanager
+def time_statistics(spark: SparkSession) -> Iterator[None]:
+    """Store the block's timestamps with statistics, unless the session has chosen their type."""
+    with with_settings(spark, left_open(spark, _TIME_STATISTICS)):
+        yield
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
@@ -229,11 +242,18 @@ def small_tasks(spark: SparkSession, rows: int = 0) -> Iterator[None]:
 
 
 @contextmanager
-def sized_for(spark: SparkSession, *tables: DataFrame) -> Iterator[None]:
-    """:func:`small_tasks` for the rows of ``tables``, which are counted unless they are few."""
+def sized_for(
+    spark: SparkSession, *tables: DataFrame, row_count: int | None = None
+) -> Iterator[None]:
+    """:func:`small_tasks` for the rows of ``tables``, which are counted unless they are few.
+
+    A caller that knows their ``row_count``, or an upper bound of it, spares them that pass.
+    """
     with small_tasks(spark):
         is_large = tasks_for(spark, sum(map(estimated_bytes, tables))) > _first_partitions(spark)
-        with small_tasks(spark, sum(table.count() for table in tables) if is_large else 0):
+        if is_large and row_count is None:
+            row_count = sum(table.count() for table in tables)
+        with small_tasks(spark, row_count or 0):
             yield
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -19,7 +19,7 @@ from pyspark.sql.types import DataType, StructType
 from leadtrail.functions.dates import day_start, utc_date
 from leadtrail.functions.frames import any_of
 from leadtrail.functions.keys import date_id_of
-from leadtrail.session import estimated_bytes, shuffle_partitions, tasks_for
+from leadtrail.session import estimated_bytes, shuffle_partitions, side_session, tasks_for
 from leadtrail.sources.files import Folder, child
 
 # The load_id of the rows with which a table was last replaced whole.
@@ -30,6 +30,11 @@ _FINISHED = "_SUCCESS"
 _STANDBY = "_standby"
 # Where the old version waits during the moment in which the new one takes its place.
 _LEAVING = "_leaving"
+# Only Spark's newer Parquet reader can answer a count from the files' footers.
+_COUNT_FROM_FOOTERS = {
+    "spark.sql.sources.useV1SourceList": "",
+    "spark.sql.parquet.aggregatePushdown": "true",
+}
 
 
 class MissingValueError(ValueError):
@@ -81,6 +86,17 @@ class Table:
         is_stuck = leaving.exists() and not Folder(spark, self.path(root)).exists()
         return leaving.location if is_stuck else self.path(root)
 
+    def row_count(self, spark: SparkSession, root: str) -> int:
+        """The number of stored rows, as the files' footers state it. No row is read."""
+        return self.read(side_session(spark, _COUNT_FROM_FOOTERS), root).count()
+
+    def expecting(self, row_count: int) -> Table:
+        """This table for writes of at most so many rows, which then need not be counted.
+
+        The number only sizes the tasks of a sorted layout. All rows are stored whatever it is.
+        """
+        return self
+
     def write(self, rows: DataFrame, root: str) -> None:
         """Replace the table whole, or leave it as it was. ``rows`` may be read from the table."""
         with self.replacement(rows.sparkSession, root) as standby_root:
@@ -205,6 +221,10 @@ class EventTable(LogTable):
     """A log of events, partitioned by UTC ``event_date`` and sorted by ``cluster_by`` in each."""
 
     cluster_by: Sequence[str]
+    expected_rows: int | None = None
+
+    def expecting(self, row_count: int) -> EventTable:
+        return replace(self, expected_rows=row_count)
 
     def read_dated(self, spark: SparkSession, root: str) -> DataFrame:
         """The stored rows with ``event_date`` and ``load_id``."""
@@ -224,7 +244,7 @@ class EventTable(LogTable):
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         dated = rows.select(*self.columns, utc_date("event_ts").alias("event_date"))
-        return _clustered(dated, "event_date", self.cluster_by)
+        return _clustered(dated, "event_date", self.cluster_by, self.expected_rows)
 
 
 @dataclass(frozen=True)
@@ -296,7 +316,9 @@ def _overwrite(spark: SparkSession, writer: DataFrameWriter, folder: str) -> Non
     Folder(spark, folder).touch(_FINISHED)
 
 
-def _clustered(rows: DataFrame, partition: str, cluster_by: Sequence[str]) -> DataFrameWriter:
+def _clustered(
+    rows: DataFrame, partition: str, cluster_by: Sequence[str], row_count: int | None = None
+) -> DataFrameWriter:
     """Give each task one contiguous key range, so that the files of a partition do not overlap.
 
     The reading task's number ends the range key, which lets even one huge key be split. The tasks
@@ -305,8 +327,9 @@ def _clustered(rows: DataFrame, partition: str, cluster_by: Sequence[str]) -> Da
     spark, layout = rows.sparkSession, [partition, *cluster_by]
     tasks = min(_MIN_WRITE_TASKS, shuffle_partitions(spark))
     # No count is needed where these tasks would do even at one byte a row.
-    if tasks_for(spark, estimated_bytes(rows)) > tasks:
-        tasks = max(tasks, tasks_for(spark, rows.count()))
+    if row_count is None and tasks_for(spark, estimated_bytes(rows)) > tasks:
+        row_count = rows.count()
+    tasks = max(tasks, tasks_for(spark, row_count or 0))
     return (
         rows.withColumn("_reader", F.spark_partition_id())
         .repartitionByRange(tasks, *layout, "_reader")
