erase_deleted_customers: reuse the size and layout of the stored events

Symptom: Storing the warehouse and erasing customers read 18 times as many rows as the input holds.
Evidence: The anti join ran once only to count its rows. The cleaned events, already clustered, were counted, sampled and shuffled again for the standby copy, then counted and read whole for nulls before the mart build.
Fix: Footer counts size all of these steps. The standby is copied file by file without a shuffle, and the cleaned events keep the timestamp statistics that the null check uses.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2548 -> 2006 s, shuffle 7.27 -> 5.77 GB, spill 0.00 -> 0.00 GB, read 11.18 -> 9.39 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 11853 -> 7813 s, shuffle 42.45 -> 33.54 GB, spill 16.48 -> 8.19 GB, read 64.06 -> 54.62 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 906 -> 1015 MB; with hot keys, at 1 GB of input CPU 2484 -> 2041 s, shuffle 7.30 -> 5.76 GB, spill 0.00 -> 0.00 GB, read 10.98 -> 9.25 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -12,7 +12,7 @@ from leadtrail.functions.skew import lookup_join
 from leadtrail.jobs.append import FED_TABLES, refuse_unfinished_loads
 from leadtrail.jobs.mart import build_mart
 from leadtrail.operators.customers import is_delete, last_changes
-from leadtrail.session import Scratch, concurrently
+from leadtrail.session import Scratch, concurrently, time_statistics
 from leadtrail.sources.catalog import MART_TABLES, RAW_TABLES
 from leadtrail.sources.files import Folder
 from leadtrail.sources.ledger import Ledger
@@ -41,18 +41,21 @@ def erase_customers(spark: SparkSession, ids: DataFrame, raw_root: str, mart_roo
     """
     refuse_unfinished_loads(spark, raw_root)
     feeds = {table.name: feed for table, feed in FED_TABLES}
+    # No table grows by an erasure, so these also size the tasks that handle what remains.
+    row_counts = {table.name: table.row_count(spark, raw_root) for table in RAW_TABLES}
 
     def erase(table: Table, unwanted: DataFrame) -> None:
         with table.replacement(spark, raw_root) as standby:
             ledger, rows = Ledger(spark, table.path(raw_root)), table.read(spark, raw_root)
-            table.overwrite(lookup_join(rows, unwanted, "left_anti"), standby)
+            remaining = lookup_join(rows, unwanted, "left_anti")
+            table.expecting(row_counts[table.name]).overwrite(remaining, standby)
             if table.name in feeds:
                 Ledger(spark, table.path(standby)).take_over(ledger, feeds[table.name])
         table.renew_standby(spark, raw_root)
 
-    with Scratch() as scratch:
+    with Scratch() as scratch, time_statistics(spark):
         unwanted = scratch.store(ids.select("customer_id").distinct())
         Folder(spark, raw_root).touch(f"{_MARK}{uuid.uuid4().hex}")
         concurrently(spark, [partial(erase, table, unwanted) for table in RAW_TABLES])
-    build_mart(spark, raw_root, mart_root)
+    build_mart(spark, raw_root, mart_root, sum(row_counts.values()))
     concurrently(spark, [partial(table.renew_standby, spark, mart_root) for table in MART_TABLES])

@@ -24,6 +24,7 @@ from leadtrail.sources.catalog import (
     PRODUCT_FEED,
     RAW_CUSTOMERS,
     RAW_MARKETING,
+    RAW_TABLES,
     read,
     read_raw,
 )
@@ -125,7 +126,8 @@ def erase_deleted_customers(spark: SparkSession, data: str, target: str | None =
     target = target or work_folder(spark)
     roots, record = (child(target, "raw"), child(target, "mart")), "rows_before_erasure"
     if not Folder(spark, table_path(target, record)).exists():
-        warehouse.store_warehouse(read_raw(spark, data), *roots)
+        row_counts = [table.row_count(spark, data) for table in RAW_TABLES]
+        warehouse.store_warehouse(read_raw(spark, data), *roots, row_counts)
         counts = warehouse.inventory(spark, *roots).select("table_name", "row_count")
         replace_table(counts.toDF("table_name", "rows_before"), target, record)
     deleted = erasure.deleted_customers(CUSTOMER_CHANGES.read(spark, data))

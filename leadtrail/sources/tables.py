@@ -242,6 +242,21 @@ class EventTable(LogTable):
             .select(*self.columns)
         )
 
+    def renew_standby(self, spark: SparkSession, root: str) -> None:
+        """Copy each file in a task of its own, which keeps the layout and needs no shuffle."""
+        self._settle(spark, root)
+        # Spark does not combine files in a task if opening one costs as much as a whole split.
+        split = spark.conf.get("spark.sql.files.maxPartitionBytes")
+        writer = (
+            self.read(side_session(spark, {"spark.sql.files.openCostInBytes": split}), root)
+            .withColumn("event_date", utc_date("event_ts"))
+            .sortWithinPartitions("event_date", *self.cluster_by)
+            .write.partitionBy("event_date")
+        )
+        standby = child(root, _STANDBY)
+        Table.overwrite(self, self.empty(spark), standby)
+        _overwrite(spark, writer, self._load_path(standby, INITIAL_LOAD))
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         dated = rows.select(*self.columns, utc_date("event_ts").alias("event_date"))
         return _clustered(dated, "event_date", self.cluster_by, self.expected_rows)

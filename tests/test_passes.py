@@ -4,15 +4,16 @@ import json
 from pathlib import Path
 from tempfile import TemporaryDirectory
 
+import pyarrow.parquet as pq
 import pytest
 
-from leadtrail.jobs import mart, warehouse
+from leadtrail.jobs import erasure, mart, warehouse
 from leadtrail.session import ROWS_PER_TASK_SETTING
 from leadtrail.sources.catalog import DIM_CUSTOMER, RAW_MARKETING, RAW_TABLES, read_raw
 from leadtrail.sources.tables import MissingValueError
-from tests.builders import customer, frame, store, touch
+from tests.builders import arrow, customer, frame, store, touch
 from tests.comparison import assert_rows, tuples
-from tests.test_task_sizes import EVENTS, PER_TASK, assert_written_by_small_tasks, store_sources
+from tests.test_task_sizes import EVENTS, PER_TASK, assert_written_by_small_tasks, made_up_touch
 
 # Made-up events: an exact repeat, one without a customer and one without a time.
 ODD_TOUCHES = [
@@ -22,9 +23,17 @@ ODD_TOUCHES = [
 ]
 
 
+def store_events(folder, **tables):
+    """Events with leads throughout and in small row groups, so each pass reads them all once."""
+    touches = [made_up_touch(n) | ({} if n % 5 else {"event_type": "lead"}) for n in range(EVENTS)]
+    root = store(folder, raw_customers=[customer("C1"), customer("C5")], **tables)
+    pq.write_table(arrow(RAW_MARKETING, touches), RAW_MARKETING.path(root), row_group_size=100)
+    return root
+
+
 @pytest.fixture(scope="module")
 def data(tmp_path_factory):
-    return store_sources(tmp_path_factory.mktemp("sources"))
+    return store_events(tmp_path_factory.mktemp("sources"))
 
 
 @pytest.fixture(scope="module")
@@ -64,6 +73,15 @@ def passes_of(spark, action):
     return round(rows / EVENTS)
 
 
+def contents_by_file(root):
+    """The folder and the rows, in their order, of each file of marketing events."""
+    table = Path(RAW_MARKETING.path(root))
+    return sorted(
+        (file.parent.relative_to(table), str(pq.ParquetFile(file).read().to_pylist()))
+        for file in table.rglob("part-*.parquet")
+    )
+
+
 def test_the_warehouse_is_stored_in_two_passes_and_its_mart_built_in_two(plain, data, tmp_path):
     def run():
         counts = [table.row_count(plain, data) for table in RAW_TABLES]
@@ -92,3 +110,22 @@ def test_a_staged_mart_is_refused_if_raw_lacks_required_values(plain, tmp_path):
     with pytest.raises(MissingValueError, match="1 in event_ts, 1 in customer_id"):
         warehouse.store_warehouse(read_raw(plain, source), raw, live, staged_mart=staged)
     assert_rows(DIM_CUSTOMER.read(plain, live).select("customer_id"), [("earlier",)])
+
+
+def test_an_erasure_passes_over_the_events_six_times(plain, tmp_path):
+    """Once for hot ids, twice to store the rest, once for the standby and twice for the mart."""
+    raw, ids = store_events(tmp_path / "raw"), plain.sql("SELECT 'C1' AS customer_id")
+    assert passes_of(plain, lambda: erasure.erase_customers(plain, ids, raw, str(tmp_path))) == 6
+    assert_written_by_small_tasks(Path(raw), EVENTS - 6)
+    assert contents_by_file(f"{raw}/_standby") == contents_by_file(raw)
+
+
+@pytest.mark.parametrize("touches", [[], ODD_TOUCHES], ids=["empty", "odd"])
+def test_the_standby_is_renewed_without_a_shuffle_and_keeps_no_old_load(plain, tmp_path, touches):
+    root, old = str(tmp_path), frame(plain, RAW_MARKETING, [touch("2024-01-01", "gone", "lead")])
+    RAW_MARKETING.append(old, root, "earlier")
+    RAW_MARKETING.write(frame(plain, RAW_MARKETING, touches), root)
+    tasks = tasks_of(plain, lambda: RAW_MARKETING.renew_standby(plain, root))
+    assert not any(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+    assert sum(task["Output Metrics"]["Records Written"] for task in tasks) == len(touches)
+    assert contents_by_file(f"{root}/_standby") == contents_by_file(root)
