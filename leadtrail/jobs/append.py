@@ -36,7 +36,8 @@ def compact_events(spark: SparkSession, raw_root: str, new_root: str) -> None:
         if copy.has(_COMPACTED):
             return
         refuse_unfinished_loads(spark, raw_root)
-        table.write(table.enforce_required(table.read(spark, raw_root)), new_root)
+        sized = table.expecting(table.row_count(spark, raw_root))
+        sized.write(table.enforce_required(table.read(spark, raw_root)), new_root)
         Ledger(spark, table.path(new_root)).take_over(ledger, feed)
         copy.touch(_COMPACTED)
 

@@ -7,7 +7,7 @@ from tempfile import TemporaryDirectory
 import pyarrow.parquet as pq
 import pytest
 
-from leadtrail.jobs import erasure, mart, warehouse
+from leadtrail.jobs import append, erasure, mart, warehouse
 from leadtrail.session import ROWS_PER_TASK_SETTING
 from leadtrail.sources.catalog import DIM_CUSTOMER, RAW_MARKETING, RAW_TABLES, read_raw
 from leadtrail.sources.tables import MissingValueError
@@ -129,3 +129,19 @@ def test_the_standby_is_renewed_without_a_shuffle_and_keeps_no_old_load(plain, t
     assert not any(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
     assert sum(task["Output Metrics"]["Records Written"] for task in tasks) == len(touches)
     assert contents_by_file(f"{root}/_standby") == contents_by_file(root)
+
+
+def test_events_are_compacted_in_two_passes(plain, data, tmp_path):
+    """One finds the key ranges of the tasks, and one stores the rows."""
+    assert passes_of(plain, lambda: append.compact_events(plain, data, str(tmp_path))) == 2
+    assert_written_by_small_tasks(tmp_path, EVENTS)
+
+
+def test_compaction_refuses_nulls_and_keeps_repeats_and_empty_tables(plain, tmp_path):
+    root, odd = str(tmp_path / "raw"), store(tmp_path / "odd", raw_marketing_events=ODD_TOUCHES)
+    with pytest.raises(MissingValueError, match="1 in event_ts, 1 in customer_id"):
+        append.compact_events(plain, odd, root)
+    repeats = store(tmp_path / "repeats", raw_marketing_events=ODD_TOUCHES[:2])
+    append.compact_events(plain, repeats, root)
+    growth = append.describe_growth(plain, root).drop("event_date")
+    assert_rows(growth, [(RAW_MARKETING.name, 2, 0, 2, 2)])
